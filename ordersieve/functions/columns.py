@@ -1,7 +1,6 @@
 """Small expressions shared by many jobs."""
 
 from collections.abc import Sequence
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,9 +11,9 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z only, so that no foreign letter can turn into an expected name."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+def folded(name: Column) -> Column:
+    """A name in lower case, for comparing with ASCII names. The Kelvin sign, which would pass for a k, can't match."""
+    return F.lower(F.replace(name, F.lit("\N{KELVIN SIGN}"), F.lit("\N{REPLACEMENT CHARACTER}")))
 
 
 def is_finite(name: str) -> Column:

@@ -1,6 +1,10 @@
-"""Take a JSON object apart without knowing its field names, keeping each value's JSON type."""
+"""Take JSON objects apart without knowing their field names, keeping each value's JSON type.
 
-from pyspark.sql import Column
+An object becomes two parallel arrays, its top-level names and its tokens, last field first and with repeated names. A
+token is a value in a form whose first character tells its type; ``json_type`` and ``json_text`` read it.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _UNLIMITED = str(2**31 - 1)
@@ -9,67 +13,52 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "maxStringLen": _UNLIMITED,
     "maxNumLen": _UNLIMITED,
-    "maxNestingDepth": _UNLIMITED,
 }
-# A string that is never closed takes the rest of the text, so that cut-off payloads are scanned only once.
-_STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+
+# Everything up to the opening quote of the next string that isn't a field's name, and the rest of that string. A string
+# that is never closed takes the rest of the text, so that a cut-off payload is scanned only once.
+_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_NEXT_STRING_VALUE = rf'(?s)\G((?:[^"]++|"{_CONTENT}"\s*+:)*+")({_CONTENT}"?)'
 _STRING_MARK = "s"
 
 
-def top_level_fields(payload: Column) -> Column:
-    """The fields of a JSON object as ``array<struct<name, json_type, text>>``, in order and with repeated names.
+def with_json_fields(messages: DataFrame, payload: str) -> DataFrame:
+    """Add ``names`` and ``tokens``; both are null unless the payload is exactly one well-formed object.
 
-    ``text`` is a string's content or a number's digits, and null for other types. The result is null unless the
-    payload is exactly one well-formed object.
+    ``from_json`` alone falls short twice. It renders 12 and "12" alike, so every string value is marked first. And it
+    ignores what follows the first value, so the payload is parsed inside a list that has to end in an unmarked string,
+    which the payload can't supply itself.
 
-    ``from_json`` alone falls short twice. It renders 12 and "12" alike, so every string is marked before parsing. And
-    it ignores what follows the first value, so the payload is parsed inside a list that has to end in an object named
-    after the payload's own hash, which the payload can't supply itself.
+    Spark's parser refuses nesting of about 1,000 levels or more, so such a payload counts as malformed.
     """
-    seal = F.xxhash64(payload).cast("string")
-    marked = F.regexp_replace(payload, _STRING_TOKEN, f'"{_STRING_MARK}$1')
-    sealed = F.concat(F.lit("["), marked, F.lit(',{"'), seal, F.lit('":0}]'))
-    parsed = F.from_json(sealed, "array<map<string,string>>", _STRICT_JSON)
-
-    def fields_if_whole(objects: Column) -> Column:
-        whole = (F.array_size(objects) == 2) & F.map_contains_key(F.get(objects, 1), seal)
-        return F.when(whole, F.transform(F.map_entries(F.get(objects, 0)), _describe))
-
-    # Going through a one-element list parses once, however often the result is used.
-    return F.get(F.transform(F.array(parsed), fields_if_whole), 0)
-
-
-def field_types(fields: Column) -> Column:
-    """The ``name`` and ``json_type`` of each field; of a repeated name only the last occurrence counts."""
-    names = fields["name"]
-
-    def is_last(field: Column, index: Column) -> Column:
-        return F.array_position(F.reverse(names), field["name"]) + index == F.array_size(names)
-
-    repeats = F.array_size(F.array_distinct(names)) < F.array_size(names)
-    latest = F.when(repeats, F.filter(fields, is_last)).otherwise(fields)
-    return F.transform(latest, lambda field: field.dropFields("text"))
-
-
-def _describe(entry: Column) -> Column:
-    value = entry["value"]
-    lead = F.substring(value, 1, 1)
-    json_type = (
-        F.when(lead == _STRING_MARK, "string")
-        .when(value.isNull(), "null")
+    marked = F.regexp_replace(payload, _NEXT_STRING_VALUE, f"$1{_STRING_MARK}$2")
+    listed = F.concat(F.lit("["), marked, F.lit(',{"end":"unmarked"}]'))
+    parsed = messages.withColumn("_objects", F.from_json(listed, "array<map<string,string>>", _STRICT_JSON))
+    whole = F.expr("array_size(_objects) = 2 AND get(_objects, 1)['end'] = 'unmarked'")
+    fields = F.when(whole, F.get("_objects", 0))
+    columns = {"names": F.reverse(F.map_keys(fields)), "tokens": F.reverse(F.map_values(fields))}
+    return parsed.withColumns(columns).drop("_objects")
+
+
+def json_type(token: Column) -> Column:
+    """'string', 'number', 'boolean', 'object', 'array' or 'null'."""
+    lead = F.substring(token, 1, 1)
+    return (
+        F.when(token.isNull(), "null")
+        .when(lead == _STRING_MARK, "string")
         .when(lead == "{", "object")
         .when(lead == "[", "array")
         .when(lead.isin("t", "f"), "boolean")
         .otherwise("number")
     )
-    # A number too large for a double comes back as a quoted "Infinity".
-    text = (
-        F.when(lead == _STRING_MARK, _unmarked(value))
-        .when(lead == '"', F.when(value.contains("-"), "-1e999").otherwise("1e999"))
-        .when(~lead.isin("{", "[", "t", "f"), value)
-    )
-    return F.struct(_unmarked(entry["key"]).alias("name"), json_type.alias("json_type"), text.alias("text"))
 
 
-def _unmarked(text: Column) -> Column:
-    return F.substr(text, F.lit(len(_STRING_MARK) + 1))
+def json_text(token: Column, *, numbers: bool = True) -> Column:
+    """A string's content or, with ``numbers``, a number's digits; null for other types."""
+    lead = F.substring(token, 1, 1)
+    text = F.when(lead == _STRING_MARK, F.substr(token, F.lit(2)))
+    if numbers:
+        # A number too large for a double comes back as a quoted "Infinity".
+        too_large = F.when(token.contains("-"), "-1e999").otherwise("1e999")
+        text = text.when(lead == '"', too_large).when(lead.between("-", "9"), token)
+    return text

@@ -6,12 +6,12 @@ from pyspark.sql.types import AtomicType, DataType, StringType
 
 from ordersieve.functions.columns import named
 from ordersieve.functions.conversion import from_text, text_shape
-from ordersieve.functions.json_fields import field_types, top_level_fields
 from ordersieve.operators.alignment import SchemaDrift, detect_drift
-from ordersieve.orders import FEEDS, ORDER_SCHEMA, with_received_day
+from ordersieve.orders import DELIVERY, FEEDS, ORDER_SCHEMA, with_received_day
 from ordersieve.session import cached
 from ordersieve.sources.sinks import overwrite
 from ordersieve.sources.tables import read_table, stacked
+from ordersieve.sources.text_feeds import json_layouts, layout_fields
 from ordersieve.sources.workspace import output_path
 
 
@@ -45,19 +45,12 @@ def conversion_failures(spark: SparkSession, data_dir: str, feed: str = "orders_
     )
 
 
-def with_layout(messages: DataFrame) -> DataFrame:
-    """Replace the payload by its ``layout``: the name and JSON type of each top-level field, null if malformed."""
-    parsed = messages.withColumn("layout", top_level_fields(F.col("payload"))).drop("payload")
-    return parsed.withColumn("layout", field_types(F.col("layout")))
-
-
 def message_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real schema of the JSON feed: every field and type that each channel has sent, how often and when."""
-    messages = with_layout(read_table(spark, data_dir, "order_messages")).distinct()
+    messages = json_layouts(read_table(spark, data_dir, "order_messages"), "payload").distinct()
     return (
-        messages.select("channel", "received_at", F.inline_outer("layout"))
-        .where("name IS NOT NULL")
-        .groupBy("channel", F.col("name").alias("field_name"), "json_type")
+        layout_fields(messages)
+        .groupBy("channel", "field_name", "json_type")
         .agg(
             F.count("*").alias("message_count"),
             F.min("received_at").alias("first_seen"),
@@ -71,9 +64,9 @@ def daily_drift_alerts(spark: SparkSession, data_dir: str, output_root: str | No
 
     JSON nulls say nothing about a field's type, and malformed messages don't count.
     """
-    messages = with_received_day(with_layout(read_table(spark, data_dir, "order_messages")))
-    with cached(messages.select("channel", "received_day", "layout").distinct()) as layouts:
-        alerts = _type_changes(layouts.where("layout IS NOT NULL"))
+    messages = with_received_day(read_table(spark, data_dir, "order_messages")).select(*DELIVERY, "payload")
+    with cached(json_layouts(messages, "payload").distinct()) as layouts:
+        alerts = _type_changes(layouts.where("names IS NOT NULL"))
         return overwrite(alerts, output_path(spark, output_root, "quality/drift_alerts"))
 
 
@@ -84,17 +77,18 @@ def _type_changes(layouts: DataFrame) -> DataFrame:
         .distinct()
         .withColumns({"previous_day": F.lag("received_day").over(by_day), "next_day": F.lead("received_day").over(by_day)})
     )
-    seen = layouts.select("channel", "received_day", F.inline("layout")).where("json_type != 'null'").distinct()
+    seen = layout_fields(layouts).where("json_type != 'null'").distinct()
     # A day's types are the new side of its own comparison and the old side of the next day's.
     sides = seen.join(days, ["channel", "received_day"]).selectExpr(
         "channel",
-        "name AS field_name",
+        "field_name",
         """stack(2,
             if(previous_day IS NULL, NULL, received_day), NULL, json_type,
             next_day, json_type, NULL
         ) AS (received_day, old_type, new_type)""",
     )
-    compared = sides.groupBy("channel", "received_day", "field_name").agg(
+    per_field = sides.where("received_day IS NOT NULL").groupBy("channel", "received_day", "field_name")
+    compared = per_field.agg(
         F.sort_array(F.collect_set("old_type")).alias("old_types"),
         F.sort_array(F.collect_set("new_type")).alias("new_types"),
     )

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from ordersieve.functions.columns import ascii_lower, named, total
+from ordersieve.functions.columns import folded, named, total
 from ordersieve.functions.conversion import from_text
-from ordersieve.functions.json_fields import top_level_fields
+from ordersieve.functions.json_fields import json_text, with_json_fields
 from ordersieve.orders import ORDER_FIELDS, ORDER_SCHEMA, read_orders
 from ordersieve.sources.tables import read_table, stacked
 from ordersieve.sources.text_feeds import csv_lines, with_csv_header
@@ -25,13 +25,15 @@ def suggest_field_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     ``value_count`` counts the field's values in those records. Of them, ``plausible_share`` convert to the column's
     type and are as long as its values in the main feed, and ``familiar_share`` occur there. ``suggested`` marks each
     field's best column if its ``score`` is high enough; ``rename_map`` turns these rows into an argument for the jobs.
+    A name that differs only in case needs no rename and isn't listed.
     """
     records = {
         "orders_legacy": _table_records(read_table(spark, data_dir, "orders_legacy")),
         "order_messages": _message_records(read_table(spark, data_dir, "order_messages")),
         "order_files": _file_records(read_table(spark, data_dir, "order_files")),
     }
-    offered = materialize(_offered_values(stacked(rows.withColumn("feed", F.lit(feed)) for feed, rows in records.items())))
+    stand_ins = stacked(rows.withColumn("feed", F.lit(feed)) for feed, rows in records.items())
+    offered = materialize(_offered_values(stand_ins))
     columns = [name for (name,) in offered.select("expected_column").distinct().collect()]
     trusted = _trusted_values(read_orders(spark, data_dir), columns)
     lengths = trusted.groupBy("expected_column").agg(
@@ -64,42 +66,38 @@ def rename_map(suggestions: DataFrame, feed: str) -> dict[str, str]:
 
 
 def _table_records(table: DataFrame) -> DataFrame:
-    def cell(name: str) -> Column:
-        value = named(name) if isinstance(table.schema[name].dataType, AtomicType) else F.lit(None)
-        return F.struct(F.lit(name).alias("name"), value.cast("string").alias("text"))
-
-    return table.select(F.array(*map(cell, table.columns)).alias("fields"))
+    plain = (named(field.name) if isinstance(field.dataType, AtomicType) else F.lit(None) for field in table.schema)
+    texts = F.array(*(value.cast("string") for value in plain))
+    return _stand_ins(table.select(F.lit(table.columns).alias("names"), texts.alias("texts")))
 
 
 def _message_records(messages: DataFrame) -> DataFrame:
-    fields = F.transform(top_level_fields(F.col("payload")), lambda field: field.dropFields("json_type"))
-    return messages.select(fields.alias("fields"))
+    records = with_json_fields(messages, "payload").selectExpr("names", "tokens AS texts")
+    return _stand_ins(records).withColumn("text", json_text(F.col("text")))
 
 
 def _file_records(files: DataFrame) -> DataFrame:
-    drifted = with_csv_header(files.select("content"), "content").where(F.array_size(_missing(F.col("header"))) > 0)
-    lines = csv_lines(drifted, "content").where("array_size(cells) = array_size(header)")
-    return lines.select(F.arrays_zip("header", "cells").cast("array<struct<name: string, text: string>>").alias("fields"))
+    lines = csv_lines(with_csv_header(files, "content"), "content").where("array_size(cells) = array_size(header)")
+    return _stand_ins(lines.selectExpr("header AS names", "cells AS texts"))
 
 
-def _missing(names: Column) -> Column:
-    return F.array_except(F.lit(list(ORDER_FIELDS)), names)
+def _stand_ins(records: DataFrame) -> DataFrame:
+    """Offer each unexpected field's ``text`` to each of the at most five expected columns that its record lacks."""
+    missing = F.array_except(F.lit(list(ORDER_FIELDS)), F.transform("names", folded))
+    return (
+        records.withColumn("expected_column", F.explode(missing))
+        .selectExpr("expected_column", "inline(arrays_zip(names, texts)) AS (field_name, text)")
+        .where(~folded(F.col("field_name")).isin(*ORDER_FIELDS))
+    )
 
 
-def _offered_values(records: DataFrame) -> DataFrame:
-    """Count each unexpected field's values, read as each of the at most five columns that its record lacks."""
-    unexpected = (
-        records.select("feed", _missing(F.col("fields.name")).alias("missing"), "fields")
-        .select("feed", "missing", F.inline(F.when(F.array_size("missing") > 0, F.col("fields"))))
-        .where(~F.col("name").isin(*ORDER_FIELDS) & (F.col("text") != ""))
-        .select("feed", F.col("name").alias("field_name"), F.explode_outer("missing").alias("expected_column"), "text")
-    )
+def _offered_values(stand_ins: DataFrame) -> DataFrame:
+    """Count each candidate's values, read as the expected column's type; those that can't be are null."""
     readings = (
         F.when(F.col("expected_column") == field.name, from_text(F.col("text"), field.dataType).cast("string"))
         for field in ORDER_SCHEMA
     )
-    # Unreadable values share one null per candidate; pre-aggregation absorbs it like any other hot value.
-    return unexpected.groupBy(*_CANDIDATE, F.coalesce(*readings).alias("value")).count()
+    return stand_ins.where("text != ''").groupBy(*_CANDIDATE, F.coalesce(*readings).alias("value")).count()
 
 
 def _trusted_values(orders: DataFrame, columns: list[str]) -> DataFrame:
@@ -110,5 +108,5 @@ def _trusted_values(orders: DataFrame, columns: list[str]) -> DataFrame:
 
 def _similarity(left: str, right: str) -> Column:
     """One minus the share of characters to edit, ignoring case and punctuation."""
-    first, second = (F.regexp_replace(ascii_lower(F.col(name)), r"[^\p{L}\p{N}]", "") for name in (left, right))
+    first, second = (F.regexp_replace(folded(F.col(name)), r"[^\p{L}\p{N}]", "") for name in (left, right))
     return 1 - F.levenshtein(first, second) / F.greatest(F.length(first), F.length(second))

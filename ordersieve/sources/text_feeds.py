@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ordersieve.functions.columns import ascii_lower
+from ordersieve.functions.columns import folded, named
 from ordersieve.functions.conversion import from_text
-from ordersieve.functions.json_fields import top_level_fields
+from ordersieve.functions.json_fields import json_text, json_type, with_json_fields
 from ordersieve.operators.alignment import accepted_names
 
 OK = "ok"
@@ -27,16 +27,15 @@ def parse_json_messages(
     A message is malformed unless it is one well-formed JSON object. Numbers may come as JSON numbers or strings, text
     only as strings; nested fields don't count.
     """
-    parsed = messages.withColumn("_fields", top_level_fields(F.col(payload)))
-    parsed = parsed.withColumn("_names", _last_first(F.col("_fields.name")))
+    parsed = with_json_fields(messages, payload).withColumn("names", F.transform("names", folded))
+    tokens = {name: F.try_element_at("tokens", _place("names", name, renames)) for name in expected.names}
+    parsed = parsed.withColumns(tokens)
 
     def value(field: StructField) -> Column:
-        found = F.try_element_at("_fields", _index_from_end("_names", field.name, renames))
-        if isinstance(field.dataType, StringType):
-            return F.when(found["json_type"] == "string", found["text"]).alias(field.name)
-        return from_text(found["text"], field.dataType).alias(field.name)
+        text = json_text(named(field.name), numbers=not isinstance(field.dataType, StringType))
+        return from_text(text, field.dataType).alias(field.name)
 
-    malformed = F.isnull("_fields")
+    malformed = F.isnull("names")
     return parsed.select(
         *(name for name in messages.columns if name != payload),
         _status(malformed),
@@ -45,6 +44,20 @@ def parse_json_messages(
     )
 
 
+def json_layouts(messages: DataFrame, payload: str) -> DataFrame:
+    """Replace each payload by its ``names`` and ``tokens`` without the values, which most messages have in common."""
+    leads = F.transform("tokens", lambda token: F.substring(token, 1, 1))
+    return with_json_fields(messages, payload).withColumn("tokens", leads).drop(payload)
+
+
+def layout_fields(layouts: DataFrame) -> DataFrame:
+    """One row per field of each layout, with ``field_name`` and ``json_type``. Of a repeated name the last counts."""
+    # An inner explode would add a filter for empty lists, and with it a second parse of every payload.
+    fields = layouts.select("*", F.posexplode_outer("names").alias("_index", "field_name"))
+    counted = fields.where("array_position(names, field_name) <=> _index + 1 AND field_name IS NOT NULL")
+    return counted.withColumn("json_type", json_type(F.get("tokens", "_index"))).drop("names", "tokens", "_index")
+
+
 def parse_csv_files(
     files: DataFrame, content: str, expected: StructType, renames: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -54,8 +67,8 @@ def parse_csv_files(
     A line is malformed if it has more or fewer cells than its file's header. There is no quoting, and an empty cell is
     null. Each header is matched once per file, before the lines are split off.
     """
-    headed = with_csv_header(files, content).withColumn("_names", _last_first(F.col("header")))
-    indexes = F.struct(*(_index_from_end("_names", name, renames).alias(name) for name in expected.names))
+    headed = with_csv_header(files, content).withColumn("_last_first", F.reverse(F.transform("header", folded)))
+    indexes = F.struct(*((-_place("_last_first", name, renames)).alias(name) for name in expected.names))
     lines = csv_lines(headed.withColumns({"_indexes": indexes, "_width": F.array_size("header")}), content)
     malformed = F.array_size("cells") != F.col("_width")
 
@@ -86,13 +99,10 @@ def csv_lines(files: DataFrame, content: str) -> DataFrame:
     )
 
 
-def _last_first(names: Column) -> Column:
-    return F.reverse(F.transform(names, ascii_lower))
-
-
-def _index_from_end(names_last_first: str, name: str, renames: Mapping[str, str] | None) -> Column:
-    places = (F.array_position(names_last_first, candidate) for candidate in accepted_names(name, renames))
-    return -F.coalesce(*map(F.nullifzero, places)).cast("int")
+def _place(names: str, expected_name: str, renames: Mapping[str, str] | None) -> Column:
+    """The place, from 1, of the first of the folded names that supplies an expected column; null if none does."""
+    places = (F.array_position(names, candidate) for candidate in accepted_names(expected_name, renames))
+    return F.coalesce(*map(F.nullifzero, places)).cast("int")
 
 
 def _status(malformed: Column) -> Column:

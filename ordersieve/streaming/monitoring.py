@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from ordersieve.functions.json_fields import json_type, with_json_fields
 from ordersieve.operators.alignment import align
 from ordersieve.operators.checks import check_report
 from ordersieve.operators.upserts import KeyedTable
 from ordersieve.orders import ARRIVAL_SCHEMA, ORDER_FIELDS, ORDER_SCHEMA, ROW_CHECKS
-from ordersieve.plans.drift import with_layout
 from ordersieve.sources.committed import AppendTable
 from ordersieve.sources.tables import path_in
 from ordersieve.sources.workspace import output_path
@@ -43,9 +43,7 @@ class DriftAlerts:
         self.alerts = AppendTable(spark, path_in(root, "alerts"), StructType.fromDDL(columns))
 
     def start(self, messages: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        departures = with_layout(messages).select(
-            "channel", F.inline(_departures(F.col("layout"))), F.col("received_at").alias("first_seen"), "message_id"
-        )
+        departures = _departures(messages).withColumnRenamed("received_at", "first_seen")
         alerts = first_arrivals(departures, ["channel", "drift", "field_name"], ["first_seen", "message_id"])
         return [start_query(alerts, self.root, "alerts", self.alerts.add, every)]
 
@@ -68,22 +66,25 @@ def stream_drift_alerts(
     return job.alerts.read()
 
 
-def _departures(layout: Column) -> Column:
-    """The ways in which a message's layout departs from the expected one, as ``drift`` and ``field_name``."""
+def _departures(messages: DataFrame) -> DataFrame:
+    """One row, with ``drift`` and ``field_name``, for each way in which a message departs from the expected schema."""
 
-    def labelled(drift: str, names: Column) -> Column:
-        return F.transform(names, lambda name: F.struct(F.lit(drift).alias("drift"), name.alias("field_name")))
-
-    def is_retyped(field: Column) -> Column:
-        texts = [expected.name for expected in ORDER_SCHEMA if isinstance(expected.dataType, StringType)]
-        expected_type = F.when(field["name"].isin(texts), "string").otherwise("number")
-        return field["name"].isin(*ORDER_FIELDS) & ~field["json_type"].isin("null", expected_type)
+    def if_retyped(field: StructField) -> Column:
+        token = F.get("tokens", (F.array_position("names", field.name) - 1).cast("int"))
+        expected_type = "string" if isinstance(field.dataType, StringType) else "number"
+        return F.when(~json_type(token).isin("null", expected_type), field.name)
 
     expected_names = F.lit(list(ORDER_FIELDS))
-    return F.when(layout.isNull(), labelled("malformed", F.lit([""]))).otherwise(
-        F.concat(
-            labelled("missing", F.array_except(expected_names, layout["name"])),
-            labelled("retyped", F.filter(layout, is_retyped)["name"]),
-            labelled("extra", F.array_except(layout["name"], expected_names)),
-        )
+    findings = {
+        "malformed": F.when(F.isnull("names"), F.lit([""])),
+        "missing": F.array_except(expected_names, "names"),
+        "retyped": F.array(*map(if_retyped, ORDER_SCHEMA)),
+        "extra": F.array_except("names", expected_names),
+    }
+    by_drift = F.map_from_arrays(F.lit(list(findings)), F.array(*findings.values()))
+    return (
+        with_json_fields(messages, "payload")
+        .select("channel", "received_at", "message_id", F.explode(by_drift).alias("drift", "field_name"))
+        .withColumn("field_name", F.explode_outer("field_name"))
+        .where("field_name IS NOT NULL")
     )

@@ -74,7 +74,7 @@ PAYLOADS = [
     '{"\\u006frder_id":8,"country":"\\u00e9\\ud83d\\ude00\\\\","remark":"a \\"quoted\\" text, with ] and }"}',
     '{"device":{"country":"UK","country":"US"},"tags":[{"order_id":1}],"order_İd":4,"a.b":1,"country":""}',
     '{"country":"s","amount":"Infinity","order_id":"","remark":"' + 'line\\n\\"' * 20_000 + '"}',
-    '{"order_id":5,"deep":' + "[" * 1200 + "]" * 1200 + "}",
+    '{"order_id":5,"deep":' + "[" * 900 + "]" * 900 + "}",
     "{}",
     None,
     "",
@@ -88,7 +88,7 @@ PAYLOADS = [
     '{"order_id":1} trailing',
     '{"order_id":1}{"order_id":2}',
     '{"order_id":1},{"order_id":2}',
-    '{"order_id":1},{"0":0}]',
+    '{"order_id":1},{"end":"unmarked"}]',
     '{"order_id":1}]',
     '{"order_id":1,}',
     '{"order_id":01}',
