@@ -3,13 +3,15 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ordersieve.jobs import all_jobs
 from ordersieve.operators.alignment import SchemaDriftError
+from ordersieve.orders import QUALITY_REPORT
 from ordersieve.plans.etl import DEFAULT_PARTITIONS, run_etl
 from ordersieve.plans.screening import QualityGateError
 from ordersieve.session import build_session
@@ -21,14 +23,13 @@ log = logging.getLogger("ordersieve")
 
 PREVIEW_ROWS = 100
 
+# A job's parameters of these types become options of its command.
+_OPTION_TYPES = {int: int, float: float, str: str, date | None: date.fromisoformat}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Returns the exit status: 0, 1 if a quality or schema gate stopped the run, or 2 if an input is unusable."""
-    parser = _parser()
-    options = parser.parse_args(argv)
-    if options.command == "run" and options.output:
-        if "output_root" not in inspect.signature(all_jobs()[options.job]).parameters:
-            parser.error(f"{options.job} stores nothing by itself; use --result instead of --output")
+    options = _parser().parse_args(argv)
     if options.command == "list":
         for name, job in sorted(all_jobs().items()):
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
@@ -48,30 +49,46 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _etl(spark: SparkSession, options: argparse.Namespace) -> None:
+    _publish(spark.read.parquet(options.orders), spark.read.parquet(options.products), options)
+
+
+def _trial(spark: SparkSession, options: argparse.Namespace) -> None:
+    _publish(_generated_orders(spark, options), generate_products(spark), options)
+
+
+def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
+    overwrite(_generated_orders(spark, options), path_in(options.data_dir, "orders_raw.parquet")).printSchema()
+    overwrite(generate_products(spark), path_in(options.data_dir, "products.parquet"))
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    job = all_jobs()[options.job]
+    arguments = {name: value for name, value in vars(options).items() if name in inspect.signature(job).parameters}
+    result = job(spark, **arguments)
+    if options.explain:
+        result.explain("formatted")
+    if options.result:
+        result = overwrite(result, options.result)
+    result.show(PREVIEW_ROWS, truncate=60)
+
+
+def _publish(raw: DataFrame, products: DataFrame, options: argparse.Namespace) -> None:
+    raw.printSchema()
     revenue = run_etl(
-        spark.read.parquet(options.orders),
-        spark.read.parquet(options.products),
+        raw,
+        products,
         options.output,
         options.partitions,
         options.fail_fast,
         strict_schema=options.strict_schema,
         renames=dict(options.rename),
     )
+    raw.sparkSession.read.parquet(path_in(options.output, QUALITY_REPORT)).show(truncate=False)
     revenue.orderBy("total_amount", ascending=False).show(PREVIEW_ROWS, truncate=False)
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    arguments = {"output_root": options.output} if options.output else {}
-    result = all_jobs()[options.job](spark, options.data_dir, **arguments)
-    if options.result:
-        result = overwrite(result, options.result)
-    result.show(PREVIEW_ROWS, truncate=60)
-
-
-def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
-    orders = generate_orders(spark, options.size, skew=options.skew, drift=options.drift, defects=options.defects)
-    overwrite(orders, path_in(options.data_dir, "orders_raw.parquet")).printSchema()
-    overwrite(generate_products(spark), path_in(options.data_dir, "products.parquet"))
+def _generated_orders(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return generate_orders(spark, options.size, skew=options.skew, drift=options.drift, defects=options.defects)
 
 
 def positive_number(text: str) -> int:
@@ -90,35 +107,63 @@ def rename_pair(text: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    session = argparse.ArgumentParser(add_help=False)
-    session.add_argument("--master", help="e.g. local[8]; by default whatever spark-submit sets")
-    session.add_argument("--shuffle-partitions", type=positive_number)
-
+    session, publishing, feed = _session_options(), _publishing_options(), _feed_options()
     parser = argparse.ArgumentParser(prog="ordersieve", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
 
-    etl = commands.add_parser("etl", parents=[session], help="publish curated orders, quarantine, report and revenue")
+    etl = commands.add_parser("etl", parents=[session, publishing], help="run the batch job on a stored feed")
     etl.add_argument("--orders", required=True, help="Parquet path of the raw orders")
     etl.add_argument("--products", required=True, help="Parquet path of the product lookup")
-    etl.add_argument("--output", required=True, help="root of the four outputs")
-    etl.add_argument("--partitions", type=positive_number, default=DEFAULT_PARTITIONS, help="for regrouping by product")
-    etl.add_argument("--fail-fast", action="store_true", help="publish only the report if any check fails")
-    etl.add_argument("--strict-schema", action="store_true", help="reject a feed that isn't in the expected schema")
-    etl.add_argument("--rename", type=rename_pair, action="append", default=[], metavar="OLD=NEW")
     etl.set_defaults(run=_etl)
 
-    run = commands.add_parser("run", parents=[session], help="run one job over a folder of tables")
-    run.add_argument("job", choices=sorted(all_jobs()), metavar="JOB")
-    run.add_argument("--data-dir", required=True, help="folder of the input tables, each named <table>.parquet")
-    run.add_argument("--output", help="root of what the job stores; by default a new folder under spark.checkpoint.dir")
-    run.add_argument("--result", help="Parquet path at which to store the job's result")
-    run.set_defaults(run=_run)
+    trial = commands.add_parser("trial", parents=[session, publishing, feed], help="run it on a made-up feed instead")
+    trial.set_defaults(run=_trial)
 
-    generate = commands.add_parser("generate", parents=[session], help="write a made-up feed and its product lookup")
+    generate = commands.add_parser("generate", parents=[session, feed], help="store a made-up feed and its products")
     generate.add_argument("--data-dir", required=True)
-    generate.add_argument("--size", type=feed_size, default="small", help=f"{', '.join(FEED_SIZES)} or a row count")
-    for flag, effect in (("skew", "one hot product"), ("drift", "an unexpected column"), ("defects", "bad values")):
-        generate.add_argument(f"--{flag}", action=argparse.BooleanOptionalAction, default=True, help=effect)
     generate.set_defaults(run=_generate)
+
+    run = commands.add_parser("run", help="run one job over a folder of tables")
+    jobs = run.add_subparsers(dest="job", required=True, metavar="JOB")
+    for name, job in all_jobs().items():
+        _add_job_options(jobs.add_parser(name, parents=[session], description=inspect.getdoc(job)), job)
     return parser
+
+
+def _session_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--master", help="e.g. local[8]; by default whatever spark-submit sets")
+    options.add_argument("--shuffle-partitions", type=positive_number)
+    return options
+
+
+def _publishing_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--output", required=True, help="root of the four outputs")
+    options.add_argument("--partitions", type=positive_number, default=DEFAULT_PARTITIONS, help="to regroup by product")
+    options.add_argument("--fail-fast", action="store_true", help="publish only the report if any check fails")
+    options.add_argument("--strict-schema", action="store_true", help="reject a feed that isn't in the expected schema")
+    options.add_argument("--rename", type=rename_pair, action="append", default=[], metavar="OLD=NEW")
+    return options
+
+
+def _feed_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--size", type=feed_size, default="small", help=f"{', '.join(FEED_SIZES)} or a row count")
+    for flag, effect in (("skew", "one hot product"), ("drift", "an unexpected column"), ("defects", "bad values")):
+        options.add_argument(f"--{flag}", action=argparse.BooleanOptionalAction, default=True, help=effect)
+    return options
+
+
+def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+    command.add_argument("--data-dir", required=True, help="folder of the input tables, each named <table>.parquet")
+    command.add_argument("--result", help="Parquet path at which to store the job's result")
+    command.add_argument("--explain", action="store_true", help="print the physical plan of the result")
+    for name, parameter in inspect.signature(job).parameters.items():
+        if name == "output_root":
+            command.add_argument("--output", dest=name, help="root of what the job stores; by default a working folder")
+        elif parameter.annotation in _OPTION_TYPES and parameter.default is not parameter.empty:
+            flag, convert = f"--{name.replace('_', '-')}", _OPTION_TYPES[parameter.annotation]
+            command.add_argument(flag, type=convert, default=parameter.default, help="default: %(default)s")
+    command.set_defaults(run=_run)

@@ -1,9 +1,10 @@
 """Small expressions shared by many jobs."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 
 def named(name: str) -> Column:
@@ -41,13 +42,27 @@ def totals(*names: str) -> list[Column]:
     return [total(name).alias(name) for name in names]
 
 
-def is_among(name: str, numbers: Sequence[int]) -> Column:
+def is_among(name: str, numbers: Collection[int]) -> Column:
     """Whether an integer column holds one of many numbers; false for null. Built in one call, unlike ``isin``."""
     if not numbers:
         return F.lit(False)
     return F.expr(f"`{name}` IS NOT NULL AND `{name}` IN ({', '.join(f'{number:d}L' for number in numbers)})")
 
 
+def mapped(name: str, numbers: Mapping[int, int], default: int) -> Column:
+    """What ``numbers`` holds for an integer column's value, else ``default``. Earlier entries are found faster."""
+    if not numbers:
+        return F.lit(default)
+    entries = ", ".join(f"{key:d}L, {value:d}" for key, value in numbers.items())
+    return F.when(is_among(name, numbers), F.expr(f"map({entries})[`{name}`]")).otherwise(default)
+
+
 def hash_partition(key: Column | str, partitions: int) -> Column:
     """The partition or bucket to which Spark sends a key."""
     return F.pmod(F.hash(key), F.lit(partitions))
+
+
+def row_bytes(schema: StructType) -> Column:
+    """About how much a flat row weighs in memory: eight bytes per column, and its texts."""
+    texts = (named(field.name) for field in schema if isinstance(field.dataType, StringType))
+    return sum((or_zero(F.octet_length(text)) for text in texts), F.lit(8 * len(schema)).cast("long"))

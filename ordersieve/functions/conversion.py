@@ -1,5 +1,7 @@
 """Tolerant type conversion: a value that can't be read becomes null and never stops a job."""
 
+from string import ascii_letters, ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -8,6 +10,7 @@ from pyspark.sql import types as T
 INTEGER_TEXT = r"\A *+[+-]?[0-9]++ *+\z"
 DECIMAL_TEXT = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
+_FULL_WIDTH_OFFSET = ord("\N{FULLWIDTH LATIN CAPITAL LETTER A}") - ord("A")
 _NUMBERS = (T.NumericType, T.BooleanType)
 _TIMES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
@@ -41,6 +44,12 @@ def text_shape(text: Column | str) -> Column:
     return F.regexp_replace(text, "[0-9]+", "9")
 
 
+def plain_capitals(text: Column | str) -> Column:
+    """The text without padding, and with small and full-width Latin letters as ASCII capitals."""
+    full_width = "".join(chr(ord(letter) + _FULL_WIDTH_OFFSET) for letter in ascii_letters)
+    return F.translate(F.trim(text), ascii_lowercase + full_width, ascii_uppercase * 3)
+
+
 def _related(source: T.DataType, target: T.DataType) -> bool:
     if isinstance(target, T.StringType):
         return True

@@ -1,6 +1,6 @@
 """Days and periods over zone-less timestamps. Nothing here depends on the session's time zone."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,7 +27,10 @@ def in_period(name: str, start: datetime | None, end: datetime | None) -> Column
 
 
 def on_days(name: str, first: date | None, last: date | None) -> Column:
-    """Whether a timestamp falls on one of the days, as a plain range that a scan can use."""
-    start = first and datetime.combine(first, time.min)
-    end = last and datetime.combine(last + timedelta(days=1), time.min)
-    return in_period(name, start, end)
+    """Whether a date is one of the days from ``first`` through ``last``; None doesn't restrict."""
+    condition = F.lit(True)
+    if first is not None:
+        condition &= F.col(name) >= first
+    if last is not None:
+        condition &= F.col(name) <= last
+    return condition

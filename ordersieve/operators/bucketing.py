@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.functions.columns import hash_partition, is_among
-from ordersieve.operators.skew import hot_values
+from ordersieve.operators.skew import likely_hot_values
 from ordersieve.session import concurrently
 
 _ORDINARY_KEYS_PER_BUCKET = 5
@@ -30,7 +30,7 @@ class BucketedPair:
         """An inner, left, semi or anti join of the facts with the lookup that shuffles neither."""
         hot_lookup = self.lookup.where("is_hot = 1").drop("partition_id", "is_hot")
         ordinary_lookup = self.lookup.where("is_hot = 0").drop("partition_id", "is_hot")
-        # The lookup's key is unique and there are fewer than five hot keys per bucket, which bounds the broadcast.
+        # The lookup's key is unique and there are at most ten hot keys per bucket, which bounds the broadcast.
         hot = self.facts.where("is_hot = 1").join(F.broadcast(hot_lookup), self.key, how)
         return self.facts.where("is_hot = 0").join(ordinary_lookup, self.key, how).unionByName(hot).drop("is_hot")
 
@@ -39,8 +39,8 @@ def store_bucketed_pair(
     facts: DataFrame, lookup: DataFrame, key: str, buckets: int, facts_path: str, lookup_path: str
 ) -> BucketedPair:
     """Write both tables in matching buckets of an integer key that is unique in the lookup."""
-    hot_keys = [row.key_value for row in hot_values(facts, [key], 1 / (buckets * _ORDINARY_KEYS_PER_BUCKET)).collect()]
-    is_hot = F.isnull(key) | is_among(key, [value for value in hot_keys if value is not None])
+    hot_keys = likely_hot_values(facts, [key], 1 / (buckets * _ORDINARY_KEYS_PER_BUCKET))[key]
+    is_hot = F.isnull(key) | is_among(key, hot_keys)
     store = partial(_store, key=key, buckets=buckets, is_hot=is_hot)
     stored = concurrently(facts.sparkSession, partial(store, facts, facts_path), partial(store, lookup, lookup_path))
     return BucketedPair(*stored, key)

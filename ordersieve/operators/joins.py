@@ -7,22 +7,21 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersieve.functions.columns import is_among
-from ordersieve.operators.skew import hot_values
-from ordersieve.session import shuffle_partitions
+from ordersieve.functions.columns import mapped
+from ordersieve.operators.skew import likely_hot_values
+from ordersieve.session import shuffle_partitions, size_setting
+from ordersieve.sources.tables import estimated_bytes
 
 SMALLEST_HOT_SHARE = 0.001
-"""Keys below this share of the rows are left to Spark's adaptive skew handling; so at most 1,000 keys are salted."""
+"""Keys below this share of the rows are left to Spark's adaptive skew handling; so at most 2,000 keys are salted."""
 
+_SALTS_PER_PARTITION = 4
+"""A hot key is cut into pieces of a quarter of an average partition."""
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    The estimate is the file size for a stored table. It errs on the large side for filters, joins and aggregates, so
-    materialize a derived frame that should qualify.
-    """
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether ``estimated_bytes`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(frame) <= size_setting(frame.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -37,16 +36,18 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*right_keys.values())
 
 
-def rows_lacking(new: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The new rows whose key the stored table lacks. Neither side may repeat a key; nulls match.
+def narrowed_to(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that can matter to the new ones: those with their keys if the new rows are few, else all.
 
-    An anti join can broadcast only its large side. So if the new rows are known to be few, the stored table is first
-    narrowed to their keys, and is then scanned but not shuffled.
+    A large table that is narrowed before it meets a small batch is scanned but not shuffled.
     """
-    known, new_keys = stored.select(*keys), new.select(*keys)
-    if fits_broadcast(new_keys):
-        known = join_null_safe(known, F.broadcast(new_keys), keys, "semi")
-    return join_null_safe(new, known, keys, "anti")
+    new_keys = new.select(*keys)
+    return join_null_safe(stored, F.broadcast(new_keys), keys, "semi") if fits_broadcast(new_keys) else stored
+
+
+def rows_lacking(new: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The new rows whose key the stored table lacks. Neither side may repeat a key; nulls match."""
+    return join_null_safe(new, narrowed_to(stored.select(*keys), new, keys), keys, "anti")
 
 
 def join_lookup(
@@ -64,7 +65,7 @@ def join_lookup(
 
     A lookup that fits is broadcast. Otherwise both sides are shuffled: the facts of hot keys are spread over many tasks
     by a hash of the ``spread_by`` columns, which must vary within a key, and only those keys' lookup rows are copied.
-    Finding the hot keys reads the facts' key columns twice, so pass a stored table rather than a costly plan.
+    Finding the hot keys takes a scan of the facts' keys, so pass a stored table rather than a costly plan.
 
     ``null_safe`` lets null keys match each other, ``condition`` restricts matches further, and ``strategy`` forces one
     of Spark's shuffled joins.
@@ -99,11 +100,10 @@ def _salt_hot_keys(
     facts = facts.withColumn("_key_hash", F.xxhash64(*lookup_keys))
     lookup = lookup.withColumn("_key_hash", F.xxhash64(*typed_like_facts))
 
-    hot_share = max(0.5 / shuffle_partitions(facts.sparkSession), SMALLEST_HOT_SHARE)
-    hot = hot_values(facts, ["_key_hash"], hot_share).collect()
-    hottest = max((row.row_share for row in hot), default=0)
-    salts = max(1, math.ceil(4 * hottest * shuffle_partitions(facts.sparkSession)))
-    salt_count = F.when(is_among("_key_hash", [row.key_value for row in hot]), salts).otherwise(1)
+    partitions = shuffle_partitions(facts.sparkSession)
+    (hot,) = likely_hot_values(facts, ["_key_hash"], max(0.5 / partitions, SMALLEST_HOT_SHARE)).values()
+    salts = {key_hash: math.ceil(share * partitions * _SALTS_PER_PARTITION) for key_hash, share in hot.items()}
+    salt_count = mapped("_key_hash", salts, default=1)
     return (
         facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salt_count)).drop("_key_hash"),
         lookup.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), salt_count - 1))).drop("_key_hash"),

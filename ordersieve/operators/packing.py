@@ -66,7 +66,7 @@ def compact(table: VersionedTable, folder_by: str, max_rows: int) -> DataFrame:
     stored, version = table.read(), table.version() + 1
     with cached(file_sizes(stored, folder_by)):
         packed = write_packed(stored, table.versions.folder(version), folder_by, max_rows)
-        before = folder_sizes(stored, folder_by).selectExpr(folder_by, "row_count AS rows", "file_count AS files_before")
+        before = folder_sizes(stored, folder_by).withColumnsRenamed({"row_count": "rows", "file_count": "files_before"})
         after = folder_sizes(packed, folder_by).withColumnRenamed("file_count", "files_after")
         both = stacked([before, after]).groupBy(folder_by)
         report = materialize(both.agg(*totals("files_before", "files_after", "row_count", "rows")))

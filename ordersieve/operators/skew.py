@@ -18,22 +18,35 @@ def key_values(table: DataFrame, keys: Sequence[str], *carry: str) -> DataFrame:
     return table.unpivot(list(carry), list(keys), "key_name", "key_value")
 
 
+def likely_hot_values(table: DataFrame, keys: Sequence[str], share: float) -> dict[str, dict[int, float]]:
+    """For each integer column, the non-null values that may hold more than ``share`` of the rows, and their shares.
+
+    One scan keeps a fixed-size sketch of frequent items, so the keys are never shuffled. No hot value is missed, a
+    share is overstated by at most a third of ``share``, and at most ``2 / share`` values are returned per column.
+    """
+    most = math.ceil(2 / share)
+    sketches = (F.call_function("approx_top_k", key, F.lit(most), F.lit(4 * most)) for key in keys)
+    rows, *frequent = table.select(*keys).coalesce(SUMMARY_TASKS).agg(F.count("*"), *sketches).first()
+    return {
+        key: {value: count / rows for value, count in counts if value is not None and count > share * rows}
+        for key, counts in zip(keys, frequent, strict=True)
+    }
+
+
 def hot_values(table: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
     """The values of integer columns that hold more than ``share`` of the rows; null is a value.
 
     Returns ``key_name``, ``key_value``, the exact ``row_count`` and ``row_share``, in fewer than ``1 / share`` rows
-    per key. One scan keeps a fixed-size summary of frequent items and a second one counts only those candidates, so
-    the keys themselves are never shuffled.
+    per key. A second scan counts only the values that ``likely_hot_values`` names.
     """
-    summary = table.select(*keys).coalesce(SUMMARY_TASKS).freqItems(list(keys), share).first()
     candidates = F.array(
         *(
             F.struct(
                 F.lit(key).alias("key_name"),
-                F.when(is_among(key, [value for value in found if value is not None]), F.col(key)).alias("key_value"),
+                F.when(is_among(key, values), F.col(key)).alias("key_value"),
                 F.isnull(key).alias("is_null"),
             )
-            for key, found in zip(keys, summary, strict=True)
+            for key, values in likely_hot_values(table, keys, share).items()
         )
     )
     counts = table.select(F.inline(candidates)).groupBy("key_name", "key_value", "is_null").count()

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordersieve.operators.dedup import keep_highest
-from ordersieve.operators.joins import broadcast_if_small, join_null_safe
+from ordersieve.operators.joins import broadcast_if_small, join_null_safe, narrowed_to
 from ordersieve.sources.committed import AppendTable, VersionedTable
-from ordersieve.sources.tables import path_in
+from ordersieve.sources.tables import path_in, stacked
 from ordersieve.sources.workspace import staged
 
 
@@ -42,12 +42,17 @@ class KeyedTable:
         """
         if self._changes.has(batch):
             return False
-        row = F.struct(*self.schema.names)
-        # Once stored, the offered rows have a known size: if they are few, the table is scanned but not shuffled.
+        if self._base.version() is None and not self._unfolded_batches():
+            return self.upsert(batch, rows)
+        row = F.struct(*self.schema.names).alias("row")
+        # Once stored, the offered rows have a known size, which tells whether the table can be narrowed to them.
         with staged(rows.select(*self.schema.names)) as offered:
-            stored = self.read(only=offered).select(*self.keys, row.alias("replaced"))
-            paired = join_null_safe(offered, stored, self.keys, "left")
-            return self._add(batch, paired.where(F.isnull("replaced") | beats(row, F.col("replaced"))))
+            versions = narrowed_to(self._versions(), offered, self.keys)
+            sides = [offered.select(*self.keys, row), versions.select(*self.keys, F.struct("batch", row).alias("old"))]
+            newest = F.max("old")["row"].alias("replaced")
+            paired = stacked(sides).groupBy(*self.keys).agg(F.max("row").alias("row"), newest)
+            wins = F.isnotnull("row") & (F.isnull("replaced") | beats(F.col("row"), F.col("replaced")))
+            return self._add(batch, paired.where(wins).select("row.*", "replaced"))
 
     def net_changes(self, batch: int) -> DataFrame:
         """The rows that a merge brought in, with ``sign`` 1, and those it replaced, with -1."""
@@ -55,19 +60,15 @@ class KeyedTable:
         entered = changes.select(*self.schema.names, F.lit(1).alias("sign"))
         return entered.union(changes.where("replaced IS NOT NULL").select("replaced.*", F.lit(-1)))
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``only``, just those whose key occurs in that frame."""
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if only is None else self._filter_by_keys(rows, only, "semi")
-
+    def read(self) -> DataFrame:
+        """The current rows. The base isn't shuffled as long as the changed keys are few."""
         batches = self._unfolded_batches()
-        base = wanted(self._base.read())
         if not batches:
-            return base
-        changes = self._changes.read(batches, labelled=True).drop("replaced")
-        newest = wanted(changes) if len(batches) == 1 else keep_highest(wanted(changes), self.keys, ["batch"])
-        return self._filter_by_keys(base, changes, "anti").unionByName(newest.drop("batch"))
+            return self._base.read()
+        changes = self._changed_rows(batches)
+        newest = changes if len(batches) == 1 else keep_highest(changes, self.keys, ["batch"])
+        unchanged = join_null_safe(self._base.read(), broadcast_if_small(changes.select(*self.keys)), self.keys, "anti")
+        return unchanged.unionByName(newest.drop("batch"))
 
     def fold(self) -> None:
         """Write the current rows as a new base. Earlier bases and batches are no longer read and may be expired."""
@@ -85,5 +86,9 @@ class KeyedTable:
         started = map(int, self._changes.started_loads())
         return [batch for batch in started if (folded is None or batch > folded) and self._changes.has(batch)]
 
-    def _filter_by_keys(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
-        return join_null_safe(rows, broadcast_if_small(other.select(*self.keys)), self.keys, how)
+    def _changed_rows(self, batches: Sequence[int]) -> DataFrame:
+        return self._changes.read(batches, labelled=True).select(*self.schema.names, F.col("batch").cast("long"))
+
+    def _versions(self) -> DataFrame:
+        """Every stored version of every row, with its ``batch``, which is null and so lowest for the base."""
+        return stacked([self._changed_rows(self._unfolded_batches()), self._base.read()])

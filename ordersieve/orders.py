@@ -10,7 +10,7 @@ from ordersieve.operators.alignment import align
 from ordersieve.operators.checks import Check, Kind, fails_any, passes_all
 from ordersieve.operators.dedup import keep_lowest
 from ordersieve.operators.joins import broadcast_if_small
-from ordersieve.sources.tables import ROW_TAG, read_table, with_row_tag
+from ordersieve.sources.tables import ROW_TAG, on_all_cores, read_table, with_row_tag
 
 # The expected columns of an order.
 ORDER_SCHEMA = (
@@ -75,8 +75,25 @@ def read_orders(
     return align(stored, ORDER_SCHEMA, renames=renames, keep=keep)
 
 
+def read_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main feed in ``ARRIVAL_SCHEMA``."""
+    return read_orders(spark, data_dir, keep=["received_at"])
+
+
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that came as JSON messages, ready for parsing."""
+    return on_all_cores(read_table(spark, data_dir, "order_messages"), "message_id")
+
+
+def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that came as CSV files, one row per file, ready for parsing."""
+    return on_all_cores(read_table(spark, data_dir, "order_files"), "file_id")
+
+
 def with_received_day(rows: DataFrame) -> DataFrame:
-    """Add the day on which each row arrived."""
+    """Add the day on which each row arrived. A feed stored by day keeps its own, so that filters skip its folders."""
+    if "received_day" in rows.columns:
+        return rows
     return rows.withColumn("received_day", F.col("received_at").cast("date"))
 
 

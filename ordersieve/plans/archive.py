@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersieve.functions.days import on_days
 from ordersieve.operators.alignment import SchemaDriftError, align, detect_drift
 from ordersieve.operators.profile import non_null_counts
 from ordersieve.orders import ORDER_SCHEMA, is_invalid, is_valid, survivors, with_received_day
@@ -23,13 +24,9 @@ def archive_days(raw: DataFrame, path: str) -> DataFrame:
 
 
 def replay_days(archive: DataFrame, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
-    """Clean each archived day of a range by its own rows, and count what comes out. Other days' folders aren't read."""
-    if first_day:
-        archive = archive.where(F.col("received_day") >= first_day)
-    if last_day:
-        archive = archive.where(F.col("received_day") <= last_day)
+    """Clean each archived day of a range by its own rows, and count what comes out. No other day's folder is read."""
     per_order = survivors(
-        align(archive, ORDER_SCHEMA, keep=["received_day"]),
+        align(archive.where(on_days("received_day", first_day, last_day)), ORDER_SCHEMA, keep=["received_day"]),
         within=["received_day"],
         measures=[F.count("*").alias("copies"), F.count_if(is_invalid()).alias("invalid_copies")],
     )

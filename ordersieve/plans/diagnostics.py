@@ -5,16 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordersieve.functions.columns import hash_partition
-from ordersieve.operators.skew import heaviest_values, hot_values, partition_balance, partition_histogram
+from ordersieve.functions.columns import hash_partition, row_bytes, total
+from ordersieve.operators.joins import join_lookup
+from ordersieve.operators.skew import heaviest_values, hot_values, key_values, partition_balance, partition_histogram
 from ordersieve.orders import ID_FIELDS, clean, read_orders
 from ordersieve.plans.etl import DEFAULT_PARTITIONS
+from ordersieve.sources.tables import ROW_TAG, read_table, stacked
 
 
 def input_partition_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partitions in which the clean orders come out of cleaning, their rows, and their share of all rows."""
     histogram = partition_histogram(clean(read_orders(spark, data_dir)))
-    all_partitions = Window.partitionBy()
+    all_partitions = Window.partitionBy()  # one row per partition
     return histogram.withColumns(
         {
             "partition_count": F.count("*").over(all_partitions).cast("int"),
@@ -51,3 +53,47 @@ def partition_key_comparison(
 ) -> DataFrame:
     """Compare candidate partition keys and partition counts by the balance they would give."""
     return partition_balance(read_orders(spark, data_dir), ID_FIELDS, partition_counts)
+
+
+def partition_count_advice(
+    spark: SparkSession, data_dir: str, target_bytes: int = 128 * 2**20, min_partitions: int = DEFAULT_PARTITIONS
+) -> DataFrame:
+    """How many partitions regrouping the raw feed by each key takes, and whether any number of them is enough.
+
+    Rows are weighed in bytes, since a remark can make one a thousand times larger than the next. ``salts`` tells into
+    how many pieces the key's heaviest value must be cut to fit an average partition: above 1, more partitions or more
+    executors won't shorten the slowest task.
+    """
+    raw = read_table(spark, data_dir, "orders_raw")
+    weighed = key_values(raw.withColumn("row_bytes", row_bytes(raw.schema)), ID_FIELDS, "row_bytes")
+    per_value = weighed.groupBy("key_name", "key_value").agg(F.sum("row_bytes").alias("bytes"))
+    total_bytes, heaviest = F.sum("bytes"), F.max("bytes")
+    partitions = F.greatest(F.ceil(total_bytes / target_bytes), F.lit(min_partitions))
+    return per_value.groupBy("key_name").agg(
+        total_bytes.alias("total_bytes"),
+        heaviest.alias("heaviest_value_bytes"),
+        partitions.alias("partition_count"),
+        F.ceil(heaviest / total_bytes * partitions).alias("salts"),
+    )
+
+
+def join_strategy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look up every raw row's customer under each join strategy: the rows agree, their spread over tasks doesn't.
+
+    'automatic' broadcasts the customers if they fit. The other two always shuffle, with the hot accounts salted.
+    """
+    orders = read_orders(spark, data_dir, keep=[ROW_TAG])
+    customers = read_table(spark, data_dir, "customers").select("customer_id", F.lit(True).alias("known"))
+
+    def measure(strategy: str | None) -> DataFrame:
+        joined = join_lookup(orders, customers, ["customer_id"], spread_by=[ROW_TAG], strategy=strategy)
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.count("known").alias("known"))
+        return tasks.agg(
+            F.lit(strategy or "automatic").alias("strategy"),
+            total("rows").alias("joined_rows"),
+            total("known").alias("matched_rows"),
+            F.count("*").alias("task_count"),
+            (F.max("rows") / F.avg("rows")).alias("skew_ratio"),
+        )
+
+    return stacked(map(measure, (None, "merge", "shuffle_hash")))

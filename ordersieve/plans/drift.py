@@ -7,7 +7,7 @@ from pyspark.sql.types import AtomicType, DataType, StringType
 from ordersieve.functions.columns import named
 from ordersieve.functions.conversion import from_text, text_shape
 from ordersieve.operators.alignment import SchemaDrift, detect_drift
-from ordersieve.orders import DELIVERY, FEEDS, ORDER_SCHEMA, with_received_day
+from ordersieve.orders import DELIVERY, FEEDS, ORDER_SCHEMA, read_messages, with_received_day
 from ordersieve.session import cached
 from ordersieve.sources.sinks import overwrite
 from ordersieve.sources.tables import read_table, stacked
@@ -47,7 +47,7 @@ def conversion_failures(spark: SparkSession, data_dir: str, feed: str = "orders_
 
 def message_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real schema of the JSON feed: every field and type that each channel has sent, how often and when."""
-    messages = json_layouts(read_table(spark, data_dir, "order_messages"), "payload").distinct()
+    messages = json_layouts(read_messages(spark, data_dir), "payload").distinct()
     return (
         layout_fields(messages)
         .groupBy("channel", "field_name", "json_type")
@@ -64,7 +64,7 @@ def daily_drift_alerts(spark: SparkSession, data_dir: str, output_root: str | No
 
     JSON nulls say nothing about a field's type, and malformed messages don't count.
     """
-    messages = with_received_day(read_table(spark, data_dir, "order_messages")).select(*DELIVERY, "payload")
+    messages = with_received_day(read_messages(spark, data_dir)).select(*DELIVERY, "payload")
     with cached(json_layouts(messages, "payload").distinct()) as layouts:
         alerts = _type_changes(layouts.where("names IS NOT NULL"))
         return overwrite(alerts, output_path(spark, output_root, "quality/drift_alerts"))
@@ -72,11 +72,8 @@ def daily_drift_alerts(spark: SparkSession, data_dir: str, output_root: str | No
 
 def _type_changes(layouts: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("channel").orderBy("received_day")
-    days = (
-        layouts.select("channel", "received_day")
-        .distinct()
-        .withColumns({"previous_day": F.lag("received_day").over(by_day), "next_day": F.lead("received_day").over(by_day)})
-    )
+    neighbours = {"previous_day": F.lag("received_day").over(by_day), "next_day": F.lead("received_day").over(by_day)}
+    days = layouts.select("channel", "received_day").distinct().withColumns(neighbours)
     seen = layout_fields(layouts).where("json_type != 'null'").distinct()
     # A day's types are the new side of its own comparison and the old side of the next day's.
     sides = seen.join(days, ["channel", "received_day"]).selectExpr(

@@ -6,8 +6,18 @@ from pyspark.sql import functions as F
 from ordersieve.functions.columns import total
 from ordersieve.functions.days import newest_first
 from ordersieve.operators.dedup import keep_lowest
+from ordersieve.operators.differences import differences
 from ordersieve.operators.joins import join_lookup
-from ordersieve.orders import ORDER_FIELDS, SURVIVOR_ORDER, is_invalid, is_valid, read_orders, survivors
+from ordersieve.orders import (
+    ORDER_FIELDS,
+    SURVIVOR_ORDER,
+    clean,
+    is_invalid,
+    is_valid,
+    read_arrivals,
+    read_orders,
+    survivors,
+)
 from ordersieve.sources.sinks import overwrite
 from ordersieve.sources.tables import ROW_TAG
 from ordersieve.sources.workspace import output_path, staged
@@ -73,6 +83,11 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_valid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's newest valid copy. Validation comes first here, so a bad twin never removes a good order."""
-    valid = read_orders(spark, data_dir, keep=["received_at"]).where(is_valid())
+    valid = read_arrivals(spark, data_dir).where(is_valid())
     order = [newest_first("received_at"), *SURVIVOR_ORDER]
     return keep_lowest(valid, ["order_id"], order, [F.count("*").alias("valid_copies")])
+
+
+def cleaning_rule_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated orders that would be added or changed by keeping the newest valid copy instead of the lowest one."""
+    return differences(clean(read_orders(spark, data_dir)), latest_valid_orders(spark, data_dir), "order_id")

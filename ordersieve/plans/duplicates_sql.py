@@ -1,12 +1,13 @@
 """The results of ``duplicates`` in DuckDB SQL."""
 
-from ordersieve.orders_sql import FIELDS, SURVIVOR_ORDER, VALID, numbered_copies
+from ordersieve.orders_sql import CLEAN, FIELDS, SURVIVOR_ORDER, VALID, numbered_copies
 
 _VERSION = "(customer_id, product_id, amount, country)"
 
 DUPLICATE_ORDERS = f"""
 SELECT {FIELDS},
-       {_VERSION} IS NOT DISTINCT FROM first({_VERSION}) OVER (PARTITION BY order_id ORDER BY copy_no) AS same_as_survivor
+       {_VERSION} IS NOT DISTINCT FROM first({_VERSION}) OVER (PARTITION BY order_id ORDER BY copy_no)
+       AS same_as_survivor
 FROM {numbered_copies()} QUALIFY copy_no > 1
 """
 
@@ -32,3 +33,13 @@ LATEST_VALID_ORDERS = f"""
 SELECT {FIELDS}, received_at, count(*) OVER (PARTITION BY order_id) AS valid_copies FROM orders_raw WHERE {VALID}
 QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY received_at DESC, {SURVIVOR_ORDER}) = 1
 """
+
+CLEANING_RULE_DIFFERENCES = f"""
+SELECT order_id, if(old.order_id IS NULL, 'added', if(new.order_id IS NULL, 'removed', 'changed')) AS change,
+       CASE WHEN change = 'changed' THEN flatten([
+           if(old.amount = new.amount, [], ['amount']), if(old.country = new.country, [], ['country']),
+           if(old.customer_id = new.customer_id, [], ['customer_id']),
+           if(old.product_id = new.product_id, [], ['product_id'])]) END AS changed_columns
+FROM {CLEAN} AS old FULL JOIN ({LATEST_VALID_ORDERS}) AS new USING (order_id)
+WHERE changed_columns IS DISTINCT FROM []
+"""

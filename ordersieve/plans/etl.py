@@ -6,10 +6,11 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersieve.operators.alignment import align
 from ordersieve.operators.skew import partition_histogram
-from ordersieve.orders import KNOWN_RENAMES, REVENUE
+from ordersieve.orders import KNOWN_RENAMES, ORDER_SCHEMA, REVENUE
 from ordersieve.plans.revenue import order_totals, revenue_by_country_category
-from ordersieve.plans.screening import Policy, publish, screen
+from ordersieve.plans.screening import Policy, publish
 from ordersieve.session import cached, concurrently
 from ordersieve.sources.sinks import overwrite
 from ordersieve.sources.tables import path_in, read_table
@@ -33,7 +34,8 @@ def run_etl(
 ) -> DataFrame:
     """Overwrite all four outputs below ``output_root`` and return the stored revenue.
 
-    Each output is replaced whole, so a run that stopped half-way is repaired by running it again.
+    Each output is replaced whole, so a run that stopped half-way is repaired by running it again. The revenue is
+    computed from the stored curated orders, so the two always agree and the feed is never cached.
 
     :param partitions: into how many partitions the orders are regrouped by product for the lookup. What travels is each
         product's totals, not its rows, so a hot product can't overload a task.
@@ -42,18 +44,17 @@ def run_etl(
     :param renames: old column names, and the expected columns that they stand in for.
     :param on_curated: called once the orders are published and before the revenue is, e.g. to start their consumers.
     """
-    with screen(raw, renames=renames, strict=strict_schema) as screening:
-        publish(screening, output_root, Policy.FAIL_FAST if fail_fast else Policy.QUARANTINE)
-        on_curated()
-        regrouped = order_totals(screening.clean, "product_id", "country").repartition(partitions, "product_id")
-        with cached(regrouped):
-            revenue = revenue_by_country_category(regrouped, products).orderBy(F.desc("total_amount"))
-            stored, before, after = concurrently(
-                raw.sparkSession,
-                lambda: overwrite(revenue, path_in(output_root, REVENUE)),
-                partition_histogram(screening.clean).collect,
-                partition_histogram(regrouped, weight="order_count").collect,
-            )
+    orders = align(raw, ORDER_SCHEMA, renames=renames, strict=strict_schema)
+    curated = publish(orders, output_root, Policy.FAIL_FAST if fail_fast else Policy.QUARANTINE)
+    on_curated()
+    with cached(order_totals(curated, "product_id", "country").repartition(partitions, "product_id")) as regrouped:
+        revenue = revenue_by_country_category(regrouped, products).orderBy(F.desc("total_amount"))
+        stored, before, after = concurrently(
+            raw.sparkSession,
+            lambda: overwrite(revenue, path_in(output_root, REVENUE)),
+            partition_histogram(curated).collect,
+            partition_histogram(regrouped, weight="order_count").collect,
+        )
     log.info("clean orders per partition before regrouping: %s", dict(sorted(before)))
     log.info("clean orders per partition after regrouping by product_id: %s", dict(sorted(after)))
     return stored

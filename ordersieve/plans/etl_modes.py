@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersieve.operators.alignment import SchemaDriftError
-from ordersieve.orders import CURATED, FEEDS, QUALITY_REPORT, QUARANTINE, REVENUE
+from ordersieve.orders import CURATED, FEEDS, QUALITY_REPORT, QUARANTINE, REVENUE, read_orders
 from ordersieve.plans.etl import run_etl
-from ordersieve.plans.screening import Policy, QualityGateError, publish, screen
+from ordersieve.plans.screening import Policy, QualityGateError, publish
 from ordersieve.session import concurrently
 from ordersieve.sources import filesystem
 from ordersieve.sources.tables import literal_table, path_in, read_table
@@ -61,24 +61,24 @@ def orders_etl_strict_schema(spark: SparkSession, data_dir: str, output_root: st
 
 
 def quality_policy_runs(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Publish the main feed under each quality policy, to compare what they keep. The feed is checked only once."""
-    with screen(read_table(spark, data_dir, "orders_raw")) as screening:
-
-        def run(policy: Policy) -> tuple:
-            root = output_path(spark, output_root, policy)
-            try:
-                publish(screening, root, policy)
-                stopped = False
-            except QualityGateError:
-                stopped = True
-            return policy.value, stopped, *_stored_rows(spark, root, CURATED, QUARANTINE)
-
-        runs = concurrently(spark, *(partial(run, policy) for policy in Policy))
+    """Publish the main feed under each quality policy, to compare what they keep."""
+    orders = read_orders(spark, data_dir)
+
+    def run(policy: Policy) -> tuple:
+        root = output_path(spark, output_root, policy)
+        try:
+            publish(orders, root, policy)
+            stopped = False
+        except QualityGateError:
+            stopped = True
+        return policy.value, stopped, *_stored_rows(spark, root, CURATED, QUARANTINE)
+
+    runs = concurrently(spark, *(partial(run, policy) for policy in Policy))
     return literal_table(spark, runs, "policy_name string, stopped boolean, published_rows long, quarantined_rows long")
 
 
 def orders_etl_restart(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Rehearse recovery: rerun the job over an older run's outputs and a half-finished run's, and count what is left."""
+    """Rehearse recovery: rerun the job over the outputs of an older and a half-finished run, and count them."""
     root = output_path(spark, output_root)
     raw, products = read_table(spark, data_dir, "orders_raw"), read_table(spark, data_dir, "products")
 

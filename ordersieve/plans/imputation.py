@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ordersieve.functions.columns import is_finite, or_zero
 from ordersieve.functions.days import moment
 from ordersieve.operators.joins import join_lookup
-from ordersieve.operators.ranking import lower_median
+from ordersieve.operators.skew import SUMMARY_TASKS
 from ordersieve.orders import COUNTRIES, read_orders
 from ordersieve.sources.sinks import overwrite
 from ordersieve.sources.tables import ROW_TAG, path_in, read_table
@@ -23,6 +23,9 @@ log = logging.getLogger(__name__)
 
 HELD_OUT = timedelta(hours=168)
 
+MEDIAN_ACCURACY = 500
+"""A median may be off by one 500th of its rows, so that only small summaries are shuffled."""
+
 HOME_WEIGHT = 3
 """What is usual for a home country counts as much as this many of the customer's own orders."""
 
@@ -43,7 +46,8 @@ def estimate_missing_amount(spark: SparkSession, data_dir: str, output_root: str
     # Each row counts for its own product and for the null product, which stands for all of them.
     scopes = F.explode(F.array_distinct(F.array("product_id", F.lit(None))))
     training = orders.where(labelled & ~F.col("recent")).select(scopes.alias("product_id"), "amount")
-    medians = lower_median(training, ["product_id"], "amount").withColumnRenamed("amount", "median")
+    median = F.percentile_approx("amount", 0.5, MEDIAN_ACCURACY).alias("median")
+    medians = training.coalesce(SUMMARY_TASKS).groupBy("product_id").agg(median)
     model = overwrite(medians, path_in(root, "models/order_amount"))
     overall = model.where("product_id IS NULL").first()
 
@@ -107,9 +111,8 @@ def _usual_shares(customers: DataFrame) -> Column:
         ]
         return F.lit([count / sum(counts) for count in counts])
 
-    known = (
-        F.when(F.col("home_country") == home, shares([votes[home]] if home in votes else [], home)) for home in COUNTRIES
-    )
+    home = F.col("home_country")
+    known = (F.when(home == name, shares([votes[name]] if name in votes else [], name)) for name in COUNTRIES)
     return F.coalesce(*known, shares(list(votes.values()), COUNTRIES[0]))
 
 

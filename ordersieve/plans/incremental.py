@@ -12,7 +12,7 @@ from ordersieve.functions.columns import totals
 from ordersieve.functions.days import on_days
 from ordersieve.operators.dedup import keep_lowest
 from ordersieve.operators.joins import rows_lacking
-from ordersieve.orders import ORDER_FIELDS, ORDER_SCHEMA, clean, is_invalid, is_valid, read_orders
+from ordersieve.orders import ORDER_FIELDS, ORDER_SCHEMA, clean, is_invalid, is_valid, read_orders, with_received_day
 from ordersieve.session import concurrently
 from ordersieve.sources import filesystem
 from ordersieve.sources.committed import VersionedTable
@@ -53,21 +53,17 @@ class DailyLoader:
         if loaded and loaded >= through_day:
             return
         first_day = loaded and loaded + timedelta(days=1)
-        rows = orders.where(on_days("received_at", first_day, through_day)).select(
-            *ORDER_FIELDS, F.col("received_at").cast("date").alias("loaded_day")
+        due = with_received_day(orders).where(on_days("received_day", first_day, through_day))
+        rows = due.select(*ORDER_FIELDS, F.col("received_day").alias("loaded_day"))
+        new = keep_lowest(clean(rows, within=["loaded_day"]), ["order_id"], ["loaded_day"])
+        if loaded:
+            # Both sides have one row per order, and the new ones are already partitioned by it.
+            new = new.join(self.curated().where(F.col("loaded_day") <= loaded), "order_id", "anti")
+        concurrently(
+            self._spark,
+            partial(replace_folders, new, self._curated, "loaded_day"),
+            partial(replace_folders, rows.where(is_invalid()), self._quarantine, "loaded_day"),
         )
-
-        def add_orders() -> None:
-            candidates = keep_lowest(clean(rows, within=["loaded_day"]), ["order_id"], ["loaded_day"])
-            if loaded is None:
-                replace_folders(candidates, self._curated, "loaded_day")
-                return
-            earlier = self.curated().where(F.col("loaded_day") <= loaded)
-            with staged(candidates) as candidates:
-                replace_folders(rows_lacking(candidates, earlier, ["order_id"]), self._curated, "loaded_day")
-
-        add_invalid = partial(replace_folders, rows.where(is_invalid()), self._quarantine, "loaded_day")
-        concurrently(self._spark, add_orders, add_invalid)
         self._progress.replace(through_day.toordinal(), literal_table(self._spark, [(through_day,)], "day date"))
         log.info("loaded the days from %s through %s", first_day or "the first", through_day)
 
@@ -76,9 +72,9 @@ def incremental_curated_load(
     spark: SparkSession, data_dir: str, output_root: str | None = None, runs: int = 3
 ) -> DataFrame:
     """Catch up with the main feed in several runs of whole days; returns the curated table."""
-    orders = read_orders(spark, data_dir, keep=["received_at"])
+    orders = read_orders(spark, data_dir, keep=["received_day"])
     loader = DailyLoader(spark, output_path(spark, output_root))
-    first, last = orders.agg(F.min("received_at").cast("date"), F.max("received_at").cast("date")).first()
+    first, last = orders.agg(F.min("received_day"), F.max("received_day")).first()
     if first:
         for run in range(1, runs + 1):
             loader.load(orders, first + (last - first) * run / runs)
@@ -105,9 +101,9 @@ def add_by_order_day(orders: DataFrame, path: str) -> DataFrame:
 
 def late_order_backfill(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Store the feed by order day without its last day of arrivals, add those, and tell which order days changed."""
-    orders = read_orders(spark, data_dir, keep=["ordered_at", "received_at"])
+    orders = read_orders(spark, data_dir, keep=["ordered_at", "received_day"])
     path = output_path(spark, output_root, "curated/orders_by_order_day")
-    newest = on_days("received_at", orders.agg(F.max("received_at").cast("date")).first()[0], None)
+    newest = on_days("received_day", orders.agg(F.max("received_day")).first()[0], None)
 
     def load(rows: DataFrame, count_as: str) -> DataFrame:
         return add_by_order_day(rows, path).groupBy("order_day").agg(F.count("*").alias(count_as))

@@ -17,12 +17,14 @@ from ordersieve.orders import (
     SURVIVOR_ORDER,
     is_invalid,
     is_valid,
+    read_files,
+    read_messages,
     read_orders,
 )
-from ordersieve.session import cached, concurrently
+from ordersieve.session import concurrently
 from ordersieve.sources.sinks import overwrite
 from ordersieve.sources.tables import path_in, read_table, stacked
-from ordersieve.sources.text_feeds import OK, parse_csv_files, parse_json_messages
+from ordersieve.sources.text_feeds import MALFORMED, parse_csv_files, parse_json_messages
 from ordersieve.sources.workspace import output_path
 
 
@@ -35,7 +37,7 @@ def align_legacy_orders(
 
 def ingest_json_orders(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Store each JSON message once in the expected schema, and the malformed ones with their payloads."""
-    messages = read_table(spark, data_dir, "order_messages").select("message_id", "payload")
+    messages = read_messages(spark, data_dir).select("message_id", "payload")
     # Redeliveries are exact copies. They are dropped after parsing, so that long payloads needn't be shuffled.
     parsed = parse_json_messages(messages, "payload", ORDER_SCHEMA, KNOWN_RENAMES).distinct()
     return _store_parsed(parsed, "payload", output_path(spark, output_root), "order_messages")
@@ -43,7 +45,7 @@ def ingest_json_orders(spark: SparkSession, data_dir: str, output_root: str | No
 
 def ingest_csv_orders(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Store each line of the uploaded CSV files in the expected schema, and the malformed ones with their text."""
-    files = read_table(spark, data_dir, "order_files").select("file_id", "content")
+    files = read_files(spark, data_dir).select("file_id", "content")
     parsed = parse_csv_files(files, "content", ORDER_SCHEMA, KNOWN_RENAMES)
     return _store_parsed(parsed, "line", output_path(spark, output_root), "order_files")
 
@@ -71,8 +73,7 @@ def consolidate_order_feeds(spark: SparkSession, data_dir: str, output_root: str
 
 
 def _store_parsed(parsed: DataFrame, text: str, root: str, feed: str) -> DataFrame:
-    ok = F.col("status") == OK
-    with cached(parsed):
-        aligned = overwrite(parsed.where(ok).drop(text), path_in(root, "aligned", feed))
-        malformed = overwrite(parsed.where(~ok).drop(*ORDER_FIELDS), path_in(root, "quarantine", feed))
-    return stacked([aligned, malformed.drop(text)])
+    """Store every record with its status, and take the quarantine from there, so that the text is parsed only once."""
+    stored = overwrite(parsed, path_in(root, "aligned", feed))
+    overwrite(stored.where(F.col("status") == MALFORMED).drop(*ORDER_FIELDS), path_in(root, "quarantine", feed))
+    return stored.drop(text)

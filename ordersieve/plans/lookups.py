@@ -7,7 +7,7 @@ from ordersieve.functions.columns import finite, is_finite, or_zero, totals
 from ordersieve.operators.join_size import join_size
 from ordersieve.operators.joins import broadcast_if_small, join_lookup
 from ordersieve.operators.ranges import Span, count_in_ranges
-from ordersieve.orders import clean, read_orders
+from ordersieve.orders import clean, read_arrivals, read_orders
 from ordersieve.plans.revenue import categorize_orders
 from ordersieve.sources.tables import ROW_TAG, read_table, stacked
 
@@ -40,7 +40,7 @@ def orders_with_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product and customer ids that orders use but the lookups lack, with how often and when."""
-    orders = read_orders(spark, data_dir, keep=["received_at"])
+    orders = read_arrivals(spark, data_dir)
 
     def orphans(key: str, lookup: str) -> DataFrame:
         used = (

@@ -18,7 +18,8 @@ ORPHAN_REFERENCES = " UNION ALL ".join(
 
 FEED_RECONCILIATION = f"""
 WITH main AS (SELECT order_id, count(*) AS n, min(amount) FILTER (isfinite(amount)) AS low FROM orders_raw GROUP BY 1),
-legacy AS (SELECT order_id, count(*) AS n, min(amount) FILTER (isfinite(amount)) AS low FROM {ALIGNED_LEGACY} GROUP BY 1)
+legacy AS (SELECT order_id, count(*) AS n, min(amount) FILTER (isfinite(amount)) AS low
+           FROM {ALIGNED_LEGACY} GROUP BY 1)
 SELECT order_id, coalesce(main.n, 0) AS raw_rows, coalesce(legacy.n, 0) AS legacy_rows,
        main.low AS raw_amount, legacy.low AS legacy_amount,
        CASE WHEN legacy.n IS NULL THEN 'raw_only' WHEN main.n IS NULL THEN 'legacy_only'

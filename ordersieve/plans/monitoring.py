@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from ordersieve.functions.columns import or_zero, total
 from ordersieve.functions.days import on_days
+from ordersieve.operators.alignment import align
 from ordersieve.operators.checks import check_report
 from ordersieve.operators.joins import join_lookup, join_null_safe
 from ordersieve.orders import (
-    ALL_CHECKS,
     DELIVERY,
     DUPLICATE_CHECK,
+    ORDER_SCHEMA,
     ROW_CHECKS,
     is_invalid,
     read_orders,
@@ -37,12 +38,12 @@ def daily_quality_history(
     A copy counts as a duplicate on the day it arrives, also if the order first came on an earlier day. So the days add
     up to the whole feed's report, and later rows never change an earlier day.
     """
-    orders = read_orders(spark, data_dir, keep=["received_at", "received_day"])
-    so_far = orders.where(on_days("received_at", None, last_day))
-    wanted = orders.where(on_days("received_at", first_day, last_day))
+    orders = read_orders(spark, data_dir, keep=["received_day"])
+    so_far = orders.where(on_days("received_day", None, last_day))
+    wanted = orders.where(on_days("received_day", first_day, last_day))
 
-    first_arrivals = so_far.groupBy("order_id").agg(F.min("received_at").alias("received_at"))
-    new_orders = with_received_day(first_arrivals.where(on_days("received_at", first_day, None)))
+    first_arrivals = so_far.groupBy("order_id").agg(F.min("received_day").alias("received_day"))
+    new_orders = first_arrivals.where(on_days("received_day", first_day, None))
     duplicates = (
         stacked([wanted.selectExpr("received_day", "1 AS rows"), new_orders.selectExpr("received_day", "1 AS new_ids")])
         .groupBy("received_day")
@@ -59,22 +60,18 @@ def daily_quality_history(
 def delivery_gate(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Apply fail-fast to each delivery by itself: faultless ones are published, the others held back as they came."""
     root = output_path(spark, output_root)
-    orders = read_orders(spark, data_dir, keep=[*DELIVERY, ROW_TAG])
-    verdicts = overwrite(
-        check_report(orders, ALL_CHECKS, DELIVERY)
-        .groupBy(*DELIVERY)
-        .agg(F.max("total_count").alias("total_count"), F.sum("failed_count").alias("failed_total"))
-        .withColumn("passed", F.col("failed_total") == 0),
-        path_in(root, "quality/delivery_verdicts"),
-    )
+    as_sent = with_received_day(with_row_tag(read_table(spark, data_dir, "orders_raw")))
+    orders = align(as_sent, ORDER_SCHEMA, keep=[*DELIVERY, ROW_TAG])
+    verdicts = overwrite(_delivery_verdicts(orders), path_in(root, "quality/delivery_verdicts"))
 
-    def store(rows: DataFrame, passed: bool, name: str) -> DataFrame:
+    def store(rows: DataFrame, name: str, *, passed: bool) -> DataFrame:
         deliveries = verdicts.where(F.col("passed") == passed).select(*DELIVERY)
         chosen = join_lookup(rows, deliveries, DELIVERY, "semi", spread_by=[ROW_TAG], null_safe=True)
         return overwrite(chosen.drop(ROW_TAG), path_in(root, "deliveries", name))
 
-    as_sent = with_received_day(with_row_tag(read_table(spark, data_dir, "orders_raw")))
-    published, _ = concurrently(spark, partial(store, orders, True, "published"), partial(store, as_sent, False, "held"))
+    published, _ = concurrently(
+        spark, partial(store, orders, "published", passed=True), partial(store, as_sent, "held", passed=False)
+    )
     counted = join_null_safe(verdicts, published.groupBy(*DELIVERY).count(), DELIVERY, "left")
     return counted.select(*verdicts.columns, or_zero("count").alias("published_rows"))
 
@@ -98,6 +95,22 @@ def quality_spike_alerts(
     return compared.where((F.col("invalid_count") >= min_invalid) & (today > usual * factor))
 
 
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after their order day each channel's rows arrive, for choosing how long a day should stay open.
+
+    ``arrived_share`` is the share of the channel's rows that have come by then. A negative delay means that the
+    sender's clock is ahead; rows without an order time don't count.
+    """
+    delays = (
+        read_orders(spark, data_dir, keep=[*DELIVERY, "ordered_at"])
+        .where("ordered_at IS NOT NULL")
+        .groupBy("channel", F.datediff("received_day", F.col("ordered_at").cast("date")).alias("delay_days"))
+        .agg(F.count("*").alias("row_count"))
+    )
+    rows, channel = F.sum("row_count"), Window.partitionBy("channel")
+    return delays.withColumn("arrived_share", rows.over(channel.orderBy("delay_days")) / rows.over(channel))
+
+
 def sampled_quality_report(spark: SparkSession, data_dir: str, one_in: int = 10, seed: int = 0) -> DataFrame:
     """A quick preview of the row checks, scaled up from a random sample. A sample can't tell about duplicates."""
     sample = read_orders(spark, data_dir).sample(fraction=1 / one_in, seed=seed)
@@ -107,3 +120,13 @@ def sampled_quality_report(spark: SparkSession, data_dir: str, one_in: int = 10,
         F.col("failed_count").alias("sample_failed"),
         (F.col("failed_count") * one_in).alias("estimated_failed"),
     )
+
+
+def _delivery_verdicts(orders: DataFrame) -> DataFrame:
+    failures = sum(check.fails().cast("int") for check in ROW_CHECKS)
+    per_order = orders.groupBy(*DELIVERY, "order_id").agg(F.count("*").alias("copies"), F.sum(failures).alias("failed"))
+    return (
+        per_order.groupBy(*DELIVERY)
+        .agg(F.sum("copies").alias("total_count"), F.sum(F.col("failed") + F.col("copies") - 1).alias("failed_total"))
+        .withColumn("passed", F.col("failed_total") == 0)
+    )

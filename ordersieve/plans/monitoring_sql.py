@@ -24,7 +24,15 @@ WITH daily AS (
 compared AS (
     SELECT today.*, sum(earlier.total_count)::BIGINT AS base_total, sum(earlier.invalid_count)::BIGINT AS base_invalid
     FROM daily AS today JOIN daily AS earlier
-      ON earlier.channel IS NOT DISTINCT FROM today.channel AND today.received_day - earlier.received_day BETWEEN 1 AND 7
+      ON earlier.channel IS NOT DISTINCT FROM today.channel
+     AND today.received_day - earlier.received_day BETWEEN 1 AND 7
     GROUP BY ALL)
 SELECT * FROM compared WHERE invalid_count >= 3 AND invalid_count * base_total > 3 * base_invalid * total_count
 """
+
+ARRIVAL_DELAYS = """
+SELECT *, sum(row_count) OVER (PARTITION BY channel ORDER BY delay_days)
+          / sum(row_count) OVER (PARTITION BY channel) AS arrived_share
+FROM (SELECT channel, received_at::DATE - ordered_at::DATE AS delay_days, count(*) AS row_count
+      FROM orders_raw WHERE ordered_at IS NOT NULL GROUP BY ALL)
+"""

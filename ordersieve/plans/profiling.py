@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from ordersieve.functions.columns import finite, is_finite, or_zero, total
 from ordersieve.functions.days import on_days
-from ordersieve.operators.joins import join_null_safe
+from ordersieve.operators.joins import join_lookup, join_null_safe
 from ordersieve.operators.profile import profile_columns
 from ordersieve.operators.ranking import lower_median
 from ordersieve.operators.skew import SUMMARY_TASKS
-from ordersieve.orders import ID_FIELDS, read_orders
+from ordersieve.orders import ID_FIELDS, clean, read_orders
 from ordersieve.sources.sinks import replace_folders
 from ordersieve.sources.tables import literal_table, read_table, stacked
-from ordersieve.sources.workspace import output_path
+from ordersieve.sources.workspace import materialize, output_path
 
 SKETCH_PRECISION = 14
 """A HyperLogLog sketch of 2 ** 14 registers takes at most 16 KiB and has a standard error of 0.8%."""
@@ -42,6 +42,18 @@ def hot_product_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def amount_outliers(spark: SparkSession, data_dir: str, factor: int = 100) -> DataFrame:
+    """Clean orders whose amount passes every check and yet spoils the revenue: not finite, or far above the usual.
+
+    Far means more than ``factor`` times the median of the product's positive, finite amounts.
+    """
+    orders = materialize(clean(read_orders(spark, data_dir)))
+    priced = orders.where(is_finite("amount") & (F.col("amount") > 0))
+    usual = materialize(lower_median(priced, ["product_id"], "amount").withColumnRenamed("amount", "median_amount"))
+    compared = join_lookup(orders, usual, ["product_id"], spread_by=["order_id"])
+    return compared.where(~is_finite("amount") | (F.col("amount") > F.col("median_amount") * factor))
+
+
 def approx_key_cardinality(
     spark: SparkSession,
     data_dir: str,
@@ -63,8 +75,8 @@ def approx_key_cardinality(
         )
 
     summaries = (
-        read_orders(spark, data_dir, keep=["received_at", "received_day"])
-        .where(on_days("received_at", first_day, last_day))
+        read_orders(spark, data_dir, keep=["received_day"])
+        .where(on_days("received_day", first_day, last_day))
         .groupBy("received_day")
         .agg(F.array(*map(summary, ID_FIELDS)).alias("summaries"))
         .select(F.inline("summaries"), "received_day")

@@ -1,6 +1,6 @@
 """The exact results of ``profiling`` in DuckDB SQL."""
 
-from ordersieve.orders_sql import RAW_COLUMNS
+from ordersieve.orders_sql import CLEAN, FIELDS, RAW_COLUMNS
 
 COLUMN_PROFILE = " UNION ALL ".join(
     f"""
@@ -19,3 +19,11 @@ FROM (SELECT product_id, count(*) AS row_count, count(DISTINCT customer_id) AS c
              list(amount ORDER BY amount) FILTER (isfinite(amount)) AS amounts
       FROM orders_raw GROUP BY product_id)
 """
+
+AMOUNT_OUTLIERS = f"""
+WITH usual AS (
+    SELECT product_id, list_sort(list(amount))[(count(*) + 1) // 2] AS median_amount
+    FROM {CLEAN} WHERE isfinite(amount) AND amount > 0 GROUP BY product_id)
+SELECT {FIELDS}, median_amount FROM {CLEAN} LEFT JOIN usual USING (product_id)
+WHERE NOT isfinite(amount) OR amount > 100 * median_amount
+"""

@@ -4,14 +4,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordersieve.functions.conversion import plain_capitals
 from ordersieve.operators.checks import failed_checks
 from ordersieve.operators.joins import join_lookup, join_null_safe
-from ordersieve.orders import ARRIVAL_SCHEMA, ORDER_FIELDS, ROW_CHECKS, is_invalid, is_valid, read_orders
+from ordersieve.orders import ARRIVAL_SCHEMA, ORDER_FIELDS, ROW_CHECKS, is_invalid, is_valid, read_arrivals, read_orders
 from ordersieve.plans.corrections import applies, last_corrections
 from ordersieve.sources.committed import AppendTable, VersionedTable
+from ordersieve.sources.sinks import overwrite
 from ordersieve.sources.tables import ROW_TAG, extended, path_in, read_table, stacked, with_row_tag
 from ordersieve.sources.workspace import output_path
 
+# The accepted countries' other ISO 3166 codes.
+COUNTRY_ALIASES = {"USA": "US", "IND": "IN", "GB": "UK", "GBR": "UK", "CAN": "CA"}
+
 
 def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invalid row with its sender, its time of arrival and all the checks that it fails."""
@@ -33,14 +38,26 @@ def quarantine_audit_sample(spark: SparkSession, data_dir: str, size: int = 20,
     return join_null_safe(drawn, counts, group).select(*group, "sample_no", "failed_count", *ORDER_FIELDS)
 
 
+def repair_country_spelling(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Store, put right, the rows that are quarantined only for how their country is written, with ``sent_country``.
+
+    Padding, case, full-width letters and a country's other codes are repaired; nothing is guessed.
+    """
+    code = plain_capitals("country")
+    meant = F.coalesce(*(F.when(code == alias, country) for alias, country in COUNTRY_ALIASES.items()), code)
+    invalid = read_arrivals(spark, data_dir).where(is_invalid())
+    repaired = invalid.withColumns({"sent_country": F.col("country"), "country": meant}).where(is_valid())
+    return overwrite(repaired, output_path(spark, output_root, "suggestions/repaired_orders"))
+
+
 class Quarantine:
     """The stored invalid rows that are still open, the closed ones, and what each review decided."""
 
     def __init__(self, spark: SparkSession, root: str):
-        outcomes = StructType.fromDDL("order_id long, invalid_rows long, quarantined_since timestamp_ntz, outcome string")
+        outcomes = "order_id long, invalid_rows long, quarantined_since timestamp_ntz, outcome string"
         self.open = VersionedTable(spark, path_in(root, "open"), ARRIVAL_SCHEMA)
         self.closed = AppendTable(spark, path_in(root, "closed"), extended(ARRIVAL_SCHEMA, "outcome string"), "review")
-        self.outcomes = AppendTable(spark, path_in(root, "outcomes"), outcomes, "review")
+        self.outcomes = AppendTable(spark, path_in(root, "outcomes"), StructType.fromDDL(outcomes), "review")
 
     def review(self, orders: DataFrame, corrections: DataFrame) -> DataFrame:
         """Close the orders that were cancelled, corrected or sent again properly; returns every order's outcome.
@@ -62,7 +79,7 @@ class Quarantine:
 
 def quarantine_remediation(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Work off the quarantine, which the first run fills with the feed's invalid rows."""
-    orders = read_orders(spark, data_dir, keep=["received_at"])
+    orders = read_arrivals(spark, data_dir)
     quarantine = Quarantine(spark, output_path(spark, output_root, "quarantine/orders_reviewed"))
     quarantine.open.replace(0, orders.where(is_invalid()))
     return quarantine.review(orders, read_table(spark, data_dir, "order_corrections"))
@@ -86,6 +103,8 @@ def _outcomes(quarantined: DataFrame, orders: DataFrame, corrections: DataFrame)
         .otherwise("open")
     )
     per_order = evidence.groupBy("order_id").agg(
-        F.count("invalid").alias("invalid_rows"), F.min("received_at").alias("quarantined_since"), outcome.alias("outcome")
+        F.count("invalid").alias("invalid_rows"),
+        F.min("received_at").alias("quarantined_since"),
+        outcome.alias("outcome"),
     )
     return per_order.where("invalid_rows > 0")

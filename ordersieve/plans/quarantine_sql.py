@@ -16,3 +16,15 @@ FROM (SELECT order_id, count(*) AS invalid_rows, min(received_at) AS quarantined
       FROM orders_raw WHERE NOT {VALID} GROUP BY order_id)
 LEFT JOIN {LAST_APPLYING_CORRECTIONS} USING (order_id)
 """
+
+REPAIR_COUNTRY_SPELLING = f"""
+WITH spelled AS (
+    SELECT *, translate(upper(trim(country, ' ')), 'ＡＢＣＤＧＩＫＮＲＳＵ', 'ABCDGIKNRSU') AS code
+    FROM orders_raw WHERE NOT {VALID}),
+repaired AS (
+    SELECT order_id, customer_id, product_id, amount,
+           CASE WHEN code IN ('GB', 'GBR') THEN 'UK' WHEN code IN ('USA', 'IND', 'CAN') THEN code[:2] ELSE code END
+           AS country, received_at, spelled.country AS sent_country
+    FROM spelled)
+SELECT * FROM repaired WHERE {VALID}
+"""

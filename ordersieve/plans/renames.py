@@ -7,7 +7,7 @@ from pyspark.sql.types import AtomicType
 from ordersieve.functions.columns import folded, named, total
 from ordersieve.functions.conversion import from_text
 from ordersieve.functions.json_fields import json_text, with_json_fields
-from ordersieve.orders import ORDER_FIELDS, ORDER_SCHEMA, read_orders
+from ordersieve.orders import ORDER_FIELDS, ORDER_SCHEMA, read_files, read_messages, read_orders
 from ordersieve.sources.tables import read_table, stacked
 from ordersieve.sources.text_feeds import csv_lines, with_csv_header
 from ordersieve.sources.workspace import materialize
@@ -29,8 +29,8 @@ def suggest_field_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = {
         "orders_legacy": _table_records(read_table(spark, data_dir, "orders_legacy")),
-        "order_messages": _message_records(read_table(spark, data_dir, "order_messages")),
-        "order_files": _file_records(read_table(spark, data_dir, "order_files")),
+        "order_messages": _message_records(read_messages(spark, data_dir)),
+        "order_files": _file_records(read_files(spark, data_dir)),
     }
     stand_ins = stacked(rows.withColumn("feed", F.lit(feed)) for feed, rows in records.items())
     offered = materialize(_offered_values(stand_ins))

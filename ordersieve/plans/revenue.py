@@ -97,7 +97,8 @@ def revenue_distortion(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(amount).alias("raw_amount"),
         F.sum(F.when(amount < 0, amount)).alias("negative_amount"),
     )
-    cleaned = clean(orders).groupBy("product_id").agg(F.count("*").alias("clean_rows"), F.sum(amount).alias("clean_amount"))
+    clean_totals = F.count("*").alias("clean_rows"), F.sum(amount).alias("clean_amount")
+    cleaned = clean(orders).groupBy("product_id").agg(*clean_totals)
     return (
         with_category(stacked([uncleaned, cleaned]), read_table(spark, data_dir, "products"))
         .groupBy("category")

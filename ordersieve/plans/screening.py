@@ -1,23 +1,17 @@
 """The quality stage: check a feed, split it into clean and invalid rows, and publish them under a policy."""
 
 import logging
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import dataclass
 from enum import StrEnum
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordersieve.functions.columns import total
-from ordersieve.operators.alignment import align
 from ordersieve.operators.checks import check_report, failure_counts
 from ordersieve.orders import (
     ALL_CHECKS,
     CURATED,
     DUPLICATE_CHECK,
-    ORDER_SCHEMA,
     QUALITY_REPORT,
     QUARANTINE,
     ROW_CHECKS,
@@ -27,7 +21,7 @@ from ordersieve.orders import (
     read_orders,
     survivors,
 )
-from ordersieve.session import cached, concurrently
+from ordersieve.session import concurrently
 from ordersieve.sources.sinks import overwrite
 from ordersieve.sources.tables import literal_table, path_in
 from ordersieve.sources.workspace import output_path
@@ -49,71 +43,27 @@ class Policy(StrEnum):
 
 
 class QualityGateError(RuntimeError):
-    """Fail-fast stopped a run."""
+    """Fail-fast stopped a run. ``failed_total`` is the sum over all checks: a row that fails three counts thrice."""
 
     def __init__(self, failed_total: int):
         super().__init__(f"quality gate closed: failed_total is {failed_total}")
         self.failed_total = failed_total
 
 
-@dataclass(frozen=True)
-class Screening:
-    """An aligned feed, its two sides and its report."""
+def publish(orders: DataFrame, output_root: str, policy: Policy = Policy.QUARANTINE) -> DataFrame:
+    """Overwrite the quality report of aligned orders and, as the policy says, the curated orders and the quarantine.
 
-    orders: DataFrame
-    clean: DataFrame
-    invalid: DataFrame
-    report: DataFrame
-    failed_total: int
-    """The sum over all checks: a row that fails three counts three times."""
-
-
-@contextmanager
-def screen(raw: DataFrame, *, renames: Mapping[str, str] | None = None, strict: bool = False) -> Iterator[Screening]:
-    """Align and check a feed.
-
-    The surviving copies and the invalid rows stay cached inside the block, and the report is counted from them. So the
-    feed is scanned twice and shuffled once, however many outputs are made.
-    """
-    spark = raw.sparkSession
-    orders = align(raw, ORDER_SCHEMA, renames=renames, strict=strict)
-    with (
-        cached(survivors(orders, measures=[F.count("*").alias("copies")])) as chosen,
-        cached(orders.where(is_invalid())) as invalid,
-    ):
-        (raw_rows, order_ids, clean_rows), (invalid_rows, row_checks) = concurrently(
-            spark,
-            chosen.agg(total("copies"), F.count("*"), F.count_if(is_valid())).first,
-            invalid.agg(F.count("*"), failure_counts(ROW_CHECKS)).first,
-        )
-        log.info("%d raw rows: %d clean, %d invalid", raw_rows, clean_rows, invalid_rows)
-        failures = {check.check_name: check.failed_count for check in row_checks}
-        failures[DUPLICATE_CHECK.name] = raw_rows - order_ids
-        counts = literal_table(
-            spark,
-            [(name, failed, raw_rows) for name, failed in failures.items()],
-            "check_name string, failed_count long, total_count long",
-        )
-        clean_orders = chosen.where(is_valid()).drop("copies")
-        yield Screening(orders, clean_orders, invalid, _as_report(counts), sum(failures.values()))
-
-
-def publish(screening: Screening, output_root: str, policy: Policy = Policy.QUARANTINE) -> None:
-    """Overwrite the quality report and, as far as the policy says, the curated orders and the quarantine.
-
-    The report is delivered under every policy, also when fail-fast raises ``QualityGateError``.
+    Returns the stored curated orders. The report is delivered under every policy, also when fail-fast raises
+    ``QualityGateError``.
     """
-    policy = Policy(policy)
-    stopped = policy == Policy.FAIL_FAST and screening.failed_total > 0
-    outputs = {QUALITY_REPORT: screening.report}
-    if not stopped:
-        outputs[CURATED] = screening.orders if policy == Policy.CONTINUE else screening.clean
-        if policy in (Policy.QUARANTINE, Policy.FAIL_FAST):
-            outputs[QUARANTINE] = screening.invalid
-    writes = (partial(overwrite, rows, path_in(output_root, name)) for name, rows in outputs.items())
-    concurrently(screening.orders.sparkSession, *writes)
-    if stopped:
-        raise QualityGateError(screening.failed_total)
+    match Policy(policy):
+        case Policy.DROP | Policy.QUARANTINE:
+            return _publish_clean(orders, output_root, keep_invalid=policy == Policy.QUARANTINE)
+        case Policy.FAIL_FAST:
+            return _publish_if_faultless(orders, output_root)
+        case Policy.CONTINUE:
+            _store_report(check_report(orders, ALL_CHECKS), output_root)
+            return overwrite(orders, path_in(output_root, CURATED))
 
 
 def curated_orders(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -128,10 +78,55 @@ def quarantined_orders(spark: SparkSession, data_dir: str, output_root: str | No
 
 def quality_report(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Store how many of the feed's rows fail each check."""
-    counts = check_report(read_orders(spark, data_dir), ALL_CHECKS)
-    return overwrite(_as_report(counts), output_path(spark, output_root, QUALITY_REPORT))
+    return _store_report(check_report(read_orders(spark, data_dir), ALL_CHECKS), output_path(spark, output_root))
+
+
+def _publish_clean(orders: DataFrame, root: str, *, keep_invalid: bool) -> DataFrame:
+    """Scan the feed twice and shuffle it once, caching nothing.
+
+    The report needs no pass of its own: copies are counted while the survivors are written, and only invalid rows can
+    fail a row check. The counting happens in the writing stage, where Spark adds each partition's figures only once
+    however often a task is retried.
+    """
+    spark, seen = orders.sparkSession, Observation()
+    chosen = survivors(orders, measures=[F.count("*").alias("copies")]).observe(
+        seen, total("copies").alias("rows"), F.count("*").alias("order_ids"), F.count_if(is_valid()).alias("clean_rows")
+    )
+
+    def store_clean() -> DataFrame:
+        return overwrite(chosen.where(is_valid()).drop("copies"), path_in(root, CURATED))
+
+    def count_invalid() -> tuple:
+        invalid = orders.where(is_invalid())
+        if keep_invalid:
+            invalid = overwrite(invalid, path_in(root, QUARANTINE))
+        return invalid.agg(F.count("*"), failure_counts(ROW_CHECKS)).first()
+
+    curated, (invalid_rows, row_checks) = concurrently(spark, store_clean, count_invalid)
+    rows, order_ids, clean_rows = seen.get.values()
+    _log_counts(rows, clean_rows, invalid_rows)
+
+    failures = {check.check_name: check.failed_count for check in row_checks} | {DUPLICATE_CHECK.name: rows - order_ids}
+    counts = [(name, failed, rows) for name, failed in failures.items()]
+    _store_report(literal_table(spark, counts, "check_name string, failed_count long, total_count long"), root)
+    return curated
+
+
+def _publish_if_faultless(orders: DataFrame, root: str) -> DataFrame:
+    """A feed that passes every check needs no cleaning, so only its order ids are ever shuffled."""
+    report = _store_report(check_report(orders, ALL_CHECKS), root).collect()
+    if failed_total := sum(check.failed_count for check in report):
+        raise QualityGateError(failed_total)
+    _log_counts(report[0].total_count, report[0].total_count, 0)
+    overwrite(orders.limit(0), path_in(root, QUARANTINE))
+    return overwrite(orders, path_in(root, CURATED))
+
+
+def _store_report(counts: DataFrame, root: str) -> DataFrame:
+    """Store one row per check, labelled with the dataset and the time of the run, as a single file."""
+    report = counts.selectExpr("'orders' AS dataset", "*", "current_timestamp() AS checked_at")
+    return overwrite(report.coalesce(1), path_in(root, QUALITY_REPORT))
 
 
-def _as_report(counts: DataFrame) -> DataFrame:
-    """Label one row per check with the dataset and the time of the run, ready to be stored as a single file."""
-    return counts.selectExpr("'orders' AS dataset", "*", "current_timestamp() AS checked_at").coalesce(1)
+def _log_counts(raw_rows: int, clean_rows: int, invalid_rows: int) -> None:
+    log.info("%d raw rows: %d clean, %d invalid", raw_rows, clean_rows, invalid_rows)

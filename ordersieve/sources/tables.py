@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 ROW_TAG = "row_tag"
 
+_SMALL_ROW_GROUP_BYTES = 4 * 2**20
+
 
 def path_in(root: str, *names: str) -> str:
     """A path below a folder or URI."""
@@ -22,6 +24,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(path_in(data_dir, f"{name}.parquet"))
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size from which Spark plans: for a stored table its files, scaled to the selected columns.
+
+    It errs on the large side for filters, joins and aggregates, so materialize a derived frame to learn its size.
+    """
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def on_all_cores(stored: DataFrame, key: str) -> DataFrame:
+    """Spread a small table by ``key`` ahead of costly work on each row, such as parsing.
+
+    A scan can't split a Parquet row group, so a table with fewer of them than there are cores would leave most cores
+    idle. A larger table is left where it lies.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores, key) if estimated_bytes(stored) < cores * _SMALL_ROW_GROUP_BYTES else stored
+
+
 def with_row_tag(stored: DataFrame) -> DataFrame:
     """Add ``row_tag``, a hash of each row's place in its Parquet file.
 

@@ -8,10 +8,10 @@ from pyspark.sql.types import StructType
 from ordersieve.operators.alignment import align
 from ordersieve.operators.joins import join_lookup
 from ordersieve.operators.upserts import KeyedTable
-from ordersieve.orders import ARRIVAL_SCHEMA, ORDER_SCHEMA, is_invalid
+from ordersieve.orders import ARRIVAL_SCHEMA, ORDER_SCHEMA, is_invalid, read_arrivals
 from ordersieve.plans.corrections import last_corrections
 from ordersieve.sources.sinks import append
-from ordersieve.sources.tables import extended, path_in, stacked
+from ordersieve.sources.tables import extended, path_in, read_table, stacked
 from ordersieve.sources.workspace import output_path, staged
 from ordersieve.streaming.replay import DELIVERIES, replay
 from ordersieve.streaming.runner import start_query
@@ -42,11 +42,10 @@ class QuarantineAnswers:
     """
 
     def __init__(self, spark: SparkSession, root: str, wait_days: int = 3):
-        schema = StructType.fromDDL(
-            "order_id long, quarantined_at timestamp_ntz, correction_id long, answered_at timestamp_ntz, withdrawn boolean"
-        )
+        key = StructType.fromDDL("order_id long, quarantined_at timestamp_ntz, correction_id long")
+        schema = extended(key, "answered_at timestamp_ntz, withdrawn boolean")
         self.root = root
-        self._answers = KeyedTable(spark, path_in(root, "answers"), schema, schema.names[:3])
+        self._answers = KeyedTable(spark, path_in(root, "answers"), schema, key.names)
         self._wait_days = wait_days
 
     def start(self, raw: DataFrame, corrections: DataFrame, every: str | None = None) -> list[StreamingQuery]:
@@ -96,7 +95,7 @@ def stream_latest_corrections(
 ) -> DataFrame:
     """Replay the corrections through ``LatestCorrections``; returns the final table."""
     job = LatestCorrections(spark, output_path(spark, output_root, "streams/latest_corrections"))
-    replay(job, spark, data_dir, {"order_corrections": extended(ARRIVAL_SCHEMA, CORRECTION_COLUMNS)}, deliveries)
+    replay(job, {"order_corrections": read_table(spark, data_dir, "order_corrections")}, deliveries)
     return job.latest.read()
 
 
@@ -105,6 +104,6 @@ def stream_quarantine_fix_matches(
 ) -> DataFrame:
     """Replay the main feed and the corrections through ``QuarantineAnswers``; returns matches and open entries."""
     job = QuarantineAnswers(spark, output_path(spark, output_root, "streams/quarantine_answers"))
-    feeds = {"orders_raw": ARRIVAL_SCHEMA, "order_corrections": extended(ARRIVAL_SCHEMA, CORRECTION_COLUMNS)}
-    replay(job, spark, data_dir, feeds, deliveries)
+    corrections = read_table(spark, data_dir, "order_corrections")
+    replay(job, {"orders_raw": read_arrivals(spark, data_dir), "order_corrections": corrections}, deliveries)
     return job.read()

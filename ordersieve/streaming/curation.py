@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ordersieve.operators.alignment import align
-from ordersieve.orders import ARRIVAL_SCHEMA, SURVIVOR_ORDER, is_invalid, is_valid
+from ordersieve.orders import ARRIVAL_SCHEMA, SURVIVOR_ORDER, is_invalid, is_valid, read_arrivals
 from ordersieve.sources.committed import AppendTable
 from ordersieve.sources.tables import path_in
 from ordersieve.sources.workspace import output_path
@@ -35,5 +35,5 @@ def stream_curate_orders(
 ) -> DataFrame:
     """Replay the main feed through ``OrderCuration``; returns the curated orders."""
     job = OrderCuration(spark, output_path(spark, output_root, "streams/curation"))
-    replay(job, spark, data_dir, {"orders_raw": ARRIVAL_SCHEMA}, deliveries)
+    replay(job, {"orders_raw": read_arrivals(spark, data_dir)}, deliveries)
     return job.curated.read()

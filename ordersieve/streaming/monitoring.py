@@ -9,7 +9,7 @@ from ordersieve.functions.json_fields import json_type, with_json_fields
 from ordersieve.operators.alignment import align
 from ordersieve.operators.checks import check_report
 from ordersieve.operators.upserts import KeyedTable
-from ordersieve.orders import ARRIVAL_SCHEMA, ORDER_FIELDS, ORDER_SCHEMA, ROW_CHECKS
+from ordersieve.orders import ARRIVAL_SCHEMA, ORDER_FIELDS, ORDER_SCHEMA, ROW_CHECKS, read_arrivals, read_messages
 from ordersieve.sources.committed import AppendTable
 from ordersieve.sources.tables import path_in
 from ordersieve.sources.workspace import output_path
@@ -17,8 +17,6 @@ from ordersieve.streaming.first_arrival import first_arrivals
 from ordersieve.streaming.replay import DELIVERIES, replay
 from ordersieve.streaming.runner import start_query
 
-MESSAGE_COLUMNS = "message_id long, channel string, received_at timestamp_ntz, payload string"
-
 
 class HourlyQuality:
     """The row checks' counts for each hour of arrival. State is one row per hour, so any hour can still be updated."""
@@ -53,7 +51,7 @@ def stream_hourly_quality(
 ) -> DataFrame:
     """Replay the main feed through ``HourlyQuality``; returns the final report."""
     job = HourlyQuality(spark, output_path(spark, output_root, "streams/hourly_quality"))
-    replay(job, spark, data_dir, {"orders_raw": ARRIVAL_SCHEMA}, deliveries)
+    replay(job, {"orders_raw": read_arrivals(spark, data_dir)}, deliveries)
     return job.report.read()
 
 
@@ -62,7 +60,7 @@ def stream_drift_alerts(
 ) -> DataFrame:
     """Replay the JSON messages through ``DriftAlerts``; returns all alerts."""
     job = DriftAlerts(spark, output_path(spark, output_root, "streams/drift_alerts"))
-    replay(job, spark, data_dir, {"order_messages": StructType.fromDDL(MESSAGE_COLUMNS)}, deliveries)
+    replay(job, {"order_messages": read_messages(spark, data_dir)}, deliveries)
     return job.alerts.read()
 
 

@@ -1,17 +1,20 @@
 """Play stored feeds through a streaming job, to backfill its outputs or to try it out."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ordersieve.functions.days import in_period
-from ordersieve.operators.alignment import align
+from ordersieve.session import concurrently
+from ordersieve.sources import filesystem
 from ordersieve.sources.arrivals import arrival_periods
 from ordersieve.sources.committed import AppendTable
-from ordersieve.sources.tables import path_in, read_table
+from ordersieve.sources.tables import path_in
 
 DELIVERIES = 3
 
@@ -23,28 +26,27 @@ class StreamingJob(Protocol):
     """Takes one streaming DataFrame per feed."""
 
 
-def read_inbox(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A stream of the Parquet files that arrive in the subfolders of a folder, read with a declared schema."""
-    return spark.readStream.schema(schema).parquet(path_in(path, "*"))
+def read_inbox(spark: SparkSession, path: str, schema: StructType, subfolders: str = "*") -> DataFrame:
+    """A stream of the Parquet files that arrive in a folder's matching subfolders, read with a declared schema."""
+    return spark.readStream.schema(schema).parquet(path_in(path, subfolders))
 
 
-def replay(
-    job: StreamingJob, spark: SparkSession, data_dir: str, feeds: Mapping[str, StructType], deliveries: int = DELIVERIES
-) -> None:
-    """Deliver the named tables to the job's inboxes in order of ``received_at``, with equal times together.
+def replay(job: StreamingJob, feeds: Mapping[str, DataFrame], deliveries: int = DELIVERIES) -> None:
+    """Deliver the named feeds to the job in order of ``received_at``, with equal times together.
 
-    After each delivery the job is started with one stream per table. It takes that delivery and ends, so every batch
-    after the first is also a restart from the checkpoint. A replay that stopped goes on where it was.
+    The job is started once per delivery, with a stream per feed that reaches up to that delivery. It takes what is new
+    and ends, so every batch after the first is also a restart from the checkpoint. A replay that stopped goes on where
+    it was, with the feeds as they were when it began.
     """
-    tables = [align(read_table(spark, data_dir, name), schema) for name, schema in feeds.items()]
-    inboxes = [AppendTable(spark, path_in(job.root, "inbox", name), schema) for name, schema in feeds.items()]
-    periods = arrival_periods(tables, deliveries)
-    for number, period in enumerate(periods, start=1):
-        due = in_period("received_at", *period)
-        delivered = [inbox.add(number, table.where(due)) for table, inbox in zip(tables, inboxes, strict=True)]
-        # Starting the job on a delivery that it has already would let it see a later, half-written one.
-        if any(delivered) or number == len(periods):
-            await_all(job.start(*(read_inbox(spark, inbox.path, inbox.schema) for inbox in inboxes)))
+    spark = next(iter(feeds.values())).sparkSession
+    inboxes = AppendTable(spark, path_in(job.root, "inbox"), schema=None, label="feed")
+    if not all(map(inboxes.has, feeds)):
+        _cut_into_deliveries(feeds, inboxes, deliveries)
+
+    folders = sorted({folder for name in feeds for folder in _delivery_folders(spark, inboxes.folder(name))})
+    for count in range(1, len(folders) + 1):
+        so_far = "{" + ",".join(folders[:count]) + "}"
+        await_all(job.start(*(read_inbox(spark, inboxes.folder(name), feeds[name].schema, so_far) for name in feeds)))
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -55,3 +57,20 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def _cut_into_deliveries(feeds: Mapping[str, DataFrame], inboxes: AppendTable, deliveries: int) -> None:
+    """Copy each feed into one folder per delivery, in a single pass and without a shuffle."""
+    periods = enumerate(arrival_periods(list(feeds.values()), deliveries))
+    delivery = F.coalesce(*(F.when(in_period("received_at", *period), f"{number:05}") for number, period in periods))
+
+    def cut(name: str) -> None:
+        labelled = feeds[name].withColumn("delivery", delivery)
+        labelled.write.partitionBy("delivery").parquet(inboxes.folder(name), mode="overwrite")
+        inboxes.commit(name)
+
+    concurrently(inboxes.spark, *(partial(cut, name) for name in feeds if not inboxes.has(name)))
+
+
+def _delivery_folders(spark: SparkSession, inbox: str) -> list[str]:
+    return [name for name in filesystem.list_names(spark, inbox) if name.startswith("delivery=")]

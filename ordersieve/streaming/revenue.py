@@ -11,7 +11,15 @@ from ordersieve.functions.columns import totals
 from ordersieve.operators.alignment import align
 from ordersieve.operators.dedup import sort_key
 from ordersieve.operators.upserts import KeyedTable
-from ordersieve.orders import ARRIVAL_SCHEMA, ORDER_SCHEMA, SURVIVOR_ORDER, is_valid, survivors
+from ordersieve.orders import (
+    ARRIVAL_SCHEMA,
+    ORDER_SCHEMA,
+    SURVIVOR_ORDER,
+    is_valid,
+    read_arrivals,
+    read_orders,
+    survivors,
+)
 from ordersieve.plans.running_revenue import RunningRevenue
 from ordersieve.session import concurrently
 from ordersieve.sources.committed import AppendTable, VersionedTable
@@ -90,7 +98,7 @@ def stream_revenue(
 ) -> DataFrame:
     """Replay the main feed through ``LiveRevenue``; returns the final revenue."""
     job = LiveRevenue(output_path(spark, output_root, "streams/revenue"), read_table(spark, data_dir, "products"))
-    replay(job, spark, data_dir, {"orders_raw": ARRIVAL_SCHEMA}, deliveries)
+    replay(job, {"orders_raw": read_arrivals(spark, data_dir)}, deliveries)
     return job.revenue.read()
 
 
@@ -99,5 +107,5 @@ def stream_daily_order_totals(
 ) -> DataFrame:
     """Replay the main feed through ``DailyOrderTotals``; returns the final totals."""
     job = DailyOrderTotals(spark, output_path(spark, output_root, "streams/daily_totals"))
-    replay(job, spark, data_dir, {"orders_raw": job.schema}, deliveries)
+    replay(job, {"orders_raw": read_orders(spark, data_dir, keep=["received_at", "ordered_at"])}, deliveries)
     return job.totals.read()

@@ -57,10 +57,9 @@ def json_object(payload: str | None) -> JsonObject | None:
     def reject(constant: str):
         raise ValueError(constant)
 
+    numbers = {"parse_int": JsonNumber, "parse_float": JsonNumber, "parse_constant": reject}
     try:
-        value = json.loads(
-            payload or "", object_pairs_hook=JsonObject, parse_int=JsonNumber, parse_float=JsonNumber, parse_constant=reject
-        )
+        value = json.loads(payload or "", object_pairs_hook=JsonObject, **numbers)
     except ValueError:
         return None
     return value if isinstance(value, JsonObject) else None

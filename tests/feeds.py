@@ -55,7 +55,8 @@ SCHEMAS = {
 }
 
 NUMBER_TEXTS = [
-    *"7|007| 7 |+7|-7|-0|7.0|7.|.5|.|12.50|-12.50|1.25E+01|1e2|1e|e5|1e400|12,50|$12.50|n/a|ID-17|| |1 2|--1".split("|"),
+    *"7|007| 7 |+7|-7|-0|7.0|7.|.5|.|12.50|-12.50|1.25E+01|1e2|1e|e5|1e400".split("|"),
+    *"12,50|$12.50|n/a|ID-17|| |1 2|--1".split("|"),
     *"NaN|Infinity|1d|0x1F|1_000|\t7|7\n| 7|７|٧".split("|"),
     "9223372036854775807",
     "9223372036854775808",
@@ -131,7 +132,8 @@ def order(order_id: int | None, **changes) -> dict:
 
 
 def correction(correction_id: int, order_id: int, corrected_at: datetime, **changes) -> dict:
-    row = {"correction_id": correction_id, "is_cancel": False, "corrected_at": corrected_at, "received_at": corrected_at}
+    times = {"corrected_at": corrected_at, "received_at": corrected_at}
+    row = {"correction_id": correction_id, "is_cancel": False, **times}
     return order(order_id, **{**row, **changes})
 
 
@@ -194,7 +196,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     def correction_row(correction_id: int) -> dict:
         row = {} if generator.random() < 0.25 else fields()
         times = {"corrected_at": time(), "received_at": time()}
-        return {**row, **times, "correction_id": correction_id, "order_id": pick(range(0, 200, 3)), "is_cancel": not row}
+        ids = {"correction_id": correction_id, "order_id": pick(range(0, 200, 3))}
+        return {**row, **times, **ids, "is_cancel": not row}
 
     # A long chain, a loop of one, a loop of two with a tail, and a link to an unknown account.
     merges = {**{account: account + 1 for account in range(5, 25)}, 30: 30, 31: 32, 32: 31, 33: 31, 34: 99}

@@ -17,7 +17,8 @@ from tests.feeds import NUMBER_TEXTS
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_only_plainly_written_numbers_convert(spark, ansi):
     with overridden(spark, {"spark.sql.ansi.enabled": ansi}):
-        texts = literal_table(spark, [[text] * 3 for text in NUMBER_TEXTS], "order_id string, amount string, country string")
+        rows = [[text] * 3 for text in NUMBER_TEXTS]
+        texts = literal_table(spark, rows, "order_id string, amount string, country string")
         assert_same_rows(
             align(texts, ORDER_SCHEMA),
             [(converted("order_id", text), None, None, converted("amount", text), text) for text in NUMBER_TEXTS],
@@ -35,7 +36,8 @@ def test_names_match_in_any_case_and_order(spark, caplog):
 
 def test_an_old_name_stands_in_only_for_an_absent_column():
     renames = {"CUST_ID": "customer_id"}
-    assert detect_drift(StructType().add("cust_id", "long"), ORDER_SCHEMA, renames).renamed == {"cust_id": "customer_id"}
+    only_old_name = StructType().add("cust_id", "long")
+    assert detect_drift(only_old_name, ORDER_SCHEMA, renames).renamed == {"cust_id": "customer_id"}
     both = detect_drift(StructType().add("customer_id", "long").add("cust_id", "long"), ORDER_SCHEMA, renames)
     assert (both.renamed, both.extra) == ({}, ["cust_id"])
 

@@ -5,7 +5,7 @@ import pytest
 from ordersieve.cli import main
 from ordersieve.orders import CURATED, QUALITY_REPORT, QUARANTINE, REVENUE
 from ordersieve.sources.synthetic import COUNTRY_SHARES, generate_orders
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, data_files
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +32,9 @@ def test_the_job_finds_exactly_the_planted_defects(spark, generated, tmp_path, c
     )
 
 
-@pytest.mark.parametrize(("flag", "reason"), [("--fail-fast", "failed_total is 230"), ("--strict-schema", "coupon_code")])
+@pytest.mark.parametrize(
+    ("flag", "reason"), [("--fail-fast", "failed_total is 230"), ("--strict-schema", "coupon_code")]
+)
 def test_a_gate_ends_the_run_with_status_1(generated, tmp_path, caplog, flag, reason):
     assert main(etl_command(generated, tmp_path, flag)) == 1
     assert reason in caplog.records[-1].getMessage()
@@ -46,6 +48,20 @@ def test_any_job_can_be_listed_and_run(spark, generated, tmp_path, capsys):
     assert_same_rows(spark.read.parquet(str(tmp_path)).drop("estimated_rows"), [("product_id", 1)])
 
 
+def test_a_jobs_parameters_are_options_of_its_command(spark, awkward_dir, tmp_path, capsys):
+    day = ["--first-day", "2025-03-04", "--last-day", "2025-03-04"]
+    assert main(["run", "daily_quality_history", "--data-dir", awkward_dir, "--output", str(tmp_path), *day]) == 0
+    assert {file.parent.name for file in data_files(tmp_path)} == {"received_day=2025-03-04"}
+    assert main(["run", "top_customers", "--data-dir", awkward_dir, "--top", "3", "--explain"]) == 0
+    assert "Arguments: 3, [round(total_amount" in capsys.readouterr().out
+
+
+def test_a_trial_needs_no_input(spark, tmp_path):
+    faultless = ["--no-defects", "--no-drift", "--fail-fast", "--strict-schema"]
+    assert main(["trial", "--output", str(tmp_path), "--size", "5000", *faultless]) == 0
+    assert [spark.read.parquet(str(tmp_path / output)).count() for output in (CURATED, QUARANTINE)] == [5000, 0]
+
+
 def test_mistakes_end_the_run_with_status_2(spark, tmp_path):
     assert main(["run", "top_customers", "--data-dir", str(tmp_path)]) == 2
     with pytest.raises(SystemExit, match="2"):

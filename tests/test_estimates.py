@@ -90,8 +90,8 @@ def test_audit_sample_draws_real_failures_without_replacement(spark, data_dir):
 
 def test_audit_sample_favours_no_part_of_the_feed(spark, tmp_path):
     orders = [order(number, amount=None, channel=str(number % 50)) for number in range(10_000)]
-    drawn = [row.order_id for row in quarantine_audit_sample(spark, write_tables(tmp_path, orders_raw=orders)).collect()]
-    per_quarter = Counter(number // 2500 for number in drawn)
+    drawn = quarantine_audit_sample(spark, write_tables(tmp_path, orders_raw=orders)).collect()
+    per_quarter = Counter(row.order_id // 2500 for row in drawn)
     assert all(190 < per_quarter[quarter] < 310 for quarter in range(4))
 
 

@@ -77,7 +77,8 @@ def test_fail_fast_delivers_the_report_and_touches_nothing_else(spark, tmp_path)
 
 def test_strict_mode_names_the_columns_and_writes_nothing(spark, awkward_dir, tmp_path):
     legacy, products = read_table(spark, awkward_dir, "orders_legacy"), read_table(spark, awkward_dir, "products")
-    with pytest.raises(SchemaDriftError, match=r"missing \['customer_id'\], extra \['cust_id', .*retyped \['product_id'"):
+    named_columns = r"missing \['customer_id'\], extra \['cust_id', .*retyped \['product_id'"
+    with pytest.raises(SchemaDriftError, match=named_columns):
         run_etl(legacy, products, str(tmp_path), strict_schema=True)
     assert not any(tmp_path.iterdir())
 

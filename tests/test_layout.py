@@ -48,6 +48,15 @@ def test_partition_key_comparison(spark, data_dir):
     assert_same_rows(diagnostics.partition_key_comparison(spark, data_dir), expected)
 
 
+def test_every_join_strategy_finds_the_same_customers(spark, data_dir, all_partitions):
+    ordering = [row["customer_id"] for row in stored_rows(data_dir, "orders_raw")]
+    known = {row["customer_id"] for row in stored_rows(data_dir, "customers")}
+    comparison = diagnostics.join_strategy_comparison(spark, data_dir).collect()
+    counts = len(ordering), sum(customer in known for customer in ordering)
+    assert [row[:3] for row in comparison] == [(name, *counts) for name in ("automatic", "merge", "shuffle_hash")]
+    assert not ordering or all(row.task_count == 8 and 1 <= row.skew_ratio < 2 for row in comparison[1:])
+
+
 def assert_balanced(spark, data_dir, root):
     products = Counter(row["product_id"] for row in stored_rows(data_dir, "orders_raw"))
     placed = rows_of(layout.skew_balanced_partitions(spark, data_dir, str(root)))

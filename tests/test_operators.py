@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordersieve.operators.chains import chain_ends
+from ordersieve.operators.differences import differences
 from ordersieve.operators.join_size import join_size
 from ordersieve.operators.joins import fits_broadcast, join_lookup
 from ordersieve.operators.ranges import Span, count_in_ranges
 from ordersieve.operators.ranking import lower_median, with_rank, with_running_total
 from ordersieve.operators.running_sums import BANDS_TYPE, apply_bands, to_bands
-from ordersieve.operators.skew import partition_histogram
+from ordersieve.operators.skew import likely_hot_values, partition_histogram
 from ordersieve.operators.upserts import KeyedTable
 from ordersieve.sources.tables import ROW_TAG, literal_table, read_table, with_row_tag
 from tests.brute_force import grouped
@@ -35,7 +36,8 @@ def lookup(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 @pytest.mark.parametrize(
-    ("strategy", "operator"), [(None, "BroadcastHashJoin"), ("merge", "SortMergeJoin"), ("shuffle_hash", "ShuffledHashJoin")]
+    ("strategy", "operator"),
+    [(None, "BroadcastHashJoin"), ("merge", "SortMergeJoin"), ("shuffle_hash", "ShuffledHashJoin")],
 )
 def test_every_strategy_gives_the_plain_join(facts, lookup, how, strategy, operator):
     joined = join_lookup(facts, lookup, ["key"], how, spread_by=["id"], strategy=strategy)
@@ -68,6 +70,24 @@ def test_join_sizes_equal_the_real_joins(facts, lookup):
     assert rows_of(join_size(facts, lookup, "key")) == [(*real, 2 * facts.where("key = 7").count())]
 
 
+def test_the_sketch_misses_no_hot_value(spark):
+    # Twenty values lie just above a hundredth of the rows, among 158,000 that occur once.
+    table = spark.range(200_000, numPartitions=8).selectExpr("if(id % 2000 < 420, id % 20, id + 20) AS key")
+    shares = likely_hot_values(table, ["key"], 0.01)["key"]
+    assert shares.keys() == set(range(20))
+    assert all(0.0105 <= share <= 0.0105 + 0.01 / 3 for share in shares.values())
+
+
+def test_differences_name_the_rows_and_columns_that_changed(spark):
+    schema = "key long, amount double, label string"
+    old = literal_table(spark, [(1, NAN, None), (2, 1.0, None), (3, 1.0, "a"), (4, None, None)], schema)
+    new = literal_table(spark, [(1, NAN, None), (2, 1.0, ""), (3, None, "A"), (5, None, None)], schema)
+    assert_same_rows(
+        differences(old, new, "key"),
+        [(2, "changed", ["label"]), (3, "changed", ["amount", "label"]), (4, "removed", None), (5, "added", None)],
+    )
+
+
 def test_ranks_and_running_totals_run_across_partitions(spark, all_partitions):
     frame = spark.range(5000).selectExpr("id", "id * 7919 % 13 AS weight")
     in_order = sorted(rows_of(frame), key=lambda row: (row[1], row[0]))
@@ -108,7 +128,8 @@ def test_range_counts_by_search_and_by_sorting(spark, awkward_dir, searchable_li
         searchable_limits=searchable_limits,
     )
     orders, coupons = stored_rows(awkward_dir, "orders_raw"), stored_rows(awkward_dir, "coupons")
-    assert_same_rows(counts, [(coupon["coupon_code"], sum(inside(row, coupon) for row in orders)) for coupon in coupons])
+    expected = [(coupon["coupon_code"], sum(inside(row, coupon) for row in orders)) for coupon in coupons]
+    assert_same_rows(counts, expected)
 
 
 @pytest.mark.parametrize("limits", [1, 7, 8])
@@ -135,7 +156,8 @@ def test_every_range_over_a_few_limits(spark, limits):
 def test_chains_of_any_length_end_and_loops_do_not(spark):
     chain = [(node, node + 1) for node in range(1000)]
     loop_with_tail = [(2000 + step, 2000 + (step + 1) % 64) for step in range(64)] + [(3000, 2000)]
-    links = literal_table(spark, [*chain, (1000, None), *loop_with_tail, (4000, 4000), (5000, -1)], "node long, next long")
+    rows = [*chain, (1000, None), *loop_with_tail, (4000, 4000), (5000, -1)]
+    links = literal_table(spark, rows, "node long, next long")
     assert_same_rows(chain_ends(links, "node", "next"), [*((node, 1000) for node in range(1000)), (5000, -1)])
 
 

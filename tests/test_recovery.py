@@ -18,6 +18,10 @@ from tests.faults import stopping_at
 from tests.feeds import at, correction, order, write_tables
 
 
+def changed_folders(before: dict, after: dict) -> set[str]:
+    return {file.parent.name for file, _ in before.items() ^ after.items()}
+
+
 def test_a_daily_load_stopped_after_writing_rows_doubles_nothing(spark, awkward_dir, tmp_path):
     loader = incremental.DailyLoader(spark, str(tmp_path))
     orders = read_orders(spark, awkward_dir, keep=["received_at"])
@@ -40,7 +44,7 @@ def test_a_daily_load_stopped_after_writing_rows_doubles_nothing(spark, awkward_
 
 def test_a_backfill_touches_only_the_days_of_its_rows_and_only_once(spark, tmp_path):
     early = [order(1), order(2, ordered_at=at(1)), order(3, ordered_at=None)]
-    late = [order(4, ordered_at=at(1)), order(2, ordered_at=at(1)), order(3, ordered_at=None), order(5, ordered_at=None)]
+    late = [order(4, ordered_at=at(1)), *early[1:], order(5, ordered_at=None)]
     early, late = (
         read_table(spark, write_tables(tmp_path / name, orders_raw=rows), "orders_raw")
         for name, rows in (("early", early), ("late", late))
@@ -49,7 +53,8 @@ def test_a_backfill_touches_only_the_days_of_its_rows_and_only_once(spark, tmp_p
     incremental.add_by_order_day(early, str(table))
     before = data_files(table)
     for _ in range(2):
-        assert sorted(row.order_id for row in incremental.add_by_order_day(late, str(table)).collect()) == [1, 2, 3, 4, 5]
+        stored = incremental.add_by_order_day(late, str(table))
+        assert sorted(row.order_id for row in stored.collect()) == [1, 2, 3, 4, 5]
     assert before.items() <= data_files(table).items()
     assert len(data_files(table / "order_day=2025-03-03")) == 1
 
@@ -107,7 +112,7 @@ def test_archiving_a_day_again_replaces_only_that_day(spark, awkward_dir, tmp_pa
     before = data_files(tmp_path)
     stored = archive.archive_days(raw.where("date(received_at) = '2025-03-04'"), str(tmp_path))
     assert_same_rows(stored, with_received_day(raw))
-    assert {file.parent.name for file, _ in before.items() ^ data_files(tmp_path).items()} == {"received_day=2025-03-04"}
+    assert changed_folders(before, data_files(tmp_path)) == {"received_day=2025-03-04"}
 
     two_days = f"FROM ({archive_sql.RAW_ARCHIVE_REPLAY}) WHERE received_day IN ('2025-03-04', '2025-03-05')"
     assert_matches_sql(archive.replay_days(stored, at(1).date(), at(2).date()), two_days, awkward_dir)
@@ -130,7 +135,7 @@ def test_rerunning_a_day_of_the_history_replaces_only_that_day(spark, awkward_di
     before = data_files(tmp_path)
     history = daily_quality_history(spark, awkward_dir, str(tmp_path), at(5).date(), at(5).date())
     assert_matches_sql(history, DAILY_QUALITY_HISTORY, awkward_dir)
-    assert {file.parent.name for file, _ in before.items() ^ data_files(tmp_path).items()} == {"received_day=2025-03-08"}
+    assert changed_folders(before, data_files(tmp_path)) == {"received_day=2025-03-08"}
 
 
 def test_every_delivered_row_is_published_or_held(spark, awkward_dir, tmp_path):

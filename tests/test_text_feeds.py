@@ -44,7 +44,8 @@ def test_json_messages_are_ingested_once_each(spark, data_dir, tmp_path):
 
 def test_mangled_json_is_judged_as_a_strict_parser_would(spark):
     short = [payload for payload in PAYLOADS if payload and len(payload) < 200 and "\\ud" not in payload]
-    payloads = mangled(short[:8] * 8 + short, ["", "", " ", "null", "\\u0022", "\\\\", *'"\\{}[],:.-+eE01s\n\x00é'], 20_000)
+    edits = ["", "", " ", "null", "\\u0022", "\\\\", *'"\\{}[],:.-+eE01s\n\x00é']
+    payloads = mangled(short[:8] * 8 + short, edits, 20_000)
     messages = literal_table(spark, enumerate(payloads), "number long, payload string")
 
     parsed = parse_json_messages(messages, "payload", ORDER_SCHEMA, KNOWN_RENAMES).drop("payload")
@@ -143,7 +144,8 @@ def test_the_known_renames_are_rediscovered(spark, sample_dir):
 def test_an_unlike_name_is_matched_by_its_values(spark, tmp_path):
     orders = [order(number, customer_id=5000 + number, country="UK") for number in range(20)]
     lines = "".join(f"\n{number},{5000 + number},1,10,UK,{70 + number},kai" for number in range(20))
-    files = [{"file_id": 1, "received_at": at(0), "content": "order_id,buyer,product_id,amount,land,till,clerk" + lines}]
+    header = "order_id,buyer,product_id,amount,land,till,clerk"
+    files = [{"file_id": 1, "received_at": at(0), "content": header + lines}]
     suggestions = suggest_field_renames(spark, write_tables(tmp_path, orders_raw=orders, order_files=files))
     assert rename_map(suggestions, "order_files") == {"buyer": "customer_id", "land": "country"}
 
