@@ -42,6 +42,11 @@ def totals(*names: str) -> list[Column]:
     return [total(name).alias(name) for name in names]
 
 
+def is_one_of(name: str, values: Collection) -> Column:
+    """Like ``isin``, but None among the values matches null."""
+    return F.col(name).isin(*values) | (F.isnull(name) & (None in values))
+
+
 def is_among(name: str, numbers: Collection[int]) -> Column:
     """Whether an integer column holds one of many numbers; false for null. Built in one call, unlike ``isin``."""
     if not numbers:

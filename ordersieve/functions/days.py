@@ -16,16 +16,6 @@ def newest_first(name: str) -> Column:
     return moment(datetime(1970, 1, 1)) - F.col(name)
 
 
-def in_period(name: str, start: datetime | None, end: datetime | None) -> Column:
-    """Whether a timestamp is at or after ``start`` and before ``end``; None doesn't restrict."""
-    condition = F.lit(True)
-    if start is not None:
-        condition &= F.col(name) >= moment(start)
-    if end is not None:
-        condition &= F.col(name) < moment(end)
-    return condition
-
-
 def on_days(name: str, first: date | None, last: date | None) -> Column:
     """Whether a date is one of the days from ``first`` through ``last``; None doesn't restrict."""
     condition = F.lit(True)

@@ -4,19 +4,20 @@ import hashlib
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.functions.columns import hash_partition, is_among
-from ordersieve.operators.skew import likely_hot_values
-from ordersieve.session import concurrently
+from ordersieve.operators.skew import SMALLEST_HOT_SHARE, likely_hot_values
+from ordersieve.session import concurrently, size_setting
+from ordersieve.sources.tables import estimated_bytes
 
 _ORDINARY_KEYS_PER_BUCKET = 5
 
 
 @dataclass(frozen=True)
 class BucketedPair:
-    """A fact table and its lookup, both with the added columns ``partition_id`` (the bucket) and ``is_hot``.
+    """A fact table and its lookup, both with the added columns ``partition_id`` and ``is_hot``.
 
     A bucketed join gives each bucket to one task, which a hot key would overload. So hot and null keys lie in a folder
     of their own and are joined by broadcasting their few lookup rows.
@@ -30,19 +31,32 @@ class BucketedPair:
         """An inner, left, semi or anti join of the facts with the lookup that shuffles neither."""
         hot_lookup = self.lookup.where("is_hot = 1").drop("partition_id", "is_hot")
         ordinary_lookup = self.lookup.where("is_hot = 0").drop("partition_id", "is_hot")
-        # The lookup's key is unique and there are at most ten hot keys per bucket, which bounds the broadcast.
+        # The lookup's key is unique and there are at most 2,000 hot keys, which bounds the broadcast.
         hot = self.facts.where("is_hot = 1").join(F.broadcast(hot_lookup), self.key, how)
         return self.facts.where("is_hot = 0").join(ordinary_lookup, self.key, how).unionByName(hot).drop("is_hot")
 
 
 def store_bucketed_pair(
-    facts: DataFrame, lookup: DataFrame, key: str, buckets: int, facts_path: str, lookup_path: str
+    facts: DataFrame, lookup: DataFrame, key: str, partitions: int, facts_path: str, lookup_path: str
 ) -> BucketedPair:
-    """Write both tables in matching buckets of an integer key that is unique in the lookup."""
-    hot_keys = likely_hot_values(facts, [key], 1 / (buckets * _ORDINARY_KEYS_PER_BUCKET))[key]
-    is_hot = F.isnull(key) | is_among(key, hot_keys)
-    store = partial(_store, key=key, buckets=buckets, is_hot=is_hot)
-    stored = concurrently(facts.sparkSession, partial(store, facts, facts_path), partial(store, lookup, lookup_path))
+    """Write both tables in matching hash partitions of an integer key that is unique in the lookup.
+
+    Each partition is stored as so many buckets that one is about a task's worth of bytes. Their number is a multiple of
+    ``partitions`` and the hash is the same, so every bucket lies within one partition.
+    """
+    spark = facts.sparkSession
+    tasks = max(map(estimated_bytes, (facts, lookup))) / size_setting(spark, "spark.sql.files.maxPartitionBytes")
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    buckets = partitions * max(1, min(round(tasks), most) // partitions)
+
+    hot_share = max(1 / (buckets * _ORDINARY_KEYS_PER_BUCKET), SMALLEST_HOT_SHARE)
+    is_hot = F.isnull(key) | is_among(key, likely_hot_values(facts, [key], hot_share)[key])
+    added = {"partition_id": hash_partition(key, partitions), "is_hot": is_hot.cast("int")}
+    stored = concurrently(
+        spark,
+        partial(_store, facts.withColumns(added), facts_path, key, buckets),
+        partial(_store, lookup.withColumns(added), lookup_path, key, buckets),
+    )
     return BucketedPair(*stored, key)
 
 
@@ -51,10 +65,11 @@ def catalog_name(path: str) -> str:
     return f"bucketed_{hashlib.sha256(path.encode()).hexdigest()[:24]}"
 
 
-def _store(table: DataFrame, path: str, *, key: str, buckets: int, is_hot: Column) -> DataFrame:
+def _store(table: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
     (
-        table.withColumns({"partition_id": hash_partition(key, buckets), "is_hot": is_hot.cast("int")})
-        .hint("rebalance", "partition_id")
+        table.withColumn("_bucket", hash_partition(key, buckets))
+        .hint("rebalance", "_bucket")
+        .drop("_bucket")
         .write.mode("overwrite")
         .options(path=path, partitionOverwriteMode="static")
         .partitionBy("is_hot")

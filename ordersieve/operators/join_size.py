@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersieve.functions.columns import or_zero, total, totals
+from ordersieve.functions.columns import or_zero, total
 
 
 def join_size(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -11,14 +11,12 @@ def join_size(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
     A size beyond 64 bits is null.
     """
-    sides = left.select(key, F.lit(1).alias("on_left"), F.lit(0).alias("on_right")).union(
-        right.select(key, F.lit(0), F.lit(1))
-    )
-    per_key = sides.groupBy(key).agg(*totals("on_left", "on_right"))
+    per_left, per_right = (side.groupBy(key).count() for side in (left, right))
+    per_key = per_left.toDF(key, "on_left").join(per_right.toDF(key, "on_right"), key, "full")
 
     on_left, on_right = F.col("on_left"), F.col("on_right")
-    matched = F.isnotnull(key) & (on_left > 0) & (on_right > 0)
-    pairs = F.when(matched, on_left.cast("decimal(19, 0)") * on_right)
+    matched = on_left.isNotNull() & on_right.isNotNull()
+    pairs = on_left.cast("decimal(19, 0)") * on_right
     inner, left_only, right_only = total(pairs), total(F.when(~matched, on_left)), total(F.when(~matched, on_right))
     sizes = {
         "inner_rows": inner,

@@ -8,13 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.functions.columns import mapped
-from ordersieve.operators.skew import likely_hot_values
+from ordersieve.operators.skew import SMALLEST_HOT_SHARE, likely_hot_values
 from ordersieve.session import shuffle_partitions, size_setting
 from ordersieve.sources.tables import estimated_bytes
 
-SMALLEST_HOT_SHARE = 0.001
-"""Keys below this share of the rows are left to Spark's adaptive skew handling; so at most 2,000 keys are salted."""
-
 _SALTS_PER_PARTITION = 4
 """A hot key is cut into pieces of a quarter of an average partition."""
 
@@ -58,7 +55,6 @@ def join_lookup(
     *,
     spread_by: Sequence[str],
     null_safe: bool = False,
-    condition: Column | None = None,
     strategy: Literal["merge", "shuffle_hash"] | None = None,
 ) -> DataFrame:
     """Join rows that may have hot keys to a lookup of any size; returns the facts' columns, then the lookup's others.
@@ -67,16 +63,13 @@ def join_lookup(
     by a hash of the ``spread_by`` columns, which must vary within a key, and only those keys' lookup rows are copied.
     Finding the hot keys takes a scan of the facts' keys, so pass a stored table rather than a costly plan.
 
-    ``null_safe`` lets null keys match each other, ``condition`` restricts matches further, and ``strategy`` forces one
-    of Spark's shuffled joins.
+    ``null_safe`` lets null keys match each other, and ``strategy`` forces one of Spark's shuffled joins.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would repeat unmatched lookup rows; aggregate the facts and join them plainly")
     lookup_keys = {key: f"_lookup_{key}" for key in keys}
     lookup = lookup.withColumnsRenamed(lookup_keys)
     matches = _keys_match(lookup_keys, null_safe)
-    if condition is not None:
-        matches &= condition
 
     if strategy is None and fits_broadcast(lookup):
         lookup = F.broadcast(lookup)

@@ -1,14 +1,16 @@
 """Rewrite a stored table into as few files as a row limit allows."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordersieve.functions.columns import totals
+from ordersieve.functions.columns import is_one_of
 from ordersieve.operators.joins import join_lookup
-from ordersieve.session import cached
-from ordersieve.sources.committed import VersionedTable
+from ordersieve.session import shuffle_partitions
+from ordersieve.sources.committed import FolderedTable
 from ordersieve.sources.sinks import read_like
-from ordersieve.sources.tables import stacked
+from ordersieve.sources.tables import extended, literal_table
 from ordersieve.sources.workspace import materialize
 
 
@@ -44,10 +46,11 @@ def write_packed(stored: DataFrame, path: str, folder_by: str, max_rows: int) ->
     )
     placed = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _place")
     numbered = join_lookup(placed, materialize(starts), ["_file"], spread_by=["_place"])
+    target_file = F.expr(f"(_rows_before + _place) DIV {max_rows:d}")
     # A task may get several target files of one folder. At most one of them isn't full, so the writer's own limit
     # cuts them into just as many files.
     (
-        numbered.repartition(folder_by, F.expr(f"(_rows_before + _place) DIV {max_rows:d}"))
+        numbered.repartition(shuffle_partitions(stored.sparkSession), folder_by, target_file)
         .drop("_file", "_place", "_rows_before")
         .write.mode("overwrite")
         .options(maxRecordsPerFile=max_rows, partitionOverwriteMode="static")
@@ -57,20 +60,34 @@ def write_packed(stored: DataFrame, path: str, folder_by: str, max_rows: int) ->
     return read_like(stored, path)
 
 
-def compact(table: VersionedTable, folder_by: str, max_rows: int) -> DataFrame:
-    """Pack a table into its next version; returns each folder's ``files_before``, ``files_after`` and ``row_count``.
+def compact(table: FolderedTable, max_rows: int) -> DataFrame:
+    """Pack the folders that aren't packed yet; returns each folder's ``files_before``, ``files_after``, ``row_count``.
 
-    The new version takes over only after every folder's rows have been counted again. Until then readers see the old
-    one, so a compaction that stops at any point is simply run again.
+    The new files take over only after every folder's rows have been counted again. Until then readers see the old
+    ones, so a compaction that stops at any point is simply run again.
     """
-    stored, version = table.read(), table.version() + 1
-    with cached(file_sizes(stored, folder_by)):
-        packed = write_packed(stored, table.versions.folder(version), folder_by, max_rows)
-        before = folder_sizes(stored, folder_by).withColumnsRenamed({"row_count": "rows", "file_count": "files_before"})
-        after = folder_sizes(packed, folder_by).withColumnRenamed("file_count", "files_after")
-        both = stacked([before, after]).groupBy(folder_by)
-        report = materialize(both.agg(*totals("files_before", "files_after", "row_count", "rows")))
-    if mismatch := report.where("rows != row_count").first():
-        raise RuntimeError(f"compaction changed the number of rows, so the old files stay in use: {mismatch}")
-    table.versions.commit(version)
-    return report.drop("rows")
+    stored, version, folder_by = table.read(), table.next_version(), table.folder_by
+    before, after = _by_folder(stored, folder_by), {}
+    loose = [
+        folder
+        for folder, size in before.items()
+        if size.file_count > math.ceil(size.row_count / max_rows) or size.largest_file_rows > max_rows
+    ]
+    if loose:
+        rows = stored.where(is_one_of(folder_by, loose))
+        after = _by_folder(write_packed(rows, table.versions.folder(version), folder_by, max_rows), folder_by)
+        for folder in loose:
+            if folder not in after or after[folder].row_count != before[folder].row_count:
+                raise RuntimeError(f"compaction changed the number of rows of {folder}, so the old files stay in use")
+        table.versions.commit(version)
+
+    report = [(name, before[name].file_count, now.file_count, now.row_count) for name, now in (before | after).items()]
+    schema = extended(stored.select(folder_by).schema, "files_before long, files_after long, row_count long")
+    return literal_table(stored.sparkSession, report, schema)
+
+
+def _by_folder(stored: DataFrame, folder_by: str) -> dict:
+    """The folders' sizes in a dictionary, which is far smaller than the list of files that Spark holds anyway."""
+    if stored.isEmpty():
+        return {}
+    return {size[folder_by]: size for size in folder_sizes(stored, folder_by).collect()}

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from ordersieve.functions.columns import hash_partition, is_among, total
 from ordersieve.sources.tables import literal_table
 
+SMALLEST_HOT_SHARE = 0.001
+"""Keys below this share of the rows are left to Spark's adaptive skew handling; so at most 2,000 keys count as hot."""
+
 SUMMARY_TASKS = 8192
 """One task merges the summaries of all others, so a scan that builds summaries runs as at most this many tasks."""
 

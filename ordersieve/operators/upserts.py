@@ -54,6 +54,10 @@ class KeyedTable:
             wins = F.isnotnull("row") & (F.isnull("replaced") | beats(F.col("row"), F.col("replaced")))
             return self._add(batch, paired.where(wins).select("row.*", "replaced"))
 
+    def batches(self) -> list[int]:
+        """The batches that were upserted or merged so far, ascending."""
+        return self._changes.numbers()
+
     def net_changes(self, batch: int) -> DataFrame:
         """The rows that a merge brought in, with ``sign`` 1, and those it replaced, with -1."""
         changes = self._changes.read([batch])

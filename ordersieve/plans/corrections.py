@@ -1,18 +1,14 @@
 """Apply later corrections and cancellations to the stored orders and the stored revenue."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersieve.functions.columns import finite, or_zero
-from ordersieve.functions.days import in_period
 from ordersieve.operators.dedup import keep_highest, sort_key
 from ordersieve.operators.upserts import KeyedTable
 from ordersieve.orders import ORDER_FIELDS, ORDER_SCHEMA, clean, is_valid, read_orders
 from ordersieve.plans.running_revenue import RunningRevenue
-from ordersieve.session import concurrently
-from ordersieve.sources.arrivals import arrival_periods
+from ordersieve.sources.arrivals import arrived_between, batch_ends
 from ordersieve.sources.committed import AppendTable
 from ordersieve.sources.tables import extended, path_in, read_table
 from ordersieve.sources.workspace import output_path
@@ -32,7 +28,7 @@ def last_corrections(corrections: DataFrame) -> DataFrame:
 
 
 class CorrectedOrders:
-    """The curated orders, open to corrections in numbered batches.
+    """The curated orders, open to corrections in batches that are numbered by their position in the feed.
 
     A cancelled order stays as a hidden row, so that an older correction that arrives later can't bring it back.
     """
@@ -43,22 +39,27 @@ class CorrectedOrders:
         self.rejected = AppendTable(spark, path_in(root, "quarantine/order_corrections"), schema)
 
     def start(self, clean_orders: DataFrame) -> None:
-        """Store the uncorrected orders as batch 0."""
+        """Store the uncorrected orders as batch 0, unless they are there already."""
         uncorrected = {"correction_id": F.lit(None), "corrected_at": F.lit(None), "is_cancel": F.lit(False)}
         self.table.load(0, clean_orders.withColumns(uncorrected))
 
+    def pending_batches(self, corrections: DataFrame, count: int) -> list[int]:
+        """Cut the corrections that have arrived since the last merge into batches."""
+        return batch_ends([arrived_between(corrections, max(self.table.batches(), default=None))], count)
+
     def correct(self, batch: int, corrections: DataFrame) -> None:
-        """Merge the corrections that apply and quarantine the others. Order of arrival and repeats don't matter."""
+        """Merge the new corrections up to the batch's position if they apply, and quarantine them if not."""
+
+        def new_to(batches: list[int]) -> DataFrame:
+            return arrived_between(corrections, max(batches, default=None), batch)
 
         def is_later(offered: Column, stored: Column) -> Column:
             later = sort_key(offered, CORRECTION_ORDER) > sort_key(stored, CORRECTION_ORDER)
             return stored["correction_id"].isNull() | later
 
-        concurrently(
-            corrections.sparkSession,
-            partial(self.table.merge, batch, last_corrections(corrections.where(applies())), is_later),
-            partial(self.rejected.add, batch, corrections.where(~applies())),
-        )
+        # The merge comes last, since it marks the batch as done.
+        self.rejected.add(batch, new_to(self.rejected.numbers()).where(~applies()))
+        self.table.merge(batch, last_corrections(new_to(self.table.batches()).where(applies())), is_later)
 
     def net_changes(self, batch: int) -> DataFrame:
         """The orders that a batch added (``sign`` 1) and took away (-1)."""
@@ -69,27 +70,27 @@ class CorrectedOrders:
         return self.table.read().where("NOT is_cancel").select(*ORDER_FIELDS, "correction_id")
 
 
-def upsert_order_corrections(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, batch: int = 1
-) -> DataFrame:
-    """Merge the corrections into the stored orders, which the first run fills from the main feed.
+def upsert_order_corrections(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Merge the corrections that have arrived since the last run into the stored orders; returns those.
 
-    Give each new set of corrections a higher ``batch`` number; a number that was merged before is skipped.
+    The first run fills the table with the main feed's clean orders.
     """
     orders = CorrectedOrders(spark, output_path(spark, output_root))
     orders.start(clean(read_orders(spark, data_dir)))
-    orders.correct(batch, read_table(spark, data_dir, "order_corrections"))
+    corrections = read_table(spark, data_dir, "order_corrections")
+    for batch in orders.pending_batches(corrections, count=1):
+        orders.correct(batch, corrections)
     return orders.read()
 
 
 def incremental_revenue_refresh(
     spark: SparkSession, data_dir: str, output_root: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Keep the stored revenue current while the corrections are applied in batches, in their order of arrival.
+    """Apply the corrections that have arrived since the last run in batches, updating the stored revenue after each.
 
-    Each update reads only the orders that its batch changed. Amounts that aren't finite count as zero.
+    An update reads only the orders that its batch changed. Amounts that aren't finite count as zero.
     """
-    root = output_path(spark, output_root)
+    root = output_path(spark, output_root, "revenue_refresh")
     orders = CorrectedOrders(spark, root)
     revenue = RunningRevenue(path_in(root, "aggregates/corrected_revenue"), read_table(spark, data_dir, "products"))
 
@@ -97,9 +98,13 @@ def incremental_revenue_refresh(
         revenue.apply(batch, changes.withColumn("amount", or_zero(finite("amount"))))
 
     orders.start(clean(read_orders(spark, data_dir)))
-    book(0, orders.read().withColumn("sign", F.lit(1)))
+    if merged := orders.table.batches():
+        # The last run may have stopped between its last merge and booking it.
+        book(merged[-1], orders.net_changes(merged[-1]))
+    else:
+        book(0, orders.read().withColumn("sign", F.lit(1)))
     corrections = read_table(spark, data_dir, "order_corrections")
-    for batch, period in enumerate(arrival_periods([corrections], batches), start=1):
-        orders.correct(batch, corrections.where(in_period("received_at", *period)))
+    for batch in orders.pending_batches(corrections, batches):
+        orders.correct(batch, corrections)
         book(batch, orders.net_changes(batch))
     return revenue.read()

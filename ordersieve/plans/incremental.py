@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordersieve.functions.columns import totals
+from ordersieve.functions.columns import is_one_of, totals
 from ordersieve.functions.days import on_days
 from ordersieve.operators.dedup import keep_lowest
 from ordersieve.operators.joins import rows_lacking
@@ -94,8 +94,7 @@ def add_by_order_day(orders: DataFrame, path: str) -> DataFrame:
         return append(new, path, "order_day")
     with staged(new) as new:
         days = [day for (day,) in new.select("order_day").distinct().collect()]
-        touched = F.col("order_day").isin(days) | (F.isnull("order_day") & (None in days))
-        stored = read_stored(spark, path, new.schema).where(touched)
+        stored = read_stored(spark, path, new.schema).where(is_one_of("order_day", days))
         return append(rows_lacking(new, stored, new.columns), path, "order_day")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordersieve.functions.columns import totals
+from ordersieve.functions.columns import hash_partition, is_one_of, totals
 from ordersieve.operators.balance import with_balanced_partition
 from ordersieve.operators.bucketing import store_bucketed_pair
 from ordersieve.operators.joins import join_lookup
@@ -12,7 +12,7 @@ from ordersieve.operators.ranking import with_rank
 from ordersieve.orders import DELIVERY, clean, read_orders, with_received_day
 from ordersieve.plans.etl import DEFAULT_PARTITIONS
 from ordersieve.session import shuffle_partitions
-from ordersieve.sources.committed import VersionedTable
+from ordersieve.sources.committed import FolderedTable
 from ordersieve.sources.sinks import overwrite
 from ordersieve.sources.tables import ROW_TAG, literal_table, path_in, read_table, stacked, with_row_tag
 from ordersieve.sources.workspace import materialize, output_path, staged
@@ -66,27 +66,30 @@ def sized_output_files(
 def compact_small_files(
     spark: SparkSession, data_dir: str, output_root: str | None = None, max_rows: int = 1_000_000
 ) -> DataFrame:
-    """Land the raw feed as its senders deliver it, one file per day and channel, then compact each day."""
+    """Land the raw feed as its senders deliver it, one file per day and channel, then compact each day.
+
+    Days that were landed before are left as they are, so a day must be complete when it is first seen.
+    """
     raw = with_received_day(read_table(spark, data_dir, "orders_raw"))
-    table = VersionedTable(spark, output_path(spark, output_root, "raw/orders_landed"), raw.schema)
-    if table.version() is None:
-        _land_deliveries(raw, table)
-    return compact(table, "received_day", max_rows)
+    table = FolderedTable(spark, output_path(spark, output_root, "raw/orders_landed"), raw.schema, "received_day")
+    landed_days = [day for (day,) in table.read().select("received_day").distinct().collect()]
+    _land_deliveries(raw.where(~is_one_of("received_day", landed_days)), table)
+    return compact(table, max_rows)
 
 
-def _land_deliveries(raw: DataFrame, table: VersionedTable) -> None:
-    spark = raw.sparkSession
+def _land_deliveries(raw: DataFrame, table: FolderedTable) -> None:
     in_day = Window.partitionBy("received_day").orderBy("channel")
-    files = materialize(raw.select(*DELIVERY).distinct().withColumn("_file_no", F.row_number().over(in_day) - 1))
-    files_per_day = (files.agg(F.max("_file_no")).first()[0] or 0) + 1
+    files = materialize(raw.select(*DELIVERY).distinct().withColumn("_file_no", F.row_number().over(in_day)))
+    (files_per_day,) = files.agg(F.max("_file_no")).first()
+    if not files_per_day:
+        return
     # A task writes one file per day that it sees, so the deliveries of a day must all go to different tasks.
-    lanes = shuffle_partitions(spark)
-    task = F.pmod(F.unix_date("received_day"), F.lit(lanes)) * files_per_day + F.col("_file_no")
+    tasks, version = max(shuffle_partitions(raw.sparkSession), files_per_day), table.next_version()
     (
         join_lookup(with_row_tag(raw), files, DELIVERY, spread_by=[ROW_TAG], null_safe=True)
-        .repartitionById(lanes * files_per_day, task)
+        .repartitionById(tasks, (hash_partition("received_day", tasks) + F.col("_file_no")) % tasks)
         .drop("_file_no", ROW_TAG)
         .write.partitionBy("received_day")
-        .parquet(table.versions.folder(0), mode="overwrite")
+        .parquet(table.versions.folder(version), mode="overwrite")
     )
-    table.versions.commit(0)
+    table.versions.commit(version)

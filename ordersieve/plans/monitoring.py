@@ -6,10 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordersieve.functions.columns import or_zero, total
+from ordersieve.functions.columns import or_zero
 from ordersieve.functions.days import on_days
 from ordersieve.operators.alignment import align
-from ordersieve.operators.checks import check_report
+from ordersieve.operators.checks import check_report, failure_counts
 from ordersieve.operators.joins import join_lookup, join_null_safe
 from ordersieve.orders import (
     DELIVERY,
@@ -22,7 +22,7 @@ from ordersieve.orders import (
 )
 from ordersieve.session import concurrently
 from ordersieve.sources.sinks import overwrite, replace_folders
-from ordersieve.sources.tables import ROW_TAG, path_in, read_table, stacked, with_row_tag
+from ordersieve.sources.tables import ROW_TAG, path_in, read_table, with_row_tag
 from ordersieve.sources.workspace import output_path
 
 
@@ -43,17 +43,16 @@ def daily_quality_history(
     wanted = orders.where(on_days("received_day", first_day, last_day))
 
     first_arrivals = so_far.groupBy("order_id").agg(F.min("received_day").alias("received_day"))
-    new_orders = first_arrivals.where(on_days("received_day", first_day, None))
-    duplicates = (
-        stacked([wanted.selectExpr("received_day", "1 AS rows"), new_orders.selectExpr("received_day", "1 AS new_ids")])
-        .groupBy("received_day")
-        .agg(
-            F.lit(DUPLICATE_CHECK.name).alias("check_name"),
-            (total("rows") - total("new_ids")).alias("failed_count"),
-            total("rows").alias("total_count"),
-        )
+    new_ids = first_arrivals.groupBy("received_day").agg(F.count("*").alias("new_ids"))
+    days = wanted.groupBy("received_day").agg(F.count("*").alias("rows"), failure_counts(ROW_CHECKS).alias("checks"))
+    duplicates = F.struct(
+        F.lit(DUPLICATE_CHECK.name).alias("check_name"),
+        (F.col("rows") - or_zero("new_ids")).alias("failed_count"),
+        F.col("rows").alias("total_count"),
+    )
+    history = days.join(new_ids, "received_day", "left").select(
+        "received_day", F.inline(F.array_append("checks", duplicates))
     )
-    history = stacked([check_report(wanted, ROW_CHECKS, ["received_day"]), duplicates])
     return replace_folders(history, output_path(spark, output_root, "quality/dq_history"), "received_day")
 
 

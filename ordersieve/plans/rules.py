@@ -63,12 +63,12 @@ def _measures(spark: SparkSession, datasets: Mapping[str, DataFrame], checks: Ma
 
 def _accepted_rows(rules: DataFrame, datasets: Mapping[str, DataFrame], checks: Mapping[str, list[Check]]) -> DataFrame:
     none = literal_table(rules.sparkSession, [], "measure string, value string")
-    values = (
-        datasets[name].select(F.lit(check.name).alias("measure"), named(check.column).alias("value"))
-        for name in checks
-        for check in checks[name]
-        if check.kind == Kind.ACCEPTED_VALUES
-    )
+    values = []
+    for name, table in datasets.items():
+        listed = [check for check in checks.get(name, []) if check.kind == Kind.ACCEPTED_VALUES]
+        if listed:
+            columns = table.select(*(named(check.column).alias(check.name) for check in listed))
+            values.append(columns.unpivot([], None, "measure", "value"))
     counts = stacked([none, *values]).groupBy("measure", "value").count()
     accepted = rules.select("rule_id", "measure", F.explode(F.array_distinct("accepted")).alias("value"))
     return accepted.join(counts, ["measure", "value"]).groupBy("rule_id").agg(F.sum("count").alias("accepted_rows"))

@@ -1,21 +1,37 @@
-"""Cut stored feeds into consecutive periods of arrival, to process them as they once came in."""
+"""Process stored feeds in their order of arrival, a stretch at a time.
+
+A *position* is a ``received_at`` as a positive number, so that it can number a batch: whoever has batch n has all rows
+up to position n, and needs no other record of its progress.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordersieve.functions.days import moment
 from ordersieve.sources.tables import stacked
 
-Period = tuple[datetime | None, datetime | None]
+
+def position() -> Column:
+    """The microseconds from the start of the calendar to a row's arrival."""
+    # timestamp_diff would go through the session's time zone, which shifts the hour that its clocks skip.
+    seconds = (F.col("received_at") - moment(datetime.min)).cast("decimal(20, 6)")
+    return (seconds * 1_000_000).cast("long")
+
+
+def arrived_between(feed: DataFrame, after: int | None, through: int | None = None) -> DataFrame:
+    """The rows behind one position, up to and including another; None doesn't restrict."""
+    if after is not None:
+        feed = feed.where(position() > after)
+    return feed if through is None else feed.where(position() <= through)
 
 
-def arrival_periods(feeds: Sequence[DataFrame], count: int) -> list[Period]:
-    """Equally long ``(start, end)`` periods that cover the feeds' ``received_at``; the outer ends are open (None)."""
+def batch_ends(feeds: Sequence[DataFrame], count: int) -> list[int]:
+    """The positions that cut the feeds into ``count`` equally long stretches; fewer if there is too little to cut."""
     if count < 1:
-        raise ValueError(f"there must be at least one period, not {count}")
-    times = stacked(feed.select("received_at") for feed in feeds)
-    first, last = times.agg(F.min("received_at"), F.max("received_at")).first()
-    cuts = [] if first is None else [first + (last - first) * index / count for index in range(1, count)]
-    return list(zip([None, *cuts], [*cuts, None], strict=True))
+        raise ValueError(f"there must be at least one batch, not {count}")
+    positions = stacked(feed.select(position().alias("position")) for feed in feeds)
+    first, last = positions.agg(F.min("position"), F.max("position")).first()
+    return [] if first is None else sorted({first + (last - first) * step // count for step in range(1, count + 1)})

@@ -53,6 +53,10 @@ class AppendTable:
     def loads(self) -> list[str]:
         return [load for load in self.started_loads() if self.has(load)]
 
+    def numbers(self) -> list[int]:
+        """The loads of a table whose loads are numbered, ascending."""
+        return sorted(map(int, self.loads()))
+
     def read(self, loads: Sequence[int | str] | None = None, *, labelled: bool = False) -> DataFrame:
         """The rows of the given loads, by default all. ``labelled`` adds each row's load as a column."""
         loads = self.loads() if loads is None else loads
@@ -83,3 +87,24 @@ class VersionedTable:
     def read(self) -> DataFrame:
         current = self.version()
         return self.versions.read([] if current is None else [current])
+
+
+class FolderedTable(VersionedTable):
+    """A table with one folder per value of a column, of which a version replaces only the folders that it holds."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, folder_by: str):
+        super().__init__(spark, path, schema)
+        self.folder_by = folder_by
+
+    def next_version(self) -> int:
+        current = self.version()
+        return 0 if current is None else current + 1
+
+    def read(self) -> DataFrame:
+        newest = {
+            name: path_in(str(version), name)
+            for version in self.versions.numbers()
+            for name in filesystem.list_names(self.versions.spark, self.versions.folder(version))
+            if name.startswith(f"{self.folder_by}=")
+        }
+        return self.versions.read(list(newest.values()))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ordersieve.sources import filesystem
-from ordersieve.sources.tables import literal_table
+from ordersieve.sources.tables import is_small, literal_table, on_all_cores
 
 
 def overwrite(rows: DataFrame, path: str, folder_by: str | None = None) -> DataFrame:
@@ -35,7 +35,12 @@ def read_like(rows: DataFrame, path: str) -> DataFrame:
 
 
 def _write(rows: DataFrame, path: str, folder_by: str | None, mode: str, overwrite_mode: str) -> DataFrame:
-    # Rebalancing gathers small folders into few files and splits a large folder over many tasks.
-    writer = rows.hint("rebalance", folder_by).write.partitionBy(folder_by) if folder_by else rows.write
+    writer = _by_folder(rows, folder_by).write.partitionBy(folder_by) if folder_by else rows.write
     writer.mode(mode).option("partitionOverwriteMode", overwrite_mode).parquet(path)
     return read_like(rows, path)
+
+
+def _by_folder(rows: DataFrame, folder_by: str) -> DataFrame:
+    # Rebalancing gathers small folders into few files and splits a large folder over many tasks. But it would leave a
+    # single task to open all the files of a small table, one after the other.
+    return on_all_cores(rows, folder_by) if is_small(rows) else rows.hint("rebalance", folder_by)

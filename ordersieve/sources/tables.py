@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 ROW_TAG = "row_tag"
 
-_SMALL_ROW_GROUP_BYTES = 4 * 2**20
+_SMALLEST_TASK_BYTES = 4 * 2**20
 
 
 def path_in(root: str, *names: str) -> str:
@@ -32,14 +32,14 @@ def estimated_bytes(frame: DataFrame) -> int:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def on_all_cores(stored: DataFrame, key: str) -> DataFrame:
-    """Spread a small table by ``key`` ahead of costly work on each row, such as parsing.
+def is_small(frame: DataFrame) -> bool:
+    """Whether Spark would give the frame fewer tasks than there are cores."""
+    return estimated_bytes(frame) < frame.sparkSession.sparkContext.defaultParallelism * _SMALLEST_TASK_BYTES
 
-    A scan can't split a Parquet row group, so a table with fewer of them than there are cores would leave most cores
-    idle. A larger table is left where it lies.
-    """
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores, key) if estimated_bytes(stored) < cores * _SMALL_ROW_GROUP_BYTES else stored
+
+def on_all_cores(frame: DataFrame, key: str) -> DataFrame:
+    """Spread a small frame by ``key`` ahead of work that is slow for its bytes. A larger one is left where it lies."""
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, key) if is_small(frame) else frame
 
 
 def with_row_tag(stored: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ordersieve.operators.alignment import align
-from ordersieve.operators.joins import join_lookup
 from ordersieve.operators.upserts import KeyedTable
 from ordersieve.orders import ARRIVAL_SCHEMA, ORDER_SCHEMA, is_invalid, read_arrivals
 from ordersieve.plans.corrections import last_corrections
@@ -65,29 +64,27 @@ class QuarantineAnswers:
             periods = {number + step for (number,) in new.select("period").distinct().collect() for step in (-1, 0, 1)}
             # A batch that is run again appends its events twice, which can only yield pairs that are known already.
             nearby = append(new, path_in(self.root, "events"), "period").where(F.col("period").isin(periods))
-            pairs = self._pair(new, nearby, "left").union(self._pair(nearby, new, "inner"))
-            answers = pairs.selectExpr(
+            pairs = self._pair(new, nearby).union(self._pair(nearby, new))
+            answers_and_withdrawals = pairs.selectExpr(
                 "order_id",
                 "quarantined_at",
                 """stack(2,
                     correction_id, answered_at, false,
-                    NULL, NULL, correction_id IS NOT NULL
+                    NULL, NULL, true
                 ) AS (correction_id, answered_at, withdrawn)""",
             )
-            self._answers.upsert(batch, answers.distinct())
+            unanswered = _entries(new).withColumn("withdrawn", F.lit(False))
+            per_row = stacked([answers_and_withdrawals, unanswered]).groupBy(*self._answers.keys, "answered_at")
+            self._answers.upsert(batch, per_row.agg(F.max("withdrawn").alias("withdrawn")))
         return True
 
-    def _pair(self, entry_events: DataFrame, correction_events: DataFrame, how: str) -> DataFrame:
-        entries = entry_events.where("correction_id IS NULL").selectExpr(
-            "order_id", "period", "received_at AS quarantined_at"
-        )
+    def _pair(self, entry_events: DataFrame, correction_events: DataFrame) -> DataFrame:
         corrections = correction_events.where("correction_id IS NOT NULL").selectExpr(
             "order_id", "explode(array(period - 1, period)) AS period", "correction_id", "received_at AS answered_at"
         )
-        in_time = F.expr(f"answered_at BETWEEN quarantined_at AND quarantined_at + INTERVAL {self._wait_days:d} DAYS")
-        return join_lookup(
-            entries, corrections, ["order_id", "period"], how, spread_by=["quarantined_at"], condition=in_time
-        )
+        # An order can be hot on either side. In an inner join, unlike an outer one, Spark splits both sides' skew.
+        pairs = _entries(entry_events).join(corrections, ["order_id", "period"])
+        return pairs.where(f"answered_at BETWEEN quarantined_at AND quarantined_at + INTERVAL {self._wait_days:d} DAYS")
 
 
 def stream_latest_corrections(
@@ -107,3 +104,7 @@ def stream_quarantine_fix_matches(
     corrections = read_table(spark, data_dir, "order_corrections")
     replay(job, {"orders_raw": read_arrivals(spark, data_dir), "order_corrections": corrections}, deliveries)
     return job.read()
+
+
+def _entries(events: DataFrame) -> DataFrame:
+    return events.where("correction_id IS NULL").selectExpr("order_id", "period", "received_at AS quarantined_at")

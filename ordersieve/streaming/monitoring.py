@@ -67,22 +67,24 @@ def stream_drift_alerts(
 def _departures(messages: DataFrame) -> DataFrame:
     """One row, with ``drift`` and ``field_name``, for each way in which a message departs from the expected schema."""
 
+    def token_of(name: str) -> Column:
+        return F.get("tokens", (F.array_position("names", name) - 1).cast("int"))
+
     def if_retyped(field: StructField) -> Column:
-        token = F.get("tokens", (F.array_position("names", field.name) - 1).cast("int"))
         expected_type = "string" if isinstance(field.dataType, StringType) else "number"
-        return F.when(~json_type(token).isin("null", expected_type), field.name)
+        return F.when(~json_type(F.col(field.name)).isin("null", expected_type), field.name)
 
     expected_names = F.lit(list(ORDER_FIELDS))
     findings = {
         "malformed": F.when(F.isnull("names"), F.lit([""])),
         "missing": F.array_except(expected_names, "names"),
-        "retyped": F.array(*map(if_retyped, ORDER_SCHEMA)),
+        "retyped": F.array_compact(F.array(*map(if_retyped, ORDER_SCHEMA))),
         "extra": F.array_except("names", expected_names),
     }
-    by_drift = F.map_from_arrays(F.lit(list(findings)), F.array(*findings.values()))
     return (
         with_json_fields(messages, "payload")
-        .select("channel", "received_at", "message_id", F.explode(by_drift).alias("drift", "field_name"))
-        .withColumn("field_name", F.explode_outer("field_name"))
-        .where("field_name IS NOT NULL")
+        .withColumns({name: token_of(name) for name in ORDER_FIELDS})
+        .withColumns(findings)
+        .unpivot(["channel", "received_at", "message_id"], list(findings), "drift", "field_name")
+        .withColumn("field_name", F.explode("field_name"))
     )

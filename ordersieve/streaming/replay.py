@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ordersieve.functions.days import in_period
 from ordersieve.session import concurrently
 from ordersieve.sources import filesystem
-from ordersieve.sources.arrivals import arrival_periods
+from ordersieve.sources.arrivals import batch_ends, position
 from ordersieve.sources.committed import AppendTable
 from ordersieve.sources.tables import path_in
 
@@ -61,8 +60,8 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 def _cut_into_deliveries(feeds: Mapping[str, DataFrame], inboxes: AppendTable, deliveries: int) -> None:
     """Copy each feed into one folder per delivery, in a single pass and without a shuffle."""
-    periods = enumerate(arrival_periods(list(feeds.values()), deliveries))
-    delivery = F.coalesce(*(F.when(in_period("received_at", *period), f"{number:05}") for number, period in periods))
+    ends_passed = ((position() > end).cast("int") for end in batch_ends(list(feeds.values()), deliveries))
+    delivery = F.lpad(sum(ends_passed, F.lit(0)).cast("string"), 5, "0")
 
     def cut(name: str) -> None:
         labelled = feeds[name].withColumn("delivery", delivery)

@@ -9,8 +9,12 @@ from tests.feeds import awkward_tables, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {"spark.driver.memory": "4g", "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
-    session = build_session("local[*]", 8, settings)
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.stage.maxConsecutiveAttempts": "50",
+    }
+    session = build_session("local[*,2]", 8, settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,9 +1,11 @@
-"""Stop a job at a chosen point."""
+"""Stop a job at a chosen point, or take away what it has computed."""
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import SparkSession
 
 from ordersieve.sources.committed import AppendTable
 
@@ -23,3 +25,27 @@ def stopping_at(folder: str, *, after_commit: bool = False) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(AppendTable, "commit", commit_or_stop)
         yield
+
+
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
+    """Whenever a new shuffle is complete, forget all shuffle output, as Spark does when an executor dies."""
+    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    host = spark.sparkContext._jsc.sc().env().blockManager().blockManagerId().host()
+    finished, lost = threading.Event(), []
+
+    def lose_each_once(shuffle: int) -> None:
+        while not finished.wait(0.005):
+            if tracker.containsShuffle(shuffle) and tracker.findMissingPartitions(shuffle).get().isEmpty():
+                tracker.removeOutputsOnHost(host)
+                lost.append(shuffle)
+                shuffle += 1
+
+    saboteur = threading.Thread(target=lose_each_once, args=[spark.sparkContext._jsc.sc().newShuffleId() + 1])
+    saboteur.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        saboteur.join()
+    assert lost, "nothing was shuffled"

@@ -13,11 +13,12 @@ from ordersieve.operators.bucketing import store_bucketed_pair
 from ordersieve.operators.skew import partition_histogram
 from ordersieve.orders import ORDER_FIELDS, clean, read_orders, with_received_day
 from ordersieve.plans import diagnostics, layout
-from ordersieve.sources.committed import VersionedTable
+from ordersieve.session import overridden
+from ordersieve.sources.committed import FolderedTable, VersionedTable
 from ordersieve.sources.tables import read_table
 from tests.brute_force import KEYS, grouped, partition_of
 from tests.compare import assert_same_rows, data_files, plan_of, rows_of, stored_rows
-from tests.feeds import order, write_tables
+from tests.feeds import at, order, write_tables
 
 
 def test_input_histogram_accounts_for_every_clean_order(spark, data_dir, all_partitions):
@@ -103,6 +104,15 @@ def test_a_bucketed_pair_joins_without_a_shuffle(spark, tmp_path, no_broadcast):
     assert_same_rows(pair.join("left").drop("partition_id"), facts.join(lookup, "account", "left"))
 
 
+def test_large_tables_get_several_buckets_per_partition(spark, tmp_path, no_broadcast):
+    facts, lookup = spark.range(4000).selectExpr("id DIV 2 AS account"), spark.range(1000).toDF("account")
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        pair = store_bucketed_pair(facts, lookup, "account", 2, str(tmp_path / "facts"), str(tmp_path / "lookup"))
+    joined = pair.join().select("account", "partition_id", F.spark_partition_id().alias("task"))
+    assert "Exchange hashpartitioning" not in plan_of(joined) and joined.select("task").distinct().count() == 8
+    assert_same_rows(joined.drop("task"), [(account, partition_of(account, 2)) for account in range(1000)] * 2)
+
+
 def test_exported_files_continue_the_order(spark, sample_dir, tmp_path, all_partitions):
     count = layout.ranked_orders_export(spark, sample_dir, str(tmp_path)).count()
     files = sorted(data_files(tmp_path))
@@ -138,3 +148,18 @@ def test_a_faulty_compaction_never_takes_over_and_can_be_rerun(spark, awkward_di
     assert report.where("files_after != ceil(row_count / 25)").isEmpty()
     on_disk = tuple(len(data_files(table.versions.folder(version))) for version in (0, 1))
     assert on_disk == report.agg(F.sum("files_before"), F.sum("files_after")).first()
+
+
+def test_compaction_rewrites_only_the_days_that_need_it(spark, tmp_path):
+    first_days = [order(1), order(2, channel="app"), order(3, received_at=at(1))]
+    all_days = [*first_days, *(order(4, channel=channel, received_at=at(2)) for channel in ("web", "app", None))]
+    root = tmp_path / "output"
+    layout.compact_small_files(spark, write_tables(tmp_path / "first", orders_raw=first_days), str(root))
+    before = data_files(root)
+
+    data_dir = write_tables(tmp_path / "all", orders_raw=all_days)
+    report = layout.compact_small_files(spark, data_dir, str(root))
+    assert_same_rows(report, [(at(0).date(), 1, 1, 2), (at(1).date(), 1, 1, 1), (at(2).date(), 3, 1, 3)])
+    assert {file.parent.name for file, _ in data_files(root).items() ^ before.items()} == {"received_day=2025-03-05"}
+    raw = with_received_day(read_table(spark, data_dir, "orders_raw"))
+    assert_same_rows(FolderedTable(spark, str(root / "raw/orders_landed"), raw.schema, "received_day").read(), raw)

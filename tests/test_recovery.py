@@ -1,8 +1,11 @@
 """Jobs that keep stored tables current can be stopped anywhere and run again."""
 
+from datetime import datetime, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
+from ordersieve.functions.days import moment
 from ordersieve.operators.alignment import SchemaDriftError
 from ordersieve.orders import read_orders, with_received_day
 from ordersieve.orders_sql import FIELDS, VALID
@@ -11,11 +14,23 @@ from ordersieve.plans.monitoring import daily_quality_history, delivery_gate
 from ordersieve.plans.monitoring_sql import DAILY_QUALITY_HISTORY
 from ordersieve.plans.quarantine import Quarantine, quarantine_remediation
 from ordersieve.plans.quarantine_sql import QUARANTINE_REMEDIATION
+from ordersieve.session import overridden
+from ordersieve.sources.arrivals import batch_ends, position
 from ordersieve.sources.committed import AppendTable
 from ordersieve.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same_rows, data_files
 from tests.faults import stopping_at
-from tests.feeds import at, correction, order, write_tables
+from tests.feeds import at, awkward_tables, correction, order, write_tables
+
+REJECTED_CORRECTIONS = f"SELECT correction_id FROM order_corrections WHERE NOT is_cancel AND NOT {VALID}"
+
+
+@pytest.fixture
+def earlier_dir(tmp_path_factory) -> str:
+    """The awkward tables before the later corrections had arrived."""
+    tables = awkward_tables()
+    tables["order_corrections"] = [row for row in tables["order_corrections"] if row["received_at"] < at(5)]
+    return write_tables(tmp_path_factory.mktemp("earlier"), **tables)
 
 
 def changed_folders(before: dict, after: dict) -> set[str]:
@@ -61,27 +76,51 @@ def test_a_backfill_touches_only_the_days_of_its_rows_and_only_once(spark, tmp_p
 
 def test_a_stopped_merge_changes_nothing_until_it_is_rerun(spark, awkward_dir, tmp_path):
     orders = corrections.CorrectedOrders(spark, str(tmp_path))
-    with stopping_at("changes/batch=1"):
+    with stopping_at("changes/batch="):
         corrections.upsert_order_corrections(spark, awkward_dir, str(tmp_path))
     assert orders.read().where("correction_id IS NOT NULL").isEmpty()
 
     merged = corrections.upsert_order_corrections(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(merged, corrections_sql.UPSERT_ORDER_CORRECTIONS, awkward_dir)
-    rejected = f"SELECT correction_id FROM order_corrections WHERE NOT is_cancel AND NOT {VALID}"
-    assert_matches_sql(orders.rejected.read().select("correction_id"), rejected, awkward_dir)
+    assert_matches_sql(orders.rejected.read().select("correction_id"), REJECTED_CORRECTIONS, awkward_dir)
+
+    finished = data_files(tmp_path)
+    corrections.upsert_order_corrections(spark, awkward_dir, str(tmp_path))
+    assert data_files(tmp_path) == finished
 
-    corrections.upsert_order_corrections(spark, awkward_dir, str(tmp_path), batch=2)
-    assert orders.net_changes(2).isEmpty()
+    redelivered = read_table(spark, awkward_dir, "order_corrections").withColumn("received_at", moment(at(99)))
+    (batch,) = orders.pending_batches(redelivered, count=3)
+    orders.correct(batch, redelivered)
+    assert orders.net_changes(batch).isEmpty()
 
 
 def test_revenue_catches_up_after_a_stop_between_the_orders_and_the_revenue(spark, awkward_dir, tmp_path):
-    with stopping_at("corrected_revenue/version=1"):
+    first_batch, _ = batch_ends([read_table(spark, awkward_dir, "order_corrections")], 2)
+    with stopping_at(f"corrected_revenue/version={first_batch}"):
         corrections.incremental_revenue_refresh(spark, awkward_dir, str(tmp_path), batches=2)
     for _ in range(2):
         revenue = corrections.incremental_revenue_refresh(spark, awkward_dir, str(tmp_path), batches=2)
         assert_matches_sql(revenue, corrections_sql.INCREMENTAL_REVENUE_REFRESH, awkward_dir)
 
 
+def test_a_later_run_takes_up_the_corrections_that_came_since(spark, awkward_dir, earlier_dir, tmp_path):
+    with stopping_at("quarantine/order_corrections", after_commit=True):
+        corrections.incremental_revenue_refresh(spark, earlier_dir, str(tmp_path), batches=2)
+    for data_dir in (earlier_dir, awkward_dir):
+        revenue = corrections.incremental_revenue_refresh(spark, data_dir, str(tmp_path), batches=1)
+        assert_matches_sql(revenue, corrections_sql.INCREMENTAL_REVENUE_REFRESH, data_dir)
+    rejected = corrections.CorrectedOrders(spark, str(tmp_path / "revenue_refresh")).rejected.read()
+    assert_matches_sql(rejected.select("correction_id"), REJECTED_CORRECTIONS, awkward_dir)
+
+
+def test_positions_ignore_the_sessions_time_zone(spark, tmp_path):
+    times = [at(6, hours) for hours in (1.5, 2.5, 3, 3.5)]
+    data_dir = write_tables(tmp_path, orders_raw=[order(1, received_at=time) for time in times])
+    with overridden(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+        positions = read_table(spark, data_dir, "orders_raw").select(position())
+        assert_same_rows(positions, [((time - datetime.min) // timedelta(microseconds=1),) for time in times])
+
+
 def test_a_stopped_review_ends_with_every_row_open_or_closed(spark, awkward_dir, tmp_path):
     with stopping_at("open/version=1"):
         quarantine_remediation(spark, awkward_dir, str(tmp_path))

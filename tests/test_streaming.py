@@ -44,6 +44,14 @@ def test_stopped_curation_loses_and_doubles_nothing(spark, awkward_dir, tmp_path
     assert_matches_sql(quarantine, f"SELECT {FIELDS}, received_at FROM orders_raw WHERE NOT {VALID}", awkward_dir)
 
 
+def test_a_replay_stopped_in_a_later_delivery_goes_on_there(spark, awkward_dir, tmp_path):
+    with stopping_at("/curated/batch=1"):
+        curation.stream_curate_orders(spark, awkward_dir, str(tmp_path))
+    curated = curation.stream_curate_orders(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(curated, curation_sql.STREAM_CURATE_ORDERS, awkward_dir)
+    assert curation.OrderCuration(spark, str(tmp_path / "streams/curation")).curated.numbers() == [0, 1, 2]
+
+
 def test_stopped_daily_totals_set_each_late_order_aside_once(spark, awkward_dir, tmp_path):
     totals = interrupted(revenue.stream_daily_order_totals, spark, awkward_dir, tmp_path, "/late_orders/")
     assert_matches_sql(totals, revenue_sql.STREAM_DAILY_ORDER_TOTALS, awkward_dir)
