@@ -8,9 +8,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType
+from pyspark.sql.types import DataType, IntegralType, NumericType, StringType
 
 from ordersieve.functions.columns import named, total
+from ordersieve.functions.id_blocks import distinct_in_block, id_block
 from ordersieve.sources.tables import stacked
 
 
@@ -100,9 +101,12 @@ def check_report(table: DataFrame, checks: Sequence[Check], by: Sequence[str] =
 
 
 def _repeats(table: DataFrame, check: Check, by: Sequence[str]) -> DataFrame:
-    values = table.groupBy(*by, named(check.column).alias("_value")).agg(F.count("*").alias("_copies"))
-    return values.groupBy(*by).agg(
+    group, values = named(check.column), F.lit(1)
+    if isinstance(table.select(group).schema[0].dataType, IntegralType):
+        group, values = id_block(check.column), F.coalesce(distinct_in_block(check.column), values)
+    groups = table.groupBy(*by, group.alias("_group")).agg(F.count("*").alias("_rows"), values.alias("_values"))
+    return groups.groupBy(*by).agg(
         F.lit(check.name).alias("check_name"),
-        (total("_copies") - F.count("*")).alias("failed_count"),
-        total("_copies").alias("total_count"),
+        (total("_rows") - total("_values")).alias("failed_count"),
+        total("_rows").alias("total_count"),
     )

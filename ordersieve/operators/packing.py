@@ -67,7 +67,7 @@ def compact(table: FolderedTable, max_rows: int) -> DataFrame:
     ones, so a compaction that stops at any point is simply run again.
     """
     stored, version, folder_by = table.read(), table.next_version(), table.folder_by
-    before, after = _by_folder(stored, folder_by), {}
+    before, after = _by_folder(stored, folder_by) if version else {}, {}
     loose = [
         folder
         for folder, size in before.items()
@@ -88,6 +88,5 @@ def compact(table: FolderedTable, max_rows: int) -> DataFrame:
 
 def _by_folder(stored: DataFrame, folder_by: str) -> dict:
     """The folders' sizes in a dictionary, which is far smaller than the list of files that Spark holds anyway."""
-    if stored.isEmpty():
-        return {}
-    return {size[folder_by]: size for size in folder_sizes(stored, folder_by).collect()}
+    sizes = folder_sizes(stored, folder_by).collect()
+    return {size[folder_by]: size for size in sizes}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersieve.functions.columns import hash_partition, is_among, total
-from ordersieve.sources.tables import literal_table
+from ordersieve.sources.tables import literal_table, stacked
 
 SMALLEST_HOT_SHARE = 0.001
 """Keys below this share of the rows are left to Spark's adaptive skew handling; so at most 2,000 keys count as hot."""
@@ -61,14 +61,28 @@ def hot_values(table: DataFrame, keys: Sequence[str], share: float) -> DataFrame
 
 
 def heaviest_values(table: DataFrame, keys: Sequence[str], top: int) -> DataFrame:
-    """Each key's ``top`` most frequent values, with their share of the rows and how many times the mean that is."""
-    counts = key_values(table, keys).groupBy("key_name", "key_value").agg(F.count("*").alias("row_count"))
-    per_key = counts.groupBy("key_name").agg(F.sum("row_count").alias("rows"), F.count("*").alias("distinct_values"))
-    # Spark applies the rank limit in each task before the shuffle, so the window sees only every task's leaders.
-    place = Window.partitionBy("key_name").orderBy(F.desc("row_count"), F.asc_nulls_last("key_value"))
-    leaders = counts.withColumn("rank_no", F.row_number().over(place)).where(F.col("rank_no") <= top)
+    """Each key's ``top`` most frequent values, with their share of the rows and how many times the mean that is.
+
+    Every key reads only its own column and is shuffled once. The leaders are picked without sorting the counts.
+    """
+    order = F.desc("row_count"), F.asc_nulls_last("key_value")
+    leaders, sizes = [], []
+    for key in keys:
+        key_name = F.lit(key).alias("key_name")
+        counts = table.groupBy(F.col(key).alias("key_value")).agg(F.count("*").alias("row_count"))
+        leaders.append(counts.orderBy(*order).limit(top).select(key_name, "*"))
+        sizes.append(counts.agg(key_name, F.sum("row_count").alias("rows"), F.count("*").alias("distinct_values")))
+    # Only the leaders and the one row of sizes reach these windows.
+    of_key = Window.partitionBy("key_name")
+    ranked = stacked([*leaders, *sizes]).withColumns(
+        {
+            "rank_no": F.row_number().over(of_key.orderBy(*order)),
+            "rows": F.max("rows").over(of_key),
+            "distinct_values": F.max("distinct_values").over(of_key),
+        }
+    )
     share = F.col("row_count") / F.col("rows")
-    return leaders.join(per_key, "key_name").select(
+    return ranked.where("row_count IS NOT NULL").select(
         "key_name",
         "rank_no",
         "key_value",

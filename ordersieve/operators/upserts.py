@@ -42,7 +42,7 @@ class KeyedTable:
         """
         if self._changes.has(batch):
             return False
-        if self._base.version() is None and not self._unfolded_batches():
+        if self._base.version() is None and self.last_batch() is None:
             return self.upsert(batch, rows)
         row = F.struct(*self.schema.names).alias("row")
         # Once stored, the offered rows have a known size, which tells whether the table can be narrowed to them.
@@ -54,9 +54,9 @@ class KeyedTable:
             wins = F.isnotnull("row") & (F.isnull("replaced") | beats(F.col("row"), F.col("replaced")))
             return self._add(batch, paired.where(wins).select("row.*", "replaced"))
 
-    def batches(self) -> list[int]:
-        """The batches that were upserted or merged so far, ascending."""
-        return self._changes.numbers()
+    def last_batch(self) -> int | None:
+        """The highest batch that was upserted or merged; None before the first."""
+        return self._changes.latest()
 
     def net_changes(self, batch: int) -> DataFrame:
         """The rows that a merge brought in, with ``sign`` 1, and those it replaced, with -1."""

@@ -82,12 +82,7 @@ def read_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that came as JSON messages, ready for parsing."""
-    return on_all_cores(read_table(spark, data_dir, "order_messages"), "message_id")
-
-
-def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that came as CSV files, one row per file, ready for parsing."""
-    return on_all_cores(read_table(spark, data_dir, "order_files"), "file_id")
+    return on_all_cores(read_table(spark, data_dir, "order_messages"))
 
 
 def with_received_day(rows: DataFrame) -> DataFrame:

@@ -45,21 +45,19 @@ class CorrectedOrders:
 
     def pending_batches(self, corrections: DataFrame, count: int) -> list[int]:
         """Cut the corrections that have arrived since the last merge into batches."""
-        return batch_ends([arrived_between(corrections, max(self.table.batches(), default=None))], count)
+        return batch_ends([arrived_between(corrections, self.table.last_batch())], count)
 
     def correct(self, batch: int, corrections: DataFrame) -> None:
         """Merge the new corrections up to the batch's position if they apply, and quarantine them if not."""
 
-        def new_to(batches: list[int]) -> DataFrame:
-            return arrived_between(corrections, max(batches, default=None), batch)
-
         def is_later(offered: Column, stored: Column) -> Column:
             later = sort_key(offered, CORRECTION_ORDER) > sort_key(stored, CORRECTION_ORDER)
             return stored["correction_id"].isNull() | later
 
-        # The merge comes last, since it marks the batch as done.
-        self.rejected.add(batch, new_to(self.rejected.numbers()).where(~applies()))
-        self.table.merge(batch, last_corrections(new_to(self.table.batches()).where(applies())), is_later)
+        # Each table goes on from its own position, as a run may have stopped between the two.
+        self.rejected.add(batch, arrived_between(corrections, self.rejected.latest(), batch).where(~applies()))
+        applying = arrived_between(corrections, self.table.last_batch(), batch).where(applies())
+        self.table.merge(batch, last_corrections(applying), is_later)
 
     def net_changes(self, batch: int) -> DataFrame:
         """The orders that a batch added (``sign`` 1) and took away (-1)."""
@@ -98,9 +96,9 @@ def incremental_revenue_refresh(
         revenue.apply(batch, changes.withColumn("amount", or_zero(finite("amount"))))
 
     orders.start(clean(read_orders(spark, data_dir)))
-    if merged := orders.table.batches():
+    if merged := orders.table.last_batch():
         # The last run may have stopped between its last merge and booking it.
-        book(merged[-1], orders.net_changes(merged[-1]))
+        book(merged, orders.net_changes(merged))
     else:
         book(0, orders.read().withColumn("sign", F.lit(1)))
     corrections = read_table(spark, data_dir, "order_corrections")

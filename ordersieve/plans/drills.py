@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersieve.functions.columns import finite, total
+from ordersieve.functions.columns import finite, totals
+from ordersieve.functions.id_blocks import distinct_in_block, id_block
 from ordersieve.operators.alignment import align
 from ordersieve.operators.checks import check_report
 from ordersieve.operators.joins import join_lookup
@@ -33,10 +34,12 @@ def compare_category_totals(variants: Mapping[str, DataFrame], products: DataFra
     )
     return (
         join_lookup(rows, products.select("product_id", "category"), ["product_id"], spread_by=[ROW_TAG])
-        .groupBy("variant", "category")
+        .groupBy("variant", "category", id_block("customer_id"))
         .agg(
             F.count("*").alias("row_count"),
-            F.count_distinct("customer_id").alias("customer_count"),
-            total(finite("amount")).alias("total_amount"),
+            distinct_in_block("customer_id").alias("customer_count"),
+            F.sum(finite("amount")).alias("total_amount"),
         )
+        .groupBy("variant", "category")
+        .agg(*totals("row_count", "customer_count", "total_amount"))
     )

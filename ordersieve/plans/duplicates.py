@@ -20,7 +20,7 @@ from ordersieve.orders import (
 )
 from ordersieve.sources.sinks import overwrite
 from ordersieve.sources.tables import ROW_TAG
-from ordersieve.sources.workspace import output_path, staged
+from ordersieve.sources.workspace import materialize, output_path, staged
 
 DUPLICATES = "quarantine/orders_duplicate"
 
@@ -53,7 +53,10 @@ def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
     disputed = F.array_compact(F.array(*(F.when(differs(name), name) for name in sorted(SURVIVOR_ORDER))))
-    versions = read_orders(spark, data_dir).where("order_id IS NOT NULL").groupBy(*ORDER_FIELDS).count()
+    orders = read_orders(spark, data_dir, keep=[ROW_TAG]).where("order_id IS NOT NULL")
+    # Comparing versions takes two wide shuffles, so a narrow one first finds the few orders that have copies at all.
+    repeated = materialize(orders.groupBy("order_id").count().where("count > 1").drop("count"))
+    versions = join_lookup(orders, repeated, ["order_id"], "semi", spread_by=[ROW_TAG]).groupBy(*ORDER_FIELDS).count()
     return (
         versions.groupBy("order_id")
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"), disputed.alias("differing_fields"))

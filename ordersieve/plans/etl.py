@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ordersieve.operators.alignment import align
@@ -19,6 +19,7 @@ from ordersieve.sources.workspace import output_path
 log = logging.getLogger(__name__)
 
 DEFAULT_PARTITIONS = 20
+LOGGED_PARTITIONS = 200
 
 
 def run_etl(
@@ -55,8 +56,8 @@ def run_etl(
             partition_histogram(curated).collect,
             partition_histogram(regrouped, weight="order_count").collect,
         )
-    log.info("clean orders per partition before regrouping: %s", dict(sorted(before)))
-    log.info("clean orders per partition after regrouping by product_id: %s", dict(sorted(after)))
+    _log_partitions("before regrouping", before)
+    _log_partitions("after regrouping by product_id", after)
     return stored
 
 
@@ -72,3 +73,9 @@ def orders_etl_drifted_feed(
     """Run the whole job on the older system's export, with its renamed, retyped and extra columns."""
     legacy, products = read_table(spark, data_dir, "orders_legacy"), read_table(spark, data_dir, "products")
     return run_etl(legacy, products, output_path(spark, output_root), renames=renames)
+
+
+def _log_partitions(when: str, histogram: list[Row]) -> None:
+    fullest = sorted(histogram, key=lambda partition: -partition.row_count)[:LOGGED_PARTITIONS]
+    counts = dict(sorted(fullest))
+    log.info("clean orders in the fullest %d of %d partitions %s: %s", len(fullest), len(histogram), when, counts)

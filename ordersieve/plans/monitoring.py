@@ -6,8 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordersieve.functions.columns import or_zero
+from ordersieve.functions.columns import or_zero, totals
 from ordersieve.functions.days import on_days
+from ordersieve.functions.id_blocks import distinct_in_block, id_block
 from ordersieve.operators.alignment import align
 from ordersieve.operators.checks import check_report, failure_counts
 from ordersieve.operators.joins import join_lookup, join_null_safe
@@ -122,10 +123,13 @@ def sampled_quality_report(spark: SparkSession, data_dir: str, one_in: int = 10,
 
 
 def _delivery_verdicts(orders: DataFrame) -> DataFrame:
-    failures = sum(check.fails().cast("int") for check in ROW_CHECKS)
-    per_order = orders.groupBy(*DELIVERY, "order_id").agg(F.count("*").alias("copies"), F.sum(failures).alias("failed"))
+    rows = F.count("*")
+    row_failures = F.sum(sum(check.fails().cast("int") for check in ROW_CHECKS))
+    repeats = rows - F.coalesce(distinct_in_block("order_id"), F.lit(1))
     return (
-        per_order.groupBy(*DELIVERY)
-        .agg(F.sum("copies").alias("total_count"), F.sum(F.col("failed") + F.col("copies") - 1).alias("failed_total"))
+        orders.groupBy(*DELIVERY, id_block("order_id"))
+        .agg(rows.alias("total_count"), (row_failures + repeats).alias("failed_total"))
+        .groupBy(*DELIVERY)
+        .agg(*totals("total_count", "failed_total"))
         .withColumn("passed", F.col("failed_total") == 0)
     )

@@ -77,6 +77,7 @@ def approx_key_cardinality(
     summaries = (
         read_orders(spark, data_dir, keep=["received_day"])
         .where(on_days("received_day", first_day, last_day))
+        .coalesce(SUMMARY_TASKS)
         .groupBy("received_day")
         .agg(F.array(*map(summary, ID_FIELDS)).alias("summaries"))
         .select(F.inline("summaries"), "received_day")

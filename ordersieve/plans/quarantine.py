@@ -9,6 +9,7 @@ from ordersieve.operators.checks import failed_checks
 from ordersieve.operators.joins import join_lookup, join_null_safe
 from ordersieve.orders import ARRIVAL_SCHEMA, ORDER_FIELDS, ROW_CHECKS, is_invalid, is_valid, read_arrivals, read_orders
 from ordersieve.plans.corrections import applies, last_corrections
+from ordersieve.sources.arrivals import arrived_between, position
 from ordersieve.sources.committed import AppendTable, VersionedTable
 from ordersieve.sources.sinks import overwrite
 from ordersieve.sources.tables import ROW_TAG, extended, path_in, read_table, stacked, with_row_tag
@@ -59,13 +60,20 @@ class Quarantine:
         self.closed = AppendTable(spark, path_in(root, "closed"), extended(ARRIVAL_SCHEMA, "outcome string"), "review")
         self.outcomes = AppendTable(spark, path_in(root, "outcomes"), StructType.fromDDL(outcomes), "review")
 
+    def admit(self, invalid: DataFrame) -> None:
+        """Open the invalid rows that arrived after all stored ones. They wait while a review is unfinished."""
+        number = self.open.next_version()
+        if not self.outcomes.has(number):
+            (last_known,) = stacked([self.open.read(), self.closed.read()]).agg(F.max(position())).first()
+            self.open.replace(number, self.open.read().unionByName(arrived_between(invalid, last_known)))
+
     def review(self, orders: DataFrame, corrections: DataFrame) -> DataFrame:
         """Close the orders that were cancelled, corrected or sent again properly; returns every order's outcome.
 
         The outcomes are stored first and the rows are moved by what was stored, so a review that stops is finished by
         the next one with the same decisions.
         """
-        number = self.open.version() + 1
+        number = self.open.next_version()
         rows = with_row_tag(self.open.read())
         self.outcomes.add(number, _outcomes(rows, orders, corrections))
         outcomes = self.outcomes.read([number])
@@ -78,10 +86,10 @@ class Quarantine:
 
 
 def quarantine_remediation(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Work off the quarantine, which the first run fills with the feed's invalid rows."""
+    """Add the feed's new invalid rows to the quarantine, and close the entries that have been put right."""
     orders = read_arrivals(spark, data_dir)
     quarantine = Quarantine(spark, output_path(spark, output_root, "quarantine/orders_reviewed"))
-    quarantine.open.replace(0, orders.where(is_invalid()))
+    quarantine.admit(orders.where(is_invalid()))
     return quarantine.review(orders, read_table(spark, data_dir, "order_corrections"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.types import AtomicType
 from ordersieve.functions.columns import folded, named, total
 from ordersieve.functions.conversion import from_text
 from ordersieve.functions.json_fields import json_text, with_json_fields
-from ordersieve.orders import ORDER_FIELDS, ORDER_SCHEMA, read_files, read_messages, read_orders
+from ordersieve.orders import ORDER_FIELDS, ORDER_SCHEMA, read_messages, read_orders
 from ordersieve.sources.tables import read_table, stacked
 from ordersieve.sources.text_feeds import csv_lines, with_csv_header
 from ordersieve.sources.workspace import materialize
@@ -30,7 +30,7 @@ def suggest_field_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     records = {
         "orders_legacy": _table_records(read_table(spark, data_dir, "orders_legacy")),
         "order_messages": _message_records(read_messages(spark, data_dir)),
-        "order_files": _file_records(read_files(spark, data_dir)),
+        "order_files": _file_records(read_table(spark, data_dir, "order_files")),
     }
     stand_ins = stacked(rows.withColumn("feed", F.lit(feed)) for feed, rows in records.items())
     offered = materialize(_offered_values(stand_ins))
@@ -77,20 +77,24 @@ def _message_records(messages: DataFrame) -> DataFrame:
 
 
 def _file_records(files: DataFrame) -> DataFrame:
-    lines = csv_lines(with_csv_header(files, "content"), "content").where("array_size(cells) = array_size(header)")
+    incomplete = with_csv_header(files, "content").where(F.array_size(_missing("header")) > 0)
+    lines = csv_lines(incomplete, "content").where("array_size(cells) = array_size(header)")
     return _stand_ins(lines.selectExpr("header AS names", "cells AS texts"))
 
 
 def _stand_ins(records: DataFrame) -> DataFrame:
     """Offer each unexpected field's ``text`` to each of the at most five expected columns that its record lacks."""
-    missing = F.array_except(F.lit(list(ORDER_FIELDS)), F.transform("names", folded))
     return (
-        records.withColumn("expected_column", F.explode(missing))
+        records.withColumn("expected_column", F.explode(_missing("names")))
         .selectExpr("expected_column", "inline(arrays_zip(names, texts)) AS (field_name, text)")
         .where(~folded(F.col("field_name")).isin(*ORDER_FIELDS))
     )
 
 
+def _missing(names: str) -> Column:
+    return F.array_except(F.lit(list(ORDER_FIELDS)), F.transform(names, folded))
+
+
 def _offered_values(stand_ins: DataFrame) -> DataFrame:
     """Count each candidate's values, read as the expected column's type; those that can't be are null."""
     readings = (

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordersieve.functions.columns import finite, or_zero, totals
+from ordersieve.functions.id_blocks import distinct_in_block, id_block
 from ordersieve.operators.chains import chain_ends
 from ordersieve.operators.joins import broadcast_if_small, fits_broadcast, join_lookup
 from ordersieve.orders import COUNTRIES, clean, read_orders, with_category
@@ -73,13 +74,15 @@ def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, distinct customers and revenue by country and category, by each of the two alone, and overall."""
     orders = categorize_orders(clean(read_orders(spark, data_dir)), read_table(spark, data_dir, "products"))
     level_name = F.lit(["country_category", "country", "category", "all"])[F.grouping_id().cast("int")]
-    levels = orders.cube("country", "category").agg(
+    groupings = [["block", *level] for level in (["country", "category"], ["country"], ["category"], [])]
+    blocks = orders.withColumn("block", id_block("customer_id")).groupingSets(groupings, *groupings[0])
+    levels = blocks.agg(
         level_name.alias("level_name"),
         F.count("*").alias("order_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
+        distinct_in_block("customer_id").alias("customer_count"),
         F.sum("amount").alias("total_amount"),
     )
-    # A cube over no rows has no grand total.
+    # Without any orders there would be no row for the grand total.
     grand_total = literal_table(spark, [("all",)], "level_name string")
     return (
         stacked([levels, grand_total])

@@ -57,6 +57,11 @@ class AppendTable:
         """The loads of a table whose loads are numbered, ascending."""
         return sorted(map(int, self.loads()))
 
+    def latest(self) -> int | None:
+        """The highest of ``numbers``, found without checking every folder; None if there is none."""
+        newest_first = sorted(map(int, self.started_loads()), reverse=True)
+        return next(filter(self.has, newest_first), None)
+
     def read(self, loads: Sequence[int | str] | None = None, *, labelled: bool = False) -> DataFrame:
         """The rows of the given loads, by default all. ``labelled`` adds each row's load as a column."""
         loads = self.loads() if loads is None else loads
@@ -76,8 +81,11 @@ class VersionedTable:
 
     def version(self) -> int | None:
         """The current version, None before the first."""
-        newest_first = sorted(map(int, self.versions.started_loads()), reverse=True)
-        return next(filter(self.versions.has, newest_first), None)
+        return self.versions.latest()
+
+    def next_version(self) -> int:
+        current = self.version()
+        return 0 if current is None else current + 1
 
     def replace(self, version: int, rows: DataFrame) -> bool:
         """Store a new version. Returns False, without reading the rows, if the table is that far already."""
@@ -96,10 +104,6 @@ class FolderedTable(VersionedTable):
         super().__init__(spark, path, schema)
         self.folder_by = folder_by
 
-    def next_version(self) -> int:
-        current = self.version()
-        return 0 if current is None else current + 1
-
     def read(self) -> DataFrame:
         newest = {
             name: path_in(str(version), name)

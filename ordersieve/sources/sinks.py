@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ordersieve.session import size_setting
 from ordersieve.sources import filesystem
-from ordersieve.sources.tables import is_small, literal_table, on_all_cores
+from ordersieve.sources.tables import estimated_bytes, literal_table
 
 
 def overwrite(rows: DataFrame, path: str, folder_by: str | None = None) -> DataFrame:
@@ -41,6 +42,9 @@ def _write(rows: DataFrame, path: str, folder_by: str | None, mode: str, overwri
 
 
 def _by_folder(rows: DataFrame, folder_by: str) -> DataFrame:
-    # Rebalancing gathers small folders into few files and splits a large folder over many tasks. But it would leave a
-    # single task to open all the files of a small table, one after the other.
-    return on_all_cores(rows, folder_by) if is_small(rows) else rows.hint("rebalance", folder_by)
+    """Gather each small folder into one task, and split a large folder over many."""
+    spark = rows.sparkSession
+    if estimated_bytes(rows) < size_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes") / 4:
+        # There is nothing to split, and rebalancing would leave a single task to write one file after the other.
+        return rows.repartition(spark.sparkContext.defaultParallelism, folder_by)
+    return rows.hint("rebalance", folder_by)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-ROW_TAG = "row_tag"
+from ordersieve.session import size_setting
 
-_SMALLEST_TASK_BYTES = 4 * 2**20
+ROW_TAG = "row_tag"
 
 
 def path_in(root: str, *names: str) -> str:
@@ -32,14 +32,15 @@ def estimated_bytes(frame: DataFrame) -> int:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether Spark would give the frame fewer tasks than there are cores."""
-    return estimated_bytes(frame) < frame.sparkSession.sparkContext.defaultParallelism * _SMALLEST_TASK_BYTES
+def on_all_cores(frame: DataFrame) -> DataFrame:
+    """Deal the rows out evenly ahead of work that is slow for its bytes, such as parsing, if a scan leaves cores idle.
 
-
-def on_all_cores(frame: DataFrame, key: str) -> DataFrame:
-    """Spread a small frame by ``key`` ahead of work that is slow for its bytes. A larger one is left where it lies."""
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, key) if is_small(frame) else frame
+    A frame that is large enough to give every core a task stays where it lies.
+    """
+    spark = frame.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    smallest_task = size_setting(spark, "spark.sql.files.openCostInBytes")
+    return frame.repartition(cores) if estimated_bytes(frame) < cores * smallest_task else frame
 
 
 def with_row_tag(stored: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from ordersieve.functions.columns import folded, named
 from ordersieve.functions.conversion import from_text
 from ordersieve.functions.json_fields import json_text, json_type, with_json_fields
 from ordersieve.operators.alignment import accepted_names
+from ordersieve.sources.tables import on_all_cores
 
 OK = "ok"
 MALFORMED = "malformed"
@@ -94,9 +95,9 @@ def with_csv_header(files: DataFrame, content: str) -> DataFrame:
 def csv_lines(files: DataFrame, content: str) -> DataFrame:
     """Replace each file's content by its non-empty data lines: ``line_no`` (the header is 1), ``line``, ``cells``."""
     lines = files.select("*", F.posexplode(F.split(content, r"\r?\n")).alias("line_no", "line")).drop(content)
-    return lines.where("line_no > 0 AND line != ''").withColumns(
-        {"line_no": F.col("line_no") + 1, "cells": F.split("line", ",")}
-    )
+    # Lines rather than files are dealt out, since one file may hold most of them.
+    data_lines = on_all_cores(lines.where("line_no > 0 AND line != ''"))
+    return data_lines.withColumns({"line_no": F.col("line_no") + 1, "cells": F.split("line", ",")})
 
 
 def _place(names: str, expected_name: str, renames: Mapping[str, str] | None) -> Column:

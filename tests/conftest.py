@@ -12,7 +12,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # For the tests that make stages fail: allow retries, and keep the status tracker current.
         "spark.stage.maxConsecutiveAttempts": "50",
+        "spark.ui.liveUpdate.period": "0",
     }
     session = build_session("local[*,2]", 8, settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -1,5 +1,6 @@
 """Stop a job at a chosen point, or take away what it has computed."""
 
+import os
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -7,8 +8,11 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
+from ordersieve.session import overridden
 from ordersieve.sources.committed import AppendTable
 
+_TASKS_PER_STAGE = 8 * os.cpu_count()
+
 
 @contextmanager
 def stopping_at(folder: str, *, after_commit: bool = False) -> Iterator[None]:
@@ -29,23 +33,28 @@ def stopping_at(folder: str, *, after_commit: bool = False) -> Iterator[None]:
 
 @contextmanager
 def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
-    """Whenever a new shuffle is complete, forget all shuffle output, as Spark does when an executor dies."""
-    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
-    host = spark.sparkContext._jsc.sc().env().blockManager().blockManagerId().host()
-    finished, lost = threading.Event(), []
+    """Once in each stage, after its first tasks have finished, forget all shuffle output as if its executor had died.
 
-    def lose_each_once(shuffle: int) -> None:
-        while not finished.wait(0.005):
-            if tracker.containsShuffle(shuffle) and tracker.findMissingPartitions(shuffle).get().isEmpty():
-                tracker.removeOutputsOnHost(host)
-                lost.append(shuffle)
-                shuffle += 1
+    The stage's remaining tasks then read recomputed output, while the finished ones keep what they read before.
+    """
+    stages, environment = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().env()
+    finished, struck, repeated = threading.Event(), set(), set()
 
-    saboteur = threading.Thread(target=lose_each_once, args=[spark.sparkContext._jsc.sc().newShuffleId() + 1])
+    def strike() -> None:
+        while not finished.wait(0.005):
+            for stage in filter(None, map(stages.getStageInfo, stages.getActiveStageIds())):
+                if stage.currentAttemptId > 0:
+                    repeated.add(stage.stageId)
+                elif stage.numTasks >= _TASKS_PER_STAGE and stage.numCompletedTasks and stage.stageId not in struck:
+                    struck.add(stage.stageId)
+                    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = threading.Thread(target=strike)
     saboteur.start()
     try:
-        yield
+        with overridden(spark, {"spark.sql.shuffle.partitions": str(_TASKS_PER_STAGE)}):
+            yield
     finally:
         finished.set()
         saboteur.join()
-    assert lost, "nothing was shuffled"
+    assert struck & repeated, "no stage had to be run again"

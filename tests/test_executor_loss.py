@@ -5,6 +5,7 @@ from pyspark import TaskContext
 
 from ordersieve.orders import CURATED, QUALITY_REPORT, read_orders
 from ordersieve.plans import screening, screening_sql
+from ordersieve.sources.sinks import overwrite
 from tests.compare import assert_matches_sql
 from tests.faults import losing_shuffle_output
 from tests.test_jobs_against_sql import JOBS, STATEMENTS
@@ -18,6 +19,12 @@ def test_salted_and_ranked_rows_survive_lost_shuffle_output(spark, sample_dir, n
         assert_matches_sql(JOBS[name](spark, sample_dir), STATEMENTS[name], sample_dir)
 
 
+def test_a_salted_join_survives_lost_shuffle_output(spark, sample_dir, tmp_path, no_broadcast, all_partitions):
+    with losing_shuffle_output(spark):
+        stored = overwrite(JOBS["orders_with_customer"](spark, sample_dir), str(tmp_path))
+    assert_matches_sql(stored, STATEMENTS["orders_with_customer"], sample_dir)
+
+
 def test_a_retried_write_is_counted_once(spark, sample_dir, tmp_path, all_partitions, monkeypatch):
     def fail_after_the_last_row(batches):
         yield from batches
@@ -27,7 +34,6 @@ def test_a_retried_write_is_counted_once(spark, sample_dir, tmp_path, all_partit
     def overwrite_at_second_attempt(rows, path):
         return overwrite(rows.mapInArrow(fail_after_the_last_row, rows.schema), path)
 
-    overwrite = screening.overwrite
     monkeypatch.setattr(screening, "overwrite", overwrite_at_second_attempt)
     screening.publish(read_orders(spark, sample_dir), str(tmp_path))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordersieve.operators.chains import chain_ends
+from ordersieve.operators.checks import Check, Kind, check_report
 from ordersieve.operators.differences import differences
 from ordersieve.operators.join_size import join_size
 from ordersieve.operators.joins import fits_broadcast, join_lookup
@@ -78,6 +79,15 @@ def test_the_sketch_misses_no_hot_value(spark):
     assert all(0.0105 <= share <= 0.0105 + 0.01 / 3 for share in shares.values())
 
 
+@pytest.mark.parametrize("id_type", ["tinyint", "int", "long", "string"])
+def test_repeats_are_counted_exactly_across_block_boundaries(spark, id_type):
+    ids = [*range(-130, 130), *range(-65, 65, 7), None, None, -(2**63), 2**63 - 1, 2**63 - 1, 2**31 - 1, -(2**31)]
+    table = literal_table(spark, [(value,) for value in ids], "id long").select(F.col("id").try_cast(id_type))
+    values = [value for (value,) in rows_of(table)]
+    report = check_report(table, [Check("repeats", Kind.UNIQUE, "id")])
+    assert_same_rows(report, [("repeats", len(values) - len(set(values)), len(values))])
+
+
 def test_differences_name_the_rows_and_columns_that_changed(spark):
     schema = "key long, amount double, label string"
     old = literal_table(spark, [(1, NAN, None), (2, 1.0, None), (3, 1.0, "a"), (4, None, None)], schema)

@@ -2,8 +2,6 @@
 
 import re
 
-import pytest
-
 from ordersieve.orders import clean, read_orders
 from ordersieve.plans import diagnostics, drift, duplicates, lookups, monitoring, quarantine, revenue
 from tests.compare import plan_of
@@ -42,9 +40,16 @@ def test_top_customers_are_found_without_a_full_sort(spark, sample_dir):
     assert "TakeOrderedAndProject(limit=100" in plan_of(revenue.top_customers(spark, sample_dir))
 
 
-@pytest.mark.parametrize("job", [diagnostics.key_skew_report, quarantine.quarantine_audit_sample])
-def test_rank_limits_apply_before_the_shuffle(spark, sample_dir, job):
-    assert re.search(r"WindowGroupLimit .* 20, Partial", plan_of(job(spark, sample_dir)))
+def test_the_sample_size_applies_before_the_shuffle(spark, sample_dir):
+    assert re.search(r"WindowGroupLimit .* 20, Partial", plan_of(quarantine.quarantine_audit_sample(spark, sample_dir)))
+
+
+def test_each_key_is_shuffled_once_and_only_its_leaders_are_gathered(spark, sample_dir):
+    report = diagnostics.key_skew_report(spark, sample_dir)
+    report.collect()
+    final_plan, _, _ = plan_of(report).partition("== Initial Plan ==")
+    assert final_plan.count("TakeOrderedAndProject(limit=20") == final_plan.count("FileScan") == 3
+    assert final_plan.count("ReusedExchange") == 3
 
 
 def test_each_payload_is_parsed_once(spark, sample_dir):

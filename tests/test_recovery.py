@@ -145,6 +145,15 @@ def test_a_later_review_closes_what_has_been_corrected_since(spark, tmp_path):
     assert_same_rows(quarantine_remediation(spark, corrected, root).select("order_id", "outcome"), [(1, "corrected")])
 
 
+def test_a_later_run_admits_only_the_rows_that_came_since(spark, tmp_path):
+    early = [order(1, amount=None), order(2, amount=None, received_at=at(1)), order(2)]
+    later = [*early, *(order(number, country="??", received_at=at(2)) for number in (1, 3))]
+    root = str(tmp_path / "output")
+    quarantine_remediation(spark, write_tables(tmp_path / "early", orders_raw=early), root)
+    outcomes = quarantine_remediation(spark, write_tables(tmp_path / "later", orders_raw=later), root)
+    assert_same_rows(outcomes, [(1, 2, at(0), "open"), (3, 1, at(2), "open")])
+
+
 def test_archiving_a_day_again_replaces_only_that_day(spark, awkward_dir, tmp_path):
     raw = read_table(spark, awkward_dir, "orders_raw")
     archive.archive_days(raw, str(tmp_path))

@@ -3,6 +3,7 @@
 import random
 from itertools import pairwise
 
+from ordersieve.operators.skew import partition_histogram
 from ordersieve.orders import KNOWN_RENAMES, ORDER_SCHEMA
 from ordersieve.plans.drift import daily_drift_alerts, message_field_inventory
 from ordersieve.plans.ingest import ingest_csv_orders, ingest_json_orders
@@ -88,6 +89,12 @@ def test_mangled_csv_files(spark):
     )
 
 
+def test_the_lines_of_one_large_file_are_parsed_by_many_tasks(spark):
+    files = literal_table(spark, [(1, "order_id" + "\n7" * 8000)], "number long, content string")
+    per_task = partition_histogram(parse_csv_files(files, "content", ORDER_SCHEMA)).collect()
+    assert len(per_task) == spark.sparkContext.defaultParallelism and sum(task.row_count for task in per_task) == 8000
+
+
 def test_field_inventory(spark, data_dir):
     sightings = [
         (message["channel"], name, json_type, message["received_at"])
