@@ -15,7 +15,11 @@ def id_block(name: str) -> Column:
     return F.shiftright(named(name), 6)
 
 
+def ids_in_block(name: str) -> Column:
+    """An aggregate over rows of one block: the mask of their ids; null for the null block."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), named(name).bitwiseAND(63).cast("int")))
+
+
 def distinct_in_block(name: str) -> Column:
     """An aggregate over rows of one block: how many distinct ids they have; null for the null block."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), named(name).bitwiseAND(63).cast("int"))
-    return F.bit_count(F.bit_or(bit))
+    return F.bit_count(ids_in_block(name))

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from ordersieve.operators.dedup import keep_highest
 from ordersieve.operators.joins import broadcast_if_small, join_null_safe, narrowed_to
 from ordersieve.sources.committed import AppendTable, VersionedTable
-from ordersieve.sources.tables import path_in, stacked
+from ordersieve.sources.tables import estimated_bytes, path_in, stacked
 from ordersieve.sources.workspace import staged
 
 
@@ -17,7 +17,8 @@ class KeyedTable:
     """One row per key, stored as a base and numbered batches of changed rows that override it.
 
     A batch writes only the rows that it changes, takes effect at once or not at all, and is ignored if it comes again.
-    After ``fold_after`` batches they are folded into a new base, which keeps reading cheap.
+    The batches are folded into a new base once there are ``fold_after`` of them and they have a tenth of its size. So
+    reading stays cheap, and the cost of folding stays in proportion to what was changed.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], fold_after: int = 32):
@@ -81,10 +82,15 @@ class KeyedTable:
 
     def _add(self, batch: int, changes: DataFrame) -> bool:
         added = self._changes.add(batch, changes)
-        if len(self._unfolded_batches()) >= self._fold_after:
+        if self._is_worth_folding(self._unfolded_batches()):
             self.fold()
         return added
 
+    def _is_worth_folding(self, batches: Sequence[int]) -> bool:
+        if len(batches) < self._fold_after:
+            return False
+        return estimated_bytes(self._changed_rows(batches)) >= estimated_bytes(self._base.read()) / 10
+
     def _unfolded_batches(self) -> list[int]:
         folded = self._base.version()
         started = map(int, self._changes.started_loads())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordersieve.functions.columns import or_zero, totals
 from ordersieve.functions.days import on_days
-from ordersieve.functions.id_blocks import distinct_in_block, id_block
+from ordersieve.functions.id_blocks import distinct_in_block, id_block, ids_in_block
 from ordersieve.operators.alignment import align
 from ordersieve.operators.checks import check_report, failure_counts
 from ordersieve.operators.joins import join_lookup, join_null_safe
@@ -43,15 +43,13 @@ def daily_quality_history(
     so_far = orders.where(on_days("received_day", None, last_day))
     wanted = orders.where(on_days("received_day", first_day, last_day))
 
-    first_arrivals = so_far.groupBy("order_id").agg(F.min("received_day").alias("received_day"))
-    new_ids = first_arrivals.groupBy("received_day").agg(F.count("*").alias("new_ids"))
     days = wanted.groupBy("received_day").agg(F.count("*").alias("rows"), failure_counts(ROW_CHECKS).alias("checks"))
     duplicates = F.struct(
         F.lit(DUPLICATE_CHECK.name).alias("check_name"),
-        (F.col("rows") - or_zero("new_ids")).alias("failed_count"),
+        (F.col("rows") - F.col("new_ids")).alias("failed_count"),
         F.col("rows").alias("total_count"),
     )
-    history = days.join(new_ids, "received_day", "left").select(
+    history = days.join(_new_ids_per_day(so_far), "received_day").select(
         "received_day", F.inline(F.array_append("checks", duplicates))
     )
     return replace_folders(history, output_path(spark, output_root, "quality/dq_history"), "received_day")
@@ -122,6 +120,17 @@ def sampled_quality_report(spark: SparkSession, data_dir: str, one_in: int = 10,
     )
 
 
+def _new_ids_per_day(orders: DataFrame) -> DataFrame:
+    """How many order ids, null among them, arrive for the first time on each day."""
+    blocks = orders.groupBy(id_block("order_id").alias("block"), "received_day").agg(
+        F.coalesce(ids_in_block("order_id"), F.lit(1)).alias("ids")
+    )
+    earlier_days = Window.partitionBy("block").orderBy("received_day").rowsBetween(Window.unboundedPreceding, -1)
+    unseen = F.bitwise_not(or_zero(F.bit_or("ids").over(earlier_days)))
+    new = blocks.withColumn("new_ids", F.bit_count(F.col("ids").bitwiseAND(unseen)))
+    return new.groupBy("received_day").agg(*totals("new_ids"))
+
+
 def _delivery_verdicts(orders: DataFrame) -> DataFrame:
     rows = F.count("*")
     row_failures = F.sum(sum(check.fails().cast("int") for check in ROW_CHECKS))

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from ordersieve.functions.conversion import plain_capitals
 from ordersieve.operators.checks import failed_checks
-from ordersieve.operators.joins import join_lookup, join_null_safe
+from ordersieve.operators.joins import join_lookup, join_null_safe, narrowed_to
 from ordersieve.orders import ARRIVAL_SCHEMA, ORDER_FIELDS, ROW_CHECKS, is_invalid, is_valid, read_arrivals, read_orders
 from ordersieve.plans.corrections import applies, last_corrections
 from ordersieve.sources.arrivals import arrived_between, position
@@ -98,7 +98,7 @@ def _outcomes(quarantined: DataFrame, orders: DataFrame, corrections: DataFrame)
     evidence = stacked(
         [
             quarantined.selectExpr("order_id", "received_at", "1 AS invalid"),
-            orders.where(is_valid()).selectExpr("order_id", "true AS resent"),
+            narrowed_to(orders.where(is_valid()), quarantined, ["order_id"]).selectExpr("order_id", "true AS resent"),
             last_corrections(corrections.where(applies())).select("order_id", "is_cancel"),
         ]
     )

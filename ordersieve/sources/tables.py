@@ -35,12 +35,14 @@ def estimated_bytes(frame: DataFrame) -> int:
 def on_all_cores(frame: DataFrame) -> DataFrame:
     """Deal the rows out evenly ahead of work that is slow for its bytes, such as parsing, if a scan leaves cores idle.
 
-    A frame that is large enough to give every core a task stays where it lies.
+    A stream, or a frame that is large enough to give every core a task, stays where it lies.
     """
     spark = frame.sparkSession
     cores = spark.sparkContext.defaultParallelism
     smallest_task = size_setting(spark, "spark.sql.files.openCostInBytes")
-    return frame.repartition(cores) if estimated_bytes(frame) < cores * smallest_task else frame
+    if frame.isStreaming or estimated_bytes(frame) >= cores * smallest_task:
+        return frame
+    return frame.repartition(cores)
 
 
 def with_row_tag(stored: DataFrame) -> DataFrame:

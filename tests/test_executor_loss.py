@@ -11,6 +11,12 @@ from tests.faults import losing_shuffle_output
 from tests.test_jobs_against_sql import JOBS, STATEMENTS
 
 
+def assert_orders_and_report_are_exact(spark, root, data_dir):
+    assert_matches_sql(spark.read.parquet(str(root / CURATED)), screening_sql.CURATED_ORDERS, data_dir)
+    report = spark.read.parquet(str(root / QUALITY_REPORT)).drop("checked_at")
+    assert_matches_sql(report, screening_sql.UNTIMED_QUALITY_REPORT, data_dir)
+
+
 @pytest.mark.parametrize(
     "name", ["duplicate_orders", "ranked_orders_export", "hot_product_statistics", "sized_output_files"]
 )
@@ -25,6 +31,12 @@ def test_a_salted_join_survives_lost_shuffle_output(spark, sample_dir, tmp_path,
     assert_matches_sql(stored, STATEMENTS["orders_with_customer"], sample_dir)
 
 
+def test_a_repeated_stage_is_counted_once(spark, sample_dir, tmp_path, all_partitions):
+    with losing_shuffle_output(spark):
+        screening.publish(read_orders(spark, sample_dir), str(tmp_path))
+    assert_orders_and_report_are_exact(spark, tmp_path, sample_dir)
+
+
 def test_a_retried_write_is_counted_once(spark, sample_dir, tmp_path, all_partitions, monkeypatch):
     def fail_after_the_last_row(batches):
         yield from batches
@@ -36,7 +48,4 @@ def test_a_retried_write_is_counted_once(spark, sample_dir, tmp_path, all_partit
 
     monkeypatch.setattr(screening, "overwrite", overwrite_at_second_attempt)
     screening.publish(read_orders(spark, sample_dir), str(tmp_path))
-
-    assert_matches_sql(spark.read.parquet(str(tmp_path / CURATED)), screening_sql.CURATED_ORDERS, sample_dir)
-    report = spark.read.parquet(str(tmp_path / QUALITY_REPORT)).drop("checked_at")
-    assert_matches_sql(report, screening_sql.UNTIMED_QUALITY_REPORT, sample_dir)
+    assert_orders_and_report_are_exact(spark, tmp_path, sample_dir)

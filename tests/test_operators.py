@@ -203,3 +203,12 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_folds(spark, tmp_path):
         model |= winners
         assert_same_rows(table.read(), model.items())
     assert [folder.name for folder in (tmp_path / "base").iterdir()] == ["version=10"]
+
+
+def test_a_few_small_batches_do_not_rewrite_a_large_base(spark, tmp_path):
+    rows = spark.range(100_000).selectExpr("id AS key", "xxhash64(id) AS value")
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["key"], fold_after=1)
+    table.load(0, rows)
+    table.upsert(1, literal_table(spark, [(5, 0)], rows.schema))
+    assert [folder.name for folder in (tmp_path / "base").iterdir()] == ["version=0"]
+    assert_same_rows(table.read().where("key = 5"), [(5, 0)])

@@ -2,9 +2,12 @@
 
 import re
 
+from ordersieve.functions.days import on_days
 from ordersieve.orders import clean, read_orders
-from ordersieve.plans import diagnostics, drift, duplicates, lookups, monitoring, quarantine, revenue
+from ordersieve.plans import archive, diagnostics, drift, duplicates, lookups, monitoring, quarantine, revenue
+from ordersieve.sources.tables import read_table
 from tests.compare import plan_of
+from tests.feeds import at
 
 
 def shuffles(frame) -> int:
@@ -23,6 +26,12 @@ def test_validity_reaches_the_scan(spark, sample_dir):
     assert re.search(r"PushedFilters: \[[^]]*IsNotNull\(customer_id\)", plan)
 
 
+def test_a_feed_stored_by_day_is_read_only_for_the_days_asked_for(spark, awkward_dir, tmp_path):
+    archive.archive_days(read_table(spark, awkward_dir, "orders_raw"), str(tmp_path / "orders_raw.parquet"))
+    orders = read_orders(spark, str(tmp_path), keep=["received_day"]).where(on_days("received_day", at(9).date(), None))
+    assert re.search(r"PartitionFilters: \[[^]]*>= 2025-03-12", plan_of(orders))
+
+
 def test_all_row_checks_share_one_scan(spark, sample_dir):
     assert plan_of(monitoring.sampled_quality_report(spark, sample_dir)).count("FileScan") == 1
 
