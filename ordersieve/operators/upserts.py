@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordersieve.operators.dedup import keep_highest
-from ordersieve.operators.joins import broadcast_if_small, join_null_safe, narrowed_to
+from ordersieve.operators.joins import broadcast_if_small, join_null_safe
 from ordersieve.sources.committed import AppendTable, VersionedTable
 from ordersieve.sources.tables import estimated_bytes, path_in, stacked
 from ordersieve.sources.workspace import staged
@@ -45,15 +45,12 @@ class KeyedTable:
             return False
         if self._base.version() is None and self.last_batch() is None:
             return self.upsert(batch, rows)
-        row = F.struct(*self.schema.names).alias("row")
-        # Once stored, the offered rows have a known size, which tells whether the table can be narrowed to them.
+        row = F.struct(*self.schema.names)
+        # Once stored, the offered rows have a known size: if they are few, the table is scanned but not shuffled.
         with staged(rows.select(*self.schema.names)) as offered:
-            versions = narrowed_to(self._versions(), offered, self.keys)
-            sides = [offered.select(*self.keys, row), versions.select(*self.keys, F.struct("batch", row).alias("old"))]
-            newest = F.max("old")["row"].alias("replaced")
-            paired = stacked(sides).groupBy(*self.keys).agg(F.max("row").alias("row"), newest)
-            wins = F.isnotnull("row") & (F.isnull("replaced") | beats(F.col("row"), F.col("replaced")))
-            return self._add(batch, paired.where(wins).select("row.*", "replaced"))
+            stored = keep_highest(self._filter_by_keys(self._versions(), offered, "semi"), self.keys, ["batch"])
+            paired = join_null_safe(offered, stored.select(*self.keys, row.alias("replaced")), self.keys, "left")
+            return self._add(batch, paired.where(F.isnull("replaced") | beats(row, F.col("replaced"))))
 
     def last_batch(self) -> int | None:
         """The highest batch that was upserted or merged; None before the first."""
@@ -72,8 +69,7 @@ class KeyedTable:
             return self._base.read()
         changes = self._changed_rows(batches)
         newest = changes if len(batches) == 1 else keep_highest(changes, self.keys, ["batch"])
-        unchanged = join_null_safe(self._base.read(), broadcast_if_small(changes.select(*self.keys)), self.keys, "anti")
-        return unchanged.unionByName(newest.drop("batch"))
+        return self._filter_by_keys(self._base.read(), changes, "anti").unionByName(newest.drop("batch"))
 
     def fold(self) -> None:
         """Write the current rows as a new base. Earlier bases and batches are no longer read and may be expired."""
@@ -102,3 +98,6 @@ class KeyedTable:
     def _versions(self) -> DataFrame:
         """Every stored version of every row, with its ``batch``, which is null and so lowest for the base."""
         return stacked([self._changed_rows(self._unfolded_batches()), self._base.read()])
+
+    def _filter_by_keys(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
+        return join_null_safe(rows, broadcast_if_small(other.select(*self.keys)), self.keys, how)

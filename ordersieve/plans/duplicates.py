@@ -19,7 +19,7 @@ from ordersieve.orders import (
     survivors,
 )
 from ordersieve.sources.sinks import overwrite
-from ordersieve.sources.tables import ROW_TAG
+from ordersieve.sources.tables import ROW_TAG, with_row_tag
 from ordersieve.sources.workspace import materialize, output_path, staged
 
 DUPLICATES = "quarantine/orders_duplicate"
@@ -31,16 +31,12 @@ def duplicate_orders(spark: SparkSession, data_dir: str, output_root: str | None
     Numbering the copies in a window would send all copies of a hot order to one task. Instead each row looks up its
     order's survivor, and only the few orders that repeat take part in that join.
     """
-    orders = read_orders(spark, data_dir, keep=[ROW_TAG])
     version = F.struct(*SURVIVOR_ORDER)
-    repeated = (
-        survivors(orders, measures=[F.count("*").alias("copies")])
-        .where("copies > 1")
-        .select("order_id", version.alias("survivor"), F.col(ROW_TAG).alias("survivor_tag"))
-    )
-    with staged(repeated) as repeated:
-        copies = join_lookup(orders, repeated, ["order_id"], "inner", spread_by=[ROW_TAG], null_safe=True)
-        discarded = copies.where(F.col(ROW_TAG) != F.col("survivor_tag")).select(
+    with staged(_repeated_rows(spark, data_dir)) as stored:
+        copies = with_row_tag(stored)
+        chosen = survivors(copies).select("order_id", version.alias("survivor"), F.col(ROW_TAG).alias("survivor_tag"))
+        judged = join_lookup(copies, chosen, ["order_id"], "inner", spread_by=[ROW_TAG], null_safe=True)
+        discarded = judged.where(F.col(ROW_TAG) != F.col("survivor_tag")).select(
             *ORDER_FIELDS, version.eqNullSafe(F.col("survivor")).alias("same_as_survivor")
         )
         return overwrite(discarded, output_path(spark, output_root, DUPLICATES))
@@ -53,10 +49,7 @@ def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
     disputed = F.array_compact(F.array(*(F.when(differs(name), name) for name in sorted(SURVIVOR_ORDER))))
-    orders = read_orders(spark, data_dir, keep=[ROW_TAG]).where("order_id IS NOT NULL")
-    # Comparing versions takes two wide shuffles, so a narrow one first finds the few orders that have copies at all.
-    repeated = materialize(orders.groupBy("order_id").count().where("count > 1").drop("count"))
-    versions = join_lookup(orders, repeated, ["order_id"], "semi", spread_by=[ROW_TAG]).groupBy(*ORDER_FIELDS).count()
+    versions = _repeated_rows(spark, data_dir).where("order_id IS NOT NULL").groupBy(*ORDER_FIELDS).count()
     return (
         versions.groupBy("order_id")
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"), disputed.alias("differing_fields"))
@@ -94,3 +87,10 @@ def latest_valid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_rule_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated orders that would be added or changed by keeping the newest valid copy instead of the lowest one."""
     return differences(clean(read_orders(spark, data_dir)), latest_valid_orders(spark, data_dir), "order_id")
+
+
+def _repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows whose order id, null included, comes more than once. Finding them first spares the others the work."""
+    orders = read_orders(spark, data_dir, keep=[ROW_TAG])
+    repeated = materialize(orders.groupBy("order_id").count().where("count > 1").drop("count"))
+    return join_lookup(orders, repeated, ["order_id"], "semi", spread_by=[ROW_TAG], null_safe=True).drop(ROW_TAG)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ordersieve.functions.columns import is_finite, or_zero
 from ordersieve.functions.days import moment
 from ordersieve.operators.joins import join_lookup
-from ordersieve.operators.skew import SUMMARY_TASKS
 from ordersieve.orders import COUNTRIES, read_orders
 from ordersieve.sources.sinks import overwrite
 from ordersieve.sources.tables import ROW_TAG, path_in, read_table
@@ -23,8 +22,8 @@ log = logging.getLogger(__name__)
 
 HELD_OUT = timedelta(hours=168)
 
-MEDIAN_ACCURACY = 500
-"""A median may be off by one 500th of its rows, so that only small summaries are shuffled."""
+BIN_WIDTH = 0.002
+"""Amounts within this share of each other count as equal, which bounds the distinct amounts of a product."""
 
 HOME_WEIGHT = 3
 """What is usual for a home country counts as much as this many of the customer's own orders."""
@@ -43,11 +42,7 @@ def estimate_missing_amount(spark: SparkSession, data_dir: str, output_root: str
     orders = _with_recent(read_orders(spark, data_dir, keep=["received_at", ROW_TAG]))
     labelled = is_finite("amount") & (F.col("amount") >= 0)
 
-    # Each row counts for its own product and for the null product, which stands for all of them.
-    scopes = F.explode(F.array_distinct(F.array("product_id", F.lit(None))))
-    training = orders.where(labelled & ~F.col("recent")).select(scopes.alias("product_id"), "amount")
-    median = F.percentile_approx("amount", 0.5, MEDIAN_ACCURACY).alias("median")
-    medians = training.coalesce(SUMMARY_TASKS).groupBy("product_id").agg(median)
+    medians = _median_amounts(orders.where(labelled & ~F.col("recent")))
     model = overwrite(medians, path_in(root, "models/order_amount"))
     overall = model.where("product_id IS NULL").first()
 
@@ -94,6 +89,19 @@ def suggest_missing_country(spark: SparkSession, data_dir: str, output_root: str
     return stored
 
 
+def _median_amounts(orders: DataFrame) -> DataFrame:
+    """The ``median`` of each product's histogram of amounts and, under the null product, that of all of them."""
+    rows = orders.select("product_id", F.floor(F.log1p("amount") / BIN_WIDTH).alias("bin"), "amount")
+    bins = rows.groupBy("product_id", "bin").agg(F.count("*").alias("rows"), F.min("amount").alias("amount"))
+    return (
+        bins.withColumn("product_id", F.explode(F.array_distinct(F.array("product_id", F.lit(None)))))
+        .groupBy("product_id", "bin")
+        .agg(F.sum("rows").alias("rows"), F.min("amount").alias("amount"))
+        .groupBy("product_id")
+        .agg(F.percentile("amount", 0.5, F.col("rows")).alias("median"))
+    )
+
+
 def _usual_shares(customers: DataFrame) -> Column:
     """The share of each country among the orders of customers with a row's ``home_country``.
 
