@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ordersieve.functions.columns import hash_partition, is_among
 from ordersieve.operators.skew import SMALLEST_HOT_SHARE, likely_hot_values
 from ordersieve.session import concurrently, size_setting
+from ordersieve.sources.sinks import read_like
 from ordersieve.sources.tables import estimated_bytes
 
 _ORDINARY_KEYS_PER_BUCKET = 5
@@ -26,13 +27,15 @@ class BucketedPair:
     facts: DataFrame
     lookup: DataFrame
     key: str
+    hot_facts: DataFrame
+    """The hot folder as plain files. Through the catalog, Spark would read each of its buckets in a single task."""
 
     def join(self, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join of the facts with the lookup that shuffles neither."""
         hot_lookup = self.lookup.where("is_hot = 1").drop("partition_id", "is_hot")
         ordinary_lookup = self.lookup.where("is_hot = 0").drop("partition_id", "is_hot")
         # The lookup's key is unique and there are at most 2,000 hot keys, which bounds the broadcast.
-        hot = self.facts.where("is_hot = 1").join(F.broadcast(hot_lookup), self.key, how)
+        hot = self.hot_facts.join(F.broadcast(hot_lookup), self.key, how)
         return self.facts.where("is_hot = 0").join(ordinary_lookup, self.key, how).unionByName(hot).drop("is_hot")
 
 
@@ -52,12 +55,12 @@ def store_bucketed_pair(
     hot_share = max(1 / (buckets * _ORDINARY_KEYS_PER_BUCKET), SMALLEST_HOT_SHARE)
     is_hot = F.isnull(key) | is_among(key, likely_hot_values(facts, [key], hot_share)[key])
     added = {"partition_id": hash_partition(key, partitions), "is_hot": is_hot.cast("int")}
-    stored = concurrently(
+    facts, lookup = concurrently(
         spark,
         partial(_store, facts.withColumns(added), facts_path, key, buckets),
         partial(_store, lookup.withColumns(added), lookup_path, key, buckets),
     )
-    return BucketedPair(*stored, key)
+    return BucketedPair(facts, lookup, key, read_like(facts, facts_path).where("is_hot = 1"))
 
 
 def catalog_name(path: str) -> str:

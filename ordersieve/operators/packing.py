@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordersieve.functions.columns import is_one_of
+from ordersieve.functions.columns import hash_partition, is_one_of
 from ordersieve.operators.joins import join_lookup
 from ordersieve.session import shuffle_partitions
 from ordersieve.sources.committed import FolderedTable
@@ -46,11 +46,12 @@ def write_packed(stored: DataFrame, path: str, folder_by: str, max_rows: int) ->
     )
     placed = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _place")
     numbered = join_lookup(placed, materialize(starts), ["_file"], spread_by=["_place"])
-    target_file = F.expr(f"(_rows_before + _place) DIV {max_rows:d}")
+    target_file, tasks = F.expr(f"(_rows_before + _place) DIV {max_rows:d}"), shuffle_partitions(stored.sparkSession)
+    task = ((hash_partition(folder_by, tasks) + target_file) % tasks).cast("int")
     # A task may get several target files of one folder. At most one of them isn't full, so the writer's own limit
     # cuts them into just as many files.
     (
-        numbered.repartition(shuffle_partitions(stored.sparkSession), folder_by, target_file)
+        numbered.repartitionById(tasks, task)
         .drop("_file", "_place", "_rows_before")
         .write.mode("overwrite")
         .options(maxRecordsPerFile=max_rows, partitionOverwriteMode="static")

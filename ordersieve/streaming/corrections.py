@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ordersieve.operators.alignment import align
+from ordersieve.operators.joins import join_lookup
 from ordersieve.operators.upserts import KeyedTable
 from ordersieve.orders import ARRIVAL_SCHEMA, ORDER_SCHEMA, is_invalid, read_arrivals
 from ordersieve.plans.corrections import last_corrections
@@ -82,8 +83,9 @@ class QuarantineAnswers:
         corrections = correction_events.where("correction_id IS NOT NULL").selectExpr(
             "order_id", "explode(array(period - 1, period)) AS period", "correction_id", "received_at AS answered_at"
         )
-        # An order can be hot on either side. In an inner join, unlike an outer one, Spark splits both sides' skew.
-        pairs = _entries(entry_events).join(corrections, ["order_id", "period"])
+        # Hot entries are salted. Hot corrections are split by Spark, which it could not do in a left join.
+        entries = _entries(entry_events)
+        pairs = join_lookup(entries, corrections, ["order_id", "period"], "inner", spread_by=["quarantined_at"])
         return pairs.where(f"answered_at BETWEEN quarantined_at AND quarantined_at + INTERVAL {self._wait_days:d} DAYS")
 
 

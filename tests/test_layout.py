@@ -104,6 +104,15 @@ def test_a_bucketed_pair_joins_without_a_shuffle(spark, tmp_path, no_broadcast):
     assert_same_rows(pair.join("left").drop("partition_id"), facts.join(lookup, "account", "left"))
 
 
+def test_the_hot_key_of_a_bucketed_pair_is_joined_by_many_tasks(spark, tmp_path, no_broadcast):
+    facts, lookup = spark.range(8000).selectExpr("7L AS account", "id"), spark.range(10).toDF("account")
+    with overridden(spark, {"spark.sql.files.maxRecordsPerFile": "500"}):
+        pair = store_bucketed_pair(facts, lookup, "account", 4, str(tmp_path / "facts"), str(tmp_path / "lookup"))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        per_task = [task.row_count for task in partition_histogram(pair.join("semi")).collect()]
+    assert sum(per_task) == 8000 and max(per_task) == 500
+
+
 def test_large_tables_get_several_buckets_per_partition(spark, tmp_path, no_broadcast):
     facts, lookup = spark.range(4000).selectExpr("id DIV 2 AS account"), spark.range(1000).toDF("account")
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
