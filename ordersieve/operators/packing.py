@@ -1,8 +1,9 @@
 """Rewrite a stored table into as few files as a row limit allows."""
 
 import math
+from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ordersieve.functions.columns import hash_partition, is_one_of
@@ -67,27 +68,31 @@ def compact(table: FolderedTable, max_rows: int) -> DataFrame:
     The new files take over only after every folder's rows have been counted again. Until then readers see the old
     ones, so a compaction that stops at any point is simply run again.
     """
-    stored, version, folder_by = table.read(), table.next_version(), table.folder_by
-    before, after = _by_folder(stored, folder_by) if version else {}, {}
-    loose = [
-        folder
-        for folder, size in before.items()
-        if size.file_count > math.ceil(size.row_count / max_rows) or size.largest_file_rows > max_rows
-    ]
-    if loose:
-        rows = stored.where(is_one_of(folder_by, loose))
-        after = _by_folder(write_packed(rows, table.versions.folder(version), folder_by, max_rows), folder_by)
-        for folder in loose:
-            if folder not in after or after[folder].row_count != before[folder].row_count:
-                raise RuntimeError(f"compaction changed the number of rows of {folder}, so the old files stay in use")
-        table.versions.commit(version)
-
-    report = [(name, before[name].file_count, now.file_count, now.row_count) for name, now in (before | after).items()]
+    stored, folder_by = table.read(), table.folder_by
+    before = {} if table.version() is None else _sizes_by_folder(stored, folder_by)
+    loose = {folder: size.row_count for folder, size in before.items() if not _is_packed(size, max_rows)}
+    after = before | (_repack(table, loose, max_rows) if loose else {})
+
+    report = [(folder, before[folder].file_count, size.file_count, size.row_count) for folder, size in after.items()]
     schema = extended(stored.select(folder_by).schema, "files_before long, files_after long, row_count long")
     return literal_table(stored.sparkSession, report, schema)
 
 
-def _by_folder(stored: DataFrame, folder_by: str) -> dict:
-    """The folders' sizes in a dictionary, which is far smaller than the list of files that Spark holds anyway."""
-    sizes = folder_sizes(stored, folder_by).collect()
-    return {size[folder_by]: size for size in sizes}
+def _repack(table: FolderedTable, row_counts: dict[Any, int], max_rows: int) -> dict[Any, Row]:
+    """Pack the given folders into the table's next version, and commit it if each still has its number of rows."""
+    version, folder_by = table.next_version(), table.folder_by
+    rows = table.read().where(is_one_of(folder_by, row_counts))
+    sizes = _sizes_by_folder(write_packed(rows, table.versions.folder(version), folder_by, max_rows), folder_by)
+    if {folder: size.row_count for folder, size in sizes.items()} != row_counts:
+        raise RuntimeError(f"{table.versions.folder(version)} has the wrong row counts, so the old files stay in use")
+    table.versions.commit(version)
+    return sizes
+
+
+def _is_packed(size: Row, max_rows: int) -> bool:
+    return size.largest_file_rows <= max_rows and size.file_count == math.ceil(size.row_count / max_rows)
+
+
+def _sizes_by_folder(stored: DataFrame, folder_by: str) -> dict[Any, Row]:
+    # One row per folder is far less than the list of files that Spark holds anyway.
+    return {size[folder_by]: size for size in folder_sizes(stored, folder_by).collect()}

@@ -98,7 +98,10 @@ class VersionedTable:
 
 
 class FolderedTable(VersionedTable):
-    """A table with one folder per value of a column, of which a version replaces only the folders that it holds."""
+    """A table with one folder per value of a column, of which a version replaces only the folders that it holds.
+
+    An older version is therefore still in use, and must not be expired, until each of its folders has been replaced.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, folder_by: str):
         super().__init__(spark, path, schema)
