@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -19,8 +21,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if it exists."""
+    write_bytes(spark, path, b"")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; fails if it exists."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def address_of(spark: SparkSession, path: str) -> str:
+    """The URI of a path, which means the same on every machine."""
     file_system, location = locate(spark, path)
-    file_system.create(location, False).close()
+    return file_system.makeQualified(location).toUri().toASCIIString()
 
 
 def locate(spark: SparkSession, path: str):

@@ -7,10 +7,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordersieve.session import overridden
 from ordersieve.sources import filesystem
 from ordersieve.sources.sinks import read_like
 from ordersieve.sources.tables import path_in
 
+# Once a table is stored, nothing reads the shuffles behind it; by default they would stay until a garbage collection.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back on a temporary one."""
@@ -45,18 +49,38 @@ def materialize(frame: DataFrame) -> DataFrame:
     return read_like(frame, path)
 
 
+class Scratch:
+    """The working tables of one computation; see ``scratch_space``."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def store(self, frame: DataFrame, *folder_by: str) -> DataFrame:
+        """Like ``materialize``, until the scratch space is closed."""
+        path = path_in(self.folder, uuid.uuid4().hex)
+        with overridden(frame.sparkSession, _DROP_SHUFFLE_FILES):
+            frame.write.partitionBy(*folder_by).parquet(path)
+        return read_like(frame, path)
+
+
 @contextmanager
-def staged(frame: DataFrame, *folder_by: str) -> Iterator[DataFrame]:
-    """Like ``materialize`` for the length of a block. The folder made for it is removed afterwards."""
-    path = new_folder(frame.sparkSession, "staged")
+def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
+    """A new folder for working tables, removed at the end of the block. ``materialize`` what has to outlive it."""
+    scratch = Scratch(new_folder(spark, "staged"))
     try:
-        frame.write.partitionBy(*folder_by).parquet(path)
-        yield read_like(frame, path)
+        yield scratch
     finally:
-        file_system, location = filesystem.locate(frame.sparkSession, path)
+        file_system, location = filesystem.locate(spark, scratch.folder)
         file_system.delete(location, True)
 
 
+@contextmanager
+def staged(frame: DataFrame, *folder_by: str) -> Iterator[DataFrame]:
+    """A scratch space that holds a single table."""
+    with scratch_space(frame.sparkSession) as scratch:
+        yield scratch.store(frame, *folder_by)
+
+
 def pin_partitions(frame: DataFrame) -> DataFrame:
     """Cut the lineage with a reliable checkpoint, which fixes each row's partition and its place in it."""
     shared_folder(frame.sparkSession)
