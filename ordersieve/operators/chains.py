@@ -1,37 +1,44 @@
 """Follow links, such as "this account was merged into that one", to their end."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.operators.joins import fits_broadcast, join_lookup
-from ordersieve.sources.workspace import materialize
+from ordersieve.sources.workspace import materialize, scratch_space
 
 _HOPS_PER_BROADCAST = 7
 
 
-def chain_ends(table: DataFrame, node: str, link: str) -> DataFrame:
+def chain_ends(
+    table: DataFrame, node: str, link: str, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
     """Map each linked ``node`` to the end of its chain, in the ``link`` column. ``node`` must be unique.
 
     A chain ends at an id that has no link or no row. Nodes whose chain runs into a loop are left out.
 
     Every pass lets each node jump to where the node ahead of it has got, so its reach at least doubles and a chain of
-    n links takes about log2(n) passes. Once a pass brings no node to an end, only loops remain.
+    n links takes about log2(n) passes. Once a pass brings no node to an end, only loops remain. The passes' tables
+    are removed, and only the result is kept, by ``store``.
     """
     links = table.where(F.col(link).isNotNull())
-    reach = materialize(links.select(node, link, F.lit(False).alias("_ended")))
-    under_way = None
-    while True:
-        reach = materialize(_jump(reach, node, link).unionByName(reach.where("_ended")))
-        before, under_way = under_way, reach.where("NOT _ended").count()
-        if under_way in (0, before):
-            return reach.where("_ended").select(node, link)
+    with scratch_space(table.sparkSession) as passes:
+        reach, under_way = passes.store(links.select(node, link, F.lit(False).alias("_ended"))), None
+        while True:
+            reach = passes.store(_jump(reach, node, link).unionByName(reach.where("_ended")))
+            before, under_way = under_way, reach.where("NOT _ended").count()
+            if under_way in (0, before):
+                return store(reach.where("_ended").select(node, link))
 
 
 def _jump(reach: DataFrame, node: str, link: str) -> DataFrame:
     ahead = reach.toDF(link, "_next_link", "_next_ended")
     advanced = [node, F.coalesce("_next_link", link).alias(link), F.expr("coalesce(_next_ended, true) AS _ended")]
     moving = reach.where("NOT _ended")
+    if not fits_broadcast(ahead):
+        return join_lookup(moving, ahead, [link], spread_by=[node]).select(*advanced)
     # Further hops through a broadcast table cost no shuffle and save whole passes.
-    for _ in range(_HOPS_PER_BROADCAST if fits_broadcast(ahead) else 1):
-        moving = join_lookup(moving, ahead, [link], spread_by=[node]).select(*advanced)
+    for _ in range(_HOPS_PER_BROADCAST):
+        moving = moving.join(F.broadcast(ahead), link, "left").select(*advanced)
     return moving

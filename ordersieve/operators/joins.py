@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersieve.functions.columns import mapped
+from ordersieve.functions.columns import mapped, row_bytes, total
 from ordersieve.operators.skew import SMALLEST_HOT_SHARE, likely_hot_values
 from ordersieve.session import shuffle_partitions, size_setting
 from ordersieve.sources.tables import estimated_bytes
@@ -15,15 +15,24 @@ from ordersieve.sources.tables import estimated_bytes
 _SALTS_PER_PARTITION = 4
 """A hot key is cut into pieces of a quarter of an average partition."""
 
+_UNPACKED_PER_STORED_BYTE = 8
+"""Spark's threshold is meant for compressed files, so the rows of a broadcast may weigh this many times as much."""
+
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether ``estimated_bytes`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(frame) <= size_setting(frame.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    """Whether a frame is within ``spark.sql.autoBroadcastJoinThreshold``, both in its files and once unpacked.
+
+    Parquet stores millions of equal rows in a few kilobytes, so a frame whose files are small is weighed as well.
+    """
+    if not _looks_small(frame):
+        return False
+    ((unpacked,),) = frame.coalesce(1).agg(total(row_bytes(frame.schema))).collect()
+    return unpacked <= _UNPACKED_PER_STORED_BYTE * _broadcast_limit(frame)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a lookup for broadcast if it fits. Enough where the other side is aggregated and so has no hot keys."""
-    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
+    return F.broadcast(lookup) if fits_broadcast(lookup) else _kept_from_broadcast(lookup)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -39,7 +48,9 @@ def narrowed_to(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataF
     A large table that is narrowed before it meets a small batch is scanned but not shuffled.
     """
     new_keys = new.select(*keys)
-    return join_null_safe(stored, F.broadcast(new_keys), keys, "semi") if fits_broadcast(new_keys) else stored
+    if not fits_broadcast(new_keys):
+        return stored
+    return join_null_safe(stored, F.broadcast(new_keys.distinct()), keys, "semi")
 
 
 def rows_lacking(new: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -76,10 +87,23 @@ def join_lookup(
     else:
         facts, lookup = _salt_hot_keys(facts, lookup, lookup_keys, spread_by)
         matches &= F.col("_salt") == F.col("_lookup_salt")
-        lookup = lookup.hint(strategy) if strategy else lookup
+        lookup = lookup.hint(strategy) if strategy else _kept_from_broadcast(lookup)
     return facts.join(lookup, matches, how).drop(*lookup_keys.values(), "_salt", "_lookup_salt")
 
 
+def _broadcast_limit(frame: DataFrame) -> int:
+    return size_setting(frame.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def _looks_small(frame: DataFrame) -> bool:
+    return estimated_bytes(frame) <= _broadcast_limit(frame)
+
+
+def _kept_from_broadcast(lookup: DataFrame) -> DataFrame:
+    """Spark itself goes by the size of the files alone."""
+    return lookup.hint("merge") if _looks_small(lookup) else lookup
+
+
 def _keys_match(pairs: dict[str, str], null_safe: bool) -> Column:
     equal = "<=>" if null_safe else "="
     return F.expr(" AND ".join(f"`{left}` {equal} `{right}`" for left, right in pairs.items()))

@@ -61,9 +61,9 @@ def count_in_ranges(
     blocks = rows.groupBy(*values).agg(F.count("*").alias("row_count"))
     for value in values:
         blocks = blocks.withColumn(value, F.explode(_blocks_holding(value, levels[value])))
+        blocks = blocks.groupBy(*values).agg(F.sum("row_count").alias("row_count"))
         ranges = ranges.withColumn(value, F.explode_outer(f"_blocks_{value}"))
-    blocks = materialize(blocks.groupBy(*values).agg(F.sum("row_count").alias("row_count")))
-    parts = join_lookup(ranges.select(range_key, *values), blocks, values, spread_by=[range_key])
+    parts = join_lookup(ranges.select(range_key, *values), materialize(blocks), values, spread_by=[range_key])
     return parts.groupBy(range_key).agg(total("row_count").alias("row_count"))
 
 

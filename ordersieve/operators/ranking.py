@@ -1,7 +1,7 @@
 """Exact ranks, running totals and medians that never put a whole table or a whole group into one task.
 
 The rows are range-partitioned into slices. Each slice learns how much lies before it from the slices' totals, and then
-counts on by itself.
+counts on by itself. The sliced rows are a full working copy; pass a ``scratch`` space to have it removed after use.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersieve.session import shuffle_partitions
-from ordersieve.sources.workspace import materialize, pin_partitions
+from ordersieve.sources.workspace import Scratch, materialize, scratch_space
 
 _PLACE_BITS = 33
 """``monotonically_increasing_id`` holds a row's place in its partition in these low bits, the partition above them."""
@@ -20,7 +20,9 @@ _ORDERED_FILE_NAMES = 100_000
 """Spark pads the numbers in file names to five digits, so more files than this wouldn't sort by name."""
 
 
-def with_rank(frame: DataFrame, order: Sequence[Column], name: str = "rank_no") -> DataFrame:
+def with_rank(
+    frame: DataFrame, order: Sequence[Column], name: str = "rank_no", scratch: Scratch | None = None
+) -> DataFrame:
     """Sort by a total order and put each row's place, from 1, first.
 
     Written as it is, the result gives files that continue one another in the order of their names.
@@ -29,7 +31,8 @@ def with_rank(frame: DataFrame, order: Sequence[Column], name: str = "rank_no")
         in_order = frame.orderBy(*order)
     else:
         in_order = frame.repartitionByRange(_ORDERED_FILE_NAMES, *order).sortWithinPartitions(*order)
-    placed = pin_partitions(in_order.withColumn("_place", F.monotonically_increasing_id()))
+    scratch = scratch or Scratch(frame.sparkSession)
+    placed = scratch.pin(in_order.withColumn("_place", F.monotonically_increasing_id()))
     partition = F.shiftright("_place", _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     first_ranks = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
@@ -37,29 +40,34 @@ def with_rank(frame: DataFrame, order: Sequence[Column], name: str = "rank_no")
     return placed.select((first_rank + F.col("_place") % (1 << _PLACE_BITS)).alias(name), *frame.columns)
 
 
-def with_running_total(frame: DataFrame, order: Sequence[str], weight: str) -> DataFrame:
+def with_running_total(
+    frame: DataFrame, order: Sequence[str], weight: str, scratch: Scratch | None = None
+) -> DataFrame:
     """Add ``weight_before``, the total weight of all earlier rows, and ``weight_overall``. ``order`` must be unique."""
-    rows, slices = _slice(frame, [], order, weight)
+    rows, slices = _slice(frame, [], order, weight, scratch or Scratch(frame.sparkSession))
     return _count_on(rows, slices, order, weight).select(*frame.columns, "weight_before", "weight_overall")
 
 
 def lower_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Per group with n non-null values, the ``value`` at place n / 2, rounded up."""
     counts = rows.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count("*").alias("_copies"))
-    counts, slices = _slice(counts, group, [value], "_copies")
 
     def holds_middle(before: str, weight: str) -> Column:
         return F.expr("(weight_overall + 1) DIV 2").between(F.col(before) + 1, F.col(before) + F.col(weight))
 
-    middle_slices = slices.where(holds_middle("_slice_before", "_slice_weight"))
-    candidates = _count_on(counts, middle_slices, [value], "_copies")
-    return candidates.where(holds_middle("weight_before", "_copies")).select(*group, value)
+    with scratch_space(rows.sparkSession) as scratch:
+        counts, slices = _slice(counts, group, [value], "_copies", scratch)
+        middle_slices = slices.where(holds_middle("_slice_before", "_slice_weight"))
+        candidates = _count_on(counts, middle_slices, [value], "_copies")
+        return materialize(candidates.where(holds_middle("weight_before", "_copies")).select(*group, value))
 
 
-def _slice(frame: DataFrame, group: Sequence[str], order: Sequence[str], weight: str) -> tuple[DataFrame, DataFrame]:
+def _slice(
+    frame: DataFrame, group: Sequence[str], order: Sequence[str], weight: str, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
     # Range boundaries come from a sample, so the rows are stored to give both of their uses the same slices.
     slice_id = F.struct(*group, F.spark_partition_id().alias("number"))
-    rows = materialize(frame.repartitionByRange(*group, *order).withColumn("_slice", slice_id))
+    rows = scratch.store(frame.repartitionByRange(*group, *order).withColumn("_slice", slice_id))
     in_group = Window.partitionBy(*(f"_slice.{name}" for name in group))
     slices = (
         rows.groupBy("_slice")

@@ -46,9 +46,10 @@ def size_setting(spark: SparkSession, name: str) -> int:
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    # A setting that another thread has overridden alike is left for that thread to restore.
+    before = {name: old for name, value in settings.items() if (old := spark.conf.get(name, None)) != value}
+    for name in before:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

@@ -50,28 +50,39 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 class Scratch:
-    """The working tables of one computation; see ``scratch_space``."""
+    """The working tables of one computation, in a new folder. They stay until ``clear``; see ``scratch_space``."""
 
-    def __init__(self, folder: str):
-        self.folder = folder
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._own_folders = [new_folder(spark, "staged")]
 
     def store(self, frame: DataFrame, *folder_by: str) -> DataFrame:
-        """Like ``materialize``, until the scratch space is closed."""
-        path = path_in(self.folder, uuid.uuid4().hex)
+        """Like ``materialize``, optionally with one folder per value of some columns."""
+        path = path_in(self._own_folders[0], uuid.uuid4().hex)
         with overridden(frame.sparkSession, _DROP_SHUFFLE_FILES):
             frame.write.partitionBy(*folder_by).parquet(path)
         return read_like(frame, path)
 
+    def pin(self, frame: DataFrame) -> DataFrame:
+        """Cut the lineage with a reliable checkpoint, which fixes each row's partition and its place in it."""
+        pinned = frame.checkpoint()
+        self._own_folders.append(pinned._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+        return pinned
+
+    def clear(self) -> None:
+        for folder in self._own_folders:
+            file_system, location = filesystem.locate(self._spark, folder)
+            file_system.delete(location, True)
+
 
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
-    """A new folder for working tables, removed at the end of the block. ``materialize`` what has to outlive it."""
-    scratch = Scratch(new_folder(spark, "staged"))
+    """Room for working tables, cleared at the end of the block. ``materialize`` what has to outlive it."""
+    scratch = Scratch(spark)
     try:
         yield scratch
     finally:
-        file_system, location = filesystem.locate(spark, scratch.folder)
-        file_system.delete(location, True)
+        scratch.clear()
 
 
 @contextmanager
@@ -79,9 +90,3 @@ def staged(frame: DataFrame, *folder_by: str) -> Iterator[DataFrame]:
     """A scratch space that holds a single table."""
     with scratch_space(frame.sparkSession) as scratch:
         yield scratch.store(frame, *folder_by)
-
-
-def pin_partitions(frame: DataFrame) -> DataFrame:
-    """Cut the lineage with a reliable checkpoint, which fixes each row's partition and its place in it."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()

@@ -6,8 +6,10 @@ from urllib.parse import urlparse
 
 import pytest
 
-from ordersieve.session import concurrently
+from ordersieve.jobs import all_jobs
+from ordersieve.session import build_session, concurrently, overridden, shuffle_partitions
 from ordersieve.sources.workspace import materialize, shared_folder, staged
+from tests.compare import plan_of
 
 
 def session_without_folder(master: str):
@@ -35,7 +37,7 @@ def test_a_staged_table_is_removed_even_after_a_failure(spark):
         file = Path(urlparse(stored.inputFiles()[0]).path)
         assert file.exists()
         raise ZeroDivisionError
-    assert not file.parent.exists() and file.parent.parent.exists()
+    assert not file.parents[1].exists() and file.parents[2].exists()
 
 
 def test_concurrent_actions_keep_the_callers_job_description(spark):
@@ -44,3 +46,27 @@ def test_concurrent_actions_keep_the_callers_job_description(spark):
         assert concurrently(spark, lambda: spark.sparkContext.getLocalProperty("spark.job.description")) == ["nightly"]
     finally:
         spark.sparkContext.setJobDescription(None)
+
+
+@pytest.mark.parametrize("name", ["ranked_orders_export", "amount_outliers", "revenue_by_merged_customer"])
+def test_a_job_leaves_only_the_files_that_its_result_reads(spark, awkward_dir, name):
+    materialize(spark.range(1))
+    folder = Path(urlparse(shared_folder(spark)).path)
+    before = set(folder.rglob("part-*"))
+    result = all_jobs()[name](spark, awkward_dir)
+    assert set(folder.rglob("part-*")) - before <= {Path(urlparse(file).path) for file in result.inputFiles()}
+
+
+def test_a_session_takes_its_number_of_shuffle_partitions(spark):
+    with overridden(spark, {"spark.sql.shuffle.partitions": "9"}):
+        assert shuffle_partitions(build_session(shuffle_partitions=5)) == 5
+        assert ", 5)" in plan_of(spark.range(10).selectExpr("id % 3").distinct())
+
+
+def test_a_session_splits_a_skewed_join_by_itself(spark, no_broadcast):
+    sizes = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    with overridden(spark, dict.fromkeys(sizes, "10k")):
+        skewed = spark.range(50_000, numPartitions=8).selectExpr("if(id % 10 = 0, id, 1) AS key", "id")
+        joined = skewed.join(spark.range(100).selectExpr("id * 3 + 1 AS key"), "key")
+        joined.collect()
+    assert "skew=true" in plan_of(joined)
