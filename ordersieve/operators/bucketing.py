@@ -1,19 +1,24 @@
 """Store two tables so that joining them needs no shuffle, however often it is done."""
 
-import hashlib
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersieve.functions.columns import hash_partition, is_among
-from ordersieve.operators.skew import SMALLEST_HOT_SHARE, likely_hot_values
+from ordersieve.functions.columns import hash_partition
+from ordersieve.operators.joins import join_lookup
 from ordersieve.session import concurrently, size_setting
+from ordersieve.sources.buckets import catalog_name
 from ordersieve.sources.sinks import read_like
-from ordersieve.sources.tables import estimated_bytes
+from ordersieve.sources.tables import ROW_TAG, estimated_bytes, with_row_tag
+from ordersieve.sources.workspace import staged
 
 _ORDINARY_KEYS_PER_BUCKET = 5
+"""A key is hot if fewer than this many of its size would fill a bucket. So there are at most so many per bucket."""
+
+_FEW_KEYS = 2000
+"""The lookup rows of so few hot keys are broadcast whatever the session's threshold."""
 
 
 @dataclass(frozen=True)
@@ -21,7 +26,7 @@ class BucketedPair:
     """A fact table and its lookup, both with the added columns ``partition_id`` and ``is_hot``.
 
     A bucketed join gives each bucket to one task, which a hot key would overload. So hot and null keys lie in a folder
-    of their own and are joined by broadcasting their few lookup rows.
+    of their own and are joined apart, by broadcast or with salt.
     """
 
     facts: DataFrame
@@ -29,13 +34,17 @@ class BucketedPair:
     key: str
     hot_facts: DataFrame
     """The hot folder as plain files. Through the catalog, Spark would read each of its buckets in a single task."""
+    hot_keys: int
 
     def join(self, how: str = "inner") -> DataFrame:
-        """An inner, left, semi or anti join of the facts with the lookup that shuffles neither."""
+        """An inner, left, semi or anti join of the facts with the lookup that shuffles no ordinary key."""
         hot_lookup = self.lookup.where("is_hot = 1").drop("partition_id", "is_hot")
         ordinary_lookup = self.lookup.where("is_hot = 0").drop("partition_id", "is_hot")
-        # The lookup's key is unique and there are at most 2,000 hot keys, which bounds the broadcast.
-        hot = self.hot_facts.join(F.broadcast(hot_lookup), self.key, how)
+        if self.hot_keys <= _FEW_KEYS:
+            hot = self.hot_facts.join(F.broadcast(hot_lookup), self.key, how)
+        else:
+            tagged = with_row_tag(self.hot_facts)
+            hot = join_lookup(tagged, hot_lookup, [self.key], how, spread_by=[ROW_TAG]).drop(ROW_TAG)
         return self.facts.where("is_hot = 0").join(ordinary_lookup, self.key, how).unionByName(hot).drop("is_hot")
 
 
@@ -52,20 +61,17 @@ def store_bucketed_pair(
     most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
     buckets = partitions * max(1, min(round(tasks), most) // partitions)
 
-    hot_share = max(1 / (buckets * _ORDINARY_KEYS_PER_BUCKET), SMALLEST_HOT_SHARE)
-    is_hot = F.isnull(key) | is_among(key, likely_hot_values(facts, [key], hot_share)[key])
-    added = {"partition_id": hash_partition(key, partitions), "is_hot": is_hot.cast("int")}
-    facts, lookup = concurrently(
-        spark,
-        partial(_store, facts.withColumns(added), facts_path, key, buckets),
-        partial(_store, lookup.withColumns(added), lookup_path, key, buckets),
-    )
-    return BucketedPair(facts, lookup, key, read_like(facts, facts_path).where("is_hot = 1"))
+    hot_rows = max(facts.count() / (buckets * _ORDINARY_KEYS_PER_BUCKET), 1)
+    with staged(facts.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > hot_rows)) as hot:
 
+        def store(table: DataFrame, path: str) -> DataFrame:
+            is_hot = (F.isnull(key) | F.isnotnull("_rows")).cast("int").alias("is_hot")
+            added = hash_partition(key, partitions).alias("partition_id"), is_hot
+            return _store(table.join(F.broadcast(hot), key, "left").select(*table.columns, *added), path, key, buckets)
 
-def catalog_name(path: str) -> str:
-    """The table under which the bucketed files at a path are registered; only the catalog knows about buckets."""
-    return f"bucketed_{hashlib.sha256(path.encode()).hexdigest()[:24]}"
+        stores = partial(store, facts, facts_path), partial(store, lookup, lookup_path)
+        facts, lookup, hot_keys = concurrently(spark, *stores, hot.count)
+    return BucketedPair(facts, lookup, key, read_like(facts, facts_path).where("is_hot = 1"), hot_keys)
 
 
 def _store(table: DataFrame, path: str, key: str, buckets: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Update and insert rows by key in a Parquet table without rewriting it each time."""
+"""Update and insert rows by key in a Parquet table without rewriting or shuffling it."""
 
 from collections.abc import Callable, Sequence
 
@@ -6,17 +6,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordersieve.functions.columns import is_among
 from ordersieve.operators.dedup import keep_highest
-from ordersieve.operators.joins import broadcast_if_small, join_null_safe
+from ordersieve.sources.buckets import Buckets
 from ordersieve.sources.committed import AppendTable, VersionedTable
-from ordersieve.sources.tables import estimated_bytes, path_in, stacked
+from ordersieve.sources.tables import estimated_bytes, extended, path_in
 from ordersieve.sources.workspace import staged
 
+_KEY_HASH = "key_hash"
+
+_LOOKED_UP_KEYS = 1000
+"""The keys of a batch up to this size become a filter, by which the scan skips all other buckets and row groups."""
+
 
 class KeyedTable:
     """One row per key, stored as a base and numbered batches of changed rows that override it.
 
     A batch writes only the rows that it changes, takes effect at once or not at all, and is ignored if it comes again.
+    Base and batches lie in the same hash buckets of the key, so only the rows of a new batch are ever shuffled.
+
     The batches are folded into a new base once there are ``fold_after`` of them and they have a tenth of its size. So
     reading stays cheap, and the cost of folding stays in proportion to what was changed.
     """
@@ -25,16 +33,20 @@ class KeyedTable:
         self.schema = schema
         self.keys = list(keys)
         self._fold_after = fold_after
-        self._base = VersionedTable(spark, path_in(path, "base"), schema)
-        self._changes = AppendTable(spark, path_in(path, "changes"), StructType(list(schema)).add("replaced", schema))
+        stored = extended(schema, f"{_KEY_HASH} long")
+        changed = StructType(list(stored)).add("replaced", schema)
+        self._buckets = Buckets(spark, path, stored, _KEY_HASH)
+        self._base = VersionedTable(spark, path_in(path, "base"), stored, write=self._buckets.write)
+        self._changes = AppendTable(spark, path_in(path, "changes"), changed, write=self._buckets.write)
 
-    def load(self, batch: int, rows: DataFrame) -> None:
-        """Make the rows, whose keys must be unique, the whole table as of this batch."""
-        self._base.replace(batch, rows)
+    def load(self, batch: int, rows: DataFrame) -> bool:
+        """Make the rows, whose keys must be unique, the whole table as of this batch. False if it is that far."""
+        return self._base.replace(batch, self._buckets.deal(self._hashed(rows)))
 
     def upsert(self, batch: int, rows: DataFrame) -> bool:
         """Replace or insert rows with unique keys, without reading the table. False if the batch is there already."""
-        return self._add(batch, rows.withColumn("replaced", F.lit(None).cast(self.schema)))
+        dealt = self._buckets.deal(self._hashed(rows))
+        return self._add(batch, dealt.withColumn("replaced", F.lit(None).cast(self.schema)))
 
     def merge(self, batch: int, rows: DataFrame, beats: Callable[[Column, Column], Column]) -> bool:
         """Like ``upsert``, but a stored row gives way only if ``beats(offered, stored)``; both are structs.
@@ -45,12 +57,18 @@ class KeyedTable:
             return False
         if self._base.version() is None and self.last_batch() is None:
             return self.upsert(batch, rows)
-        row = F.struct(*self.schema.names)
-        # Once stored, the offered rows have a known size: if they are few, the table is scanned but not shuffled.
         with staged(rows.select(*self.schema.names)) as offered:
-            stored = keep_highest(self._filter_by_keys(self._versions(), offered, "semi"), self.keys, ["batch"])
-            paired = join_null_safe(offered, stored.select(*self.keys, row.alias("replaced")), self.keys, "left")
-            return self._add(batch, paired.where(F.isnull("replaced") | beats(row, F.col("replaced"))))
+            wins = F.isnull("replaced") | beats(F.struct(*self.schema.names), F.col("replaced"))
+            return self._add(batch, self.look_up(offered).where(wins))
+
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """Add to each row the stored row with its key, as ``replaced``; null if there is none."""
+        offered, versions = self._hashed(rows), self._layers(self._unfolded_batches(), with_base=True)
+        hashes = [key_hash for (key_hash,) in offered.select(_KEY_HASH).take(_LOOKED_UP_KEYS + 1)]
+        if len(hashes) <= _LOOKED_UP_KEYS:
+            versions = versions.where(is_among(_KEY_HASH, hashes))
+        offered = self._buckets.deal(offered)
+        return self._join(offered, self._newest(self._join(versions, offered, "semi")), "left")
 
     def last_batch(self) -> int | None:
         """The highest batch that was upserted or merged; None before the first."""
@@ -63,18 +81,13 @@ class KeyedTable:
         return entered.union(changes.where("replaced IS NOT NULL").select("replaced.*", F.lit(-1)))
 
     def read(self) -> DataFrame:
-        """The current rows. The base isn't shuffled as long as the changed keys are few."""
-        batches = self._unfolded_batches()
-        if not batches:
-            return self._base.read()
-        changes = self._changed_rows(batches)
-        newest = changes if len(batches) == 1 else keep_highest(changes, self.keys, ["batch"])
-        return self._filter_by_keys(self._base.read(), changes, "anti").unionByName(newest.drop("batch"))
+        """The current rows."""
+        return self._current(self._unfolded_batches()).drop(_KEY_HASH)
 
     def fold(self) -> None:
         """Write the current rows as a new base. Earlier bases and batches are no longer read and may be expired."""
         if batches := self._unfolded_batches():
-            self.load(max(batches), self.read())
+            self._base.replace(max(batches), self._current(batches))
 
     def _add(self, batch: int, changes: DataFrame) -> bool:
         added = self._changes.add(batch, changes)
@@ -85,19 +98,39 @@ class KeyedTable:
     def _is_worth_folding(self, batches: Sequence[int]) -> bool:
         if len(batches) < self._fold_after:
             return False
-        return estimated_bytes(self._changed_rows(batches)) >= estimated_bytes(self._base.read()) / 10
+        return estimated_bytes(self._changes.read(batches).drop("replaced")) >= estimated_bytes(self._base.read()) / 10
 
     def _unfolded_batches(self) -> list[int]:
         folded = self._base.version()
         started = map(int, self._changes.started_loads())
         return [batch for batch in started if (folded is None or batch > folded) and self._changes.has(batch)]
 
-    def _changed_rows(self, batches: Sequence[int]) -> DataFrame:
-        return self._changes.read(batches, labelled=True).select(*self.schema.names, F.col("batch").cast("long"))
-
-    def _versions(self) -> DataFrame:
-        """Every stored version of every row, with its ``batch``, which is null and so lowest for the base."""
-        return stacked([self._changed_rows(self._unfolded_batches()), self._base.read()])
-
-    def _filter_by_keys(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
-        return join_null_safe(rows, broadcast_if_small(other.select(*self.keys)), self.keys, how)
+    def _current(self, batches: Sequence[int]) -> DataFrame:
+        if not batches:
+            return self._base.read()
+        changed = self._newest(self._layers(batches, with_base=False))
+        if self._base.version() is None:
+            return changed
+        return self._join(self._layers([], with_base=True).drop("layer"), changed, "anti").unionByName(changed)
+
+    def _layers(self, batches: Sequence[int], *, with_base: bool) -> DataFrame:
+        """Stored rows with their ``layer``, which is higher the newer they are. A base lies just above its last batch."""
+        folders = {2 * batch: self._changes.folder(batch) for batch in batches}
+        if with_base and (version := self._base.version()) is not None:
+            folders[2 * version + 1] = self._base.versions.folder(version)
+        return self._buckets.read(folders, "layer")
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return keep_highest(versions, [_KEY_HASH, *self.keys], ["layer"]).drop("layer")
+
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        return rows.to(self.schema.toNullable()).withColumn(_KEY_HASH, F.xxhash64(*self.keys))
+
+    def _join(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        """Join bucket by bucket, with the other row as ``replaced``. Null keys match."""
+        others = others.select(F.col(_KEY_HASH).alias("_other_hash"), F.struct(*self.schema.names).alias("replaced"))
+        other_key = F.struct(*(F.col("replaced")[key].alias(key) for key in self.keys))
+        # As an equality the keys would become join keys, and Spark would shuffle both sides by them.
+        same_key = F.array_contains(F.array(other_key), F.struct(*self.keys))
+        matches = (F.col(_KEY_HASH) == F.col("_other_hash")) & same_key
+        return rows.join(others.hint("shuffle_hash"), matches, how).drop("_other_hash")

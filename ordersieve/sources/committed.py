@@ -4,7 +4,7 @@ A folder counts only once its marker file exists. A run that stops half-way ther
 is repeated finds its folder done, and no file that a reader may be using is ever changed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,17 +13,33 @@ from ordersieve.sources import filesystem
 from ordersieve.sources.tables import literal_table, path_in
 
 _MARKER = "_COMMITTED"
+_REWRITE_MARKER = "_REWRITTEN"
+
+Writer = Callable[[DataFrame, str], None]
+"""Overwrites a folder with rows."""
+
+
+def _write_parquet(rows: DataFrame, folder: str) -> None:
+    rows.write.mode("overwrite").parquet(folder)
 
 
 class AppendTable:
     """The union of the committed folders ``<label>=<load>`` below a path."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None, label: str = "batch"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None,
+        label: str = "batch",
+        write: Writer = _write_parquet,
+    ):
         """Without a ``schema``, loads may bring new columns, which earlier rows read as null."""
         self.spark = spark
         self.path = path
         self.schema = schema
         self.label = label
+        self._write = write
 
     def folder(self, load: int | str) -> str:
         return path_in(self.path, f"{self.label}={load}")
@@ -39,8 +55,7 @@ class AppendTable:
         """Write and commit a load. Returns False, without reading the rows, if the table has it already."""
         if self.has(load):
             return False
-        rows = rows.to(self.schema.toNullable()) if self.schema else rows
-        rows.write.mode("overwrite").parquet(self.folder(load))
+        self._write(rows.to(self.schema.toNullable()) if self.schema else rows, self.folder(load))
         self.commit(load)
         return True
 
@@ -76,8 +91,8 @@ class AppendTable:
 class VersionedTable:
     """A table that is replaced whole. The highest committed version is the table; older ones may be expired."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.versions = AppendTable(spark, path, schema, label="version")
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, write: Writer = _write_parquet):
+        self.versions = AppendTable(spark, path, schema, "version", write)
 
     def version(self) -> int | None:
         """The current version, None before the first."""
@@ -107,11 +122,16 @@ class FolderedTable(VersionedTable):
         super().__init__(spark, path, schema)
         self.folder_by = folder_by
 
-    def read(self) -> DataFrame:
-        newest = {
-            name: path_in(str(version), name)
-            for version in self.versions.numbers()
-            for name in filesystem.list_names(self.versions.spark, self.versions.folder(version))
-            if name.startswith(f"{self.folder_by}=")
-        }
+    def commit_rewrite(self, version: int) -> None:
+        """Commit a version that holds no new rows, only the same ones in other files."""
+        filesystem.touch(self.versions.spark, path_in(self.versions.folder(version), _REWRITE_MARKER))
+        self.versions.commit(version)
+
+    def read(self, *, rewritten: bool = True) -> DataFrame:
+        """The current rows. Unless ``rewritten``, from the files in which they came, as far as those still exist."""
+        newest = {}
+        for version in self.versions.numbers():
+            names = filesystem.list_names(self.versions.spark, self.versions.folder(version))
+            if rewritten or _REWRITE_MARKER not in names:
+                newest |= {name: path_in(str(version), name) for name in names if name.startswith(f"{self.folder_by}=")}
         return self.versions.read(list(newest.values()))

@@ -1,18 +1,22 @@
 """Jobs on the stream of corrections."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ordersieve.operators.alignment import align
-from ordersieve.operators.joins import join_lookup
+from ordersieve.operators.intervals import points_in_intervals
+from ordersieve.operators.joins import narrowed_to
 from ordersieve.operators.upserts import KeyedTable
 from ordersieve.orders import ARRIVAL_SCHEMA, ORDER_SCHEMA, is_invalid, read_arrivals
 from ordersieve.plans.corrections import last_corrections
+from ordersieve.session import concurrently
 from ordersieve.sources.sinks import append
 from ordersieve.sources.tables import extended, path_in, read_table, stacked
-from ordersieve.sources.workspace import output_path, staged
+from ordersieve.sources.workspace import Scratch, output_path, scratch_space
 from ordersieve.streaming.replay import DELIVERIES, replay
 from ordersieve.streaming.runner import start_query
 
@@ -61,11 +65,14 @@ class QuarantineAnswers:
 
     def _store(self, batch: int, events: DataFrame) -> bool:
         period = F.floor(F.unix_date(F.col("received_at").cast("date")) / self._wait_days)
-        with staged(events.distinct().withColumn("period", period)) as new:
+        with scratch_space(events.sparkSession) as scratch:
+            new = scratch.store(events.distinct().withColumn("period", period))
             periods = {number + step for (number,) in new.select("period").distinct().collect() for step in (-1, 0, 1)}
-            # A batch that is run again appends its events twice, which can only yield pairs that are known already.
             nearby = append(new, path_in(self.root, "events"), "period").where(F.col("period").isin(periods))
-            pairs = self._pair(new, nearby).union(self._pair(nearby, new))
+            # A batch that is run again appends its events twice.
+            nearby = scratch.store(narrowed_to(nearby, new, ["order_id"]).distinct())
+            directions = partial(self._pair, new, nearby, scratch), partial(self._pair, nearby, new, scratch)
+            pairs = stacked(concurrently(events.sparkSession, *directions))
             answers_and_withdrawals = pairs.selectExpr(
                 "order_id",
                 "quarantined_at",
@@ -79,14 +86,12 @@ class QuarantineAnswers:
             self._answers.upsert(batch, per_row.agg(F.max("withdrawn").alias("withdrawn")))
         return True
 
-    def _pair(self, entry_events: DataFrame, correction_events: DataFrame) -> DataFrame:
-        corrections = correction_events.where("correction_id IS NOT NULL").selectExpr(
-            "order_id", "explode(array(period - 1, period)) AS period", "correction_id", "received_at AS answered_at"
-        )
-        # Hot entries are salted. Hot corrections are split by Spark, which it could not do in a left join.
-        entries = _entries(entry_events)
-        pairs = join_lookup(entries, corrections, ["order_id", "period"], "inner", spread_by=["quarantined_at"])
-        return pairs.where(f"answered_at BETWEEN quarantined_at AND quarantined_at + INTERVAL {self._wait_days:d} DAYS")
+    def _pair(self, entry_events: DataFrame, correction_events: DataFrame, scratch: Scratch) -> DataFrame:
+        deadline = f"quarantined_at + INTERVAL {self._wait_days:d} DAYS"
+        waits = _entries(entry_events).selectExpr("order_id", "quarantined_at AS start", f"{deadline} AS end")
+        corrections = correction_events.selectExpr("order_id", "correction_id", "received_at AS time")
+        pairs = points_in_intervals(waits, corrections.where("correction_id IS NOT NULL"), "order_id", scratch)
+        return pairs.selectExpr("order_id", "start AS quarantined_at", "correction_id", "time AS answered_at")
 
 
 def stream_latest_corrections(
@@ -109,4 +114,4 @@ def stream_quarantine_fix_matches(
 
 
 def _entries(events: DataFrame) -> DataFrame:
-    return events.where("correction_id IS NULL").selectExpr("order_id", "period", "received_at AS quarantined_at")
+    return events.where("correction_id IS NULL").selectExpr("order_id", "received_at AS quarantined_at")

@@ -11,14 +11,17 @@ from pyspark.sql.types import StructType
 from ordersieve.operators.chains import chain_ends
 from ordersieve.operators.checks import Check, Kind, check_report
 from ordersieve.operators.differences import differences
+from ordersieve.operators.intervals import points_in_intervals
 from ordersieve.operators.join_size import join_size
-from ordersieve.operators.joins import fits_broadcast, join_lookup
+from ordersieve.operators.joins import broadcast_if_small, fits_broadcast, join_lookup, narrowed_to
 from ordersieve.operators.ranges import Span, count_in_ranges
 from ordersieve.operators.ranking import lower_median, with_rank, with_running_total
 from ordersieve.operators.running_sums import BANDS_TYPE, apply_bands, to_bands
 from ordersieve.operators.skew import likely_hot_values, partition_histogram
 from ordersieve.operators.upserts import KeyedTable
+from ordersieve.session import overridden
 from ordersieve.sources.tables import ROW_TAG, literal_table, read_table, with_row_tag
+from ordersieve.sources.workspace import materialize, scratch_space
 from tests.brute_force import grouped
 from tests.compare import assert_same_rows, plan_of, rows_of, stored_rows
 from tests.feeds import INF, NAN
@@ -66,6 +69,29 @@ def test_only_small_tables_are_broadcast(spark, facts):
         join_lookup(facts, large, ["key"], "full", spread_by=["id"])
 
 
+def test_millions_of_copies_in_a_tiny_file_are_never_broadcast(spark, facts):
+    copies = materialize(spark.range(12_000_000).selectExpr("7L AS key"))
+    assert not fits_broadcast(copies)
+    assert "Broadcast" not in plan_of(narrowed_to(facts, copies, ["key"]))
+    assert "Broadcast" not in plan_of(facts.join(broadcast_if_small(copies), "key", "semi"))
+    assert "Broadcast" not in plan_of(join_lookup(facts, copies, ["key"], "semi", spread_by=["id"]))
+
+
+def test_intervals_find_their_points_with_both_ends_included(spark, all_partitions):
+    intervals = spark.range(150).selectExpr("id % 2 AS key", "id AS start", "id + id % 90 AS end")
+    points = spark.range(500).selectExpr("id % 3 AS key", "id % 170 AS time", "id")
+    with scratch_space(spark) as scratch:
+        expected = intervals.join(points, "key").where("time BETWEEN start AND end")
+        assert_same_rows(points_in_intervals(intervals, points, "key", scratch), expected)
+
+
+def test_a_key_that_is_hot_among_intervals_and_points_is_not_paired_up(spark, no_broadcast, all_partitions):
+    intervals = spark.range(200_000).selectExpr("7 AS key", "200000 + id AS start", "900000L AS end")
+    points = spark.range(200_001).selectExpr("7 AS key", "id AS time")
+    with scratch_space(spark) as scratch:
+        assert_same_rows(points_in_intervals(intervals, points, "key", scratch), [(7, 200_000, 900_000, 200_000)])
+
+
 def test_join_sizes_equal_the_real_joins(facts, lookup):
     real = [facts.join(lookup, "key", how).count() for how in ("inner", "left", "right", "full")]
     assert rows_of(join_size(facts, lookup, "key")) == [(*real, 2 * facts.where("key = 7").count())]
@@ -212,3 +238,18 @@ def test_a_few_small_batches_do_not_rewrite_a_large_base(spark, tmp_path):
     table.upsert(1, literal_table(spark, [(5, 0)], rows.schema))
     assert [folder.name for folder in (tmp_path / "base").iterdir()] == ["version=0"]
     assert_same_rows(table.read().where("key = 5"), [(5, 0)])
+
+
+def test_a_keyed_table_is_never_shuffled_and_one_key_reads_one_bucket(spark, tmp_path, no_broadcast):
+    rows, path = spark.range(5000).selectExpr("id AS key", "id AS value"), str(tmp_path / "o'clock table")
+    KeyedTable(spark, path, rows.schema, ["key"]).load(0, rows)
+    with overridden(spark, {"spark.sql.shuffle.partitions": "13"}):
+        table = KeyedTable(spark, path, rows.schema, ["key"])
+        table.upsert(1, literal_table(spark, [(5, 0)], rows.schema))
+        assert "Exchange" not in plan_of(table.read())
+
+        one = table.look_up(literal_table(spark, [(5, 9)], rows.schema))
+        assert "SelectedBucketsCount: 1 out of 8" in plan_of(one) and one.first().replaced.value == 0
+        many = table.look_up(rows)
+        assert "ENSURE_REQUIREMENTS" not in plan_of(many) and "Bucketed: true" in plan_of(many)
+        assert many.where("replaced.value = value").count() == 4999
