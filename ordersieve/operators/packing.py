@@ -66,14 +66,19 @@ def compact(table: FolderedTable, max_rows: int) -> DataFrame:
     """Pack the folders that aren't packed yet; returns each folder's ``files_before``, ``files_after``, ``row_count``.
 
     The new files take over only after every folder's rows have been counted again. Until then readers see the old
-    ones, so a compaction that stops at any point is simply run again.
+    ones, so a compaction that stops at any point is simply run again. ``files_before`` counts the files in which a
+    folder's rows came, even if an earlier run packed them.
     """
     stored, folder_by = table.read(), table.folder_by
-    before = {} if table.version() is None else _sizes_by_folder(stored, folder_by)
+    before = _sizes_by_folder(stored, folder_by)
     loose = {folder: size.row_count for folder, size in before.items() if not _is_packed(size, max_rows)}
+    if table.version():
+        delivered = before | _sizes_by_folder(table.read(rewritten=False), folder_by)
+    else:
+        delivered = before
     after = before | (_repack(table, loose, max_rows) if loose else {})
 
-    report = [(folder, before[folder].file_count, size.file_count, size.row_count) for folder, size in after.items()]
+    report = [(name, delivered[name].file_count, size.file_count, size.row_count) for name, size in after.items()]
     schema = extended(stored.select(folder_by).schema, "files_before long, files_after long, row_count long")
     return literal_table(stored.sparkSession, report, schema)
 
@@ -85,7 +90,7 @@ def _repack(table: FolderedTable, row_counts: dict[Any, int], max_rows: int) ->
     sizes = _sizes_by_folder(write_packed(rows, table.versions.folder(version), folder_by, max_rows), folder_by)
     if {folder: size.row_count for folder, size in sizes.items()} != row_counts:
         raise RuntimeError(f"{table.versions.folder(version)} has the wrong row counts, so the old files stay in use")
-    table.versions.commit(version)
+    table.commit_rewrite(version)
     return sizes
 
 
@@ -95,4 +100,5 @@ def _is_packed(size: Row, max_rows: int) -> bool:
 
 def _sizes_by_folder(stored: DataFrame, folder_by: str) -> dict[Any, Row]:
     # One row per folder is far less than the list of files that Spark holds anyway.
-    return {size[folder_by]: size for size in folder_sizes(stored, folder_by).collect()}
+    sizes = folder_sizes(stored, folder_by).collect() if stored.inputFiles() else []
+    return {size[folder_by]: size for size in sizes}

@@ -2,15 +2,18 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordersieve.functions.columns import finite, or_zero
+from ordersieve.operators.alignment import align
 from ordersieve.operators.dedup import keep_highest, sort_key
 from ordersieve.operators.upserts import KeyedTable
-from ordersieve.orders import ORDER_FIELDS, ORDER_SCHEMA, clean, is_valid, read_orders
+from ordersieve.orders import ARRIVAL_SCHEMA, ORDER_FIELDS, ORDER_SCHEMA, SURVIVOR_ORDER, is_valid, survivors
 from ordersieve.plans.running_revenue import RunningRevenue
-from ordersieve.sources.arrivals import arrived_between, batch_ends
+from ordersieve.session import concurrently
+from ordersieve.sources.arrivals import Inbox
 from ordersieve.sources.committed import AppendTable
-from ordersieve.sources.tables import extended, path_in, read_table
+from ordersieve.sources.tables import extended, literal_table, path_in, read_table, stacked
 from ordersieve.sources.workspace import output_path
 
 # Of an order's corrections, the highest in this order counts.
@@ -28,56 +31,69 @@ def last_corrections(corrections: DataFrame) -> DataFrame:
 
 
 class CorrectedOrders:
-    """The curated orders, open to corrections in batches that are numbered by their position in the feed.
+    """The curated orders, open to corrections and to further rows of the main feed, in numbered batches.
 
-    A cancelled order stays as a hidden row, so that an older correction that arrives later can't bring it back.
+    A cancelled order stays as a hidden row, so that an older correction that arrives later can't bring it back. So does
+    an invalid survivor, which a later and higher copy must not replace.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         schema = extended(ORDER_SCHEMA, "correction_id long, corrected_at timestamp_ntz, is_cancel boolean")
+        feeds = {"orders": ARRIVAL_SCHEMA, "corrections": extended(schema, "received_at timestamp_ntz")}
+        files = StructType.fromDDL("file_path string, file_size long, modified long")
         self.table = KeyedTable(spark, path_in(root, "curated/orders_corrected"), schema, ["order_id"])
         self.rejected = AppendTable(spark, path_in(root, "quarantine/order_corrections"), schema)
-
-    def start(self, clean_orders: DataFrame) -> None:
-        """Store the uncorrected orders as batch 0, unless they are there already."""
-        uncorrected = {"correction_id": F.lit(None), "corrected_at": F.lit(None), "is_cancel": F.lit(False)}
-        self.table.load(0, clean_orders.withColumns(uncorrected))
-
-    def pending_batches(self, corrections: DataFrame, count: int) -> list[int]:
-        """Cut the corrections that have arrived since the last merge into batches."""
-        return batch_ends([arrived_between(corrections, self.table.last_batch())], count)
-
-    def correct(self, batch: int, corrections: DataFrame) -> None:
-        """Merge the new corrections up to the batch's position if they apply, and quarantine them if not."""
-
-        def is_later(offered: Column, stored: Column) -> Column:
-            later = sort_key(offered, CORRECTION_ORDER) > sort_key(stored, CORRECTION_ORDER)
-            return stored["correction_id"].isNull() | later
-
-        # Each table goes on from its own position, as a run may have stopped between the two.
-        self.rejected.add(batch, arrived_between(corrections, self.rejected.latest(), batch).where(~applies()))
-        applying = arrived_between(corrections, self.table.last_batch(), batch).where(applies())
-        self.table.merge(batch, last_corrections(applying), is_later)
+        self._inbox = Inbox(spark, path_in(root, "progress/corrections_inbox"), feeds)
+        self._read_files = AppendTable(spark, path_in(root, "progress/order_files_read"), files)
+        self._spark, self._correction_columns = spark, feeds["corrections"].names
+
+    def receive(self, raw: DataFrame, corrections: DataFrame, count: int) -> list[int]:
+        """Cut what is new in both feeds into ``count`` batches; returns all batches that are waiting to be merged.
+
+        The first call stores the orders of ``raw``, a Parquet table, as batch 0. Later calls read only its new or
+        changed files. Merging a row again changes nothing, so a file that was rewritten does no harm.
+        """
+        files = raw.select("_metadata.file_path", "_metadata.file_size", F.unix_micros("_metadata.file_modification_time"))
+        is_first_call, present, read = concurrently(
+            self._spark,
+            lambda: self.table.load(0, _uncorrected(align(raw, ORDER_SCHEMA))),
+            files.distinct().collect,
+            self._read_files.read().collect,
+        )
+        unread = sorted(set(present) - set(read))
+        new = {"corrections": self._inbox.lacking("corrections", corrections.select(*self._correction_columns))}
+        if unread and not is_first_call:
+            is_unread = F.col("_metadata.file_path").isin([file.file_path for file in unread])
+            new["orders"] = align(raw.where(is_unread), ARRIVAL_SCHEMA)
+        self._inbox.add(new, count)
+        if unread:
+            entries = literal_table(self._spark, unread, self._read_files.schema)
+            self._read_files.add((self._read_files.latest() or 0) + 1, entries)
+        return self._inbox.deliveries(after=self.table.last_batch())
+
+    def correct(self, batch: int) -> None:
+        """Merge a batch's orders and the corrections that apply, and quarantine those that don't."""
+        orders, corrections = (self._inbox.read(name, [batch]).drop("received_at") for name in ("orders", "corrections"))
+        self.rejected.add(batch, corrections.where(~applies()))
+        self.table.merge(batch, last_corrections(stacked([_uncorrected(orders), corrections.where(applies())])), _beats)
 
     def net_changes(self, batch: int) -> DataFrame:
         """The orders that a batch added (``sign`` 1) and took away (-1)."""
-        return self.table.net_changes(batch).where("NOT is_cancel")
+        return self.table.net_changes(batch).where(_is_visible())
 
     def read(self) -> DataFrame:
         """The current orders, with the correction that made them so, if any."""
-        return self.table.read().where("NOT is_cancel").select(*ORDER_FIELDS, "correction_id")
+        return self.table.read().where(_is_visible()).select(*ORDER_FIELDS, "correction_id")
 
 
 def upsert_order_corrections(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Merge the corrections that have arrived since the last run into the stored orders; returns those.
+    """Merge the corrections and orders that have come since the last run into the stored orders; returns those.
 
     The first run fills the table with the main feed's clean orders.
     """
     orders = CorrectedOrders(spark, output_path(spark, output_root))
-    orders.start(clean(read_orders(spark, data_dir)))
-    corrections = read_table(spark, data_dir, "order_corrections")
-    for batch in orders.pending_batches(corrections, count=1):
-        orders.correct(batch, corrections)
+    for batch in orders.receive(*_feeds(spark, data_dir), count=1):
+        orders.correct(batch)
     return orders.read()
 
 
@@ -95,14 +111,34 @@ def incremental_revenue_refresh(
     def book(batch: int, changes: DataFrame) -> None:
         revenue.apply(batch, changes.withColumn("amount", or_zero(finite("amount"))))
 
-    orders.start(clean(read_orders(spark, data_dir)))
+    waiting = orders.receive(*_feeds(spark, data_dir), batches)
     if merged := orders.table.last_batch():
         # The last run may have stopped between its last merge and booking it.
         book(merged, orders.net_changes(merged))
     else:
         book(0, orders.read().withColumn("sign", F.lit(1)))
-    corrections = read_table(spark, data_dir, "order_corrections")
-    for batch in orders.pending_batches(corrections, batches):
-        orders.correct(batch, corrections)
+    for batch in waiting:
+        orders.correct(batch)
         book(batch, orders.net_changes(batch))
     return revenue.read()
+
+
+def _feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "orders_raw"), read_table(spark, data_dir, "order_corrections")
+
+
+def _uncorrected(orders: DataFrame) -> DataFrame:
+    untouched = {"correction_id": F.lit(None), "corrected_at": F.lit(None), "is_cancel": F.lit(False)}
+    return survivors(orders.where("order_id IS NOT NULL")).withColumns(untouched)
+
+
+def _is_visible() -> Column:
+    return ~F.col("is_cancel") & is_valid()
+
+
+def _beats(offered: Column, stored: Column) -> Column:
+    """A correction beats every copy from the feed and every earlier correction; a copy only beats a higher copy."""
+    is_lower = sort_key(offered, SURVIVOR_ORDER) < sort_key(stored, SURVIVOR_ORDER)
+    is_later = sort_key(offered, CORRECTION_ORDER) > sort_key(stored, CORRECTION_ORDER)
+    uncorrected = stored["correction_id"].isNull()
+    return F.when(offered["correction_id"].isNull(), uncorrected & is_lower).otherwise(uncorrected | is_later)

@@ -23,6 +23,10 @@ from ordersieve.sources.workspace import materialize, output_path, staged
 log = logging.getLogger(__name__)
 
 
+class DayGrewError(RuntimeError):
+    """The feed has more rows for a loaded day than it had when that day was loaded."""
+
+
 class DailyLoader:
     """A curated table to which each order is added on the first day that it is clean, and never changed.
 
@@ -35,7 +39,8 @@ class DailyLoader:
         self._schema = extended(ORDER_SCHEMA, "loaded_day date")
         self._curated = path_in(root, "curated/orders_daily")
         self._quarantine = path_in(root, "quarantine/orders_daily")
-        self._progress = VersionedTable(spark, path_in(root, "progress/orders_daily"), StructType().add("day", "date"))
+        day_sizes = StructType.fromDDL("day date, row_count long")
+        self._progress = VersionedTable(spark, path_in(root, "progress/orders_daily"), day_sizes)
 
     def last_loaded_day(self) -> date | None:
         version = self._progress.version()
@@ -48,8 +53,15 @@ class DailyLoader:
         return read_stored(self._spark, self._quarantine, self._schema)
 
     def load(self, orders: DataFrame, through_day: date) -> None:
-        """Load the days up to ``through_day`` that aren't loaded yet. They must be complete: no day is read twice."""
-        loaded = self.last_loaded_day()
+        """Load the days up to ``through_day`` that aren't loaded yet.
+
+        No day is loaded twice, so each must be complete. If one has grown since, ``DayGrewError`` is raised and nothing
+        is written.
+        """
+        loaded, recorded = self.last_loaded_day(), dict(self._progress.read().collect())
+        sizes = dict(with_received_day(orders).groupBy("received_day").count().collect())
+        if grown := sorted(str(day) for day in sizes if loaded and day <= loaded and sizes[day] > recorded.get(day, 0)):
+            raise DayGrewError(f"loaded days have gained rows: {', '.join(grown)}; load complete days into a new root")
         if loaded and loaded >= through_day:
             return
         first_day = loaded and loaded + timedelta(days=1)
@@ -64,18 +76,25 @@ class DailyLoader:
             partial(replace_folders, new, self._curated, "loaded_day"),
             partial(replace_folders, rows.where(is_invalid()), self._quarantine, "loaded_day"),
         )
-        self._progress.replace(through_day.toordinal(), literal_table(self._spark, [(through_day,)], "day date"))
+        recorded = {day: rows for day, rows in sizes.items() if day <= through_day} | recorded
+        progress = literal_table(self._spark, recorded.items(), self._progress.versions.schema)
+        self._progress.replace(through_day.toordinal(), progress)
         log.info("loaded the days from %s through %s", first_day or "the first", through_day)
 
 
 def incremental_curated_load(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, runs: int = 3
+    spark: SparkSession, data_dir: str, output_root: str | None = None, runs: int = 3, through_day: date | None = None
 ) -> DataFrame:
-    """Catch up with the main feed in several runs of whole days; returns the curated table."""
+    """Catch up with the main feed in several runs of whole days; returns the curated table.
+
+    While the feed's newest day is still open, hold it back with ``through_day``: a loaded day can't take more rows.
+    """
     orders = read_orders(spark, data_dir, keep=["received_day"])
     loader = DailyLoader(spark, output_path(spark, output_root))
     first, last = orders.agg(F.min("received_day"), F.max("received_day")).first()
     if first:
+        last = min(last, through_day or last)
+        first = min(first, last)
         for run in range(1, runs + 1):
             loader.load(orders, first + (last - first) * run / runs)
     return loader.curated()

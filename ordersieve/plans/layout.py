@@ -12,16 +12,18 @@ from ordersieve.operators.ranking import with_rank
 from ordersieve.orders import DELIVERY, clean, read_orders, with_received_day
 from ordersieve.plans.etl import DEFAULT_PARTITIONS
 from ordersieve.session import shuffle_partitions
+from ordersieve.sources.arrivals import unseen_rows
 from ordersieve.sources.committed import FolderedTable
 from ordersieve.sources.sinks import overwrite
 from ordersieve.sources.tables import ROW_TAG, literal_table, path_in, read_table, stacked, with_row_tag
-from ordersieve.sources.workspace import materialize, output_path, staged
+from ordersieve.sources.workspace import Scratch, output_path, scratch_space, staged
 
 
 def ranked_orders_export(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Export all clean orders from the highest amount down, each with its place. The files continue one another."""
-    ranked = with_rank(clean(read_orders(spark, data_dir)), [F.desc("amount"), F.asc("order_id")])
-    return overwrite(ranked, output_path(spark, output_root, "exports/orders_ranked"))
+    with scratch_space(spark) as scratch:
+        ranked = with_rank(clean(read_orders(spark, data_dir)), [F.desc("amount"), F.asc("order_id")], scratch=scratch)
+        return overwrite(ranked, output_path(spark, output_root, "exports/orders_ranked"))
 
 
 def skew_balanced_partitions(
@@ -68,18 +70,22 @@ def compact_small_files(
 ) -> DataFrame:
     """Land the raw feed as its senders deliver it, one file per day and channel, then compact each day.
 
-    Days that were landed before are left as they are, so a day must be complete when it is first seen.
+    A day that has gained rows since it was landed is landed again, with its old and new rows. Other days stay untouched.
     """
     raw = with_received_day(read_table(spark, data_dir, "orders_raw"))
     table = FolderedTable(spark, output_path(spark, output_root, "raw/orders_landed"), raw.schema, "received_day")
-    landed_days = [day for (day,) in table.read().select("received_day").distinct().collect()]
-    _land_deliveries(raw.where(~is_one_of("received_day", landed_days)), table)
+    with scratch_space(spark) as scratch:
+        if table.version() is not None:
+            new = scratch.store(unseen_rows(raw, table.read()))
+            grown_days = [day for (day,) in new.select("received_day").distinct().collect()]
+            raw = scratch.store(new.unionByName(table.read().where(is_one_of("received_day", grown_days))))
+        _land_deliveries(raw, table, scratch)
     return compact(table, max_rows)
 
 
-def _land_deliveries(raw: DataFrame, table: FolderedTable) -> None:
+def _land_deliveries(raw: DataFrame, table: FolderedTable, scratch: Scratch) -> None:
     in_day = Window.partitionBy("received_day").orderBy("channel")
-    files = materialize(raw.select(*DELIVERY).distinct().withColumn("_file_no", F.row_number().over(in_day)))
+    files = scratch.store(raw.select(*DELIVERY).distinct().withColumn("_file_no", F.row_number().over(in_day)))
     (files_per_day,) = files.agg(F.max("_file_no")).first()
     if not files_per_day:
         return

@@ -9,7 +9,7 @@ from ordersieve.operators.checks import failed_checks
 from ordersieve.operators.joins import join_lookup, join_null_safe, narrowed_to
 from ordersieve.orders import ARRIVAL_SCHEMA, ORDER_FIELDS, ROW_CHECKS, is_invalid, is_valid, read_arrivals, read_orders
 from ordersieve.plans.corrections import applies, last_corrections
-from ordersieve.sources.arrivals import arrived_between, position
+from ordersieve.sources.arrivals import unseen_rows
 from ordersieve.sources.committed import AppendTable, VersionedTable
 from ordersieve.sources.sinks import overwrite
 from ordersieve.sources.tables import ROW_TAG, extended, path_in, read_table, stacked, with_row_tag
@@ -42,7 +42,8 @@ def quarantine_audit_sample(spark: SparkSession, data_dir: str, size: int = 20,
 def repair_country_spelling(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Store, put right, the rows that are quarantined only for how their country is written, with ``sent_country``.
 
-    Padding, case, full-width letters and a country's other codes are repaired; nothing is guessed.
+    White space of any kind at either end, case, full-width letters and a country's other codes are repaired. Nothing
+    is guessed.
     """
     code = plain_capitals("country")
     meant = F.coalesce(*(F.when(code == alias, country) for alias, country in COUNTRY_ALIASES.items()), code)
@@ -60,22 +61,25 @@ class Quarantine:
         self.closed = AppendTable(spark, path_in(root, "closed"), extended(ARRIVAL_SCHEMA, "outcome string"), "review")
         self.outcomes = AppendTable(spark, path_in(root, "outcomes"), StructType.fromDDL(outcomes), "review")
 
+    def has_unfinished_review(self) -> bool:
+        return self.outcomes.has(self.open.next_version())
+
     def admit(self, invalid: DataFrame) -> None:
-        """Open the invalid rows that arrived after all stored ones. They wait while a review is unfinished."""
-        number = self.open.next_version()
-        if not self.outcomes.has(number):
-            (last_known,) = stacked([self.open.read(), self.closed.read()]).agg(F.max(position())).first()
-            self.open.replace(number, self.open.read().unionByName(arrived_between(invalid, last_known)))
+        """Open the invalid rows that are neither open nor closed yet, whenever they were received."""
+        if self.has_unfinished_review():
+            raise RuntimeError("finish the stopped review first")
+        new = invalid if self.open.version() is None else unseen_rows(invalid, self._all_rows())
+        self.open.replace(self.open.next_version(), self.open.read().unionByName(new))
 
     def review(self, orders: DataFrame, corrections: DataFrame) -> DataFrame:
         """Close the orders that were cancelled, corrected or sent again properly; returns every order's outcome.
 
         The outcomes are stored first and the rows are moved by what was stored, so a review that stops is finished by
-        the next one with the same decisions.
+        the next one with the same decisions. Orders that were closed earlier are reported too.
         """
         number = self.open.next_version()
         rows = with_row_tag(self.open.read())
-        self.outcomes.add(number, _outcomes(rows, orders, corrections))
+        self.outcomes.add(number, _outcomes(self._all_rows(), orders, corrections))
         outcomes = self.outcomes.read([number])
 
         settled = outcomes.where("outcome != 'open'").select("order_id", "outcome")
@@ -84,13 +88,18 @@ class Quarantine:
         self.open.replace(number, judged.where("outcome IS NULL"))
         return outcomes
 
+    def _all_rows(self) -> DataFrame:
+        return self.open.read().unionByName(self.closed.read().drop("outcome"))
+
 
 def quarantine_remediation(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Add the feed's new invalid rows to the quarantine, and close the entries that have been put right."""
-    orders = read_arrivals(spark, data_dir)
+    orders, corrections = read_arrivals(spark, data_dir), read_table(spark, data_dir, "order_corrections")
     quarantine = Quarantine(spark, output_path(spark, output_root, "quarantine/orders_reviewed"))
+    if quarantine.has_unfinished_review():
+        quarantine.review(orders, corrections)
     quarantine.admit(orders.where(is_invalid()))
-    return quarantine.review(orders, read_table(spark, data_dir, "order_corrections"))
+    return quarantine.review(orders, corrections)
 
 
 def _outcomes(quarantined: DataFrame, orders: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -1,17 +1,97 @@
-"""Process stored feeds in their order of arrival, a stretch at a time.
+"""Take in stored feeds a stretch at a time, each row exactly once.
 
-A *position* is a ``received_at`` as a positive number, so that it can number a batch: whoever has batch n has all rows
-up to position n, and needs no other record of its progress.
+What is new is decided by the rows themselves, never by their timestamps: a row that turns up late, or with the time of
+one that is known already, is still taken in.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ordersieve.functions.columns import is_one_of
 from ordersieve.functions.days import moment
-from ordersieve.sources.tables import stacked
+from ordersieve.session import concurrently, shuffle_partitions
+from ordersieve.sources import filesystem
+from ordersieve.sources.committed import AppendTable
+from ordersieve.sources.tables import literal_table, path_in, stacked
+
+_COPIES_PER_TASK = 1 << 16
+
+# Rows are hashed as JSON, because Spark's own hash doesn't tell in which column a null is.
+_EXACT_TIMES = dict.fromkeys(("timestampFormat", "timestampNTZFormat"), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+
+
+class Inbox:
+    """The rows of named feeds, in deliveries that are numbered from 1 and never change."""
+
+    def __init__(self, spark: SparkSession, path: str, schemas: Mapping[str, StructType]):
+        self.path = path
+        self._spark, self._schemas = spark, schemas
+        self._intakes = AppendTable(spark, path, schema=None, label="intake")
+
+    def lacking(self, name: str, feed: DataFrame) -> DataFrame:
+        """The rows of a feed that no delivery holds."""
+        deliveries = self.deliveries()
+        return unseen_rows(feed, self.read(name, deliveries)) if deliveries else feed
+
+    def add(self, feeds: Mapping[str, DataFrame], count: int) -> None:
+        """Cut rows into up to ``count`` further deliveries by ``received_at``, all at once and without a shuffle."""
+        if not (ends := batch_ends(list(feeds.values()), count)):
+            return
+        first = max(self.deliveries(), default=0) + 1
+        delivery = sum(((position() > end).cast("int") for end in ends), F.lit(first))
+
+        def cut(name: str) -> None:
+            writer = feeds[name].withColumn("delivery", delivery).write.partitionBy("delivery")
+            writer.option("partitionOverwriteMode", "static").parquet(path_in(folder, name), mode="overwrite")
+
+        # An intake that was never committed is passed over, since it may hold feeds that this one doesn't.
+        intake = max(map(int, self._intakes.started_loads()), default=0) + 1
+        folder = self._intakes.folder(intake)
+        concurrently(self._spark, *(partial(cut, name) for name in feeds))
+        self._intakes.commit(intake)
+
+    def deliveries(self, after: int | None = None) -> list[int]:
+        """The numbers of the deliveries, ascending."""
+        return sorted({number for name in self._schemas for number in self.folders(name) if number > (after or 0)})
+
+    def folders(self, name: str) -> dict[int, str]:
+        """The folder of each delivery that has rows of a feed."""
+        feed_folders = (path_in(self._intakes.folder(intake), name) for intake in self._intakes.numbers())
+        return {
+            int(entry.removeprefix("delivery=")): path_in(folder, entry)
+            for folder in feed_folders
+            for entry in filesystem.list_names(self._spark, folder)
+            if entry.startswith("delivery=")
+        }
+
+    def read(self, name: str, deliveries: Sequence[int]) -> DataFrame:
+        folders = [folder for number, folder in self.folders(name).items() if number in deliveries]
+        if not folders:
+            return literal_table(self._spark, [], self._schemas[name])
+        return self._spark.read.schema(self._schemas[name]).parquet(*folders)
+
+
+def unseen_rows(feed: DataFrame, known: DataFrame) -> DataFrame:
+    """Each row of the feed as many times as it occurs there more often than among the known rows.
+
+    A scan of both sides finds the days of arrival on which their checksums differ. Only those days are shuffled, with
+    the copies of a row as one, and the copies that are due are made again in many tasks.
+    """
+    signed = feed.withColumn("_sign", F.lit(1)).unionByName(known.select(*feed.columns, F.lit(-1).alias("_sign")))
+    signed = signed.withColumn("_day", F.col("received_at").cast("date"))
+    balance = F.sum(F.xxhash64(F.to_json(F.struct(*feed.columns), _EXACT_TIMES)).cast("decimal(20, 0)") * F.col("_sign"))
+    changed_days = [day for day, _ in signed.groupBy("_day").agg(balance.alias("sum")).where("sum != 0").collect()]
+
+    due = signed.where(is_one_of("_day", changed_days)).groupBy(*feed.columns).agg(F.sum("_sign").alias("_due"))
+    shares = due.where("_due > 0").withColumn("_from", F.expr(f"explode(sequence(1, _due, {_COPIES_PER_TASK}))"))
+    spread = shares.repartition(shuffle_partitions(feed.sparkSession), *feed.columns, "_from")
+    copies = F.expr(f"explode(sequence(_from, least(_due, _from + {_COPIES_PER_TASK - 1})))")
+    return spread.withColumn("_copy", copies).select(*feed.columns)
 
 
 def position() -> Column:
@@ -21,13 +101,6 @@ def position() -> Column:
     return (seconds * 1_000_000).cast("long")
 
 
-def arrived_between(feed: DataFrame, after: int | None, through: int | None = None) -> DataFrame:
-    """The rows behind one position, up to and including another; None doesn't restrict."""
-    if after is not None:
-        feed = feed.where(position() > after)
-    return feed if through is None else feed.where(position() <= through)
-
-
 def batch_ends(feeds: Sequence[DataFrame], count: int) -> list[int]:
     """The positions that cut the feeds into ``count`` equally long stretches; fewer if there is too little to cut."""
     if count < 1:

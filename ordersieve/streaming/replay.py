@@ -1,17 +1,13 @@
 """Play stored feeds through a streaming job, to backfill its outputs or to try it out."""
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ordersieve.session import concurrently
-from ordersieve.sources import filesystem
-from ordersieve.sources.arrivals import batch_ends, position
+from ordersieve.sources.arrivals import Inbox
 from ordersieve.sources.committed import AppendTable
 from ordersieve.sources.tables import path_in
 
@@ -31,21 +27,25 @@ def read_inbox(spark: SparkSession, path: str, schema: StructType, subfolders: s
 
 
 def replay(job: StreamingJob, feeds: Mapping[str, DataFrame], deliveries: int = DELIVERIES) -> None:
-    """Deliver the named feeds to the job in order of ``received_at``, with equal times together.
+    """Deliver to the job those rows of the named feeds that it hasn't had, by ``received_at`` with equal times together.
 
     The job is started once per delivery, with a stream per feed that reaches up to that delivery. It takes what is new
     and ends, so every batch after the first is also a restart from the checkpoint. A replay that stopped goes on where
-    it was, with the feeds as they were when it began.
+    it was, and then takes whatever the feeds have gained since.
     """
     spark = next(iter(feeds.values())).sparkSession
-    inboxes = AppendTable(spark, path_in(job.root, "inbox"), schema=None, label="feed")
-    if not all(map(inboxes.has, feeds)):
-        _cut_into_deliveries(feeds, inboxes, deliveries)
+    inbox = Inbox(spark, path_in(job.root, "inbox"), {name: feed.schema for name, feed in feeds.items()})
+    inbox.add({name: inbox.lacking(name, feed) for name, feed in feeds.items()}, deliveries)
 
-    folders = sorted({folder for name in feeds for folder in _delivery_folders(spark, inboxes.folder(name))})
-    for count in range(1, len(folders) + 1):
-        so_far = "{" + ",".join(folders[:count]) + "}"
-        await_all(job.start(*(read_inbox(spark, inboxes.folder(name), feeds[name].schema, so_far) for name in feeds)))
+    def stream(name: str, through: int) -> DataFrame:
+        folders = (folder for number, folder in inbox.folders(name).items() if number <= through)
+        so_far = ",".join(folder.removeprefix(f"{inbox.path}/") for folder in folders) or "nothing"
+        return read_inbox(spark, inbox.path, feeds[name].schema, "{" + so_far + "}")
+
+    played = AppendTable(spark, path_in(job.root, "played"), schema=None, label="delivery")
+    for delivery in inbox.deliveries(after=played.latest()):
+        await_all(job.start(*(stream(name, delivery) for name in feeds)))
+        played.commit(delivery)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -56,20 +56,3 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-def _cut_into_deliveries(feeds: Mapping[str, DataFrame], inboxes: AppendTable, deliveries: int) -> None:
-    """Copy each feed into one folder per delivery, in a single pass and without a shuffle."""
-    ends_passed = ((position() > end).cast("int") for end in batch_ends(list(feeds.values()), deliveries))
-    delivery = F.lpad(sum(ends_passed, F.lit(0)).cast("string"), 5, "0")
-
-    def cut(name: str) -> None:
-        labelled = feeds[name].withColumn("delivery", delivery)
-        labelled.write.partitionBy("delivery").parquet(inboxes.folder(name), mode="overwrite")
-        inboxes.commit(name)
-
-    concurrently(inboxes.spark, *(partial(cut, name) for name in feeds if not inboxes.has(name)))
-
-
-def _delivery_folders(spark: SparkSession, inbox: str) -> list[str]:
-    return [name for name in filesystem.list_names(spark, inbox) if name.startswith("delivery=")]

@@ -15,7 +15,7 @@ from ordersieve.plans.monitoring_sql import DAILY_QUALITY_HISTORY
 from ordersieve.plans.quarantine import Quarantine, quarantine_remediation
 from ordersieve.plans.quarantine_sql import QUARANTINE_REMEDIATION
 from ordersieve.session import overridden
-from ordersieve.sources.arrivals import batch_ends, position
+from ordersieve.sources.arrivals import position
 from ordersieve.sources.committed import AppendTable
 from ordersieve.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same_rows, data_files
@@ -89,14 +89,13 @@ def test_a_stopped_merge_changes_nothing_until_it_is_rerun(spark, awkward_dir, t
     assert data_files(tmp_path) == finished
 
     redelivered = read_table(spark, awkward_dir, "order_corrections").withColumn("received_at", moment(at(99)))
-    (batch,) = orders.pending_batches(redelivered, count=3)
-    orders.correct(batch, redelivered)
+    (batch,) = orders.receive(read_table(spark, awkward_dir, "orders_raw"), redelivered, count=3)
+    orders.correct(batch)
     assert orders.net_changes(batch).isEmpty()
 
 
 def test_revenue_catches_up_after_a_stop_between_the_orders_and_the_revenue(spark, awkward_dir, tmp_path):
-    first_batch, _ = batch_ends([read_table(spark, awkward_dir, "order_corrections")], 2)
-    with stopping_at(f"corrected_revenue/version={first_batch}"):
+    with stopping_at("corrected_revenue/version=1"):
         corrections.incremental_revenue_refresh(spark, awkward_dir, str(tmp_path), batches=2)
     for _ in range(2):
         revenue = corrections.incremental_revenue_refresh(spark, awkward_dir, str(tmp_path), batches=2)
@@ -142,7 +141,9 @@ def test_a_later_review_closes_what_has_been_corrected_since(spark, tmp_path):
     first = quarantine_remediation(spark, write_tables(tmp_path / "before", orders_raw=orders), root)
     assert_same_rows(first.select("order_id", "outcome"), [(1, "open"), (2, "resent")])
     corrected = write_tables(tmp_path / "after", orders_raw=orders, order_corrections=[correction(1, 1, at(1))])
-    assert_same_rows(quarantine_remediation(spark, corrected, root).select("order_id", "outcome"), [(1, "corrected")])
+    second = quarantine_remediation(spark, corrected, root)
+    assert_same_rows(second.select("order_id", "outcome"), [(1, "corrected"), (2, "resent")])
+    assert Quarantine(spark, f"{root}/quarantine/orders_reviewed").open.read().isEmpty()
 
 
 def test_a_later_run_admits_only_the_rows_that_came_since(spark, tmp_path):
@@ -151,7 +152,7 @@ def test_a_later_run_admits_only_the_rows_that_came_since(spark, tmp_path):
     root = str(tmp_path / "output")
     quarantine_remediation(spark, write_tables(tmp_path / "early", orders_raw=early), root)
     outcomes = quarantine_remediation(spark, write_tables(tmp_path / "later", orders_raw=later), root)
-    assert_same_rows(outcomes, [(1, 2, at(0), "open"), (3, 1, at(2), "open")])
+    assert_same_rows(outcomes, [(1, 2, at(0), "open"), (2, 1, at(1), "resent"), (3, 1, at(2), "open")])
 
 
 def test_archiving_a_day_again_replaces_only_that_day(spark, awkward_dir, tmp_path):
