@@ -4,9 +4,13 @@ An object becomes two parallel arrays, its top-level names and its tokens, last
 token is a value in a form whose first character tells its type; ``json_type`` and ``json_text`` read it.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordersieve.functions.unlimited_json import top_level_fields, unquoted
+from ordersieve.sources.shipping import ship_package
+
 _UNLIMITED = str(2**31 - 1)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -21,6 +25,9 @@ _CONTENT = r'(?:[^"\\]++|\\.)*+'
 _NEXT_STRING_VALUE = rf'(?s)\G((?:[^"]++|"{_CONTENT}"\s*+:)*+")({_CONTENT}"?)'
 _STRING_MARK = "s"
 
+_SHORTEST_OVER_A_LIMIT = 1000
+"""No payload of fewer bytes can exceed a limit of Spark's parser."""
+
 
 def with_json_fields(messages: DataFrame, payload: str) -> DataFrame:
     """Add ``names`` and ``tokens``; both are null unless the payload is exactly one well-formed object.
@@ -29,15 +36,23 @@ def with_json_fields(messages: DataFrame, payload: str) -> DataFrame:
     ignores what follows the first value, so the payload is parsed inside a list that has to end in an unmarked string,
     which the payload can't supply itself.
 
-    Spark's parser refuses nesting of about 1,000 levels or more, so such a payload counts as malformed.
+    Spark's parser also refuses about 1,000 levels of nesting and names of 50,000 characters. The few long payloads that
+    it rejects therefore get a second opinion in Python; no other payload leaves the JVM.
     """
     marked = F.regexp_replace(payload, _NEXT_STRING_VALUE, f"$1{_STRING_MARK}$2")
     listed = F.concat(F.lit("["), marked, F.lit(',{"end":"unmarked"}]'))
     parsed = messages.withColumn("_objects", F.from_json(listed, "array<map<string,string>>", _STRICT_JSON))
     whole = F.expr("array_size(_objects) = 2 AND get(_objects, 1)['end'] = 'unmarked'")
     fields = F.when(whole, F.get("_objects", 0))
-    columns = {"names": F.reverse(F.map_keys(fields)), "tokens": F.reverse(F.map_values(fields))}
-    return parsed.withColumns(columns).drop("_objects")
+
+    ship_package(messages.sparkSession)
+    doubtful = F.when(fields.isNull() & (F.octet_length(payload) >= _SHORTEST_OVER_A_LIMIT), F.make_valid_utf8(payload))
+    reread = F.arrow_udf(_reread, "struct<names: array<string>, tokens: array<string>>")(doubtful)
+    columns = {
+        "names": F.reverse(F.coalesce(F.map_keys(fields), "_reread.names")),
+        "tokens": F.reverse(F.coalesce(F.map_values(fields), "_reread.tokens")),
+    }
+    return parsed.withColumn("_reread", reread).withColumns(columns).drop("_objects", "_reread")
 
 
 def json_type(token: Column) -> Column:
@@ -62,3 +77,17 @@ def json_text(token: Column, *, numbers: bool = True) -> Column:
         too_large = F.when(token.contains("-"), "-1e999").otherwise("1e999")
         text = text.when(lead == '"', too_large).when(lead.between("-", "9"), token)
     return text
+
+
+def _reread(payloads: pa.Array) -> pa.Array:
+    def token(value: str) -> str | None:
+        return _STRING_MARK + unquoted(value) if value[0] == '"' else None if value == "null" else value
+
+    def arrays(payload: str | None) -> dict | None:
+        if payload is None or (fields := top_level_fields(payload)) is None:
+            return None
+        return {"names": [name for name, _ in fields], "tokens": [token(value) for _, value in fields]}
+
+    texts = pa.list_(pa.string())
+    found = [arrays(payload) for payload in payloads.to_numpy(zero_copy_only=False)]
+    return pa.array(found, pa.struct({"names": texts, "tokens": texts}))

@@ -12,6 +12,8 @@ INF = float("inf")
 
 _ID, _NUMBER, _TEXT, _TIME = pa.int64(), pa.float64(), pa.string(), pa.timestamp("us")
 _ORDER = {"order_id": _ID, "customer_id": _ID, "product_id": _ID, "amount": _NUMBER, "country": _TEXT}
+_SETTINGS = "worker_count", "cores_per_worker", "memory_gb", "shuffle_partitions"
+_MEASURES = "duration_ms", "gc_ms", "input_bytes", "shuffle_read_bytes", "shuffle_write_bytes", "spill_bytes"
 
 SCHEMAS = {
     "orders_raw": {
@@ -52,6 +54,12 @@ SCHEMAS = {
         "column_name": _TEXT,
         "accepted": pa.list_(_TEXT),
     },
+    "job_runs": {"run_id": _ID, "baseline_run_id": _ID, **dict.fromkeys(_SETTINGS, pa.int32())},
+    "task_metrics": {
+        **dict.fromkeys(("attempt_id", "run_id", "stage_no", "task_no", "executor_no", "launch_ms", *_MEASURES), _ID),
+        "action": _TEXT,
+        "status": _TEXT,
+    },
 }
 
 NUMBER_TEXTS = [
@@ -77,6 +85,9 @@ PAYLOADS = [
     '{"country":"s","amount":"Infinity","order_id":"","remark":"' + 'line\\n\\"' * 20_000 + '"}',
     '{"order_id":5,"deep":' + "[" * 900 + "]" * 900 + "}",
     "{}",
+    '{"deep":' + '{"a":' * 1200 + "1" + "}" * 1200 + ',"Order_ID":6,"amount":"1e1","country":"\\u0055S","note":null}',
+    '{"' + "n" * 60_000 + '":true,"order_id":7.0,"amount":-1.5e2,"country":3}',
+    '{"order_id":8,"deep":' + "[" * 1200 + "]" * 1199 + "}}",
     None,
     "",
     " ",
@@ -199,6 +210,25 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         ids = {"correction_id": correction_id, "order_id": pick(range(0, 200, 3))}
         return {**row, **times, **ids, "is_cancel": not row}
 
+    def attempt_row(attempt_id: int) -> dict:
+        return {
+            "attempt_id": attempt_id,
+            "run_id": pick([1, 1, 1, *range(9)]),
+            "stage_no": pick([0, 0, *range(6)]),
+            "task_no": pick(range(6)),
+            "executor_no": pick([None, 0, 0, 1, 2]),
+            "action": pick([None, "", "write", "Write"]),
+            "status": mostly(["success"], ["failed", "out_of_memory", "killed", "Success"]),
+            "launch_ms": pick([-5, 0, 100, 200, 30_000]),
+            **{name: mostly([0, 1], [None, -1, 2**31]) for name in _MEASURES},
+            "duration_ms": mostly([0, 100, 100, 200, 3000], [None, -100, 10_000, 10_001]),
+            "spill_bytes": mostly([0], [None, 1]),
+        }
+
+    def run_row(run_id: int) -> dict:
+        settings = {name: mostly([1, 2], [None, 2**31 - 1]) for name in _SETTINGS}
+        return {"run_id": run_id, "baseline_run_id": pick([None, 1, 1, 2, 9, 99, run_id]), **settings}
+
     # A long chain, a loop of one, a loop of two with a tail, and a link to an unknown account.
     merges = {**{account: account + 1 for account in range(5, 25)}, 30: 30, 31: 32, 32: 31, 33: 31, 34: 99}
     rule_targets = [
@@ -256,4 +286,6 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             for number in range(60)
         ],
         "quality_rules": [{"rule_id": number, **rule} for number, rule in enumerate(rules)],
+        "job_runs": [run_row(number) for number in range(1, 12)],
+        "task_metrics": with_repeats([attempt_row(number) for number in range(300)]),
     }

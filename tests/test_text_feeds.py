@@ -3,6 +3,7 @@
 import random
 from itertools import pairwise
 
+from ordersieve.functions.unlimited_json import top_level_fields
 from ordersieve.operators.skew import partition_histogram
 from ordersieve.orders import KNOWN_RENAMES, ORDER_SCHEMA
 from ordersieve.plans.drift import daily_drift_alerts, message_field_inventory
@@ -58,10 +59,21 @@ def test_mangled_json_is_judged_as_a_strict_parser_would(spark):
     assert_same_rows(layout_fields(json_layouts(messages, "payload")), fields)
 
 
-def test_nesting_beyond_the_parsers_limit_is_set_aside_with_its_payload(spark):
-    payloads = [('{"deep":' + "[" * depth + "]" * depth + "}",) for depth in (1200, 200_000)]
-    parsed = parse_json_messages(literal_table(spark, payloads, "payload string"), "payload", ORDER_SCHEMA)
-    assert_same_rows(parsed.where("status = 'malformed'").select("payload"), payloads)
+def test_an_object_is_well_formed_however_deep_it_is_and_however_long_its_names(spark):
+    fields = [*('"deep":' + "[" * depth + "]" * depth for depth in (999, 1200, 200_000)), f'"{"n" * 60_000}":[]']
+    messages = literal_table(spark, [("{" + field + ',"order_id":7}',) for field in fields], "payload string")
+    parsed = parse_json_messages(messages, "payload", ORDER_SCHEMA)
+    assert_same_rows(parsed.select("status", "order_id"), [("ok", 7)] * 4)
+    layouts = [*[("order_id", "number")] * 4, *[("deep", "array")] * 3, ("n" * 60_000, "array")]
+    assert_same_rows(layout_fields(json_layouts(messages, "payload")), layouts)
+
+
+def test_the_unlimited_reader_agrees_with_pythons_parser():
+    short = [payload for payload in PAYLOADS if payload and len(payload) < 200 and "\\ud" not in payload]
+    for payload in short + mangled(short[:8] * 8 + short, ["", " ", "null", "[]", "{}", *'"\\{}[],:.-e01\n'], 30_000):
+        fields, expected = top_level_fields(payload), brute_force.json_object(payload)
+        assert (fields is None) == (expected is None), payload
+        assert [name for name, _ in fields or []] == [name for name, _ in expected or []]
 
 
 def test_csv_files_are_ingested_line_by_line(spark, data_dir, tmp_path):
