@@ -45,9 +45,10 @@ def text_shape(text: Column | str) -> Column:
 
 
 def plain_capitals(text: Column | str) -> Column:
-    """The text without padding, and with small and full-width Latin letters as ASCII capitals."""
+    """The text without Unicode white space around it, and with small and full-width Latin letters as ASCII capitals."""
     full_width = "".join(chr(ord(letter) + _FULL_WIDTH_OFFSET) for letter in ascii_letters)
-    return F.translate(F.trim(text), ascii_lowercase + full_width, ascii_uppercase * 3)
+    trimmed = F.regexp_replace(text, r"(?U)\A\s++|(?<!\s)\s++\z", "")
+    return F.translate(trimmed, ascii_lowercase + full_width, ascii_uppercase * 3)
 
 
 def _related(source: T.DataType, target: T.DataType) -> bool:

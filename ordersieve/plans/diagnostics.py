@@ -5,12 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordersieve.functions.columns import hash_partition, row_bytes, total
-from ordersieve.operators.joins import join_lookup
+from ordersieve.functions.columns import hash_partition, row_bytes, totals
+from ordersieve.operators.joins import fits_broadcast, join_lookup
 from ordersieve.operators.skew import heaviest_values, hot_values, key_values, partition_balance, partition_histogram
 from ordersieve.orders import ID_FIELDS, clean, read_orders
 from ordersieve.plans.etl import DEFAULT_PARTITIONS
-from ordersieve.sources.tables import ROW_TAG, read_table, stacked
+from ordersieve.session import overridden, shuffle_partitions
+from ordersieve.sources.tables import ROW_TAG, literal_table, read_table
+
+_SHUFFLED = ("merge", "shuffle_hash")
+
+# Adaptive execution would merge and split partitions, and so hide how a join has filled them.
+_FIXED_PARTITIONS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.enabled": "false",
+}
 
 
 def input_partition_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,20 +89,36 @@ def partition_count_advice(
 def join_strategy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up every raw row's customer under each join strategy: the rows agree, their spread over tasks doesn't.
 
-    'automatic' broadcasts the customers if they fit. The other two always shuffle, with the hot accounts salted.
+    'automatic' broadcasts the customers if they fit; the other two always shuffle, with the hot accounts salted.
+    ``executed_as`` names the join that ran, and ``row_checksum`` is equal where the joined rows are. ``skew_ratio`` is
+    the fullest task's rows over the mean of all tasks, empty ones included. For a shuffled join,
+    ``unsalted_skew_ratio`` tells what it would be without salt.
     """
     orders = read_orders(spark, data_dir, keep=[ROW_TAG])
-    customers = read_table(spark, data_dir, "customers").select("customer_id", F.lit(True).alias("known"))
-
-    def measure(strategy: str | None) -> DataFrame:
-        joined = join_lookup(orders, customers, ["customer_id"], spread_by=[ROW_TAG], strategy=strategy)
-        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.count("known").alias("known"))
-        return tasks.agg(
-            F.lit(strategy or "automatic").alias("strategy"),
-            total("rows").alias("joined_rows"),
-            total("known").alias("matched_rows"),
-            F.count("*").alias("task_count"),
-            (F.max("rows") / F.avg("rows")).alias("skew_ratio"),
-        )
-
-    return stacked(map(measure, (None, "merge", "shuffle_hash")))
+    customers = read_table(spark, data_dir, "customers").select("customer_id", "segment", F.lit(True).alias("known"))
+    partitions = shuffle_partitions(spark)
+    unsalted = partition_balance(orders, ["customer_id"], [partitions]).first().skew_ratio
+
+    def measure(strategy: str) -> tuple:
+        if strategy == "broadcast":
+            joined = orders.join(F.broadcast(customers), "customer_id", "left")
+            task_count = orders.rdd.getNumPartitions()
+        else:
+            joined = join_lookup(orders, customers, ["customer_id"], spread_by=[ROW_TAG], strategy=strategy)
+            task_count = partitions
+        checksum = F.bit_xor(F.xxhash64(*orders.columns, "segment", "known")).alias("checksum")
+        counts = F.count("*").alias("rows"), F.count("known").alias("known")
+        tasks = joined.groupBy(F.spark_partition_id()).agg(*counts, checksum)
+        rows, known, digest, fullest = tasks.agg(*totals("rows", "known"), F.bit_xor("checksum"), F.max("rows")).first()
+        ratio = fullest * task_count / rows if rows else None
+        return rows, known, digest, strategy, task_count, ratio, None if strategy == "broadcast" else unsalted
+
+    chosen = {"automatic": "broadcast" if fits_broadcast(customers) else "merge"} | {name: name for name in _SHUFFLED}
+    with overridden(spark, _FIXED_PARTITIONS):
+        measured = {strategy: measure(strategy) for strategy in set(chosen.values())}
+    return literal_table(
+        spark,
+        [(name, *measured[strategy]) for name, strategy in chosen.items()],
+        "strategy string, joined_rows long, matched_rows long, row_checksum long, executed_as string, "
+        "task_count long, skew_ratio double, unsalted_skew_ratio double",
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ordersieve.functions.columns import is_finite, or_zero
 from ordersieve.functions.days import moment
 from ordersieve.operators.joins import join_lookup
+from ordersieve.operators.ranking import lower_median
 from ordersieve.orders import COUNTRIES, read_orders
 from ordersieve.sources.sinks import overwrite
 from ordersieve.sources.tables import ROW_TAG, path_in, read_table
@@ -22,9 +23,6 @@ log = logging.getLogger(__name__)
 
 HELD_OUT = timedelta(hours=168)
 
-BIN_WIDTH = 0.002
-"""Amounts within this share of each other count as equal, which bounds the distinct amounts of a product."""
-
 HOME_WEIGHT = 3
 """What is usual for a home country counts as much as this many of the customer's own orders."""
 
@@ -90,16 +88,9 @@ def suggest_missing_country(spark: SparkSession, data_dir: str, output_root: str
 
 
 def _median_amounts(orders: DataFrame) -> DataFrame:
-    """The ``median`` of each product's histogram of amounts and, under the null product, that of all of them."""
-    rows = orders.select("product_id", F.floor(F.log1p("amount") / BIN_WIDTH).alias("bin"), "amount")
-    bins = rows.groupBy("product_id", "bin").agg(F.count("*").alias("rows"), F.min("amount").alias("amount"))
-    return (
-        bins.withColumn("product_id", F.explode(F.array_distinct(F.array("product_id", F.lit(None)))))
-        .groupBy("product_id", "bin")
-        .agg(F.sum("rows").alias("rows"), F.min("amount").alias("amount"))
-        .groupBy("product_id")
-        .agg(F.percentile("amount", 0.5, F.col("rows")).alias("median"))
-    )
+    """The exact ``median`` amount of each product and, under the null product, that of all rows."""
+    rows = orders.select(F.explode(F.array_distinct(F.array("product_id", F.lit(None)))).alias("product_id"), "amount")
+    return lower_median(rows, ["product_id"], "amount").withColumnRenamed("amount", "median")
 
 
 def _usual_shares(customers: DataFrame) -> Column:

@@ -17,9 +17,11 @@ FROM (SELECT order_id, count(*) AS invalid_rows, min(received_at) AS quarantined
 LEFT JOIN {LAST_APPLYING_CORRECTIONS} USING (order_id)
 """
 
+_TRIMMED = r"regexp_replace(country, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')"
+
 REPAIR_COUNTRY_SPELLING = f"""
 WITH spelled AS (
-    SELECT *, translate(upper(trim(country, ' ')), 'ＡＢＣＤＧＩＫＮＲＳＵ', 'ABCDGIKNRSU') AS code
+    SELECT *, translate(upper({_TRIMMED}), 'ＡＢＣＤＧＩＫＮＲＳＵ', 'ABCDGIKNRSU') AS code
     FROM orders_raw WHERE NOT {VALID}),
 repaired AS (
     SELECT order_id, customer_id, product_id, amount,

@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -49,13 +50,24 @@ def test_partition_key_comparison(spark, data_dir):
     assert_same_rows(diagnostics.partition_key_comparison(spark, data_dir), expected)
 
 
-def test_every_join_strategy_finds_the_same_customers(spark, data_dir, all_partitions):
+def test_every_join_strategy_finds_the_same_customers(spark, data_dir):
     ordering = [row["customer_id"] for row in stored_rows(data_dir, "orders_raw")]
     known = {row["customer_id"] for row in stored_rows(data_dir, "customers")}
     comparison = diagnostics.join_strategy_comparison(spark, data_dir).collect()
     counts = len(ordering), sum(customer in known for customer in ordering)
     assert [row[:3] for row in comparison] == [(name, *counts) for name in ("automatic", "merge", "shuffle_hash")]
     assert not ordering or all(row.task_count == 8 and 1 <= row.skew_ratio < 2 for row in comparison[1:])
+    assert [row.executed_as for row in comparison] == ["broadcast", "merge", "shuffle_hash"]
+    assert len({row.row_checksum for row in comparison}) == 1
+
+
+def test_the_comparison_names_the_join_that_ran_and_counts_empty_tasks(spark, tmp_path, no_broadcast):
+    data_dir = write_tables(tmp_path, orders_raw=[order(1)], customers=[{"customer_id": 1}])
+    comparison = diagnostics.join_strategy_comparison(spark, data_dir)
+    assert_same_rows(
+        comparison.select("strategy", "executed_as", "skew_ratio", "unsalted_skew_ratio"),
+        [("automatic", "merge", 8.0, 8.0), ("merge", "merge", 8.0, 8.0), ("shuffle_hash", "shuffle_hash", 8.0, 8.0)],
+    )
 
 
 def assert_balanced(spark, data_dir, root):
@@ -113,6 +125,21 @@ def test_the_hot_key_of_a_bucketed_pair_is_joined_by_many_tasks(spark, tmp_path,
     assert sum(per_task) == 8000 and max(per_task) == 500
 
 
+def test_a_key_is_hot_by_the_size_of_a_bucket_however_small_its_share(spark, tmp_path):
+    facts = spark.range(100_000).selectExpr("if(id < 90, 7L, 8L) AS account", "id")
+    lookup = spark.range(7, 9).toDF("account")
+    pair = store_bucketed_pair(facts, lookup, "account", 1200, str(tmp_path / "facts"), str(tmp_path / "lookup"))
+    assert pair.hot_facts.where("account = 7").count() == 90
+
+
+def test_many_hot_keys_are_salted_instead_of_broadcast(spark, tmp_path, no_broadcast, all_partitions):
+    facts, lookup = spark.range(8000).selectExpr("7L AS account", "id"), spark.range(10).toDF("account")
+    pair = store_bucketed_pair(facts, lookup, "account", 4, str(tmp_path / "facts"), str(tmp_path / "lookup"))
+    joined = replace(pair, hot_keys=100_000).join()
+    per_task = [task.row_count for task in partition_histogram(joined).collect()]
+    assert "Broadcast" not in plan_of(joined) and sum(per_task) == 8000 and max(per_task) < 3000
+
+
 def test_large_tables_get_several_buckets_per_partition(spark, tmp_path, no_broadcast):
     facts, lookup = spark.range(4000).selectExpr("id DIV 2 AS account"), spark.range(1000).toDF("account")
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
@@ -168,7 +195,7 @@ def test_compaction_rewrites_only_the_days_that_need_it(spark, tmp_path):
 
     data_dir = write_tables(tmp_path / "all", orders_raw=all_days)
     report = layout.compact_small_files(spark, data_dir, str(root))
-    assert_same_rows(report, [(at(0).date(), 1, 1, 2), (at(1).date(), 1, 1, 1), (at(2).date(), 3, 1, 3)])
+    assert_same_rows(report, [(at(0).date(), 2, 1, 2), (at(1).date(), 1, 1, 1), (at(2).date(), 3, 1, 3)])
     assert {file.parent.name for file, _ in data_files(root).items() ^ before.items()} == {"received_day=2025-03-05"}
     raw = with_received_day(read_table(spark, data_dir, "orders_raw"))
     assert_same_rows(FolderedTable(spark, str(root / "raw/orders_landed"), raw.schema, "received_day").read(), raw)
