@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ordersieve.jobs import all_jobs
 from ordersieve.operators.alignment import SchemaDriftError
 from ordersieve.orders import QUALITY_REPORT
-from ordersieve.plans.etl import DEFAULT_PARTITIONS, run_etl
-from ordersieve.plans.screening import QualityGateError
+from ordersieve.plans.etl import DEFAULT_PARTITIONS, Storage, run_etl
+from ordersieve.plans.incremental import DayGrewError
+from ordersieve.plans.screening import Policy, QualityGateError
 from ordersieve.session import build_session
 from ordersieve.sources.sinks import overwrite
 from ordersieve.sources.synthetic import FEED_SIZES, generate_orders, generate_products
@@ -42,8 +43,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (QualityGateError, SchemaDriftError) as error:
         log.error("%s", error)
         return 1
-    except AnalysisException as error:
-        log.error("%s", error.getMessage())
+    except (AnalysisException, DayGrewError) as error:
+        log.error("%s", error.getMessage() if isinstance(error, AnalysisException) else error)
         return 2
     return 0
 
@@ -79,7 +80,9 @@ def _publish(raw: DataFrame, products: DataFrame, options: argparse.Namespace) -
         products,
         options.output,
         options.partitions,
-        options.fail_fast,
+        policy=options.policy,
+        storage=options.storage,
+        audit=options.audit,
         strict_schema=options.strict_schema,
         renames=dict(options.rename),
     )
@@ -142,7 +145,11 @@ def _publishing_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--output", required=True, help="root of the four outputs")
     options.add_argument("--partitions", type=positive_number, default=DEFAULT_PARTITIONS, help="to regroup by product")
-    options.add_argument("--fail-fast", action="store_true", help="publish only the report if any check fails")
+    policy = options.add_mutually_exclusive_group()
+    policy.add_argument("--policy", type=Policy, choices=Policy, default=Policy.QUARANTINE, help="for rows that fail")
+    policy.add_argument("--fail-fast", dest="policy", action="store_const", const=Policy.FAIL_FAST, help="that policy")
+    options.add_argument("--storage", type=Storage, choices=Storage, default=Storage.NOWHERE, help="of reused orders")
+    options.add_argument("--audit", action="store_true", help="also store the feed, its drift and each row kept out")
     options.add_argument("--strict-schema", action="store_true", help="reject a feed that isn't in the expected schema")
     options.add_argument("--rename", type=rename_pair, action="append", default=[], metavar="OLD=NEW")
     return options

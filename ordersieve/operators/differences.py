@@ -11,11 +11,14 @@ def differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """
     compared = sorted(name for name in old.columns if name != key)
     before, after = (rows.select(key, F.struct(*compared).alias(side)) for rows, side in ((old, "old"), (new, "new")))
+    return changes(before.join(after, key, "full"), key)
+
+
+def changes(versions: DataFrame, key: str) -> DataFrame:
+    """``differences`` for rows that hold both versions already, as the structs ``old`` and ``new``; null is absent."""
     change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
+    compared = sorted(versions.schema["old"].dataType.names)
     differing = (F.when(~F.col("old")[name].eqNullSafe(F.col("new")[name]), name) for name in compared)
     changed_columns = F.when(change == "changed", F.array_compact(F.array(*differing)))
-    return (
-        before.join(after, key, "full")
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-        .select(key, change.alias("change"), changed_columns.alias("changed_columns"))
-    )
+    unequal = versions.where(~F.col("old").eqNullSafe(F.col("new")))
+    return unequal.select(key, change.alias("change"), changed_columns.alias("changed_columns"))

@@ -1,17 +1,18 @@
 """Orders that arrive more than once: which copies are discarded, where that matters, and that none goes missing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersieve.functions.columns import total
 from ordersieve.functions.days import newest_first
 from ordersieve.operators.dedup import keep_lowest
-from ordersieve.operators.differences import differences
+from ordersieve.operators.differences import changes
 from ordersieve.operators.joins import join_lookup
 from ordersieve.orders import (
     ORDER_FIELDS,
     SURVIVOR_ORDER,
-    clean,
     is_invalid,
     is_valid,
     read_arrivals,
@@ -20,26 +21,36 @@ from ordersieve.orders import (
 )
 from ordersieve.sources.sinks import overwrite
 from ordersieve.sources.tables import ROW_TAG, with_row_tag
-from ordersieve.sources.workspace import materialize, output_path, staged
+from ordersieve.sources.workspace import Scratch, materialize, output_path, scratch_space
 
 DUPLICATES = "quarantine/orders_duplicate"
 
 
-def duplicate_orders(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Store every copy that loses to its order's survivor, and tell whether it is an exact repeat of it.
+def repeated_rows(orders: DataFrame, scratch: Scratch) -> DataFrame:
+    """Of tagged rows, those whose order id, null included, comes more than once. That spares the others the work."""
+    repeated = scratch.store(orders.groupBy("order_id").count().where("count > 1").drop("count"))
+    return join_lookup(orders, repeated, ["order_id"], "semi", spread_by=[ROW_TAG], null_safe=True).drop(ROW_TAG)
+
+
+def discarded_copies(copies: DataFrame, order: Sequence[str], scratch: Scratch) -> DataFrame:
+    """All rows of each order id but one of the lowest by ``order``, and whether they are the ``same_as_survivor``.
 
     Numbering the copies in a window would send all copies of a hot order to one task. Instead each row looks up its
-    order's survivor, and only the few orders that repeat take part in that join.
+    order's survivor.
     """
-    version = F.struct(*SURVIVOR_ORDER)
-    with staged(_repeated_rows(spark, data_dir)) as stored:
-        copies = with_row_tag(stored)
-        chosen = survivors(copies).select("order_id", version.alias("survivor"), F.col(ROW_TAG).alias("survivor_tag"))
-        judged = join_lookup(copies, chosen, ["order_id"], "inner", spread_by=[ROW_TAG], null_safe=True)
-        discarded = judged.where(F.col(ROW_TAG) != F.col("survivor_tag")).select(
-            *ORDER_FIELDS, version.eqNullSafe(F.col("survivor")).alias("same_as_survivor")
-        )
-        return overwrite(discarded, output_path(spark, output_root, DUPLICATES))
+    tagged, version = with_row_tag(scratch.store(copies)), F.struct(*order)
+    lowest = keep_lowest(tagged, ["order_id"], order)
+    chosen = scratch.store(lowest.select("order_id", version.alias("survivor"), F.col(ROW_TAG).alias("survivor_tag")))
+    judged = join_lookup(tagged, chosen, ["order_id"], "inner", spread_by=[ROW_TAG], null_safe=True)
+    same = version.eqNullSafe(F.col("survivor")).alias("same_as_survivor")
+    return judged.where(F.col(ROW_TAG) != F.col("survivor_tag")).select(*copies.columns, same)
+
+
+def duplicate_orders(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Store every copy that loses to its order's survivor, and tell whether it is an exact repeat of it."""
+    with scratch_space(spark) as scratch:
+        copies = repeated_rows(read_orders(spark, data_dir, keep=[ROW_TAG]), scratch)
+        return overwrite(discarded_copies(copies, SURVIVOR_ORDER, scratch), output_path(spark, output_root, DUPLICATES))
 
 
 def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +60,11 @@ def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
     disputed = F.array_compact(F.array(*(F.when(differs(name), name) for name in sorted(SURVIVOR_ORDER))))
-    versions = _repeated_rows(spark, data_dir).where("order_id IS NOT NULL").groupBy(*ORDER_FIELDS).count()
-    return (
-        versions.groupBy("order_id")
-        .agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"), disputed.alias("differing_fields"))
-        .where("version_count > 1")
-    )
+    counts = F.sum("count").alias("row_count"), F.count("*").alias("version_count")
+    with scratch_space(spark) as scratch:
+        copies = repeated_rows(read_orders(spark, data_dir, keep=[ROW_TAG]).where("order_id IS NOT NULL"), scratch)
+        per_order = copies.groupBy(*ORDER_FIELDS).count().groupBy("order_id")
+        return materialize(per_order.agg(*counts, disputed.alias("differing_fields")).where("version_count > 1"))
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,12 +95,13 @@ def latest_valid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_rule_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated orders that would be added or changed by keeping the newest valid copy instead of the lowest one."""
-    return differences(clean(read_orders(spark, data_dir)), latest_valid_orders(spark, data_dir), "order_id")
+    """The curated orders that would be added or changed by keeping the newest valid copy instead of the lowest one.
 
-
-def _repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows whose order id, null included, comes more than once. Finding them first spares the others the work."""
-    orders = read_orders(spark, data_dir, keep=[ROW_TAG])
-    repeated = materialize(orders.groupBy("order_id").count().where("count > 1").drop("count"))
-    return join_lookup(orders, repeated, ["order_id"], "semi", spread_by=[ROW_TAG], null_safe=True).drop(ROW_TAG)
+    The rules can only differ for orders that repeat, and one aggregate over those picks the winner under both.
+    """
+    orders = read_orders(spark, data_dir, keep=["received_at", ROW_TAG]).where("order_id IS NOT NULL")
+    if_valid = F.when(is_valid(), F.struct(*SURVIVOR_ORDER))
+    newest = F.min(F.when(is_valid(), F.struct(newest_first("received_at"), if_valid.alias("copy"))))["copy"]
+    with scratch_space(spark) as scratch:
+        winners = survivors(repeated_rows(orders, scratch), measures=[newest.alias("new")])
+        return materialize(changes(winners.select("order_id", if_valid.alias("old"), "new"), "order_id"))

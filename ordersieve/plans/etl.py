@@ -2,13 +2,17 @@
 
 import logging
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
+from enum import StrEnum
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ordersieve.operators.alignment import align
 from ordersieve.operators.skew import partition_histogram
 from ordersieve.orders import KNOWN_RENAMES, ORDER_SCHEMA, REVENUE
+from ordersieve.plans.audit import Audit
 from ordersieve.plans.revenue import order_totals, revenue_by_country_category
 from ordersieve.plans.screening import Policy, publish
 from ordersieve.session import cached, concurrently
@@ -19,7 +23,24 @@ from ordersieve.sources.workspace import output_path
 log = logging.getLogger(__name__)
 
 DEFAULT_PARTITIONS = 20
-LOGGED_PARTITIONS = 200
+PARTITIONS_PER_LOG_LINE = 200
+
+
+class Storage(StrEnum):
+    """Where the aligned orders are kept between their uses. It never changes the outputs."""
+
+    NOWHERE = "nowhere"
+    """Read the feed again, which is the cheapest for Parquet."""
+    MEMORY = "memory"
+    DISK = "disk"
+    BOTH = "both"
+
+
+_LEVELS = {
+    Storage.MEMORY: StorageLevel.MEMORY_ONLY,
+    Storage.DISK: StorageLevel.DISK_ONLY,
+    Storage.BOTH: StorageLevel.MEMORY_AND_DISK,
+}
 
 
 def run_etl(
@@ -29,6 +50,9 @@ def run_etl(
     partitions: int = DEFAULT_PARTITIONS,
     fail_fast: bool = False,
     *,
+    policy: Policy = Policy.QUARANTINE,
+    storage: Storage = Storage.NOWHERE,
+    audit: bool = False,
     strict_schema: bool = False,
     renames: Mapping[str, str] | None = None,
     on_curated: Callable[[], None] = lambda: None,
@@ -36,17 +60,27 @@ def run_etl(
     """Overwrite all four outputs below ``output_root`` and return the stored revenue.
 
     Each output is replaced whole, so a run that stopped half-way is repaired by running it again. The revenue is
-    computed from the stored curated orders, so the two always agree and the feed is never cached.
+    computed from the stored curated orders, so the two always agree.
 
     :param partitions: into how many partitions the orders are regrouped by product for the lookup. What travels is each
         product's totals, not its rows, so a hot product can't overload a task.
-    :param fail_fast: if any check fails, write only the quality report and raise ``QualityGateError``.
+    :param fail_fast: short for that policy: if any check fails, write only the report and raise ``QualityGateError``.
+    :param policy: what to do about rows that fail a check.
+    :param storage: where to keep the aligned orders between their uses, if the feed is costly to read.
+    :param audit: also store the untouched feed, its drift, and every row that isn't curated with the reason why.
     :param strict_schema: if the feed isn't in the expected schema, write nothing and raise ``SchemaDriftError``.
     :param renames: old column names, and the expected columns that they stand in for.
     :param on_curated: called once the orders are published and before the revenue is, e.g. to start their consumers.
     """
     orders = align(raw, ORDER_SCHEMA, renames=renames, strict=strict_schema)
-    curated = publish(orders, output_root, Policy.FAIL_FAST if fail_fast else Policy.QUARANTINE)
+    policy, level = Policy.FAIL_FAST if fail_fast else Policy(policy), _LEVELS.get(Storage(storage))
+    if audit:
+        trail = Audit(raw, output_root, renames)
+        orders = align(trail.archive, ORDER_SCHEMA, renames=renames)
+    with cached(orders, level) if level else nullcontext():
+        curated = publish(orders, output_root, policy)
+    if audit:
+        trail.explain(curated, cleaned=policy != Policy.CONTINUE)
     on_curated()
     with cached(order_totals(curated, "product_id", "country").repartition(partitions, "product_id")) as regrouped:
         revenue = revenue_by_country_category(regrouped, products).orderBy(F.desc("total_amount"))
@@ -76,6 +110,7 @@ def orders_etl_drifted_feed(
 
 
 def _log_partitions(when: str, histogram: list[Row]) -> None:
-    fullest = sorted(histogram, key=lambda partition: -partition.row_count)[:LOGGED_PARTITIONS]
-    counts = dict(sorted(fullest))
-    log.info("clean orders in the fullest %d of %d partitions %s: %s", len(fullest), len(histogram), when, counts)
+    counts = sorted(histogram)
+    for first in range(0, max(len(counts), 1), PARTITIONS_PER_LOG_LINE):
+        line = dict(counts[first : first + PARTITIONS_PER_LOG_LINE])
+        log.info("clean orders in %d partitions %s: %s", len(counts), when, line)

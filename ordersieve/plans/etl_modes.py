@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersieve.operators.alignment import SchemaDriftError
-from ordersieve.orders import CURATED, FEEDS, QUALITY_REPORT, QUARANTINE, REVENUE, read_orders
-from ordersieve.plans.etl import run_etl
+from ordersieve.orders import CURATED, FEEDS, KNOWN_RENAMES, QUALITY_REPORT, QUARANTINE, REVENUE, read_orders
+from ordersieve.plans.audit import read_trail
+from ordersieve.plans.etl import Storage, run_etl
 from ordersieve.plans.screening import Policy, QualityGateError, publish
 from ordersieve.session import concurrently
 from ordersieve.sources import filesystem
-from ordersieve.sources.tables import literal_table, path_in, read_table
-from ordersieve.sources.workspace import output_path
+from ordersieve.sources.tables import literal_table, path_in, read_table, stacked
+from ordersieve.sources.workspace import materialize, output_path
 
 
 def orders_etl_fail_fast(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -77,6 +78,32 @@ def quality_policy_runs(spark: SparkSession, data_dir: str, output_root: str | N
     return literal_table(spark, runs, "policy_name string, stopped boolean, published_rows long, quarantined_rows long")
 
 
+def orders_etl_with_policy(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, storage: str = Storage.NOWHERE
+) -> DataFrame:
+    """Run the whole job into one root under each policy in turn; returns the revenue and quarantine size of each.
+
+    A run that fail-fast stops has no rows.
+    """
+    root, revenues = output_path(spark, output_root), []
+    raw, products = read_table(spark, data_dir, "orders_raw"), read_table(spark, data_dir, "products")
+    for policy in (Policy.FAIL_FAST, Policy.QUARANTINE, Policy.DROP, Policy.CONTINUE):
+        with suppress(QualityGateError):
+            revenue = run_etl(raw, products, root, policy=policy, storage=Storage(storage))
+            quarantined = F.lit(*_stored_rows(spark, root, QUARANTINE)).cast("long").alias("quarantined_rows")
+            # The next run overwrites the revenue.
+            revenues.append(materialize(revenue.select(F.lit(policy.value).alias("policy_name"), "*", quarantined)))
+    return stacked(revenues)
+
+
+def orders_etl_audit_trail(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Run the audited job on the older system's export; returns each row that it kept out, as sent and with a reason."""
+    root = output_path(spark, output_root)
+    legacy, products = read_table(spark, data_dir, "orders_legacy"), read_table(spark, data_dir, "products")
+    run_etl(legacy, products, root, audit=True, renames=KNOWN_RENAMES)
+    return read_trail(spark, root)
+
+
 def orders_etl_restart(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Rehearse recovery: rerun the job over the outputs of an older and a half-finished run, and count them."""
     root = output_path(spark, output_root)

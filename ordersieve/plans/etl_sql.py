@@ -1,6 +1,16 @@
 """The results of ``etl`` and ``etl_modes`` in DuckDB SQL."""
 
-from ordersieve.orders_sql import ALIGNED_LEGACY, CLEAN, FAILED_TOTAL, VALID, clean, revenue
+from ordersieve.orders_sql import (
+    ALIGNED_LEGACY,
+    CLEAN,
+    FAILED_TOTAL,
+    SURVIVOR_ORDER,
+    VALID,
+    amount_from,
+    clean,
+    id_from,
+    revenue,
+)
 from ordersieve.plans.drift_sql import SCHEMA_DRIFT_REPORT
 
 ORDERS_ETL = revenue(CLEAN)
@@ -46,3 +56,24 @@ UNION ALL SELECT 'quarantine/orders_invalid', count(*) FROM orders_raw WHERE NOT
 UNION ALL SELECT 'quality/dq_report', 8
 UNION ALL SELECT 'aggregates/revenue_by_country_category', count(*) FROM ({ORDERS_ETL})
 """
+
+ORDERS_ETL_WITH_POLICY = f"""
+SELECT 'fail_fast' AS policy_name, *, 0::BIGINT AS quarantined_rows FROM ({revenue("orders_raw")})
+WHERE (SELECT {FAILED_TOTAL} FROM orders_raw) = 0
+UNION ALL SELECT 'quarantine', *, (SELECT count(*) FROM orders_raw WHERE NOT {VALID}) FROM ({ORDERS_ETL})
+UNION ALL SELECT 'drop', *, 0 FROM ({ORDERS_ETL})
+UNION ALL SELECT 'continue', *, 0 FROM ({revenue("orders_raw")})
+"""
+
+ORDERS_ETL_AUDIT_TRAIL = f"""
+WITH sent AS (
+    SELECT order_id, cust_id AS customer_id, {id_from("product_id")} AS product_id, {amount_from("amount")} AS amount,
+           country, orders_legacy.product_id AS product_id_text, orders_legacy.amount AS amount_text
+    FROM orders_legacy)
+SELECT *, CASE WHEN product_id IS NULL AND product_id_text IS NOT NULL OR amount IS NULL AND amount_text IS NOT NULL
+               THEN 'unreadable' WHEN NOT {VALID} THEN 'invalid'
+               WHEN row_number() OVER copies > 1 THEN 'duplicate' END AS reason
+FROM sent
+WINDOW copies AS (PARTITION BY order_id ORDER BY {SURVIVOR_ORDER}, amount_text NULLS LAST, product_id_text NULLS LAST)
+QUALIFY reason IS NOT NULL
+"""

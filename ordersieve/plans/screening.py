@@ -22,6 +22,7 @@ from ordersieve.orders import (
     survivors,
 )
 from ordersieve.session import concurrently
+from ordersieve.sources import filesystem
 from ordersieve.sources.sinks import overwrite
 from ordersieve.sources.tables import literal_table, path_in
 from ordersieve.sources.workspace import output_path
@@ -54,16 +55,21 @@ def publish(orders: DataFrame, output_root: str, policy: Policy = Policy.QUARANT
     """Overwrite the quality report of aligned orders and, as the policy says, the curated orders and the quarantine.
 
     Returns the stored curated orders. The report is delivered under every policy, also when fail-fast raises
-    ``QualityGateError``.
+    ``QualityGateError``. A policy that keeps no quarantine empties that of an earlier run.
     """
     match Policy(policy):
-        case Policy.DROP | Policy.QUARANTINE:
-            return _publish_clean(orders, output_root, keep_invalid=policy == Policy.QUARANTINE)
+        case Policy.QUARANTINE:
+            return _publish_clean(orders, output_root, keep_invalid=True)
         case Policy.FAIL_FAST:
             return _publish_if_faultless(orders, output_root)
+        case Policy.DROP:
+            curated = _publish_clean(orders, output_root, keep_invalid=False)
         case Policy.CONTINUE:
             _store_report(check_report(orders, ALL_CHECKS), output_root)
-            return overwrite(orders, path_in(output_root, CURATED))
+            curated = overwrite(orders, path_in(output_root, CURATED))
+    if filesystem.exists(orders.sparkSession, quarantine := path_in(output_root, QUARANTINE)):
+        overwrite(orders.limit(0), quarantine)
+    return curated
 
 
 def curated_orders(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:

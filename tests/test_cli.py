@@ -41,6 +41,15 @@ def test_a_gate_ends_the_run_with_status_1(generated, tmp_path, caplog, flag, re
     assert not (tmp_path / CURATED).exists()
 
 
+def test_each_policy_replaces_all_that_the_last_one_left(spark, generated, tmp_path):
+    runs = [("quarantine", 0, 99_772, 228), ("fail_fast", 1, 99_772, 228), ("drop", 0, 99_772, 0)]
+    for policy, status, *counts in [*runs, runs[0], ("continue", 0, 100_000, 0)]:
+        flags = ["--storage", "disk", "--audit"] if policy == "continue" else []
+        assert main(etl_command(generated, tmp_path, "--policy", policy, *flags)) == status
+        assert [spark.read.parquet(str(tmp_path / output)).count() for output in (CURATED, QUARANTINE)] == counts
+        assert spark.read.parquet(str(tmp_path / REVENUE)).selectExpr("sum(order_count)").first()[0] == counts[0]
+
+
 def test_any_job_can_be_listed_and_run(spark, generated, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "approx_hot_keys" in capsys.readouterr().out

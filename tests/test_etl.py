@@ -1,6 +1,7 @@
 """What the batch job stores, logs and refuses."""
 
 import logging
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,9 +10,9 @@ from ordersieve.operators.alignment import SchemaDriftError
 from ordersieve.operators.skew import partition_histogram
 from ordersieve.orders import CURATED, QUALITY_REPORT, QUARANTINE, REVENUE, clean, read_orders
 from ordersieve.orders_sql import ALIGNED_LEGACY, FIELDS, VALID
-from ordersieve.plans import etl_sql, screening_sql
+from ordersieve.plans import audit, etl, etl_sql, screening_sql
 from ordersieve.plans.duplicates import latest_valid_orders
-from ordersieve.plans.etl import orders_etl, orders_etl_drifted_feed, run_etl
+from ordersieve.plans.etl import Storage, orders_etl, orders_etl_drifted_feed, run_etl
 from ordersieve.plans.etl_modes import orders_etl_restart, quality_policy_runs
 from ordersieve.plans.ingest import consolidate_order_feeds
 from ordersieve.plans.screening import Policy, QualityGateError
@@ -61,6 +62,50 @@ def test_the_job_logs_what_it_does_sorts_the_revenue_and_frees_its_cache(spark,
     assert f"after regrouping by product_id: {regrouped}" in caplog.text
 
 
+def test_every_filled_partition_is_logged(spark, tmp_path, caplog):
+    data_dir = write_tables(tmp_path / "data", orders_raw=[order(number, product_id=number) for number in range(4000)])
+    raw, products = read_table(spark, data_dir, "orders_raw"), read_table(spark, data_dir, "products")
+    with caplog.at_level(logging.INFO, "ordersieve"):
+        run_etl(raw, products, str(tmp_path / "output"), partitions=300)
+    logged = dict(re.findall(r"(\d+): (\d+)", " ".join(line for line in caplog.messages if "after regrouping" in line)))
+    assert len(logged) == 300 and sum(map(int, logged.values())) == 4000
+
+
+@pytest.mark.parametrize(
+    ("storage", "memory", "disk"), [(Storage.MEMORY, True, False), (Storage.DISK, False, True), (Storage.BOTH, True, True)]
+)
+def test_where_the_orders_are_kept_changes_no_output(spark, awkward_dir, tmp_path, monkeypatch, storage, memory, disk):
+    publish, levels = etl.publish, []
+
+    def note_level_and_publish(orders, *arguments):
+        levels.append((orders.storageLevel.useMemory, orders.storageLevel.useDisk))
+        return publish(orders, *arguments)
+
+    monkeypatch.setattr(etl, "publish", note_level_and_publish)
+    raw, products = read_table(spark, awkward_dir, "orders_raw"), read_table(spark, awkward_dir, "products")
+    run_etl(raw, products, str(tmp_path), storage=storage)
+    assert levels == [(memory, disk)] and spark._jsparkSession.sharedState().cacheManager().isEmpty()
+    assert_outputs_are_complete(spark, tmp_path, awkward_dir)
+
+
+def test_an_audited_run_tells_what_became_of_every_row(spark, tmp_path):
+    sent = [(1, "5"), (1, "5"), (1, "5.0"), (2, "12,50"), (3, "-1"), (3, "7")]
+    rows = [{"order_id": number, "cust_id": 9, "product_id": "1", "amount": text, "country": "UK"} for number, text in sent]
+    data_dir, root = write_tables(tmp_path / "data", orders_legacy=rows), str(tmp_path / "output")
+    legacy, products = read_table(spark, data_dir, "orders_legacy"), read_table(spark, data_dir, "products")
+    run_etl(legacy, products, root, audit=True, renames={"cust_id": "customer_id"})
+
+    reasons = "duplicate", "duplicate", "unreadable", "invalid", "duplicate"
+    trail = audit.read_trail(spark, root).select("order_id", "amount_text", "reason")
+    assert_same_rows(trail, [(*row, reason) for row, reason in zip(sent[1:], reasons)])
+    assert_same_rows(spark.read.parquet(f"{root}/{audit.ARCHIVE}"), legacy)
+    drift = spark.read.parquet(f"{root}/{audit.DRIFT_REPORT}").select("sent_column", "change")
+    changes = {"cust_id": "renamed", "product_id": "converted", "amount": "converted"}
+    assert dict(drift.collect()) == changes | {"ship_to": "dropped", "tags": "dropped"}
+    with pytest.raises(audit.AuditError, match="6 rows were archived"):
+        audit.Audit(legacy, root, None).explain(legacy.limit(1), cleaned=True)
+
+
 def test_fail_fast_delivers_the_report_and_touches_nothing_else(spark, tmp_path):
     faulty = [order(1), order(1), order(2, customer_id=None, amount=-1.0, country="??")]
     data_dir = write_tables(tmp_path / "data", orders_store=[order(1)], orders_raw=faulty)
