@@ -25,7 +25,7 @@ def components(links: DataFrame, scratch: Scratch, links_per_task: int = LINKS_P
     if links.count() <= links_per_task:
         return scratch.store(map_batches(links.coalesce(1), _finish, "doc_id long, component_id long"))
     hooks = links.groupBy("doc_id").agg(F.min("partner_id").alias("component_id"))
-    merged = scratch.store(chain_ends(hooks, "doc_id", "component_id"))
+    merged = chain_ends(hooks, "doc_id", "component_id", scratch.store)
     moved = relabelled(relabelled(links, merged, "doc_id"), merged, "partner_id").where("doc_id != partner_id")
     ends = F.greatest("doc_id", "partner_id").alias("doc_id"), F.least("doc_id", "partner_id").alias("partner_id")
     further = components(scratch.store(moved.select(*ends).distinct()), scratch, links_per_task)
