@@ -69,8 +69,7 @@ class BlockIndex:
 
         rows, columns = np.nonzero(best > self._no_key)
         scores, tie_breaks = best[rows, columns] // self._count, best[rows, columns] % self._count
-        scores = np.clip(scores, _LONGS.min, _LONGS.max).astype(np.int64)
-        return query_ids[rows], self._ids_descending[tie_breaks.astype(np.int64)], scores
+        return query_ids[rows], self._ids_descending[tie_breaks.astype(np.int64)], scores.astype(np.int64)
 
     def _score(self, blocks: np.ndarray, query_ids: np.ndarray, queries: np.ndarray) -> np.ndarray:
         self.blocks_scored += blocks.size
@@ -80,4 +79,6 @@ class BlockIndex:
         return keys.reshape(len(queries), -1)
 
     def _keys(self, scores: np.ndarray, tie_breaks: np.ndarray) -> np.ndarray:
+        if self._key_type is object:
+            scores = np.clip(scores, _LONGS.min, _LONGS.max)
         return scores.astype(self._key_type) * self._count + tie_breaks

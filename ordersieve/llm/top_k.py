@@ -42,8 +42,7 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int, segment_components: int =
 
     Both sides have a ``vec_id`` and a ``vector`` of longs; other columns are ignored. A query never finds its own id,
     and ties go to the smaller id. A shorter vector continues with zeros. Rows with a null id, vector or component take
-    no part, and of the rows of one id only the greatest vector does. A score beyond a long is ranked exactly, and
-    reported as the nearest long.
+    no part, and of the rows of one id only the greatest vector does. A score beyond a long counts as the nearest long.
     """
     segments, segment_count = _in_cells(rows, segment_components, indexed=True)
     batches, batch_count = _in_cells(queries, math.ceil(segment_components / 100), indexed=False)
