@@ -20,9 +20,12 @@ from ordersieve.llm.words import Sequences, bare_words
 STRIDE = 12
 PASSAGE_WORDS = 2 * STRIDE
 
-TERMS = 1 << 15
+TERMS = 1 << 14
 """Words are hashed to this many terms. Term 0 fills up the last passage of a text, and weighs nothing."""
 
+_IDF_POWER = 1.5
+"""In passages this short, plain IDF would let a few repeated function words make unrelated ones look alike."""
+
 _OVERSAMPLING = 16
 _POWER_ITERATIONS = 2
 _PASSAGES_AT_ONCE = 128
@@ -42,8 +45,10 @@ class TermWeights:
     idf: np.ndarray
     passages: int
     """How many passages the corpus has."""
-    typical_norm: float
-    """About the length of a passage's TF-IDF vector."""
+
+    def products(self, terms: np.ndarray, other_terms: np.ndarray) -> np.ndarray:
+        """The inner products of the TF-IDF vectors of two lists of passages, row by row."""
+        return ((terms[:, :, None] == other_terms[:, None, :]).sum(axis=2) * self.idf[terms] ** 2).sum(axis=1)
 
     def norms(self, terms: np.ndarray) -> np.ndarray:
         """The lengths of passages' TF-IDF vectors. The n-th copy of a term adds 2n - 1 to its squared frequency."""
@@ -79,9 +84,9 @@ def term_weights(texts: DataFrame) -> TermWeights:
 
     (holders,) = summarize(texts, tallies, _added) or [np.zeros(TERMS, np.int64)]
     passages = int(holders[0])
-    idf = (np.log((passages + 1) / (holders + 1)) + 1).astype(np.float32)
+    idf = (np.log((passages + 1) / (holders + 0.5)) ** _IDF_POWER).astype(np.float32)
     idf[0] = 0
-    return TermWeights(idf, passages, max(float(np.sqrt(holders @ idf**2 / (passages + 1))), 1.0))
+    return TermWeights(idf, passages)
 
 
 def leading_directions(texts: DataFrame, weights: TermWeights, rank: int) -> np.ndarray:
