@@ -4,7 +4,7 @@ The rows are range-partitioned into slices. Each slice learns how much lies befo
 counts on by itself. The sliced rows are a full working copy; pass a ``scratch`` space to have it removed after use.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -48,8 +48,10 @@ def with_running_total(
     return _count_on(rows, slices, order, weight).select(*frame.columns, "weight_before", "weight_overall")
 
 
-def lower_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Per group with n non-null values, the ``value`` at place n / 2, rounded up."""
+def lower_median(
+    rows: DataFrame, group: Sequence[str], value: str, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """Per group with n non-null values, the ``value`` at place n / 2, rounded up. Only this is kept, by ``store``."""
     counts = rows.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count("*").alias("_copies"))
 
     def holds_middle(before: str, weight: str) -> Column:
@@ -59,7 +61,7 @@ def lower_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame
         counts, slices = _slice(counts, group, [value], "_copies", scratch)
         middle_slices = slices.where(holds_middle("_slice_before", "_slice_weight"))
         candidates = _count_on(counts, middle_slices, [value], "_copies")
-        return materialize(candidates.where(holds_middle("weight_before", "_copies")).select(*group, value))
+        return store(candidates.where(holds_middle("weight_before", "_copies")).select(*group, value))
 
 
 def _slice(

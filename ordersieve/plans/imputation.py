@@ -17,7 +17,7 @@ from ordersieve.operators.ranking import lower_median
 from ordersieve.orders import COUNTRIES, read_orders
 from ordersieve.sources.sinks import overwrite
 from ordersieve.sources.tables import ROW_TAG, path_in, read_table
-from ordersieve.sources.workspace import materialize, output_path
+from ordersieve.sources.workspace import output_path, staged
 
 log = logging.getLogger(__name__)
 
@@ -68,13 +68,19 @@ def suggest_missing_country(spark: SparkSession, data_dir: str, output_root: str
         .agg(*(F.count_if(F.col("country") == country).alias(country) for country in COUNTRIES))
     )
     homes = read_table(spark, data_dir, "customers").where(F.col("home_country").isin(*COUNTRIES))
-    customers = materialize(history.join(homes.select("customer_id", "home_country"), "customer_id", "full"))
+    with staged(history.join(homes.select("customer_id", "home_country"), "customer_id", "full")) as customers:
+        suggestions = _likeliest_countries(orders.where(F.col("recent") | ~labelled), customers)
+        stored = overwrite(suggestions, output_path(spark, output_root, "suggestions/order_country"))
+    _report("accuracy", stored.where(labelled), (F.col("country") == F.col("suggested_country")).cast("int"))
+    return stored
+
 
+def _likeliest_countries(orders: DataFrame, customers: DataFrame) -> DataFrame:
     usual = _usual_shares(customers)
     weights = F.array(*(or_zero(country) + usual[index] * HOME_WEIGHT for index, country in enumerate(COUNTRIES)))
-    wanted = join_lookup(orders.where(F.col("recent") | ~labelled), customers, ["customer_id"], spread_by=[ROW_TAG])
+    weighed = join_lookup(orders, customers, ["customer_id"], spread_by=[ROW_TAG]).withColumn("weights", weights)
     best = F.array_max("weights")
-    suggestions = wanted.withColumn("weights", weights).select(
+    return weighed.select(
         "order_id",
         "customer_id",
         "received_at",
@@ -82,9 +88,6 @@ def suggest_missing_country(spark: SparkSession, data_dir: str, output_root: str
         F.element_at(F.lit(list(COUNTRIES)), F.array_position("weights", best).cast("int")).alias("suggested_country"),
         (best / sum(F.col("weights")[index] for index in range(len(COUNTRIES)))).alias("confidence"),
     )
-    stored = overwrite(suggestions, output_path(spark, output_root, "suggestions/order_country"))
-    _report("accuracy", stored.where(labelled), (F.col("country") == F.col("suggested_country")).cast("int"))
-    return stored
 
 
 def _median_amounts(orders: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from ordersieve.operators.skew import SUMMARY_TASKS
 from ordersieve.orders import ID_FIELDS, clean, read_orders
 from ordersieve.sources.sinks import replace_folders
 from ordersieve.sources.tables import literal_table, read_table, stacked
-from ordersieve.sources.workspace import materialize, output_path, staged
+from ordersieve.sources.workspace import materialize, output_path, scratch_space
 
 SKETCH_PRECISION = 14
 """A HyperLogLog sketch of 2 ** 14 registers takes at most 16 KiB and has a standard error of 0.8%."""
@@ -47,9 +47,10 @@ def amount_outliers(spark: SparkSession, data_dir: str, factor: int = 100) -> Da
 
     Far means more than ``factor`` times the median of the product's positive, finite amounts.
     """
-    with staged(clean(read_orders(spark, data_dir))) as orders:
+    with scratch_space(spark) as scratch:
+        orders = scratch.store(clean(read_orders(spark, data_dir)))
         priced = orders.where(is_finite("amount") & (F.col("amount") > 0))
-        usual = lower_median(priced, ["product_id"], "amount").withColumnRenamed("amount", "median_amount")
+        usual = lower_median(priced, ["product_id"], "amount", scratch.store).toDF("product_id", "median_amount")
         compared = join_lookup(orders, usual, ["product_id"], spread_by=["order_id"])
         return materialize(compared.where(~is_finite("amount") | (F.col("amount") > F.col("median_amount") * factor)))
 

@@ -11,6 +11,9 @@ from tests.feeds import awkward_tables, write_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # The tests run thousands of tiny jobs, for which the JVM's optimizing compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # For the tests that make stages fail: allow retries, and keep the status tracker current.
         "spark.stage.maxConsecutiveAttempts": "50",

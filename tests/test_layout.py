@@ -57,7 +57,8 @@ def test_every_join_strategy_finds_the_same_customers(spark, data_dir):
     counts = len(ordering), sum(customer in known for customer in ordering)
     assert [row[:3] for row in comparison] == [(name, *counts) for name in ("automatic", "merge", "shuffle_hash")]
     assert not ordering or all(row.task_count == 8 and 1 <= row.skew_ratio < 2 for row in comparison[1:])
-    assert [row.executed_as for row in comparison] == ["broadcast", "merge", "shuffle_hash"]
+    automatic = "merge" if spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1" else "broadcast"
+    assert [row.executed_as for row in comparison] == [automatic, "merge", "shuffle_hash"]
     assert len({row.row_checksum for row in comparison}) == 1
 
 

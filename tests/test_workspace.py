@@ -49,12 +49,14 @@ def test_concurrent_actions_keep_the_callers_job_description(spark):
 
 
 @pytest.mark.parametrize("name", ["ranked_orders_export", "amount_outliers", "revenue_by_merged_customer"])
-def test_a_job_leaves_only_the_files_that_its_result_reads(spark, awkward_dir, name):
-    materialize(spark.range(1))
-    folder = Path(urlparse(shared_folder(spark)).path)
-    before = set(folder.rglob("part-*"))
+def test_a_job_leaves_only_the_files_that_its_result_reads(spark, awkward_dir, tmp_path, monkeypatch, name):
+    shared_folder(spark)
+    monkeypatch.setattr("ordersieve.sources.workspace.shared_folder", lambda _: str(tmp_path))
+    checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(checkpoints.rglob("part-*"))
     result = all_jobs()[name](spark, awkward_dir)
-    assert set(folder.rglob("part-*")) - before <= {Path(urlparse(file).path) for file in result.inputFiles()}
+    left = {*tmp_path.rglob("part-*"), *checkpoints.rglob("part-*")} - before
+    assert left and left <= {Path(urlparse(file).path) for file in result.inputFiles()}
 
 
 def test_a_session_takes_its_number_of_shuffle_partitions(spark):
