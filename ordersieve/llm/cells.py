@@ -24,18 +24,17 @@ Arrays = Sequence[np.ndarray]
 MERGED_AT_ONCE = 256
 """No task merges more than about this many summaries."""
 
-_ARRAY_HEADER = struct.Struct("<3sQQ")
-"""An array's type code, and its size in bytes before and after compression."""
+_ARRAY_HEADER = struct.Struct("<3sQQQ")
+"""An array's type code and length, and its size in bytes before and after compression."""
 
 
 def pack(*arrays: np.ndarray) -> bytes:
     """A cell of flat numeric arrays."""
     parts = []
     for array in map(np.ascontiguousarray, arrays):
-        plain = array.reshape(-1).view(np.uint8).reshape(-1, array.itemsize)
-        # Signed integers are mostly small, so their high bytes compress best when they lie together.
-        squeezed = pa.compress((plain.T if array.dtype.kind == "i" else plain).tobytes(), "zstd", asbytes=True)
-        parts += _ARRAY_HEADER.pack(array.dtype.str.encode(), array.nbytes, len(squeezed)), squeezed
+        plain = _byte_planes(array.ravel()) if array.dtype.kind == "i" else array
+        squeezed = pa.compress(plain.tobytes(), "zstd", asbytes=True)
+        parts += _ARRAY_HEADER.pack(array.dtype.str.encode(), array.size, plain.nbytes, len(squeezed)), squeezed
     return b"".join(parts)
 
 
@@ -43,10 +42,10 @@ def unpack(cell: bytes | pa.Scalar) -> list[np.ndarray]:
     """The arrays of a cell."""
     rest, arrays = memoryview(cell.as_buffer() if isinstance(cell, pa.Scalar) else cell), []
     while rest:
-        code, size, stored = _ARRAY_HEADER.unpack_from(rest)
+        code, length, size, stored = _ARRAY_HEADER.unpack_from(rest)
         kind, rest = np.dtype(code.decode()), rest[_ARRAY_HEADER.size :]
         plain = np.frombuffer(pa.decompress(rest[:stored], size, "zstd"), np.uint8)
-        arrays.append((plain.reshape(kind.itemsize, -1).T.ravel() if kind.kind == "i" else plain).view(kind))
+        arrays.append(_from_byte_planes(plain, kind, length) if kind.kind == "i" else plain.view(kind))
         rest = rest[stored:]
     return arrays
 
@@ -89,3 +88,16 @@ def summarize(
             cells = scratch.store(fold_cells(cells.repartition(count, F.col("_metadata.file_name")).select("cell")))
         last = fold_cells(cells.coalesce(1)).collect()
     return unpack(last[0].cell) if last else None
+
+
+def _byte_planes(numbers: np.ndarray) -> np.ndarray:
+    """All lowest bytes, then all second bytes, and so on as far as any number needs. Small numbers compress well so."""
+    used = (int(numbers.view(f"<u{numbers.itemsize}").max(initial=0)).bit_length() + 7) // 8
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T[:used]
+
+
+def _from_byte_planes(planes: np.ndarray, kind: np.dtype, length: int) -> np.ndarray:
+    numbers = np.zeros((length, kind.itemsize), np.uint8)
+    for place, plane in enumerate(planes.reshape(-1, max(length, 1))):
+        numbers[:, place] = plane
+    return numbers.ravel().view(kind)

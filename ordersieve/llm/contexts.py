@@ -116,36 +116,41 @@ class Contexts:
         return states
 
 
-class Distributions:
-    """The smoothed next-word probabilities for the pairs of one shard.
+class Shard:
+    """The counts of the pairs that were dealt to one shard."""
 
-    A context with n tokens of t distinct words leaves t / (n + t) to its parent (Witten and Bell). The root adds half a
-    count to every word, and to one more that stands for all unknown words.
-    """
-
-    def __init__(self, contexts: Contexts, followers: np.ndarray, pairs: Pairs):
-        self._contexts, self._followers = contexts, followers
+    def __init__(self, contexts: Contexts, pairs: Pairs):
+        self._contexts = contexts
         self._index, self._counts = pd.Index(combine(pairs.words, pairs.states)), np.append(pairs.counts, 0)
 
-    def word_counts(self, words: np.ndarray) -> np.ndarray:
-        own = self._contexts.of_words(words)
-        return np.where(own > 0, self._contexts.counts[own], self._count(np.zeros_like(own), words))
-
-    def probabilities(self, states: np.ndarray, words: np.ndarray, left_out: int = 0) -> np.ndarray:
-        """With ``left_out`` 1, the probabilities of training tokens as if each had been held out."""
+    def suffix_counts(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """How often each word follows each suffix of its state: a row per length of the suffix, from 0."""
         contexts, states = self._contexts, states.copy()
-        found, remaining = np.zeros(len(words)), np.ones(len(words))
+        counts, own = np.zeros((contexts.depths[-1] + 1, len(words)), np.int64), contexts.of_words(words)
         while len(deep := np.flatnonzero(states)):
-            here = states[deep]
-            per_count = remaining[deep] / (contexts.counts[here] - left_out + self._followers[here])
-            found[deep] += per_count * (self._count(here, words[deep]) - left_out)
-            remaining[deep], states[deep] = per_count * self._followers[here], contexts.parents[here]
-        counts = self.word_counts(words) - left_out
-        return found + remaining * root_probabilities(counts, contexts.counts[0] - left_out, self._followers[0])
+            counts[contexts.depths[states[deep]], deep] = self._count(states[deep], words[deep])
+            states[deep] = contexts.parents[states[deep]]
+        counts[0] = contexts.counts[own]
+        counts[0, own == 0] = self._count(states[own == 0], words[own == 0])
+        return counts
 
     def _count(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
         return self._counts[self._index.get_indexer(combine(words, states))]
 
 
-def root_probabilities(counts: np.ndarray, tokens: int, vocabulary: int) -> np.ndarray:
-    return (counts + 0.5) / (tokens + 0.5 * (vocabulary + 1))
+def probabilities(
+    contexts: Contexts, followers: np.ndarray, states: np.ndarray, suffix_counts: np.ndarray, left_out: int = 0
+) -> np.ndarray:
+    """The smoothed probabilities of words after these states; with ``left_out`` 1, as if each hadn't been counted.
+
+    A context with n tokens of t distinct words, its ``followers``, leaves t / (n + t) to its parent (Witten and Bell).
+    The root adds half a count to every word, and to one more that stands for all unknown words.
+    """
+    states, found, remaining = states.copy(), np.zeros(len(states)), np.ones(len(states))
+    while len(deep := np.flatnonzero(states)):
+        here = states[deep]
+        per_count = remaining[deep] / (contexts.counts[here] - left_out + followers[here])
+        found[deep] += per_count * (suffix_counts[contexts.depths[here], deep] - left_out)
+        remaining[deep], states[deep] = per_count * followers[here], contexts.parents[here]
+    all_counts = contexts.counts[0] - left_out + 0.5 * (followers[0] + 1)
+    return found + remaining * (suffix_counts[0] - left_out + 0.5) / all_counts

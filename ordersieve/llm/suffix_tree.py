@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 from ordersieve.functions.columns import total
 from ordersieve.llm.batches import map_batches, runs_of, text_batches, whole_text
 from ordersieve.llm.cells import Arrays, cell_row, pack, sorted_groups, summarize, unpack, unpacked
-from ordersieve.llm.contexts import END, Contexts, Distributions, Pairs, root_probabilities
+from ordersieve.llm.contexts import END, Contexts, Pairs, Shard, probabilities
 from ordersieve.llm.words import Sequences, combine, first_of_each, spaced_words
 from ordersieve.session import shuffle_partitions
 from ordersieve.sources.workspace import materialize, scratch_space, staged
 
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 6 << 20
 _TOKENS_PER_SHARD = 1 << 20
 
 _AHEAD = -1
@@ -100,10 +100,10 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
         blocks = scratch.store(blocks.withColumn("is_layout", F.col("shard") == _AHEAD), "is_layout")
         layouts, requests = (blocks.where(F.col("is_layout") == wanted).drop("is_layout") for wanted in (True, False))
         asked = tree.counts.withColumn("block", F.lit(_AHEAD)).unionByName(requests)
-        replies = map_batches(_gathered(asked, "shard", "block"), partial(_replies, shared), schema)
-        add_up = partial(_scores, tree.train_tokens, tree.followers[0])
+        replies = scratch.store(map_batches(_gathered(asked, "shard", "block"), partial(_replies, shared), schema))
+        answered = _gathered(layouts.union(replies), "block", "shard")
         scores = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        return materialize(map_batches(_gathered(layouts.union(replies), "block", "shard"), add_up, scores))
+        return materialize(map_batches(answered, partial(_scores, shared), scores))
 
 
 def _tokens(texts: pa.Array) -> Sequences:
@@ -212,9 +212,9 @@ def _per_state(counts: DataFrame, states: int, measure: Callable[[Pairs], np.nda
 
 def _gains(contexts: Contexts, followers: np.ndarray, pairs: Pairs) -> np.ndarray:
     """The terms of the Kullback-Leibler divergence of contexts from their parents, times the contexts' counts."""
-    distributions = Distributions(contexts, followers, pairs)
-    own = distributions.probabilities(pairs.states, pairs.words, left_out=1)
-    inherited = distributions.probabilities(contexts.parents[pairs.states], pairs.words, left_out=1)
+    counts = Shard(contexts, pairs).suffix_counts(pairs.states, pairs.words)
+    own = probabilities(contexts, followers, pairs.states, counts, left_out=1)
+    inherited = probabilities(contexts, followers, contexts.parents[pairs.states], counts, left_out=1)
     return pairs.counts * np.log(own / inherited)
 
 
@@ -234,37 +234,38 @@ def _requests(shared: Broadcast, shards: int, batches: Iterator[pa.RecordBatch])
     for number, batch in enumerate(text_batches(batches, _BLOCK_BYTES)):
         block, (tokens, offsets) = TaskContext.get().partitionId() << 32 | number, _tokens(batch["text"])
         dealt, places = _by_shard(contexts, retained[contexts.longest_before(tokens)], tokens, shards)
-        ids, lacks_id = batch["doc_id"].fill_null(0), batch["doc_id"].is_null()
-        cells = [(_AHEAD, pack(ids.to_numpy(), lacks_id.to_numpy(zero_copy_only=False), offsets, places))]
+        ids, lacks_id = np.asarray(batch["doc_id"].fill_null(0)), np.asarray(batch["doc_id"].is_null())
+        states = np.concatenate([pairs.states for _, pairs in dealt])
+        cells = [(_AHEAD, pack(ids, lacks_id, offsets, places, states))]
         cells += [(shard, pack(pairs.states, pairs.words)) for shard, pairs in dealt]
         yield pa.RecordBatch.from_pylist([{"block": block, "shard": shard, "cell": cell} for shard, cell in cells])
 
 
 def _replies(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each requested pair, its word's count and its probability."""
-    contexts, followers, _ = shared.value
-    for shard, parts in sorted_groups(batches, "shard"):
-        distributions = Distributions(contexts, followers, Pairs.summed([]))
+    """For each requested pair, the counts behind its probability. They take a fraction of the bytes that it would."""
+    contexts, _, _ = shared.value
+    for number, parts in sorted_groups(batches, "shard"):
+        shard = Shard(contexts, Pairs.summed([]))
         for part in parts:
             replies = []
             for block, arrays in zip(part["block"].to_pylist(), unpacked([part])):
                 if block == _AHEAD:
-                    distributions = Distributions(contexts, followers, Pairs(*arrays))
+                    shard = Shard(contexts, Pairs(*arrays))
                 else:
-                    cell = pack(distributions.word_counts(arrays[1]), distributions.probabilities(*arrays))
-                    replies.append({"block": block, "shard": shard, "cell": cell})
+                    replies.append({"block": block, "shard": number, "cell": pack(*shard.suffix_counts(*arrays))})
             if replies:
                 yield pa.RecordBatch.from_pylist(replies)
 
 
-def _scores(train_tokens: int, vocabulary: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scores(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    contexts, followers, _ = shared.value
     for _, cells in sorted_groups(batches, "block"):
-        (ids, lacks_id, offsets, places), *replies = unpacked(cells)
-        counts, probabilities = map(np.concatenate, zip(*replies))
+        (ids, lacks_id, offsets, places, states), *replies = unpacked(cells)
+        counts = np.hstack(replies)
         per_pair = {
-            "n_known": (counts > 0).astype(np.int64),
-            "base_score": np.log10(root_probabilities(counts, train_tokens, vocabulary)),
-            "score": np.log10(probabilities),
+            "n_known": (counts[0] > 0).astype(np.int64),
+            "base_score": np.log10(probabilities(contexts, followers, np.zeros_like(states), counts)),
+            "score": np.log10(probabilities(contexts, followers, states, counts)),
         }
         sums = {name: np.add.reduceat(values[places], offsets[:-1]) for name, values in per_pair.items()}
         yield pa.record_batch({"doc_id": pa.array(ids, mask=lacks_id), "n_tokens": np.diff(offsets)} | sums)
