@@ -12,6 +12,7 @@ table ``manifest``, which gives their order and where each starts in the corpus.
 task attempt writes under names of its own, and Spark commits the manifest rows of one attempt.
 """
 
+import re
 import struct
 import uuid
 from bisect import bisect_left
@@ -119,7 +120,7 @@ def read_token_files(spark: SparkSession, folder: str, *, packed: bool = False)
     address = filesystem.address_of(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, path = FileSystem.from_uri(address)
+        storage, path = _storage(address)
         for listed in (row for batch in batches for row in batch.to_pylist()):
             with storage.open_input_file(path_in(path, listed["file"])) as source:
                 for doc_ids, starts, ids in _stretches(TokenFile(source)):
@@ -132,6 +133,11 @@ def read_token_files(spark: SparkSession, folder: str, *, packed: bool = False)
     return map_batches(files.select("file", "start"), read, schema)
 
 
+def _storage(address: str) -> tuple[FileSystem, str]:
+    """Tasks reach the files through Arrow, which knows Hadoop's s3a scheme as s3."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", address))
+
+
 def _filled(parts: Iterator[tuple[np.ndarray, ...]], file_tokens: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Join parts, whose last array holds their ids, until they fill a file."""
     waiting = []
@@ -147,7 +153,7 @@ def _filled(parts: Iterator[tuple[np.ndarray, ...]], file_tokens: int) -> Iterat
 def _write_file(address: str, name: str, doc_ids: np.ndarray, ids: Sequences) -> None:
     coded = elias_fano.encode(ids.offsets), elias_fano.encode(doc_ids - doc_ids[0])
     header = _HEADER.pack(_MAGIC, ids.values.itemsize, doc_ids[0], len(ids.values), *map(len, coded))
-    storage, path = FileSystem.from_uri(address)
+    storage, path = _storage(address)
     storage.create_dir(path)
     with storage.open_output_stream(path_in(path, name)) as target:
         for section in (header, ids.values, *coded):
