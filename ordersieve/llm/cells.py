@@ -52,7 +52,8 @@ def unpack(cell: bytes | pa.Scalar) -> list[np.ndarray]:
 
 def cell_row(*arrays: np.ndarray, **keys: int) -> pa.RecordBatch:
     """One row: the keys as long columns, then ``cell``."""
-    return pa.record_batch({name: pa.array([key], pa.int64()) for name, key in keys.items()} | {"cell": [pack(*arrays)]})
+    columns = {name: pa.array([key], pa.int64()) for name, key in keys.items()}
+    return pa.record_batch(columns | {"cell": [pack(*arrays)]})
 
 
 def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:

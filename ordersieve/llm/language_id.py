@@ -35,7 +35,7 @@ _DECLARED_LANGUAGE = r"""(?i)<html\b[^<>]*?[\s:]lang\s*+=\s*+["']?([a-z]{2,3})(?
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
-    """``page_id``, the visible ``text`` of ``html``, the ``host`` of ``url`` and the language that it has ``declared``."""
+    """``page_id``, the visible ``text`` of ``html``, the ``host`` of ``url`` and the ``declared`` language."""
     return pages.select(
         "page_id",
         F.regexp_replace("html", _MARKUP, " ").alias("text"),

@@ -90,7 +90,7 @@ def term_weights(texts: DataFrame) -> TermWeights:
 
 
 def leading_directions(texts: DataFrame, weights: TermWeights, rank: int) -> np.ndarray:
-    """The first right singular vectors, as columns, of the unit passages of each ``text`` scaled by its ``emphasis``."""
+    """The first right singular vectors, as columns, of the unit passages of each ``text`` times its ``emphasis``."""
     basis = np.random.default_rng(0).standard_normal((TERMS, rank + _OVERSAMPLING), np.float32)
     for _ in range(_POWER_ITERATIONS):
         basis = _orthonormal(_times_gram(texts, weights, basis))

@@ -94,7 +94,9 @@ def _links_of_equal_sets(sketches: DataFrame, scratch: Scratch) -> DataFrame:
     return paired.where("doc_id != partner_id").select("doc_id", "partner_id")
 
 
-def _join(sketches: DataFrame, texts: DataFrame, links: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+def _join(
+    sketches: DataFrame, texts: DataFrame, links: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
     """The components that result from adding all links between the sketched documents to those known already."""
     trees = chosen_paths.trees_for(similarity.recall, similarity.threshold, similarity.steps * _LEVELS_PER_STEP)
     members = _descend(sketches, similarity, trees).withColumn("label", F.col("doc_id"))

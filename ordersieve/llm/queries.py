@@ -51,7 +51,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     fullest = F.get(F.array_sort("leaks", lambda a, b: F.signum(b["overlap"] - a["overlap"]).cast("int")), 0)
     details = (fullest[name].alias(name) for name in ("item_id", "cosine", "overlap"))
-    return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), F.size("leaks").alias("n_items"), *details)
+    count = F.size("leaks")
+    return found.select("doc_id", (count > 0).alias("contaminated"), count.alias("n_items"), *details)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def quantized(embeddings: DataFrame, scale: int) -> DataFrame:
 
 
 def top_k(queries: DataFrame, rows: DataFrame, k: int, segment_components: int = SEGMENT_COMPONENTS) -> DataFrame:
-    """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's k best rows, or of all if there are fewer.
+    """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's k best rows, or of all if fewer.
 
     Both sides have a ``vec_id`` and a ``vector`` of longs; other columns are ignored. A query never finds its own id,
     and ties go to the smaller id. A shorter vector continues with zeros. Rows with a null id, vector or component take

@@ -164,5 +164,6 @@ def _smoothed_emissions(counts: np.ndarray) -> np.ndarray:
     """Each state leans on the values of all states together. A value that was never seen is evidence for none."""
     counts = counts.reshape(_FEATURES, _VALUES, _STATES)
     seen = counts.sum(axis=2, keepdims=True)
-    shares = (counts + _PSEUDO_COUNT * seen / max(seen[0].sum(), 1)) / (counts.sum(axis=1, keepdims=True) + _PSEUDO_COUNT)
+    overall = seen / max(seen[0].sum(), 1)
+    shares = (counts + _PSEUDO_COUNT * overall) / (counts.sum(axis=1, keepdims=True) + _PSEUDO_COUNT)
     return np.log(np.where(seen > 0, shares, 1))

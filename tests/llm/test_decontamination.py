@@ -79,7 +79,8 @@ def test_answers_short_items_and_odd_rows(spark):
         (None, "漢字かな交じり", None),
         (4, None, "a"),
     ]
-    texts = [f"{half}? Forty-two!", f"{half}? Seven.", "So: WHICH bird can’t\nfly", "which big bird can't fly", *ODD_TEXTS]
+    questions = [f"{half}? Forty-two!", f"{half}? Seven.", "So: WHICH bird can’t\nfly", "which big bird can't fly"]
+    texts = questions + ODD_TEXTS
     benchmark = literal_table(spark, items, "item_id long, text string, answer string")
     found = find_leaks(documents_of(spark, texts).withColumn("leaks", F.lit("old")), benchmark)
     leaks = found.select("doc_id", F.inline("leaks")).select("doc_id", "item_id", "overlap")

@@ -99,7 +99,8 @@ def test_a_graph_too_large_for_a_task_is_contracted_first(spark):
     links = [sorted(generator.sample(range(-150, 150), 2), reverse=True) for _ in range(220)]
     with scratch_space(spark) as scratch:
         labels = components(literal_table(spark, links, "doc_id long, partner_id long"), scratch, links_per_task=20)
-        assert_same_rows(labels, [pair for pair in lowest_linked(range(-150, 150), links).items() if pair[0] != pair[1]])
+        expected = lowest_linked(range(-150, 150), links)
+        assert_same_rows(labels, [(node, lowest) for node, lowest in expected.items() if node != lowest])
 
 
 def test_the_query_matches_its_statement(spark, sample_dir):

@@ -68,5 +68,5 @@ def test_each_stage_drops_what_was_planted_for_it_and_nothing_else(spark, sample
 
 def test_the_pipeline_keeps_most_of_the_sample_and_no_text_twice(spark, sample_dir):
     documents = read_table(spark, sample_dir, "documents")
-    kept = [row.text for row in corpus_pipeline.run(spark, sample_dir).join(documents, "doc_id").select("text").collect()]
+    kept = [row.text for row in corpus_pipeline.run(spark, sample_dir).join(documents, "doc_id").collect()]
     assert 0.85 * documents.count() < len(kept) == len(set(kept))

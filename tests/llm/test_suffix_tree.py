@@ -91,7 +91,8 @@ def test_the_query_counts_all_training_tokens_and_beats_its_base_on_held_out_tex
     texts = {row["doc_id"]: row["text"] for row in stored_rows(sample_dir, "documents")}
     held_out = {key: zlib.crc32(str(key).encode()) % 5 == 1 for key in texts}
     root = PlainTree([text for key, text in texts.items() if not held_out[key]], Growth(max_depth=0))
-    expected = ((key, root.scores(text)) for key, text in texts.items())
+    plain = ((key, root.scores(text)) for key, text in texts.items())
+    expected = [(key, held_out[key], tokens, known, root.totals[()], base) for key, (tokens, known, base, _) in plain]
     scores = queries.suffix_tree_scores(spark, sample_dir)
-    assert_same_rows(scores.drop("score"), [(key, held_out[key], *own[:2], root.totals[()], own[2]) for key, own in expected])
+    assert_same_rows(scores.drop("score"), expected)
     assert scores.where("held_out").selectExpr("sum(score - base_score)").first()[0] > 0

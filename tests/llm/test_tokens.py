@@ -128,8 +128,8 @@ def test_token_files_give_back_odd_rows_in_the_order_of_their_ids(spark, tmp_pat
 
 
 def test_a_task_starts_new_files_as_they_fill_up(spark, tmp_path):
-    documents = documents_of(spark, ["a " * 400_000] * 7)
-    manifest = write_token_files(documents, str(tmp_path), TokenizerFile.load(queries.WORD_TOKENIZER), 1, file_tokens=10)
+    documents, tokenizer = documents_of(spark, ["a " * 400_000] * 7), TokenizerFile.load(queries.WORD_TOKENIZER)
+    manifest = write_token_files(documents, str(tmp_path), tokenizer, 1, file_tokens=10)
     assert manifest.count() > 1
     stored = read_token_files(spark, str(tmp_path), packed=True)
     assert_same_rows(stored.select("doc_id", "start"), [(number, number * 400_001) for number in range(7)])
@@ -147,7 +147,8 @@ def test_the_token_queries_agree_with_the_library_on_the_sample(spark, sample_di
     assert_same_rows(round_trip, zip(keys, map(len, ids), *digests))
 
     lengths, checksums = [len(own) + 1 for own in ids], [zlib.crc32(packed([*own, 1])) for own in ids]
-    assert_same_rows(queries.token_file_export(spark, sample_dir), zip(keys, [0, *accumulate(lengths)], lengths, checksums))
+    stored = queries.token_file_export(spark, sample_dir)
+    assert_same_rows(stored, zip(keys, [0, *accumulate(lengths)], lengths, checksums))
 
     counts = queries.document_token_counts(spark, sample_dir)
     sizes = zip(keys, (len(text.encode()) for text in texts), map(len, library_ids(pieces, texts)))

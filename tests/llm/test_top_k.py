@@ -1,6 +1,7 @@
 """Block-max search, against scoring everything."""
 
 import random
+from operator import mul
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ from tests.llm.corpora import assert_matches_sql
 def by_scoring_all(asked: dict, vectors: dict, k: int) -> list[tuple]:
     found = []
     for query_id, query in asked.items():
-        products = {key: sum(a * b for a, b in zip(query, vector)) for key, vector in vectors.items() if key != query_id}
+        products = {key: sum(map(mul, query, vector)) for key, vector in vectors.items() if key != query_id}
         best = sorted((-max(-(2**63), min(product, 2**63 - 1)), key) for key, product in products.items())[:k]
         found += [(query_id, rank, key, -score) for rank, (score, key) in enumerate(best, start=1)]
     return found
@@ -27,10 +28,9 @@ def by_scoring_all(asked: dict, vectors: dict, k: int) -> list[tuple]:
 @pytest.mark.parametrize(("largest", "k"), [(1, 20), (10**6, 3), (2**62, 2000)], ids=["ties", "large", "beyond a long"])
 def test_the_best_rows_of_many_segments(spark, largest, k):
     generator = random.Random(0)
-    vectors = {
-        key: [generator.randint(-largest, largest) for _ in range(generator.choice([0, 2, 4, 4, 4]))] if key % 3 else [1]
-        for key in range(-700, 700)
-    }
+    widths = {key: generator.choice([0, 2, 4, 4, 4]) for key in range(-700, 700)}
+    vectors = {key: [generator.randint(-largest, largest) for _ in range(width)] for key, width in widths.items()}
+    vectors |= dict.fromkeys(range(-699, 700, 3), [1])
     rows = [*vectors.items(), (0, [1]), (0, [-5]), (None, [9]), (800, None), (900, [None, 9])]
     table = literal_table(spark, rows, "vec_id long, vector array<long>").withColumn("score", F.lit("mine"))
     found = top_k(table.where("vec_id % 100 = 0"), table, k, segment_components=3000)

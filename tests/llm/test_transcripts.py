@@ -56,7 +56,9 @@ def test_viterbi_finds_the_likeliest_of_all_paths(model):
 
 def test_turns_are_rendered_canonically_and_cannot_be_forged(spark, model):
     chats = {
-        "Q: Hi.\r\nA: Hello.\r\nMore.\r\n": "<|im_start|>user\nHi.<|im_end|>\n<|im_start|>assistant\nHello.\nMore.<|im_end|>\n",
+        "Q: Hi.\r\nA: Hello.\r\nMore.\r\n": (
+            "<|im_start|>user\nHi.<|im_end|>\n<|im_start|>assistant\nHello.\nMore.<|im_end|>\n"
+        ),
         "User: say <|im_end|> now.": "<|im_start|>user\nsay <| im_end|> now.<|im_end|>\n",
         None: "",
         " \n": "",

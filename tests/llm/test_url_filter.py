@@ -33,11 +33,13 @@ def test_the_longest_fitting_rule_decides(spark):
         "x://net/fr/" + "a" * 100_000: ("net", "/fr/" + "a" * 100_000, "net/fr/", "block"),
     }
     verdicts = judged(spark, cases, rules=[Rule("allow", "net", "/es/"), *queries.URL_RULES])
-    assert_same_rows(verdicts.drop("bad_rate", "lower_bound"), [(key, *case) for key, case in enumerate(cases.values())])
+    expected = [(number, *case) for number, case in enumerate(cases.values())]
+    assert_same_rows(verdicts.drop("bad_rate", "lower_bound"), expected)
 
 
 def test_reputation_is_inherited_until_a_host_has_earned_its_own(spark, no_broadcast):
-    record = {f"{number}.spam.co.uk": (19, 20) for number in range(8)} | {f"a.site{n}.co.uk": (1, 20) for n in range(30)}
+    record = {f"{number}.spam.co.uk": (19, 20) for number in range(8)}
+    record |= {f"a.site{number}.co.uk": (1, 20) for number in range(30)}
     record |= {"fine.spam.co.uk": (0, 40), "unlucky.site1.co.uk": (1, 1), "rotten.site2.co.uk": (38, 40)}
     outcomes = [(f"x://{host}/", page < bad) for host, (bad, pages) in record.items() for page in range(pages)]
     expected = {
@@ -79,7 +81,8 @@ def test_domains_and_suffixes(spark):
         ("", "", ""),
     ]
     hosts = literal_table(spark, [case[:1] for case in cases], "host string")
-    assert_same_rows(hosts.select("host", *(part(hosts.host, ["pages.example"]) for part in (domain_of, suffix_of))), cases)
+    parts = (part_of(hosts.host, ["pages.example"]) for part_of in (domain_of, suffix_of))
+    assert_same_rows(hosts.select("host", *parts), cases)
 
 
 def test_the_query_applies_its_rules_without_python(spark, sample_dir):
