@@ -19,14 +19,16 @@ def points_in_intervals(intervals: DataFrame, points: DataFrame, key: str, scrat
     the blocks of that range, so a key that is hot on both sides is spread out and never compared pair by pair.
     """
     interval, point = F.struct(*intervals.columns).alias("interval"), F.struct(*points.drop(key).columns).alias("point")
-    ends = intervals.select(key, interval, F.expr("stack(2, start, 0, end, 2) AS (time, turn)"), F.lit(0).alias("weight"))
-    marks = stacked([ends, points.select(key, point, "time", F.lit(1).alias("turn"), F.lit(1).alias("weight"))])
+    ends = intervals.select(key, interval, F.expr("stack(2, start, 0, end, 2) AS (time, turn)"))
+    marks = stacked([ends, points.select(key, point, "time", F.lit(1).alias("turn"))])
+    marks = marks.withColumn("weight", F.isnotnull("point").cast("int"))
     counted = with_running_total(marks, [key, "time", "turn", "interval", "point"], "weight", scratch)
     counted = scratch.store(counted.select("interval", "point", F.col("weight_before").alias("number")))
 
     bounds = F.min("number").alias("first"), (F.max("number") - 1).alias("last")
     ranges = counted.where("interval IS NOT NULL").groupBy("interval").agg(*bounds).where("first <= last")
     blocks = F.expr(f"explode(sequence(first DIV {_POINTS_PER_BLOCK}, last DIV {_POINTS_PER_BLOCK}))")
-    numbered = counted.where("point IS NOT NULL").selectExpr("point", "number", f"number DIV {_POINTS_PER_BLOCK} AS block")
+    numbered = counted.where("point IS NOT NULL").drop("interval")
+    numbered = numbered.withColumn("block", F.expr(f"number DIV {_POINTS_PER_BLOCK}"))
     paired = join_lookup(ranges.withColumn("block", blocks), numbered, ["block"], "inner", spread_by=["interval"])
     return paired.where("number BETWEEN first AND last").select("interval.*", "point.*")

@@ -114,7 +114,7 @@ class KeyedTable:
         return self._join(self._layers([], with_base=True).drop("layer"), changed, "anti").unionByName(changed)
 
     def _layers(self, batches: Sequence[int], *, with_base: bool) -> DataFrame:
-        """Stored rows with their ``layer``, which is higher the newer they are. A base lies just above its last batch."""
+        """Stored rows with their ``layer``, the higher the newer. A base lies just above its last batch."""
         folders = {2 * batch: self._changes.folder(batch) for batch in batches}
         if with_base and (version := self._base.version()) is not None:
             folders[2 * version + 1] = self._base.versions.folder(version)

@@ -53,7 +53,8 @@ class CorrectedOrders:
         The first call stores the orders of ``raw``, a Parquet table, as batch 0. Later calls read only its new or
         changed files. Merging a row again changes nothing, so a file that was rewritten does no harm.
         """
-        files = raw.select("_metadata.file_path", "_metadata.file_size", F.unix_micros("_metadata.file_modification_time"))
+        modified = F.unix_micros("_metadata.file_modification_time")
+        files = raw.select("_metadata.file_path", "_metadata.file_size", modified)
         is_first_call, present, read = concurrently(
             self._spark,
             lambda: self.table.load(0, _uncorrected(align(raw, ORDER_SCHEMA))),
@@ -73,7 +74,8 @@ class CorrectedOrders:
 
     def correct(self, batch: int) -> None:
         """Merge a batch's orders and the corrections that apply, and quarantine those that don't."""
-        orders, corrections = (self._inbox.read(name, [batch]).drop("received_at") for name in ("orders", "corrections"))
+        orders = self._inbox.read("orders", [batch]).drop("received_at")
+        corrections = self._inbox.read("corrections", [batch]).drop("received_at")
         self.rejected.add(batch, corrections.where(~applies()))
         self.table.merge(batch, last_corrections(stacked([_uncorrected(orders), corrections.where(applies())])), _beats)
 

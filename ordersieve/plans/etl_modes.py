@@ -97,7 +97,7 @@ def orders_etl_with_policy(
 
 
 def orders_etl_audit_trail(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Run the audited job on the older system's export; returns each row that it kept out, as sent and with a reason."""
+    """Run the audited job on the older system's export; returns each row kept out, as sent and with a reason."""
     root = output_path(spark, output_root)
     legacy, products = read_table(spark, data_dir, "orders_legacy"), read_table(spark, data_dir, "products")
     run_etl(legacy, products, root, audit=True, renames=KNOWN_RENAMES)

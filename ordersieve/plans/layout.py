@@ -70,7 +70,7 @@ def compact_small_files(
 ) -> DataFrame:
     """Land the raw feed as its senders deliver it, one file per day and channel, then compact each day.
 
-    A day that has gained rows since it was landed is landed again, with its old and new rows. Other days stay untouched.
+    A day that has gained rows since it was landed is landed again, with its old and new rows. Others stay untouched.
     """
     raw = with_received_day(read_table(spark, data_dir, "orders_raw"))
     table = FolderedTable(spark, output_path(spark, output_root, "raw/orders_landed"), raw.schema, "received_day")

@@ -43,7 +43,8 @@ def slow_stage_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
         F.bool_or(F.col("status") == "out_of_memory").alias("ran_out"),
     )
     medians = lower_median(attempts.where(succeeded), STAGE, "duration_ms")
-    runs = read_table(spark, data_dir, "job_runs").selectExpr("run_id", "bigint(worker_count) * cores_per_worker AS cores")
+    cores = F.col("worker_count").cast("long") * F.col("cores_per_worker")
+    runs = read_table(spark, data_dir, "job_runs").select("run_id", cores.alias("cores"))
     judged = stages.join(medians, list(STAGE), "left").join(broadcast_if_small(runs), "run_id", "left")
 
     crowded = F.expr("task_count > 2 * cores")
@@ -88,7 +89,7 @@ def tuning_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slow_action_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the actions of each past run by the time they took, each with its slowest stage and that stage's slowest task.
+    """Rank the actions of each past run by the time they took, each with its slowest stage and task.
 
     An action has succeeded if each of its tasks has. Ties go to the first name and the lowest numbers.
     """
@@ -165,7 +166,8 @@ def _stage_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counting a stage's tasks and its attempts per executor are two groupings of the same pass."""
     measures = ["launch_ms", "duration_ms", "spill_bytes", "gc_ms"]
     attempts = _attempts(spark, data_dir, ["stage_no", "task_no", "executor_no"], measures)
-    groups = attempts.groupingSets([[*STAGE, "task_no"], [*STAGE, "executor_no"]], *STAGE, "task_no", "executor_no").agg(
+    groupings = [[*STAGE, "task_no"], [*STAGE, "executor_no"]]
+    groups = attempts.groupingSets(groupings, *STAGE, "task_no", "executor_no").agg(
         (F.grouping("task_no") == 1).alias("is_executor"),
         F.count("*").alias("attempts"),
         F.min("launch_ms").alias("launch_ms"),

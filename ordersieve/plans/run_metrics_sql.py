@@ -4,8 +4,8 @@ _MEASURES = "launch_ms duration_ms gc_ms input_bytes shuffle_read_bytes shuffle_
 _SETTINGS = "cores_per_worker memory_gb shuffle_partitions worker_count".split()
 _COSTS = "task_count elapsed_ms spill_bytes gc_ms busiest_share".split()
 
-_ATTEMPTS = f"""attempts AS (
-    SELECT DISTINCT * REPLACE ({", ".join(f"greatest({name}, 0) AS {name}" for name in _MEASURES)}) FROM task_metrics)"""
+_CLEANED = ", ".join(f"greatest({name}, 0) AS {name}" for name in _MEASURES)
+_ATTEMPTS = f"attempts AS (SELECT DISTINCT * REPLACE ({_CLEANED}) FROM task_metrics)"
 _SPAN = "max(launch_ms + duration_ms) - min(launch_ms)"
 
 SLOW_STAGE_DIAGNOSIS = f"""

@@ -84,7 +84,8 @@ def unseen_rows(feed: DataFrame, known: DataFrame) -> DataFrame:
     """
     signed = feed.withColumn("_sign", F.lit(1)).unionByName(known.select(*feed.columns, F.lit(-1).alias("_sign")))
     signed = signed.withColumn("_day", F.col("received_at").cast("date"))
-    balance = F.sum(F.xxhash64(F.to_json(F.struct(*feed.columns), _EXACT_TIMES)).cast("decimal(20, 0)") * F.col("_sign"))
+    checksum = F.xxhash64(F.to_json(F.struct(*feed.columns), _EXACT_TIMES)).cast("decimal(20, 0)")
+    balance = F.sum(checksum * F.col("_sign"))
     changed_days = [day for day, _ in signed.groupBy("_day").agg(balance.alias("sum")).where("sum != 0").collect()]
 
     due = signed.where(is_one_of("_day", changed_days)).groupBy(*feed.columns).agg(F.sum("_sign").alias("_due"))

@@ -35,7 +35,8 @@ class Buckets:
         for name in filesystem.list_names(self._spark, self._path):
             if name.startswith(_COUNT_MARKER):
                 return int(name.removeprefix(_COUNT_MARKER))
-        count = min(shuffle_partitions(self._spark), int(self._spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+        most = int(self._spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        count = min(shuffle_partitions(self._spark), most)
         filesystem.touch(self._spark, path_in(self._path, f"{_COUNT_MARKER}{count}"))
         return count
 

@@ -27,7 +27,7 @@ def read_inbox(spark: SparkSession, path: str, schema: StructType, subfolders: s
 
 
 def replay(job: StreamingJob, feeds: Mapping[str, DataFrame], deliveries: int = DELIVERIES) -> None:
-    """Deliver to the job those rows of the named feeds that it hasn't had, by ``received_at`` with equal times together.
+    """Deliver the rows of the named feeds that the job hasn't had, by ``received_at`` with equal times together.
 
     The job is started once per delivery, with a stream per feed that reaches up to that delivery. It takes what is new
     and ends, so every batch after the first is also a restart from the checkpoint. A replay that stopped goes on where

@@ -72,7 +72,8 @@ def test_every_filled_partition_is_logged(spark, tmp_path, caplog):
 
 
 @pytest.mark.parametrize(
-    ("storage", "memory", "disk"), [(Storage.MEMORY, True, False), (Storage.DISK, False, True), (Storage.BOTH, True, True)]
+    ("storage", "memory", "disk"),
+    [(Storage.MEMORY, True, False), (Storage.DISK, False, True), (Storage.BOTH, True, True)],
 )
 def test_where_the_orders_are_kept_changes_no_output(spark, awkward_dir, tmp_path, monkeypatch, storage, memory, disk):
     publish, levels = etl.publish, []
@@ -90,7 +91,7 @@ def test_where_the_orders_are_kept_changes_no_output(spark, awkward_dir, tmp_pat
 
 def test_an_audited_run_tells_what_became_of_every_row(spark, tmp_path):
     sent = [(1, "5"), (1, "5"), (1, "5.0"), (2, "12,50"), (3, "-1"), (3, "7")]
-    rows = [{"order_id": number, "cust_id": 9, "product_id": "1", "amount": text, "country": "UK"} for number, text in sent]
+    rows = [{"order_id": key, "cust_id": 9, "product_id": "1", "amount": text, "country": "UK"} for key, text in sent]
     data_dir, root = write_tables(tmp_path / "data", orders_legacy=rows), str(tmp_path / "output")
     legacy, products = read_table(spark, data_dir, "orders_legacy"), read_table(spark, data_dir, "products")
     run_etl(legacy, products, root, audit=True, renames={"cust_id": "customer_id"})

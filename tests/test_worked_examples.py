@@ -86,7 +86,7 @@ def shop_dir(tmp_path_factory) -> str:
     return write_tables(
         tmp_path_factory.mktemp("shop"),
         orders_raw=ORDERS,
-        orders_legacy=[{"order_id": number, "amount": text} for number, text in ((1, " 4.004"), (2, "20,0"), (5, "1e2"))],
+        orders_legacy=[{"order_id": key, "amount": text} for key, text in ((1, " 4.004"), (2, "20,0"), (5, "1e2"))],
         products=PRODUCTS,
         customers=[{"customer_id": 1}, {"customer_id": 2}],
         quality_rules=[dict(zip(names, rule), rule_id=number, check_name=rule[1]) for number, rule in enumerate(RULES)],

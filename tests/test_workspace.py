@@ -66,8 +66,8 @@ def test_a_session_takes_its_number_of_shuffle_partitions(spark):
 
 
 def test_a_session_splits_a_skewed_join_by_itself(spark, no_broadcast):
-    sizes = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    with overridden(spark, dict.fromkeys(sizes, "10k")):
+    sizes = "skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"
+    with overridden(spark, {f"spark.sql.adaptive.{size}": "10k" for size in sizes}):
         skewed = spark.range(50_000, numPartitions=8).selectExpr("if(id % 10 = 0, id, 1) AS key", "id")
         joined = skewed.join(spark.range(100).selectExpr("id * 3 + 1 AS key"), "key")
         joined.collect()
