@@ -23,8 +23,12 @@ def order_totals(orders: DataFrame, *by: str) -> DataFrame:
 
 
 def revenue_by_country_category(product_totals: DataFrame, products: DataFrame) -> DataFrame:
-    """Roll totals by product and country up to categories; unknown products fall into the null category."""
-    return with_category(product_totals, products).groupBy("country", "category").agg(*_summed())
+    """Roll totals by product and country up to categories; unknown products fall into the null category.
+
+    A group of uncleaned rows that all lack an amount has a null total.
+    """
+    sums = (F.sum(name).alias(name) for name in ("order_count", "total_amount"))
+    return with_category(product_totals, products).groupBy("country", "category").agg(*sums)
 
 
 def categorize_orders(clean_orders: DataFrame, products: DataFrame) -> DataFrame:

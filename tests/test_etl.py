@@ -62,6 +62,13 @@ def test_the_job_logs_what_it_does_sorts_the_revenue_and_frees_its_cache(spark,
     assert f"after regrouping by product_id: {regrouped}" in caplog.text
 
 
+def test_rows_without_an_amount_have_a_null_total_if_the_job_continues(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", orders_raw=[order(1, amount=None, country=None), order(2), order(2)])
+    raw, products = read_table(spark, data_dir, "orders_raw"), read_table(spark, data_dir, "products")
+    revenue = run_etl(raw, products, str(tmp_path / "output"), policy=Policy.CONTINUE)
+    assert_same_rows(revenue, [(None, None, 1, None), ("US", None, 2, 20.0)])
+
+
 def test_every_filled_partition_is_logged(spark, tmp_path, caplog):
     data_dir = write_tables(tmp_path / "data", orders_raw=[order(number, product_id=number) for number in range(4000)])
     raw, products = read_table(spark, data_dir, "orders_raw"), read_table(spark, data_dir, "products")
