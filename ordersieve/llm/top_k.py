@@ -2,7 +2,7 @@
 
 The rows are dealt into segments of a bounded size, each indexed once (see ``block_index``), and the queries into
 batches. Every batch searches every segment in a task of its own, which returns k rows per query; the best k of those
-are the result. Neither side is broadcast or passes through the driver.
+are the result. Neither side is broadcast or collected.
 """
 
 import math

@@ -1,4 +1,6 @@
-"""The corpus pipeline, and every query on empty tables."""
+"""The corpus pipeline, and every query on empty and blank tables."""
+
+import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -6,10 +8,11 @@ import pytest
 
 import corpus_pipeline
 from ordersieve.llm import queries
+from ordersieve.llm.__main__ import main
 from ordersieve.llm.pretokens import TokenizerFile
 from ordersieve.sources.tables import read_table
 from ordersieve.sources.workspace import materialize
-from tests.compare import stored_rows
+from tests.compare import assert_same_rows, stored_rows
 
 
 @pytest.fixture(scope="module")
@@ -20,6 +23,15 @@ def empty_corpus(sample_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def blank_corpus(empty_corpus, sample_dir, tmp_path_factory) -> str:
+    folder = shutil.copytree(empty_corpus, tmp_path_factory.mktemp("blank") / "corpus")
+    shutil.copyfile(f"{sample_dir}/benchmark.parquet", folder / "benchmark.parquet")
+    schema = pq.read_schema(folder / "documents.parquet")
+    pq.write_table(pa.Table.from_pylist([{"doc_id": key} for key in range(20)], schema), folder / "documents.parquet")
+    return str(folder)
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -39,6 +51,27 @@ def test_empty_tables_give_empty_results(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
 
 
+@pytest.mark.parametrize(
+    ("query", "columns", "expected"),
+    [
+        (queries.corpus_languages, ["language", "kept"], ("und", False)),
+        (queries.benchmark_leaks, ["contaminated"], (False,)),
+        (queries.near_duplicate_documents, ["n_shingles", "kept"], (0, True)),
+        (queries.token_file_export, ["n_tokens"], (1,)),
+        (queries.suffix_tree_scores, ["n_tokens", "n_known"], (1, 1)),
+        (queries.bpe_round_trip, ["n_tokens"], (0,)),
+        (queries.document_token_counts, ["n_bytes", "n_tokens"], (0, 0)),
+    ],
+)
+def test_documents_that_have_nothing_but_an_id(spark, blank_corpus, query, columns, expected):
+    assert_same_rows(query(spark, blank_corpus).select(*columns), [expected] * 20)
+
+
+def test_a_query_runs_from_the_command_line(spark, blank_corpus, tmp_path):
+    main(["token_file_export", "--data-dir", blank_corpus, "--output", str(tmp_path), "--result", f"{tmp_path}/result"])
+    assert spark.read.parquet(f"{tmp_path}/result").count() == 20 and any(tmp_path.glob("tokens/*.tokens"))
+
+
 def test_each_stage_drops_what_was_planted_for_it_and_nothing_else(spark, sample_dir):
     sample = stored_rows(sample_dir, "documents")
     words = [word for row in sample if row["lang"] == "en" for word in row["text"].split()][::7]

@@ -19,6 +19,7 @@ from ordersieve.llm.token_files import TokenFile, read_token_files, write_token_
 from ordersieve.llm.words import Sequences
 from ordersieve.sources.tables import literal_table
 from tests.compare import assert_same_rows, plan_of, stored_rows
+from tests.faults import losing_shuffle_output
 from tests.llm.corpora import ODD_TEXTS, documents_of
 
 FRAGMENTS = [*" \t\n\r'.,!$aAsZ1é\u00a0\u0085\u2028\u3000\u0301<|", "'ll", "  ", "the", "<|endoftext|>", "a" * 40]
@@ -135,6 +136,14 @@ def test_a_task_starts_new_files_as_they_fill_up(spark, tmp_path):
     assert_same_rows(stored.select("doc_id", "start"), [(number, number * 400_001) for number in range(7)])
 
 
+def test_token_files_hold_each_document_once_if_executors_are_lost(spark, tmp_path, all_partitions):
+    documents, tokenizer = documents_of(spark, ["a b"] * 500), TokenizerFile.load(queries.WORD_TOKENIZER)
+    with losing_shuffle_output(spark):
+        write_token_files(documents, str(tmp_path), tokenizer, 1)
+    stored = read_token_files(spark, str(tmp_path))
+    assert_same_rows(stored.select("doc_id", "start"), [(number, 3 * number) for number in range(500)])
+
+
 def test_the_token_queries_agree_with_the_library_on_the_sample(spark, sample_dir):
     documents = sorted((row["doc_id"], row["text"]) for row in stored_rows(sample_dir, "documents"))
     keys, texts = zip(*documents)
