@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from ordersieve.sources.shipping import ship_package
 
+BATCH_BYTES = 6 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 SLICE_BYTES = 1 << 20
 """Texts are taken in slices of about this size, plus at most one long text; no text is ever cut."""
 
@@ -18,6 +21,16 @@ _ROW_BYTES = 64
 """What a row weighs besides its text, so that a slice of empty texts is bounded too."""
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and keep Arrow batches small unless the session has its own limit.
+
+    A batch is held twice outside the executor's heap and once in Python, all of it in the scarce memory overhead.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
+
+
 def whole_text(name: str = "text") -> Column:
     """A text column as the operators read it: null is empty, and broken UTF-8 has replacement characters."""
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
@@ -29,11 +42,11 @@ def per_text(
     """The column that ``work`` computes from slices of the ``text`` column, one value per text."""
 
     def on_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in _releasing_memory(batches):
             for part in text_slices(texts, slice_bytes):
                 yield work(texts[part])
 
-    ship_package(spark)
+    prepare_workers(spark)
     # The mark keeps the optimizer from evaluating the function once for a filter and again for the output.
     return F.arrow_udf(on_slices, returns).asNondeterministic()(whole_text())
 
@@ -42,8 +55,8 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for functions of this package."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: work(_releasing_memory(batches)), schema)
 
 
 def text_batches(batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -58,8 +71,9 @@ def text_slices(texts: pa.Array, slice_bytes: int) -> list[slice]:
 
 
 def slices_by_weight(weights: np.ndarray, limit: int) -> list[slice]:
-    """Consecutive slices that each weigh less than ``limit`` without their last item."""
-    return runs_of(offsets_of(weights)[:-1] // limit)
+    """Consecutive, equally heavy slices, as near to ``limit`` as whole items and a whole number of slices allow."""
+    offsets = offsets_of(weights)
+    return runs_of(offsets[:-1] * max(round(offsets[-1] / limit), 1) // (offsets[-1] + 1))
 
 
 def runs_of(values: np.ndarray) -> list[slice]:
@@ -95,3 +109,10 @@ def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def _releasing_memory(batches: Iterator) -> Iterator:
+    """Arrow's allocator holds on to what is freed, and a worker lives on through later stages."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()

@@ -18,12 +18,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from ordersieve.llm.batches import binaries, lists, offsets_of, per_text, slices_by_weight
+from ordersieve.llm.batches import SLICE_BYTES, binaries, lists, offsets_of, per_text, prepare_workers, slices_by_weight
 from ordersieve.llm.merges import Merges
-from ordersieve.llm.pretokens import SLICE_BYTES, CachedEncoder, TokenizerFile
+from ordersieve.llm.pretokens import CachedEncoder, TokenizerFile
 from ordersieve.llm.words import Sequences
-from ordersieve.sources.shipping import ship_package
+
+_CACHED_PIECES = 300_000
 
 # Byte-level vocabularies write printable bytes as themselves, and the others as the characters from 256 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -37,7 +39,7 @@ def encode(documents: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     def encode_texts(texts: pa.Array) -> pa.Array:
         return lists(*_worker_codec(shared.value).encode(texts))
 
-    return documents.withColumn("token_ids", per_text(documents.sparkSession, encode_texts, "array<int>", SLICE_BYTES))
+    return documents.withColumn("token_ids", per_text(documents.sparkSession, encode_texts, "array<int>"))
 
 
 def decode(encoded: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
@@ -51,7 +53,7 @@ def decode(encoded: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
                 ids = batch[part].flatten().fill_null(-1).to_numpy()
                 yield _worker_codec(shared.value).decode(Sequences(ids, offsets_of(lengths[part])))
 
-    ship_package(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     return encoded.withColumn("decoded", F.arrow_udf(decode_ids, "string")("token_ids"))
 
 
@@ -70,7 +72,7 @@ def round_trip(documents: DataFrame, tokenizer: TokenizerFile, *, packed: bool =
         return pa.StructArray.from_arrays([column, pa.array(ids.lengths), codec.decode(ids)], names)
 
     returns = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long, decoded string"
-    both = documents.withColumn("decoded", per_text(documents.sparkSession, there_and_back, returns, SLICE_BYTES))
+    both = documents.withColumn("decoded", per_text(documents.sparkSession, there_and_back, returns))
     return both.withColumns({name: F.col("decoded")[name] for name in names})
 
 
@@ -78,8 +80,9 @@ class Codec:
     """Encodes and decodes slices of texts inside a task."""
 
     def __init__(self, tokenizer: TokenizerFile):
-        settings, library = json.loads(tokenizer.content), tokenizer.library()
+        settings = json.loads(tokenizer.content)
         model = settings["model"]
+        library = Tokenizer.from_str(json.dumps(settings | {"model": model | {"vocab": {}, "merges": []}}))
         vocabulary, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         self._normalize = library.normalizer.normalize_str if settings.get("normalizer") else str
         self._split = library.pre_tokenizer.pre_tokenize_str
@@ -98,7 +101,7 @@ class Codec:
         spelled |= {number: token.encode() for token, number in self._specials.items()}
         self._spellings = pa.array([spelled.get(number) for number in range(max(spelled) + 2)], pa.binary())
         self._is_token = self._spellings.is_valid().to_numpy(zero_copy_only=False)
-        self._encoder = CachedEncoder(self._encode_pieces)
+        self._encoder = CachedEncoder(self._encode_pieces, _CACHED_PIECES)
 
     def encode(self, texts: pa.Array) -> Sequences:
         return self._encoder.encode(texts)

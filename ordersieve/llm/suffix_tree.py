@@ -21,14 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.functions.columns import total
-from ordersieve.llm.batches import map_batches, runs_of, text_batches, whole_text
+from ordersieve.llm.batches import BATCH_BYTES, map_batches, runs_of, text_batches, whole_text
 from ordersieve.llm.cells import Arrays, cell_row, pack, sorted_groups, summarize, unpack, unpacked
 from ordersieve.llm.contexts import END, Contexts, Pairs, Shard, probabilities
 from ordersieve.llm.words import Sequences, combine, first_of_each, spaced_words
 from ordersieve.session import shuffle_partitions
 from ordersieve.sources.workspace import materialize, scratch_space, staged
 
-_BLOCK_BYTES = 6 << 20
 _TOKENS_PER_SHARD = 1 << 20
 
 _AHEAD = -1
@@ -142,7 +141,7 @@ def _counted(
     """Count the pairs that occur in the texts: per ``shard``, a ``cell`` of what ``finish`` makes of them."""
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, _BLOCK_BYTES):
+        for batch in text_batches(batches, BATCH_BYTES):
             dealt, _ = _by_shard(contexts.value, *occurrences(contexts.value, _tokens(batch["text"]).values), shards)
             if dealt:
                 yield pa.RecordBatch.from_pylist([{"shard": shard, "cell": pack(*pairs)} for shard, pairs in dealt])
@@ -231,7 +230,7 @@ def _retained_suffixes(contexts: Contexts, diverges: np.ndarray) -> np.ndarray:
 def _requests(shared: Broadcast, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per block, a request to each shard, and a layout that tells which reply belongs to each token of each text."""
     contexts, _, retained = shared.value
-    for number, batch in enumerate(text_batches(batches, _BLOCK_BYTES)):
+    for number, batch in enumerate(text_batches(batches, BATCH_BYTES)):
         block, (tokens, offsets) = TaskContext.get().partitionId() << 32 | number, _tokens(batch["text"])
         dealt, places = _by_shard(contexts, retained[contexts.longest_before(tokens)], tokens, shards)
         ids, lacks_id = np.asarray(batch["doc_id"].fill_null(0)), np.asarray(batch["doc_id"].is_null())
