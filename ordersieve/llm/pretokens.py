@@ -21,9 +21,10 @@ from ordersieve.llm.batches import binaries, bytes_of
 from ordersieve.llm.words import Sequences
 
 SLICE_BYTES = 2 << 20
-CACHED_PIECES = 400_000
+CACHED_PIECES = 640_000
 LONGEST_CACHED_PIECE = 32
 
+_EVICTIONS_PER_RESET = 64
 _PUNCTUATION = "!#$%&*,.:;?"
 _WHITE_SPACE = " \t\n\r"
 
@@ -66,12 +67,17 @@ class TokenizerFile:
 
 
 class CachedEncoder:
-    """Encodes each distinct piece once, for as long as it stays in a bounded cache."""
+    """Encodes each distinct piece once, for as long as it stays in a bounded cache.
+
+    Frequent pieces turn up early, so a full cache drops its newest quarter. Now and then it drops everything, in case
+    the corpus has moved on to another language.
+    """
 
     def __init__(self, encode_pieces: Callable[[list[str]], Sequences], capacity: int = CACHED_PIECES):
         self._encode_pieces = encode_pieces
         self._capacity = capacity
         self._known: dict[bytes, bytes] = {}
+        self._evictions = 0
 
     def encode(self, texts: pa.Array) -> Sequences:
         """The ids of each text."""
@@ -94,11 +100,17 @@ class CachedEncoder:
         ids, offsets = self._encode_pieces([piece.decode() for piece in pieces])
         packed = binaries(ids.astype("<i4"), offsets).to_numpy(zero_copy_only=False)
         if len(self._known) + len(pieces) > self._capacity:
-            self._known.clear()
-        entries = zip(pieces[: self._capacity], packed)
+            self._evict()
+        entries = zip(pieces[: self._capacity - len(self._known)], packed)
         self._known.update(entry for entry in entries if len(entry[0]) <= LONGEST_CACHED_PIECE)
         return packed
 
+    def _evict(self) -> None:
+        self._evictions += 1
+        staying = self._capacity * 3 // 4 if self._evictions % _EVICTIONS_PER_RESET else 0
+        for _ in range(len(self._known) - staying):
+            self._known.popitem()
+
 
 @lru_cache(maxsize=1)
 def library_encoder(tokenizer: TokenizerFile) -> CachedEncoder:
