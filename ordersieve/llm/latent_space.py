@@ -1,21 +1,27 @@
 """A latent semantic space of passages: TF-IDF over hashed words, reduced by a distributed randomised SVD.
 
 A text is cut into *strides* of a few words, and every two neighbouring strides are a passage. The matrix A of passages
-by terms is never formed: tasks multiply their own passages with a thin block, and the products are summed in a tree
-(Halko, Martinsson and Tropp, 2011).
+by terms is never formed: tasks multiply their own passages with a thin block, and the sum of their products, made
+orthonormal, is the next block (Halko, Martinsson and Tropp, 2011).
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ordersieve.llm.batches import numbered, offsets_of, text_batches
-from ordersieve.llm.cells import Arrays, summarize
+from ordersieve.functions.columns import hash_partition
+from ordersieve.llm.batches import map_batches, numbered, offsets_of, text_batches
+from ordersieve.llm.cells import Arrays, cell_row, sorted_groups, summarize, unpack, unpacked
 from ordersieve.llm.words import Sequences, bare_words
+from ordersieve.sources.tables import stacked
+from ordersieve.sources.workspace import scratch_space
 
 STRIDE = 12
 PASSAGE_WORDS = 2 * STRIDE
@@ -27,7 +33,7 @@ _IDF_POWER = 1.5
 """In passages this short, plain IDF would let a few repeated function words make unrelated ones look alike."""
 
 _OVERSAMPLING = 16
-_POWER_ITERATIONS = 2
+_POWER_STEPS = 3
 _PASSAGES_AT_ONCE = 128
 
 
@@ -89,13 +95,35 @@ def term_weights(texts: DataFrame) -> TermWeights:
     return TermWeights(idf, passages)
 
 
-def leading_directions(texts: DataFrame, weights: TermWeights, rank: int) -> np.ndarray:
-    """The first right singular vectors, as columns, of the unit passages of each ``text`` times its ``emphasis``."""
-    basis = np.random.default_rng(0).standard_normal((TERMS, rank + _OVERSAMPLING), np.float32)
-    for _ in range(_POWER_ITERATIONS):
-        basis = _orthonormal(_times_gram(texts, weights, basis))
-    _, rotation = np.linalg.eigh(basis.T @ _times_gram(texts, weights, basis))
-    return basis @ rotation[:, ::-1][:, :rank]
+def leading_directions(texts: DataFrame, weights: TermWeights, rank: int, tasks: int) -> bytes:
+    """The first right singular vectors of the unit passages of each ``text`` times its ``emphasis``.
+
+    The result is a cell with a row of ``rank`` half-precision numbers per term. Only it is collected; the blocks in
+    between go from task to task.
+    """
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, parts in sorted_groups(batches, "task"):
+            yield cell_row(_times_gram(parts, weights))
+
+    def orthonormalize(is_last: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nothing = np.zeros((TERMS, rank + _OVERSAMPLING), np.float32)
+        basis = _orthonormal(sum((product.reshape(TERMS, -1) for (product,) in unpacked(batches)), nothing))
+        yield cell_row(basis[:, :rank].astype(np.float16) if is_last else basis)
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            yield cell_row(np.random.default_rng(0).standard_normal((TERMS, rank + _OVERSAMPLING), np.float32))
+
+    with scratch_space(texts.sparkSession) as scratch:
+        dealt = scratch.store(texts.withColumn("task", hash_partition("text", tasks)).repartitionById(tasks, "task"))
+        block = map_batches(texts.sparkSession.range(1, numPartitions=1), draw, "cell binary")
+        for steps_left in reversed(range(_POWER_STEPS)):
+            copies = block.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+            rows = stacked([dealt, copies]).repartitionById(tasks, "task").sortWithinPartitions("task", "text")
+            products = map_batches(rows, multiply, "cell binary").repartition(1)
+            block = scratch.store(map_batches(products, partial(orthonormalize, not steps_left), "cell binary"))
+        return block.first().cell
 
 
 def embed(terms: np.ndarray, term_vectors: np.ndarray) -> np.ndarray:
@@ -106,26 +134,19 @@ def embed(terms: np.ndarray, term_vectors: np.ndarray) -> np.ndarray:
     return vectors
 
 
-def _times_gram(texts: DataFrame, weights: TermWeights, block: np.ndarray) -> np.ndarray:
-    """A'A times a thin block, in one scan."""
-    shared = texts.sparkSession.sparkContext.broadcast(block)
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
-        product = np.zeros_like(shared.value)
-        for batch in text_batches(batches):
-            passages = passages_of(bare_words(batch["text"]))
-            scales = batch["emphasis"].to_numpy()[passages.texts] / weights.norms(passages.terms)
-            for first in range(0, len(scales), _PASSAGES_AT_ONCE):
-                part = slice(first, first + _PASSAGES_AT_ONCE)
-                used, rows = _dense_rows(passages.terms[part], weights.idf[passages.terms[part]] * scales[part, None])
-                product[used] += rows.T @ (rows @ shared.value[used])
-        yield [product.ravel()]
-
-    try:
-        (product,) = summarize(texts, multiply, _added) or [np.zeros_like(block)]
-    finally:
-        shared.destroy()
-    return product.reshape(block.shape)
+def _times_gram(parts: Iterator[pa.RecordBatch], weights: TermWeights) -> np.ndarray:
+    """A'A, for the passages of one task, times the thin block in its first row."""
+    head = next(parts)
+    block = unpack(head["cell"][0])[0].reshape(TERMS, -1)
+    product = np.zeros_like(block)
+    for batch in text_batches(chain([head[1:]], parts)):
+        passages = passages_of(bare_words(batch["text"]))
+        scales = batch["emphasis"].to_numpy()[passages.texts] / weights.norms(passages.terms)
+        for first in range(0, len(scales), _PASSAGES_AT_ONCE):
+            part = slice(first, first + _PASSAGES_AT_ONCE)
+            used, rows = _dense_rows(passages.terms[part], weights.idf[passages.terms[part]] * scales[part, None])
+            product[used] += rows.T @ (rows @ block[used])
+    return product
 
 
 def _dense_rows(terms: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -137,11 +158,11 @@ def _dense_rows(terms: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _orthonormal(block: np.ndarray) -> np.ndarray:
-    """Orthonormal columns with the same span. Columns beyond the block's rank become zero."""
+    """The block's left singular vectors, the strongest first. Columns beyond its rank become zero."""
     parts = (part.astype(np.float64) for part in np.array_split(block, 16))
     squares, rotation = np.linalg.eigh(sum(part.T @ part for part in parts))
     real = squares > squares[-1] * 1e-9
-    return block @ (rotation * real / np.sqrt(np.where(real, squares, 1))).astype(np.float32)
+    return block @ (rotation * real / np.sqrt(np.where(real, squares, 1)))[:, ::-1].astype(np.float32)
 
 
 def _added(left: Arrays, right: Arrays) -> Arrays:

@@ -52,7 +52,8 @@ def test_the_randomised_svd_captures_almost_as_much_as_the_exact_one(spark, monk
     assert weights.norms(terms) == pytest.approx(np.linalg.norm(matrix, axis=1), rel=1e-5)
 
     matrix /= weights.norms(terms)[:, None]
-    captured = ((matrix @ leading_directions(documents, weights, rank=6)) ** 2).sum()
+    (directions,) = cells.unpack(leading_directions(documents, weights, rank=6, tasks=3))
+    captured = ((matrix @ directions.reshape(TERMS, 6)) ** 2).sum()
     assert captured == pytest.approx(np.linalg.eigvalsh(matrix @ matrix.T)[-6:].sum(), rel=0.01)
 
 
