@@ -115,8 +115,10 @@ def _shards_for(texts: DataFrame, contexts: Contexts) -> int:
 
 
 def _gathered(cells: DataFrame, key: str, *order: str) -> DataFrame:
-    # Cells are much work for their bytes, so the number of tasks is fixed rather than left to adaptive execution.
-    return cells.repartition(shuffle_partitions(cells.sparkSession), key).sortWithinPartitions(key, *order)
+    """Deal numbered groups to the tasks in turn. They are about as many as the tasks, so hashing would be uneven."""
+    tasks = shuffle_partitions(cells.sparkSession)
+    task = F.pmod(F.hash(F.shiftright(key, 32)) + F.col(key), F.lit(tasks)).cast("int")
+    return cells.repartitionById(tasks, task).sortWithinPartitions(key, *order)
 
 
 def _by_shard(contexts: Contexts, states: np.ndarray, words: np.ndarray, shards: int):
