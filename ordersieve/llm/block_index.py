@@ -3,15 +3,17 @@
 A segment's vectors are ordered so that neighbours resemble each other, and cut into ranges, the *blocks*. A block keeps
 its vectors (its forward index) and the extremes of each component, or term. Summing a query's weights times the maxima,
 and for negative weights the minima, bounds every score in the block. Blocks are scored in descending order of their
-bounds, until the next bound falls below the k-th best score.
+bounds, until the next bound falls below the k-th best score, which a query carries from one segment to the next.
 """
 
 import numpy as np
 
+from ordersieve.llm.batches import offsets_of, runs_of
+
 BLOCK_ROWS = 16
 
-_BLOCKS_PER_STEP = 32
-"""How many blocks a query scores before it looks at its k-th score again."""
+_FIRST_STEP, _LONGEST_STEP = 4, 256
+"""How many blocks a query scores before it looks at its k-th score again. Steps double, as that score settles."""
 
 _LONGS = np.iinfo(np.int64)
 
@@ -29,56 +31,86 @@ def neighbourly_order(vectors: np.ndarray) -> np.ndarray:
     return order
 
 
-class BlockIndex:
-    """A segment, ready for queries whose absolute weights sum to at most ``query_weight``.
+class Leaders:
+    """Some queries with the k best rows that each has met so far, the best first and of equals the smaller id."""
+
+    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int):
+        self.queries = queries
+        self._query_ids, self._k = query_ids, k
+        self._ids, self._scores = np.full((len(queries), k), _LONGS.max), np.full((len(queries), k), _LONGS.min)
+        self._admitted = np.zeros(len(queries), np.int64)
+
+    @property
+    def floors(self) -> np.ndarray:
+        """Each query's k-th best score; the lowest long until it has k rows."""
+        return self._scores[:, -1]
+
+    def offer(self, askers: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take in rows that reach the floors of the queries at the places ``askers``, except a query's own."""
+        outranks = (scores > self.floors[askers]) | (ids <= self._ids[askers, -1])
+        chosen = outranks & (ids != self._query_ids[askers])
+        changed, added = np.unique(askers[chosen], return_counts=True)
+        askers = np.concatenate((np.repeat(changed, self._k), askers[chosen]))
+        ids = np.concatenate((self._ids[changed].ravel(), ids[chosen]))
+        scores = np.concatenate((self._scores[changed].ravel(), scores[chosen]))
+        best = np.lexsort((ids, ~scores, askers))[offsets_of(added + self._k)[:-1, None] + np.arange(self._k)]
+        self._ids[changed], self._scores[changed] = ids[best], scores[best]
+        self._admitted[changed] += added
 
-    Scores and ids are joined into one *key* per candidate, so that the greater key is the better candidate.
-    """
+    def found(self) -> dict[str, np.ndarray]:
+        """The ``query_id``, ``vec_id`` and ``score`` of every leading row."""
+        filled = np.nonzero(np.arange(self._k) < self._admitted[:, None])
+        return {"query_id": self._query_ids[filled[0]], "vec_id": self._ids[filled], "score": self._scores[filled]}
+
+
+class BlockIndex:
+    """A segment, ready for queries whose absolute weights sum to at most ``query_weight``."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, query_weight: float):
         self.blocks_scored = 0
-        self._count = len(ids)
-        highest = int(max(query_weight, 1) * max(np.abs(vectors, dtype=float).max(), 1) * 1.001)
-        # The fastest types in which every sum is still exact.
-        self._key_type = np.int64 if (highest + 2) * self._count < 1 << 62 else object
-        self._score_type = np.float32 if highest < 1 << 24 else self._key_type
-        self._no_key = -(highest + 1) * self._count
-
-        self._ids_descending = np.sort(ids)[::-1]
+        highest = max(query_weight, 1) * max(np.abs(vectors, dtype=float).max(), 1) * 1.001
+        # The fastest type in which every sum is still exact.
+        self._sum_type = np.float32 if highest < 1 << 24 else np.int64 if highest < 1 << 62 else object
+        self._score_type = np.float32 if self._sum_type is np.float32 else np.int64
+
         rows = np.arange(-(-len(ids) // BLOCK_ROWS) * BLOCK_ROWS).reshape(-1, BLOCK_ROWS)
         self._is_filler, rows = rows >= len(ids), np.minimum(rows, len(ids) - 1)
-        self._ids, self._tie_breaks = ids[rows], (len(ids) - 1 - np.argsort(np.argsort(ids)))[rows]
-        self._forward = vectors.astype(self._score_type)[rows]
-        self._maxima, self._minima = self._forward.max(axis=1), self._forward.min(axis=1)
-
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The query id, id and score of each query's k best rows of another id. Scores stop at the range of a long."""
-        queries = queries.astype(self._score_type)
-        bounds = np.maximum(queries, 0) @ self._maxima.T + np.minimum(queries, 0) @ self._minima.T
-        bounds = self._keys(bounds, self._tie_breaks.max(axis=1))
-        order = np.argsort(-bounds, axis=1)
-
-        # The k-th best key of each query is in the first column.
-        best, active = np.full((len(queries), k), self._no_key, self._key_type), np.arange(len(queries))
-        for done in range(0, order.shape[1], _BLOCKS_PER_STEP):
-            active = active[bounds[active, order[active, done]] > best[active, 0]]
+        self._ids, self._forward = ids[rows], vectors.astype(self._sum_type)[rows]
+        self._extremes = np.hstack((self._forward.max(axis=1), self._forward.min(axis=1)))
+
+    def search(self, leaders: Leaders) -> None:
+        """Add the rows of this segment that belong among the leaders. Scores stop at the range of a long."""
+        queries = leaders.queries.astype(self._sum_type)
+        bounds = self._products(np.hstack((np.maximum(queries, 0), np.minimum(queries, 0))), self._extremes)
+        order = np.argsort(bounds, axis=1)[:, ::-1]
+
+        active, done, step = np.arange(len(queries)), 0, _FIRST_STEP
+        while done < order.shape[1]:
+            floors = leaders.floors.astype(self._score_type)
+            active = active[bounds[active, order[active, done]] >= floors[active]]
             if not len(active):
                 break
-            keys = self._score(order[active, done : done + _BLOCKS_PER_STEP], query_ids[active], queries[active])
-            best[active] = np.partition(np.hstack((best[active], keys)), -k, axis=1)[:, -k:]
-
-        rows, columns = np.nonzero(best > self._no_key)
-        scores, tie_breaks = best[rows, columns] // self._count, best[rows, columns] % self._count
-        return query_ids[rows], self._ids_descending[tie_breaks.astype(np.int64)], scores.astype(np.int64)
-
-    def _score(self, blocks: np.ndarray, query_ids: np.ndarray, queries: np.ndarray) -> np.ndarray:
-        self.blocks_scored += blocks.size
-        vectors = self._forward[blocks].reshape(len(queries), -1, queries.shape[1])
-        keys = self._keys((vectors @ queries[:, :, None]).reshape(*blocks.shape, -1), self._tie_breaks[blocks])
-        keys[self._is_filler[blocks] | (self._ids[blocks] == query_ids[:, None, None])] = self._no_key
-        return keys.reshape(len(queries), -1)
-
-    def _keys(self, scores: np.ndarray, tie_breaks: np.ndarray) -> np.ndarray:
-        if self._key_type is object:
-            scores = np.clip(scores, _LONGS.min, _LONGS.max)
-        return scores.astype(self._key_type) * self._count + tie_breaks
+            blocks = order[active, done : done + step]
+            leaders.offer(*self._reaching(floors, queries, np.repeat(active, blocks.shape[1]), blocks.ravel()))
+            done, step = done + step, min(2 * step, _LONGEST_STEP)
+
+    def _reaching(
+        self, floors: np.ndarray, queries: np.ndarray, askers: np.ndarray, blocks: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Score pairs of a query and a block: the query, id and score of each row that reaches the query's floor.
+
+        A forward index is read once, in one product with all the queries that ask for its block.
+        """
+        self.blocks_scored += len(blocks)
+        order = np.argsort(blocks)
+        askers, blocks = askers[order], blocks[order]
+        scores = np.empty((len(blocks), BLOCK_ROWS), self._score_type)
+        for run in runs_of(blocks):
+            scores[run] = self._products(queries.take(askers[run], axis=0), self._forward[blocks[run.start]])
+        reached = (scores >= floors[askers, None]) & ~self._is_filler.take(blocks, axis=0)
+        pairs, rows = divmod(np.flatnonzero(reached), BLOCK_ROWS)
+        return askers[pairs], self._ids[blocks[pairs], rows], scores[pairs, rows].astype(np.int64)
+
+    def _products(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        sums = left @ right.T
+        return np.clip(sums, _LONGS.min, _LONGS.max).astype(np.int64) if self._sum_type is object else sums

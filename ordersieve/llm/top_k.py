@@ -1,12 +1,14 @@
 """Exact top-k search by integer inner product.
 
-The rows are dealt into segments of a bounded size, each indexed once (see ``block_index``), and the queries into
-batches. Every batch searches every segment in a task of its own, which returns k rows per query; the best k of those
-are the result. Neither side is broadcast or collected.
+The rows are dealt into segments of a bounded size (see ``block_index``), and the queries into batches. A task searches
+a *stripe* of a few segments for one batch, so that the k-th scores reached in one segment prune the next, and returns k
+rows per query; the best k of those are the result. Neither side is broadcast or collected.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +16,38 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersieve.llm.batches import map_batches, numbered
-from ordersieve.llm.block_index import BlockIndex, neighbourly_order
-from ordersieve.llm.cells import cell_row, sorted_groups, unpack
+from ordersieve.llm.block_index import BlockIndex, Leaders, neighbourly_order
+from ordersieve.llm.cells import Arrays, cell_row, sorted_groups, unpacked
 from ordersieve.session import shuffle_partitions
 
 SEGMENT_COMPONENTS = 1 << 21
-"""By default a segment holds about this many numbers, and a batch of queries a hundredth of that."""
+"""By default a segment holds at most about this many numbers, and so does a batch of queries with its results."""
 
-_QUERIES_AT_ONCE = 16
+SEGMENTS_PER_STRIPE = 16
+
+_RESULT_WEIGHT = 8
+"""A row of results costs a shuffle about as much as this many components."""
+
+_QUERIES_AT_ONCE = 1024
+
+
+class Grid(NamedTuple):
+    """How a search is cut up. Every pair of a batch and a stripe is a *tile*."""
+
+    batches: int
+    stripes: int
+    segments: int
+
+    @classmethod
+    def fitting(cls, query_weight: int, row_weight: int, cell_weight: int, tasks: int) -> "Grid":
+        """Bounded tiles, at least one per task.
+
+        Rows travel once per batch and queries once per stripe, so least is moved if a tile weighs the same in both.
+        """
+        balanced = min(round(math.sqrt(tasks * query_weight / max(row_weight, 1))), tasks)
+        batches = max(math.ceil(query_weight / cell_weight), balanced, 1)
+        stripes = max(math.ceil(row_weight / cell_weight / SEGMENTS_PER_STRIPE), math.ceil(tasks / batches))
+        return cls(batches, stripes, stripes * max(math.ceil(row_weight / cell_weight / stripes), 1))
 
 
 def quantized(embeddings: DataFrame, scale: int) -> DataFrame:
@@ -44,32 +70,47 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int, segment_components: int =
     and ties go to the smaller id. A shorter vector continues with zeros. Rows with a null id, vector or component take
     no part, and of the rows of one id only the greatest vector does. A score beyond a long counts as the nearest long.
     """
-    segments, segment_count = _in_cells(rows, segment_components, indexed=True)
-    batches, batch_count = _in_cells(queries, math.ceil(segment_components / 100), indexed=False)
+    queries, rows, tasks = _whole(queries), _whole(rows), shuffle_partitions(rows.sparkSession)
+    (query_count, query_width), (row_count, row_width) = _shape(queries), _shape(rows)
+    width = min(query_width, row_width)
+    grid = Grid.fitting(query_count * (width + _RESULT_WEIGHT * k), row_count * width, segment_components, tasks)
 
-    def for_each(cells: DataFrame, partner: str, count: int) -> DataFrame:
-        copies = cells.withColumn(partner, F.explode(F.sequence(F.lit(0), F.lit(count - 1).cast("long"))))
-        # A tile is much work for its bytes, so the number of tasks is fixed rather than left to adaptive execution.
-        return copies.repartition(shuffle_partitions(rows.sparkSession), "segment", "batch")
+    def each_of(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1).cast("long")))
 
     def search(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            for segment, batch in zip(part["rows"], part["queries"]):
-                yield _search(*unpack(segment), *unpack(batch), k)
-
-    segments = for_each(segments.toDF("segment", "rows"), "batch", batch_count)
-    batches = for_each(batches.toDF("batch", "queries"), "segment", segment_count)
-    found = map_batches(segments.join(batches, ["segment", "batch"]), search, "query_id long, vec_id long, score long")
+        for _, cells in sorted_groups(parts, "tile"):
+            head = next(cells)
+            # A batch to which no query was dealt has no cell.
+            if not head["segment"][0].is_valid:
+                yield from _search(unpacked(chain([head], cells)), k)
+
+    batches = _in_cells(queries, width, grid.batches, indexed=False).toDF("batch", "cell")
+    segments = _in_cells(rows, width, grid.segments, indexed=True).toDF("segment", "cell")
+    copies = batches.withColumn("stripe", each_of(grid.stripes)).unionByName(
+        segments.withColumns({"stripe": F.col("segment") % grid.stripes, "batch": each_of(grid.batches)}),
+        allowMissingColumns=True,
+    )
+    tiles = copies.select((F.col("batch") * grid.stripes + F.col("stripe")).alias("tile"), "segment", "cell")
+    # A tile is much work for its bytes, so tiles are dealt out in turn rather than left to adaptive execution.
+    dealt = tiles.repartitionById(tasks, (F.col("tile") % tasks).cast("int"))
+    batch_first = dealt.sortWithinPartitions("tile", F.asc_nulls_first("segment"))
+    found = map_batches(batch_first, search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _in_cells(rows: DataFrame, components: int, *, indexed: bool) -> tuple[DataFrame, int]:
-    """The ids and vectors as numbered cells of about so many components, and how many cells there may be."""
-    whole = F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull)
-    rows = rows.where(whole).select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    count, width = rows.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
-    parts = max(math.ceil(count * width / components), 1)
+def _whole(rows: DataFrame) -> DataFrame:
+    typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
+    return typed.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
+
+
+def _shape(rows: DataFrame) -> tuple[int, int]:
+    return rows.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
+
+
+def _in_cells(rows: DataFrame, width: int, parts: int, *, indexed: bool) -> DataFrame:
+    """The ids and the vectors, brought to one width, as up to so many numbered cells."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, group in sorted_groups(batches, "part"):
@@ -79,15 +120,21 @@ def _in_cells(rows: DataFrame, components: int, *, indexed: bool) -> tuple[DataF
             order = neighbourly_order(vectors) if indexed else slice(None)
             yield cell_row(part["vec_id"].to_numpy()[order], vectors[order], part=number)
 
-    distinct = rows.groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    # Components beyond the width would only meet the zeros with which the other side continues.
+    distinct = rows.groupBy("vec_id").agg(F.slice(F.max("vector"), 1, width).alias("vector"))
     dealt = distinct.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts))).repartition("part")
-    return map_batches(dealt.sortWithinPartitions("part", "vec_id"), gather, "part long, cell binary"), parts
+    return map_batches(dealt.sortWithinPartitions("part", "vec_id"), gather, "part long, cell binary")
 
 
-def _search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.RecordBatch:
-    vectors, queries = vectors.reshape(len(ids), -1), queries.reshape(len(query_ids), -1)
-    width = min(vectors.shape[1], queries.shape[1])
-    index = BlockIndex(ids, vectors[:, :width], np.abs(queries, dtype=float).sum(axis=1).max())
+def _search(cells: Iterator[Arrays], k: int) -> Iterator[pa.RecordBatch]:
+    """Search a tile, whose first cell is its batch, holding one segment at a time."""
+    query_ids, queries = next(cells)
+    queries = queries.reshape(len(query_ids), -1)
+    query_weight = np.abs(queries, dtype=float).sum(axis=1).max()
     parts = (slice(first, first + _QUERIES_AT_ONCE) for first in range(0, len(queries), _QUERIES_AT_ONCE))
-    found = (index.search(query_ids[part], queries[part, :width], k) for part in parts)
-    return pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+    groups = [Leaders(query_ids[part], queries[part], k) for part in parts]
+    for ids, vectors in cells:
+        index = BlockIndex(ids, vectors.reshape(len(ids), -1), query_weight)
+        for leaders in groups:
+            index.search(leaders)
+    return (pa.record_batch(leaders.found()) for leaders in groups)

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordersieve.llm import queries, queries_sql
-from ordersieve.llm.block_index import BLOCK_ROWS, BlockIndex, neighbourly_order
-from ordersieve.llm.top_k import quantized, top_k
+from ordersieve.llm.block_index import BLOCK_ROWS, BlockIndex, Leaders, neighbourly_order
+from ordersieve.llm.top_k import SEGMENTS_PER_STRIPE, Grid, quantized, top_k
 from ordersieve.sources.tables import literal_table
 from tests.compare import assert_same_rows, plan_of
 from tests.feeds import INF, NAN
@@ -43,12 +43,45 @@ def test_most_blocks_of_clustered_vectors_are_never_scored():
     vectors = generator.integers(-50, 50, (40, 16))[np.arange(16_000) % 40] + generator.integers(-3, 4, (16_000, 16))
     order = neighbourly_order(vectors)
     index = BlockIndex(order, vectors[order], query_weight=1000)
-    found = zip(*(column.tolist() for column in index.search(np.arange(5), vectors[:5], k=10)))
+    index.search(leaders := Leaders(np.arange(5), vectors[:5], k=10))
+    found = zip(*(column.tolist() for column in leaders.found().values()))
     expected = by_scoring_all(dict(enumerate(vectors[:5].tolist())), dict(enumerate(vectors.tolist())), 10)
     assert_same_rows(found, [(query, key, score) for query, _, key, score in expected])
     assert index.blocks_scored < 0.2 * 5 * len(vectors) / BLOCK_ROWS
 
 
+def test_the_scores_of_one_segment_prune_the_next_but_not_its_ties():
+    leaders, ones = Leaders(np.array([-1]), np.array([[1, 1]]), k=3), np.ones((100, 2), np.int64)
+    first, weaker, tied = (BlockIndex(np.arange(100) + at, ones * size, 2) for at, size in ((200, 9), (100, 8), (0, 9)))
+    for index in (first, weaker, tied):
+        index.search(leaders)
+    assert weaker.blocks_scored == 0
+    assert leaders.found()["vec_id"].tolist() == [0, 1, 2]
+
+
+@pytest.mark.parametrize(("query_count", "row_count"), [(0, 5), (5, 0), (1, 1), (3, 900), (200, 3)])
+def test_long_stripes_and_cells_that_stay_empty(spark, query_count, row_count):
+    generator = random.Random(1)
+
+    def drawn(count: int, width: int) -> dict:
+        sizes = {key: generator.choice([3] * 20 + [10**9]) for key in range(count)}
+        return {key: [generator.randint(-size, size) for _ in range(width)] for key, size in sizes.items()}
+
+    asked, vectors = drawn(query_count, 3), drawn(row_count, 5)
+    sides = (literal_table(spark, side.items(), "vec_id long, vector array<long>") for side in (asked, vectors))
+    assert_same_rows(top_k(*sides, k=30, segment_components=60), by_scoring_all(asked, vectors, 30))
+
+
+@pytest.mark.parametrize("row_weight", [0, 10**4, 10**8, 10**11])
+def test_tiles_are_bounded_and_fill_the_tasks(row_weight):
+    query_weight, cell_weight, tasks = row_weight // 20, 10**6, 200
+    grid = Grid.fitting(query_weight, row_weight, cell_weight, tasks)
+    assert max(query_weight / grid.batches, row_weight / grid.segments) <= cell_weight
+    assert grid.segments <= SEGMENTS_PER_STRIPE * grid.stripes
+    assert grid.batches * grid.stripes >= tasks
+    assert grid.batches <= max(query_weight / cell_weight, 4)
+
+
 def test_components_are_rounded_down_and_unusable_vectors_left_out(spark):
     rows = enumerate([[0.5, -0.001, 0.999], [], None, [None], [NAN], [1.0, -INF], [1e30]])
     embeddings = literal_table(spark, rows, "vec_id long, embedding array<float>")
