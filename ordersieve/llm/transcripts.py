@@ -8,6 +8,7 @@ transcript. Each transcript is one row, so parsing needs no shuffle.
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -37,9 +38,12 @@ _LINE_BREAK = re.compile(r"\r?\n")
 _STATES = 2 * len(ROLES)
 """State 2r opens a turn of role r, and state 2r + 1 continues it."""
 
-_FEATURES, _VALUES = 6, 4096
+_FEATURES, _VALUES = 8, 4096
 """How many features a line has, and to how many values each is hashed."""
 
+_ABSENT = 0
+"""The value of a feature that doesn't apply to a line. It is no evidence, so that a missing marker counts only once."""
+
 _PSEUDO_COUNT = 0.5
 _ARROW_TURNS_TYPE = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
 
@@ -81,22 +85,32 @@ class RoleModel:
 def line_features(lines: Sequence[str]) -> np.ndarray:
     """A row of hashed values per line.
 
-    Besides the marker's own words, the model sees whether it is written like the transcript's first marker, and whether
-    it names the speaker of the last marker or of the one before. That carries over to speakers it has never seen.
+    Lines are judged against their transcript's habits: whether a marker is written like the first one, when its speaker
+    entered, whether the last marker or the one before names the same speaker, and whether blank lines precede markers.
+    That carries over to speakers that the model has never seen, and finds turns that have lost their marker. A speaker
+    is also seen together with the other main speaker, since "A" answers beside "Q" but asks beside "B".
     """
+    markers = [_MARKER.match(line) for line in lines]
+    cast = Counter(marker["speaker"].lower() for marker in markers if marker)
+    entrances, main_speakers = dict(zip(cast, range(len(ROLES)))), cast.most_common(2)
+    gaps = [not earlier.strip() for earlier, marker in zip(lines, markers[1:]) if marker]
+    is_spaced = 2 * sum(gaps) >= len(gaps) if gaps else None
+
     rows, speakers, house_style, ending = [], [], None, "start"
-    for line in lines:
-        speaker = style = recurrence = ""
-        if marker := _MARKER.match(line):
+    for line, marker in zip(lines, markers):
+        style, of_speaker = "none", [None] * 4
+        if marker:
             speaker, style = marker["speaker"].lower(), f"{marker['before']}{marker['after']}"
             house_style = house_style or style
-            recurrence = f"{style == house_style}{[speaker == earlier for earlier in speakers]}"
+            pairing = speaker, next((other for other, _ in main_speakers if other != speaker), None)
+            recurrence = style == house_style, [speaker == earlier for earlier in speakers]
+            of_speaker = speaker, pairing, recurrence, entrances.get(speaker, "late")
             speakers = [speaker, *speakers[:1]]
         said = line[marker.end() :] if marker else line
-        last = said.rstrip()[-1:]
-        previous_ending, ending = ending, "a" if last.isalnum() else last
-        values = speaker, style, recurrence, str(len(said).bit_length()), previous_ending, ending
-        rows.append([zlib.crc32(value.encode()) % _VALUES for value in values])
+        last, lead_in = said.rstrip()[-1:], (ending, is_spaced)
+        ending = "a" if last.isalnum() else last or ("marker" if marker else "blank")
+        values = style, *of_speaker, len(said).bit_length(), lead_in, ending if said else None
+        rows.append([_ABSENT if value is None else _hashed(value) for value in values])
     return np.array(rows, np.intp).reshape(-1, _FEATURES)
 
 
@@ -149,6 +163,10 @@ def rendered(turns: Column) -> Column:
     return F.array_join(F.transform(turns, render), "")
 
 
+def _hashed(value: object) -> int:
+    return zlib.crc32(repr(value).encode()) % (_VALUES - 1) + 1
+
+
 def _state_of(role: str | None, opens_turn: bool | None) -> int:
     return 2 * ROLES.index(role) + (not opens_turn) if role in ROLES else -1
 
@@ -162,8 +180,8 @@ def _smoothed_transitions(counts: np.ndarray) -> np.ndarray:
 
 def _smoothed_emissions(counts: np.ndarray) -> np.ndarray:
     """Each state leans on the values of all states together. A value that was never seen is evidence for none."""
-    counts = counts.reshape(_FEATURES, _VALUES, _STATES)
+    counts = counts.reshape(_FEATURES, _VALUES, _STATES) * (np.arange(_VALUES) != _ABSENT)[:, None]
     seen = counts.sum(axis=2, keepdims=True)
-    overall = seen / max(seen[0].sum(), 1)
+    overall = seen / np.maximum(seen.sum(axis=1, keepdims=True), 1)
     shares = (counts + _PSEUDO_COUNT * overall) / (counts.sum(axis=1, keepdims=True) + _PSEUDO_COUNT)
     return np.log(np.where(seen > 0, shares, 1))

@@ -43,6 +43,22 @@ def test_held_out_conversations_are_recovered(model, markers):
     assert sum(model.turns("\n".join(line["text"] for line in lines)) == turns for turns, lines in held_out) >= 97
 
 
+def test_a_turn_without_a_marker_is_found_by_the_spacing_of_the_others(spark):
+    generator = random.Random(2)
+
+    def spaced(markers: tuple[str, str]) -> tuple[list[dict], list[dict]]:
+        turns, lines = conversation(generator, markers)[0], []
+        for number, turn in enumerate(turns):
+            marker = "" if number > 1 and generator.random() < 0.05 else markers[number % 2]
+            written = enumerate(f"{marker}{turn['text']}\n".split("\n"))
+            lines += [{"text": line, "role": turn["role"], "opens_turn": place == 0} for place, line in written]
+        return turns, lines
+
+    rows = [(lines,) for markers in STYLES * 60 for _, lines in (spaced(markers), conversation(generator, markers))]
+    roles, held_out = learn_roles(literal_table(spark, rows, LINES)), list(map(spaced, STYLES * 40))
+    assert sum(roles.turns("\n".join(line["text"] for line in lines)) == turns for turns, lines in held_out) >= 194
+
+
 def test_viterbi_finds_the_likeliest_of_all_paths(model):
     features = line_features(["w1 w2.", "A: w3.", "Example: this.", "B: w4."])
     evidence = [sum(model.emissions[feature] for feature in enumerate(line)) for line in features]
