@@ -6,7 +6,9 @@
    that it connects, never its pairs.
 4. A larger node is compared with its smallest document, in many tasks. That connects a dense group of copies at linear
    cost, and such a node is finished. Any other branches again.
-5. At the greatest depth, whatever is still unconnected in a node meets all its other documents, tile by tile.
+5. At the end of a tree, a node may still hold very many unconnected documents, such as pages of one template. It grows
+   independent trees of its own, again and again for as long as that halves the work, so depth follows the corpus.
+6. Whatever is then unconnected in a node meets all its other documents, tile by tile.
 """
 
 import hashlib
@@ -19,12 +21,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordersieve.functions.columns import total
 from ordersieve.llm import chosen_paths
 from ordersieve.llm.batches import binaries, bytes_of, map_batches, text_batches, whole_text
 from ordersieve.llm.cells import sorted_groups
 from ordersieve.llm.components import components, relabelled
 from ordersieve.llm.shingles import TOKENS, linked_groups, minwise_tokens, shingle_sets
 from ordersieve.operators.joins import broadcast_if_small, join_lookup
+from ordersieve.sources.tables import stacked
 from ordersieve.sources.workspace import Scratch, materialize, scratch_space
 
 _LEVELS_PER_STEP = 4
@@ -32,6 +36,9 @@ _SKETCHED_BYTES = 1 << 18
 _DOCUMENT_WEIGHT = 256
 """What a document weighs in a task besides its shingles, which bounds the matrix of a node's similarities."""
 
+_BLOCKS_WORTH_NEW_TREES = 16
+"""Up to this many blocks of unconnected documents, comparing them all is cheaper than branching them again."""
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -41,9 +48,9 @@ class Similarity:
     """The least Jaccard similarity of a link."""
     shingle_words: int = 5
     recall: float = 0.999
-    """The chance of finding a pair at the threshold in the deepest nodes. Nodes that end earlier miss far less."""
+    """The chance that a set of trees keeps a pair at the threshold together to the end. Most nodes end far earlier."""
     steps: int = 3
-    """How often a node may branch, by four levels each time."""
+    """How often a tree branches, by four levels each time."""
     task_shingles: int = 1 << 19
     """The weight of a small node or a block. A task holds at most about two of them at once."""
 
@@ -98,12 +105,13 @@ def _join(
     sketches: DataFrame, texts: DataFrame, links: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
     """The components that result from adding all links between the sketched documents to those known already."""
-    trees = chosen_paths.trees_for(similarity.recall, similarity.threshold, similarity.steps * _LEVELS_PER_STEP)
-    members = _descend(sketches, similarity, trees).withColumn("label", F.col("doc_id"))
+    corpus = sketches.withColumn("node", F.lit(0).cast("long"))
+    members = _descend(corpus, similarity, new_trees=True).withColumn("label", F.col("doc_id"))
     for steps_left in reversed(range(similarity.steps)):
         members = _in_open_nodes(members, similarity, scratch)
         texts = _texts_of(members, texts, scratch)
-        tiles = _tiles(_groups(members, exhaustive=not steps_left), similarity.task_shingles, scratch)
+        groups = scratch.store(_groups(members, exhaustive=not steps_left))
+        tiles = _tiles(groups if steps_left else _thinned(groups, sketches, similarity, scratch), similarity)
         labels = components(links.unionByName(scratch.store(_compare(tiles, texts, similarity))), scratch)
         crowded = members.where("NOT is_small").select("doc_id", "node")
         if not steps_left or crowded.isEmpty():
@@ -114,17 +122,17 @@ def _join(
     return labels
 
 
-def _descend(sketches: DataFrame, similarity: Similarity, trees: int | None = None) -> DataFrame:
-    """The documents' nodes one step below their ``node``, or below the roots of so many trees."""
+def _descend(sketches: DataFrame, similarity: Similarity, steps: int = 1, *, new_trees: bool = False) -> DataFrame:
+    """The documents' nodes some steps below their ``node``, or below the roots of new trees that grow from it."""
+    trees = chosen_paths.trees_for(similarity.recall, similarity.threshold, similarity.steps * _LEVELS_PER_STEP)
+    roots = chosen_paths.roots(trees) if new_trees else np.zeros(1, np.uint64)
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens, rows = bytes_of(batch["tokens"])[0].view(np.uint16).reshape(-1, TOKENS), np.arange(len(batch))
-            if trees:
-                start = np.repeat(rows, trees), np.tile(chosen_paths.roots(trees), len(batch))
-            else:
-                start = rows, batch["node"].to_numpy().view(np.uint64)
-            owners, nodes = chosen_paths.descend(tokens, *start, similarity.threshold, _LEVELS_PER_STEP)
+            tokens = bytes_of(batch["tokens"])[0].view(np.uint16).reshape(-1, TOKENS)
+            owners = np.repeat(np.arange(len(batch)), len(roots))
+            nodes = (batch["node"].to_numpy().view(np.uint64)[:, None] ^ roots).ravel()
+            owners, nodes = chosen_paths.descend(tokens, owners, nodes, similarity.threshold, steps * _LEVELS_PER_STEP)
             weights = np.minimum(batch["n_shingles"].to_numpy() + _DOCUMENT_WEIGHT, similarity.task_shingles // 2)
             ids = batch["doc_id"].take(owners)
             yield pa.record_batch({"node": nodes.view(np.int64), "doc_id": ids, "weight": weights[owners]})
@@ -168,18 +176,49 @@ def _groups(members: DataFrame, *, exhaustive: bool) -> DataFrame:
     return small.union(crowded.selectExpr("xxhash64(pivot, 'crowded')", "doc_id", "weight", "meets_all")).distinct()
 
 
-def _tiles(groups: DataFrame, block_weight: int, scratch: Scratch) -> DataFrame:
-    """Cut each group into blocks, and give every pair of blocks that has to meet a ``tile``. Most groups are one."""
+def _sizes(groups: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per group with anything to compare: its ``leading`` blocks, which meet all, its ``others``, and its ``work``.
+
+    The work is the weight of all its tiles.
+    """
+    lead, rest = (total(F.when(F.col("meets_all") == side, F.col("weight"))) for side in (True, False))
+    leading, others = F.ceil(lead / similarity.task_shingles), F.ceil(rest / similarity.task_shingles)
+    work = lead.cast("double") * (leading + others) + rest.cast("double") * leading
+    measures = leading.alias("leading"), others.alias("others"), work.alias("work"), F.count("*").alias("members")
+    return groups.groupBy("group").agg(*measures).where("leading > 0 AND members > 1").drop("members")
+
+
+def _thinned(groups: DataFrame, sketches: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """Replace the widest of some stored groups by the leaves of their own trees, while that halves their work."""
+
+    def work_of(sizes: DataFrame) -> float:
+        return sizes.agg(total("work")).first()[0]
+
+    def by_listing(members: DataFrame, sizes: DataFrame, how: str) -> DataFrame:
+        return join_lookup(members, sizes.select("group"), ["group"], how, spread_by=["doc_id"])
+
+    def leaves_of(members: DataFrame, meets_all: bool) -> DataFrame:
+        chosen = members.where(F.col("meets_all") == meets_all).select("doc_id", F.col("group").alias("node"))
+        nodes = _descend(chosen.join(sketches, "doc_id"), similarity, similarity.steps, new_trees=True)
+        return nodes.withColumnRenamed("node", "group").withColumn("meets_all", F.lit(meets_all))
+
+    is_wide = F.col("leading") > _BLOCKS_WORTH_NEW_TREES
+    while work := work_of(wide := scratch.store(_sizes(groups, similarity).where(is_wide))):
+        crowds = by_listing(groups, wide, "semi")
+        leaves = scratch.store(stacked(leaves_of(crowds, side) for side in (True, False)))
+        leaf_sizes = scratch.store(_sizes(leaves, similarity))
+        if work_of(leaf_sizes) > work / 2:
+            break
+        groups = scratch.store(by_listing(groups, wide, "anti").unionByName(by_listing(leaves, leaf_sizes, "semi")))
+    return groups
 
-    def blocks_for(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, F.col("weight")).otherwise(0)) / block_weight)
 
-    groups, meets_all = scratch.store(groups), F.col("meets_all")
-    counts = groups.groupBy("group").agg(blocks_for(meets_all).alias("leading"), blocks_for(~meets_all).alias("others"))
-    leading, others, draw = F.col("leading"), F.col("others"), F.xxhash64("doc_id")
+def _tiles(groups: DataFrame, similarity: Similarity) -> DataFrame:
+    """Cut each stored group into blocks, and give every pair of blocks that has to meet a ``tile``. Most are one."""
+    meets_all, leading, others, draw = F.col("meets_all"), F.col("leading"), F.col("others"), F.xxhash64("doc_id")
     own = F.when(meets_all, F.pmod(draw, leading)).otherwise(leading + F.pmod(draw, others))
     partners = F.sequence(F.lit(0), F.when(meets_all, leading + others).otherwise(leading) - 1)
-    sized = join_lookup(groups, counts, ["group"], "inner", spread_by=["doc_id"])
+    sized = join_lookup(groups, _sizes(groups, similarity), ["group"], "inner", spread_by=["doc_id"])
     paired = sized.select("group", "doc_id", own.alias("own"), F.explode(partners).alias("partner"))
     tile = F.xxhash64("group", F.least("own", "partner"), F.greatest("own", "partner"))
     return paired.select(tile.alias("tile"), "doc_id")

@@ -61,14 +61,31 @@ def test_nodes_too_large_for_a_task_lose_no_link(spark, no_broadcast, steps):
     assert_same_rows(groups, groups_by_all_pairs(texts, "0.85"))
 
 
-def test_a_dense_group_is_connected_in_linear_work_and_small_tiles(spark, monkeypatch):
-    compare, tile_sizes = near_duplicates._compare, []
+@pytest.fixture
+def tile_sizes(monkeypatch) -> list[int]:
+    """Receives the number of documents in each tile that is compared."""
+    compare, sizes = near_duplicates._compare, []
 
     def measure_and_compare(tiles, *arguments):
-        tile_sizes.extend(tile["count"] for tile in tiles.groupBy("tile").count().collect())
+        sizes.extend(tile["count"] for tile in tiles.groupBy("tile").count().collect())
         return compare(tiles, *arguments)
 
     monkeypatch.setattr(near_duplicates, "_compare", measure_and_compare)
+    return sizes
+
+
+def test_pages_of_one_template_branch_on_instead_of_all_meeting(spark, tile_sizes):
+    generator = random.Random(0)
+    template = babble(generator, 30)
+    pages = [template + babble(generator, 24) for _ in range(1500)]
+    texts = [" ".join(words) for words in (*pages, *(page[:-3] for page in pages[:40]))]
+    groups = near_duplicate_groups(documents_of(spark, texts), Similarity(0.85, steps=1, task_shingles=1000))
+    copies = [(len(pages) + number, number) for number in range(40)]
+    assert_same_rows(groups.where("NOT kept").select("doc_id", "component_id"), copies)
+    assert sum(tile_sizes) < 20 * len(texts)
+
+
+def test_a_dense_group_is_connected_in_linear_work_and_small_tiles(spark, tile_sizes):
     shared = " ".join(babble(random.Random(0), 200))
     documents = documents_of(spark, [f"{shared} {number}" for number in range(3000)])
     groups = near_duplicate_groups(documents, Similarity(task_shingles=45_000))
