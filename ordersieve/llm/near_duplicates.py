@@ -28,7 +28,7 @@ from ordersieve.llm.cells import sorted_groups
 from ordersieve.llm.components import components, relabelled
 from ordersieve.llm.shingles import TOKENS, linked_groups, minwise_tokens, shingle_sets
 from ordersieve.operators.joins import broadcast_if_small, join_lookup
-from ordersieve.sources.tables import stacked
+from ordersieve.sources.tables import ROW_TAG, stacked, with_row_tag
 from ordersieve.sources.workspace import Scratch, materialize, scratch_space
 
 _LEVELS_PER_STEP = 4
@@ -66,12 +66,14 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     """
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text")).where("doc_id IS NOT NULL")
     with scratch_space(documents.sparkSession) as scratch:
-        sketches = scratch.store(_sketches(texts, similarity.shingle_words))
+        per_row = scratch.store(_sketches(texts, similarity.shingle_words))
+        sketches = _one_per_id(per_row, texts, similarity.shingle_words, scratch)
         copies = scratch.store(_links_of_equal_sets(sketches, scratch))
         distinct = join_lookup(sketches.where("n_shingles > 0"), copies, ["doc_id"], "anti", spread_by=["fingerprint"])
         labels = _join(distinct, texts, copies, similarity, scratch)
-        alone = sketches.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-        return materialize(relabelled(alone, labels, "component_id").selectExpr("*", "doc_id = component_id AS kept"))
+        alone = with_row_tag(per_row).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), ROW_TAG)
+        grouped = relabelled(alone, labels, "component_id").drop(ROW_TAG)
+        return materialize(grouped.selectExpr("*", "doc_id = component_id AS kept"))
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -93,6 +95,15 @@ def _sketches(texts: DataFrame, shingle_words: int) -> DataFrame:
     return map_batches(texts, sketch, "doc_id long, n_shingles long, fingerprint binary, tokens binary")
 
 
+def _one_per_id(sketches: DataFrame, texts: DataFrame, shingle_words: int, scratch: Scratch) -> DataFrame:
+    """Give an id with several rows just the sketch of its greatest text, so that no join on ids multiplies rows."""
+    repeated = scratch.store(sketches.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return sketches
+    single = join_lookup(with_row_tag(sketches), repeated, ["doc_id"], "anti", spread_by=[ROW_TAG]).drop(ROW_TAG)
+    return scratch.store(single.unionByName(_sketches(_texts_of(repeated, texts, scratch), shingle_words)))
+
+
 def _links_of_equal_sets(sketches: DataFrame, scratch: Scratch) -> DataFrame:
     sets = sketches.where("n_shingles > 0").select("doc_id", "fingerprint")
     ends = sets.groupBy("fingerprint").agg(F.min("doc_id").alias("partner_id"), F.max("doc_id").alias("last_id"))
@@ -153,8 +164,9 @@ def _in_open_nodes(members: DataFrame, similarity: Similarity, scratch: Scratch)
 
 
 def _texts_of(members: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Spark moves a broadcast join below the aggregate. A shuffled one stays above, where a hot id is a single row."""
     wanted = broadcast_if_small(scratch.store(members.select("doc_id").distinct()))
-    return scratch.store(texts.join(wanted, "doc_id", "semi").groupBy("doc_id").agg(F.max("text").alias("text")))
+    return scratch.store(texts.groupBy("doc_id").agg(F.max("text").alias("text")).join(wanted, "doc_id", "semi"))
 
 
 def _groups(members: DataFrame, *, exhaustive: bool) -> DataFrame:

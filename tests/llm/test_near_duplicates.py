@@ -100,6 +100,28 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     assert_same_rows(drop_near_duplicates(documents), [(*row, *["mine"] * 4) for row in rows if row[0] != 2])
 
 
+def test_a_row_that_is_repeated_very_often_enters_the_trees_once(spark, monkeypatch):
+    in_open_nodes, most_entries = near_duplicates._in_open_nodes, []
+
+    def measure_and_go_on(members, *arguments):
+        most_entries.append(members.groupBy("node", "doc_id").count().agg(F.max("count")).first()[0] or 0)
+        assert most_entries[-1] <= 1
+        return in_open_nodes(members, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_in_open_nodes", measure_and_go_on)
+    text = " ".join(babble(random.Random(0), 100))
+    documents = literal_table(spark, [(1, f"{text} more"), *[(2, text)] * 3000], "doc_id long, text string")
+    assert_same_rows(near_duplicate_groups(documents).groupBy("component_id").count(), [(1, 3001)])
+    assert most_entries
+
+
+def test_a_copy_of_the_lesser_text_of_an_id_keeps_its_own_links(spark, no_broadcast):
+    text = " ".join(babble(random.Random(0), 100))
+    rows = [(1, "z is the greater text"), (1, text), (2, text), (3, f"{text} more")]
+    groups = near_duplicate_groups(literal_table(spark, rows, "doc_id long, text string"))
+    assert_same_rows(groups.select("doc_id", "component_id"), [(1, 1), (1, 1), (2, 2), (3, 2)])
+
+
 def test_the_trees_reach_their_recall_for_pairs_at_the_threshold():
     texts = [" ".join(f"{pair}w{place}" for place in range(length)) for pair in range(2000) for length in (104, 84)]
     tokens, trees = minwise_tokens(shingle_sets(pa.array(texts), 5)), chosen_paths.trees_for(0.95, 0.8, depth=12)
