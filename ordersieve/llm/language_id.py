@@ -19,7 +19,8 @@ from ordersieve.functions.columns import total
 from ordersieve.llm.addresses import domain_of, host_of, suffix_of
 from ordersieve.llm.batches import lists, per_text
 from ordersieve.llm.language_model import SLICE_BYTES, UNDETERMINED, LanguageModel
-from ordersieve.operators.joins import broadcast_if_small, join_lookup
+from ordersieve.llm.lookups import join_findings
+from ordersieve.operators.joins import join_lookup
 from ordersieve.sources.workspace import Scratch, materialize, scratch_space
 
 PRIOR_STRENGTH = 10.0
@@ -79,8 +80,8 @@ def identify_languages(
 def drop_unidentified(documents: DataFrame, model: LanguageModel, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """The rows, with all their columns, of the ids of which ``identify_languages`` rejects no row. Null is an id."""
     judged = identify_languages(document_evidence(documents), model, ["doc_id"], min_confidence)
-    rejected = materialize(judged.where("NOT kept").select("doc_id"))
-    return documents.join(broadcast_if_small(rejected), documents["doc_id"].eqNullSafe(rejected["doc_id"]), "anti")
+    rejected = materialize(judged.where("NOT kept").select("doc_id").distinct())
+    return join_findings(documents, F.col("doc_id"), rejected, "anti")
 
 
 def _with_votes(evidence: DataFrame, model: LanguageModel, keys: Sequence[str]) -> DataFrame:

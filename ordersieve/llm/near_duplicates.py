@@ -26,6 +26,7 @@ from ordersieve.llm import chosen_paths
 from ordersieve.llm.batches import binaries, bytes_of, map_batches, text_batches, whole_text
 from ordersieve.llm.cells import sorted_groups
 from ordersieve.llm.components import components, relabelled
+from ordersieve.llm.lookups import join_findings
 from ordersieve.llm.shingles import TOKENS, linked_groups, minwise_tokens, shingle_sets
 from ordersieve.operators.joins import broadcast_if_small, join_lookup
 from ordersieve.sources.tables import ROW_TAG, stacked, with_row_tag
@@ -78,8 +79,8 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows, with all their columns, of the smallest id in each group. Rows without an id stay."""
-    surplus = materialize(near_duplicate_groups(documents, similarity).where("NOT kept").select("doc_id"))
-    return documents.join(broadcast_if_small(surplus), documents["doc_id"] == surplus["doc_id"], "anti")
+    surplus = materialize(near_duplicate_groups(documents, similarity).where("NOT kept").select("doc_id").distinct())
+    return join_findings(documents, F.col("doc_id"), surplus, "anti")
 
 
 def _sketches(texts: DataFrame, shingle_words: int) -> DataFrame:
