@@ -78,9 +78,18 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows, with all their columns, of the smallest id in each group. Rows without an id stay."""
-    surplus = materialize(near_duplicate_groups(documents, similarity).where("NOT kept").select("doc_id").distinct())
-    return join_findings(documents, F.col("doc_id"), surplus, "anti")
+    """The rows, with all their columns, of the smallest id in each group. Rows without an id stay.
+
+    Of rows with the same id and the same text only one stays: the lowest, when they are written as JSON.
+    """
+    ids = near_duplicate_groups(documents, similarity).groupBy("doc_id", "kept").count()
+    with_surplus = materialize(ids.where("NOT kept OR count > 1").drop("count"))
+    single = join_findings(documents, F.col("doc_id"), with_surplus, "anti")
+    if (repeated := with_surplus.where("kept")).isEmpty():
+        return single
+    rows = join_findings(documents, F.col("doc_id"), repeated, "semi").select(F.struct("*").alias("row"))
+    lowest = rows.groupBy("row.doc_id", "row.text").agg(F.min_by("row", F.to_json("row")).alias("row"))
+    return single.union(lowest.select("row.*"))
 
 
 def _sketches(texts: DataFrame, shingle_words: int) -> DataFrame:

@@ -94,10 +94,17 @@ def test_a_dense_group_is_connected_in_linear_work_and_small_tiles(spark, tile_s
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
-    rows = [(1, "same"), (1, "same"), (2, "same"), (2, "same"), (None, "same"), (3, None), (4, None)]
-    clashing = dict.fromkeys(("kept", "component_id", "tokens", "node"), F.lit("mine"))
-    documents = literal_table(spark, rows, "doc_id long, text string").withColumns(clashing)
-    assert_same_rows(drop_near_duplicates(documents), [(*row, *["mine"] * 4) for row in rows if row[0] != 2])
+    kept = [(1, "same"), (1, "other"), (None, "same"), (3, None), (4, None)]
+    dropped = [(1, "same"), (2, "same"), (2, "same"), (4, None)]
+    clashing = dict.fromkeys(("kept", "component_id", "tokens", "node", "row"), F.lit("mine"))
+    documents = literal_table(spark, kept + dropped, "doc_id long, text string").withColumns(clashing)
+    assert_same_rows(drop_near_duplicates(documents), [(*row, *["mine"] * 5) for row in kept])
+
+
+def test_of_rows_that_differ_only_in_other_columns_the_lowest_stays(spark, no_broadcast):
+    rows = [(1, "same", source) for source in "bac"]
+    documents = literal_table(spark, rows, "doc_id long, text string, source string")
+    assert_same_rows(drop_near_duplicates(documents.repartition(3)), [(1, "same", "a")])
 
 
 def test_a_row_that_is_repeated_very_often_enters_the_trees_once(spark, monkeypatch):
