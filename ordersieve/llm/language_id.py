@@ -58,8 +58,10 @@ def identify_languages(
     ``evidence`` has ``text``, ``host`` and ``declared``; a null or empty host or declaration is no evidence. A text
     that is null, has no letters or resembles no learned language is 'und'. A row is kept unless it is 'und' or falls
     short of ``min_confidence``. Ties go to the first language by name. Repeated rows stay, and each of them votes.
+
+    A model that has learned no language has no grounds to reject: every text is 'und', and kept if it has letters.
     """
-    names = F.lit(list(model.languages))
+    names, knows_nothing = F.lit(list(model.languages)), model.languages == (UNDETERMINED,)
 
     def likeliest(scores: str) -> Column:
         return F.element_at(names, F.array_position(scores, F.array_max(scores)).cast("int"))
@@ -73,7 +75,7 @@ def identify_languages(
             F.coalesce(F.try_divide(F.array_max("joint"), _sum("joint")), F.lit(0.0)).alias("confidence"),
             likeliest("votes").alias("text_language"),
         )
-        kept = (F.col("language") != UNDETERMINED) & (F.col("confidence") >= min_confidence)
+        kept = ((F.col("language") != UNDETERMINED) | knows_nothing) & (F.col("confidence") >= min_confidence)
         return materialize(judged.withColumn("kept", kept))
 
 

@@ -32,7 +32,7 @@ class LanguageModel:
     languages: tuple[str, ...]
     """``UNDETERMINED``, then the learned languages in ascending order."""
     weights: np.ndarray
-    """Per language and trigram, the evidence for that language over ``UNDETERMINED``."""
+    """Per language and trigram, what that trigram adds to the log-likelihood of a text."""
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """A row per text and a column per language; zeros for a text without letters."""
@@ -57,10 +57,10 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
 
     (counts,) = summarize(rows, tally, lambda left, right: [left[0] + right[0]]) if languages else [np.zeros(0)]
     counts = counts.reshape(-1, _FEATURES)[:, 1:]
-    times_uniform = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1) * _FEATURES
+    shares, uniform = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1), np.full(_FEATURES - 1, 1 / _FEATURES)
     weights = np.zeros((len(languages) + 1, _FEATURES))
     # Each byte lies in three trigrams, which would count its evidence three times.
-    weights[1:, 1:] = np.log((1 - _FOREIGN_SHARE) * times_uniform + _FOREIGN_SHARE) / 3
+    weights[:, 1:] = np.log(np.vstack((uniform, (1 - _FOREIGN_SHARE) * shares + _FOREIGN_SHARE * uniform))) / 3
     return LanguageModel((UNDETERMINED, *languages), weights)
 
 

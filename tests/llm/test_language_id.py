@@ -60,6 +60,12 @@ def test_texts_without_a_known_language_are_dropped(spark, model):
     assert_same_rows(drop_unidentified(documents, model), [(*row, *["mine"] * 4) for row in kept])
 
 
+def test_a_corpus_without_labels_loses_only_its_texts_without_letters(spark):
+    rows = [(1, ENGLISH, None, "web"), (2, GERMAN, None, None), (3, "12", None, "web"), (4, None, None, "web")]
+    documents = literal_table(spark, rows, "doc_id long, text string, lang string, source string")
+    assert_same_rows(drop_unidentified(documents, learn_languages(documents)), rows[:2])
+
+
 def test_pages_give_their_visible_text_host_and_declaration(spark):
     rows = [
         (1, "https://WWW.Shop.example/x", "<HTML class=a LANG='DE-at'><script>x='</p>'</script>a<!-- b -->&amp;c < d"),
