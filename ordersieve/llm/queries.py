@@ -14,8 +14,9 @@ from ordersieve.llm.token_counts import count_tokens
 from ordersieve.llm.token_files import read_token_files, write_token_files
 from ordersieve.llm.top_k import quantized, top_k
 from ordersieve.llm.url_filter import Rule, judge_urls
-from ordersieve.sources.tables import read_table, stacked
-from ordersieve.sources.workspace import output_path
+from ordersieve.operators.joins import join_lookup
+from ordersieve.sources.tables import ROW_TAG, read_table, stacked, with_row_tag
+from ordersieve.sources.workspace import output_path, staged
 
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
 END_ID = 1
@@ -75,11 +76,14 @@ def token_file_export(spark: SparkSession, data_dir: str, output_root: str | Non
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page. A page takes the label with its id, and is bad if that says toxic or low quality."""
+    """Allow or block every page. A page takes the labels with its id, and is bad if any says toxic or low quality."""
     pages, labels = read_table(spark, data_dir, "pages"), read_table(spark, data_dir, "labels")
-    is_bad = F.greatest(F.col("toxic") == 1, F.col("quality") == 0).alias("is_bad")
-    outcomes = pages.select("page_id", "url").join(labels.select(F.col("doc_id").alias("page_id"), is_bad), "page_id")
-    return judge_urls(pages, outcomes, URL_RULES)
+    is_bad = F.bool_or(F.greatest(F.col("toxic") == 1, F.col("quality") == 0)).alias("is_bad")
+    per_page = labels.groupBy(F.col("doc_id").alias("page_id")).agg(is_bad)
+    addresses = with_row_tag(pages).select("page_id", "url", ROW_TAG)
+    with staged(per_page) as stored:
+        outcomes = join_lookup(addresses, stored, ["page_id"], "inner", spread_by=[ROW_TAG])
+        return judge_urls(pages, outcomes, URL_RULES)
 
 
 def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:

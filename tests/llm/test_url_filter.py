@@ -85,6 +85,15 @@ def test_domains_and_suffixes(spark):
     assert_same_rows(hosts.select("host", *parts), cases)
 
 
+def test_a_label_that_is_repeated_counts_once(spark, tmp_path):
+    pages = [(number, f"x://{'odd' if number == 0 else 'plain'}.example/{number}") for number in range(30)]
+    labels = [*[(0, 0, 1)] * 500, (0, 1, 0), (None, 0, 1), (1, None, None), *((key, 1, 0) for key in range(1, 30))]
+    literal_table(spark, pages, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    literal_table(spark, labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    expected = judged(spark, [url for _, url in pages], [(url, number == 0) for number, url in pages])
+    assert_same_rows(queries.url_verdicts(spark, str(tmp_path)), expected)
+
+
 def test_the_query_applies_its_rules_without_python(spark, sample_dir):
     verdicts = queries.url_verdicts(spark, sample_dir)
     assert "Python" not in plan_of(verdicts) and "Arrow" not in plan_of(verdicts)
