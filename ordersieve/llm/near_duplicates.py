@@ -37,6 +37,9 @@ _SKETCHED_BYTES = 1 << 18
 _DOCUMENT_WEIGHT = 256
 """What a document weighs in a task besides its shingles, which bounds the matrix of a node's similarities."""
 
+_FOLLOWERS_PER_BLOCK = 128
+"""A tile's cost is quadratic in its documents, so those that have to meet just a few others come in small blocks."""
+
 _BLOCKS_WORTH_NEW_TREES = 16
 """Up to this many blocks of unconnected documents, comparing them all is cheaper than branching them again."""
 
@@ -204,7 +207,9 @@ def _sizes(groups: DataFrame, similarity: Similarity) -> DataFrame:
     The work is the weight of all its tiles.
     """
     lead, rest = (total(F.when(F.col("meets_all") == side, F.col("weight"))) for side in (True, False))
-    leading, others = F.ceil(lead / similarity.task_shingles), F.ceil(rest / similarity.task_shingles)
+    by_number = F.count_if(~F.col("meets_all")) / F.greatest(F.count_if("meets_all"), F.lit(_FOLLOWERS_PER_BLOCK))
+    leading = F.ceil(lead / similarity.task_shingles)
+    others = F.ceil(F.greatest(rest / similarity.task_shingles, by_number))
     work = lead.cast("double") * (leading + others) + rest.cast("double") * leading
     measures = leading.alias("leading"), others.alias("others"), work.alias("work"), F.count("*").alias("members")
     return groups.groupBy("group").agg(*measures).where("leading > 0 AND members > 1").drop("members")

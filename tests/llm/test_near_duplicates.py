@@ -85,12 +85,13 @@ def test_pages_of_one_template_branch_on_instead_of_all_meeting(spark, tile_size
     assert sum(tile_sizes) < 20 * len(texts)
 
 
-def test_a_dense_group_is_connected_in_linear_work_and_small_tiles(spark, tile_sizes):
+@pytest.mark.parametrize(("similarity", "fullest"), [(Similarity(task_shingles=45_000), 150), (Similarity(), 180)])
+def test_a_dense_group_is_connected_in_linear_work_and_small_tiles(spark, tile_sizes, similarity, fullest):
     shared = " ".join(babble(random.Random(0), 200))
     documents = documents_of(spark, [f"{shared} {number}" for number in range(3000)])
-    groups = near_duplicate_groups(documents, Similarity(task_shingles=45_000))
+    groups = near_duplicate_groups(documents, similarity)
     assert_same_rows(groups.groupBy("component_id").count(), [(0, 3000)])
-    assert sum(tile_sizes) < 3300 and max(tile_sizes) < 150
+    assert sum(tile_sizes) < 3300 and max(tile_sizes) < fullest
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
