@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersieve.llm.worker_memory import releasing_memory
 from ordersieve.sources.shipping import ship_package
 
 BATCH_BYTES = 6 << 20
@@ -42,7 +43,7 @@ def per_text(
     """The column that ``work`` computes from slices of the ``text`` column, one value per text."""
 
     def on_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in _releasing_memory(batches):
+        for texts in releasing_memory(batches):
             for part in text_slices(texts, slice_bytes):
                 yield work(texts[part])
 
@@ -56,7 +57,7 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for functions of this package."""
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: work(_releasing_memory(batches)), schema)
+    return rows.mapInArrow(lambda batches: work(releasing_memory(batches)), schema)
 
 
 def text_batches(batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -109,10 +110,3 @@ def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
-
-
-def _releasing_memory(batches: Iterator) -> Iterator:
-    """Arrow's allocator holds on to what is freed, and a worker lives on through later stages."""
-    for batch in batches:
-        yield batch
-        pa.default_memory_pool().release_unused()

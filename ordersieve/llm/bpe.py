@@ -11,7 +11,6 @@ is empty. Special tokens are never added, but their strings are recognised insid
 import json
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +23,7 @@ from ordersieve.llm.batches import SLICE_BYTES, binaries, lists, offsets_of, per
 from ordersieve.llm.merges import Merges
 from ordersieve.llm.pretokens import CachedEncoder, TokenizerFile
 from ordersieve.llm.words import Sequences
+from ordersieve.llm.worker_memory import kept_by_worker, releasing_memory
 
 _CACHED_PIECES = 300_000
 
@@ -47,7 +47,7 @@ def decode(encoded: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(_checked(tokenizer))
 
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in releasing_memory(batches):
             lengths = batch.value_lengths().fill_null(0).to_numpy()
             for part in slices_by_weight(4 * lengths, SLICE_BYTES):
                 ids = batch[part].flatten().fill_null(-1).to_numpy()
@@ -138,7 +138,7 @@ class Codec:
         return Sequences(tokens.values, tokens.offsets[first_words])
 
 
-@lru_cache(maxsize=1)
+@kept_by_worker
 def _worker_codec(tokenizer: TokenizerFile) -> Codec:
     return Codec(tokenizer)
 

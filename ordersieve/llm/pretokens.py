@@ -10,7 +10,6 @@ import json
 import os
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +18,7 @@ from tokenizers import Tokenizer
 
 from ordersieve.llm.batches import binaries, bytes_of
 from ordersieve.llm.words import Sequences
+from ordersieve.llm.worker_memory import kept_by_worker
 
 SLICE_BYTES = 2 << 20
 CACHED_PIECES = 640_000
@@ -112,7 +112,7 @@ class CachedEncoder:
             self._known.popitem()
 
 
-@lru_cache(maxsize=1)
+@kept_by_worker
 def library_encoder(tokenizer: TokenizerFile) -> CachedEncoder:
     """The encoder that asks the ``tokenizers`` library about new pieces. A worker keeps it from task to task."""
     library = tokenizer.library()

@@ -1,4 +1,4 @@
-"""Slices, words and cells."""
+"""Slices, words, cells and the memory of workers."""
 
 import re
 
@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
+from ordersieve.llm import worker_memory
 from ordersieve.llm.batches import slices_by_weight
 from ordersieve.llm.cells import pack, unpack
 from ordersieve.llm.words import bare_words, spaced_words
@@ -40,3 +41,14 @@ def test_a_cell_gives_its_arrays_back(columns):
 def test_slices_cover_everything_and_stay_near_their_limit(weights, limit):
     parts = [weights[part] for part in slices_by_weight(np.array(weights, np.int64), limit)]
     assert sum(parts, []) == weights and all(sum(part[:-1]) <= 1.5 * limit + 1 for part in parts)
+
+
+def test_a_worker_keeps_an_object_until_a_task_does_without_it(monkeypatch):
+    built = []
+    first, second = (worker_memory.kept_by_worker(built.append) for _ in range(2))
+    for task, needs in enumerate([{first: "a", second: "b"}] * 2 + [{first: "a"}, {first: "a", second: "b"}]):
+        monkeypatch.setattr(worker_memory, "_current_task", lambda task=task: task)
+        for _ in worker_memory.releasing_memory(range(3)):
+            for kept, argument in needs.items():
+                kept(argument)
+    assert built == ["a", "b", "b"]
