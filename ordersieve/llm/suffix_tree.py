@@ -6,7 +6,8 @@ is then predicted from its longest retained context.
 
 The counts of the words after each context are complete, and grow with the corpus. They stay in shards (see
 ``contexts``): a block of texts asks the shards once for each distinct pair that it holds, and adds up the replies. So
-a frequent word or phrase costs one request per block, however often it occurs.
+a frequent word or phrase costs one request per block, however often it occurs. Where the shards are very many, counts,
+requests and replies pass through relays (see ``routing``).
 """
 
 import math
@@ -21,15 +22,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.functions.columns import total
-from ordersieve.llm.batches import BATCH_BYTES, map_batches, runs_of, text_batches, whole_text
+from ordersieve.llm.batches import BATCH_BYTES, map_batches, offsets_of, runs_of, text_batches, whole_text
 from ordersieve.llm.cells import Arrays, cell_row, pack, sorted_groups, summarize, unpack, unpacked
 from ordersieve.llm.contexts import END, Contexts, Pairs, Shard, probabilities
+from ordersieve.llm.routing import Hop, route_to
 from ordersieve.llm.words import Sequences, combine, first_of_each, spaced_words
 from ordersieve.session import shuffle_partitions
-from ordersieve.sources.workspace import materialize, scratch_space, staged
+from ordersieve.sources.workspace import Scratch, materialize, scratch_space, staged
 
 _TOKENS_PER_SHARD = 1 << 20
 
+_MESSAGES = "block long, shard long, cell binary"
+"""A request or a reply. A relay is a shard to those that ask it, and a block to those that it asks."""
+
 _AHEAD = -1
 """As a block or shard number, marks the cell that has to be read before all others of its group."""
 
@@ -92,15 +97,10 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     shared = texts.sparkSession.sparkContext.broadcast((tree.contexts, tree.followers, tree.retained))
-    schema = "block long, shard long, cell binary"
+    first_hop, *further_hops = route_to(tree.shards)
+    blocks = map_batches(texts, partial(_requests, shared, first_hop), _MESSAGES)
     with scratch_space(texts.sparkSession) as scratch:
-        # Stored, so that the requests and the layouts come from the same run of each task.
-        blocks = map_batches(texts, partial(_requests, shared, tree.shards), schema)
-        blocks = scratch.store(blocks.withColumn("is_layout", F.col("shard") == _AHEAD), "is_layout")
-        layouts, requests = (blocks.where(F.col("is_layout") == wanted).drop("is_layout") for wanted in (True, False))
-        asked = tree.counts.withColumn("block", F.lit(_AHEAD)).unionByName(requests)
-        replies = scratch.store(map_batches(_gathered(asked, "shard", "block"), partial(_replies, shared), schema))
-        answered = _gathered(layouts.union(replies), "block", "shard")
+        answered = _answered(blocks, further_hops, tree.counts, shared, scratch)
         scores = "doc_id long, n_tokens long, n_known long, base_score double, score double"
         return materialize(map_batches(answered, partial(_scores, shared), scores))
 
@@ -121,16 +121,20 @@ def _gathered(cells: DataFrame, key: str, *order: str) -> DataFrame:
     return cells.repartitionById(tasks, task).sortWithinPartitions(key, *order)
 
 
-def _by_shard(contexts: Contexts, states: np.ndarray, words: np.ndarray, shards: int):
-    """The distinct pairs with their counts, as a list of shards and their pairs, and each occurrence's place in it."""
+def _distinct(states: np.ndarray, words: np.ndarray) -> tuple[Pairs, np.ndarray]:
+    """The distinct pairs with their counts, and the number of each occurrence's pair."""
     codes, first = first_of_each(combine(words, states))
-    pairs = Pairs(states[first], words[first], np.bincount(codes).astype(np.int32))
-    homes = contexts.shards(pairs.states, pairs.words, shards)
+    return Pairs(states[first], words[first], np.bincount(codes).astype(np.int32)), codes
+
+
+def _dealt(contexts: Contexts, pairs: Pairs, hop: Hop, sender: int) -> tuple[list[tuple[int, Pairs]], np.ndarray]:
+    """Each receiver with its pairs, in ascending order, and every pair's place in that order."""
+    homes = hop.receivers(contexts.shards(pairs.states, pairs.words, hop.shards), sender)
     # Equal words lie together within a shard, where they compress to almost nothing.
     order = np.argsort(homes << 32 | (pairs.words >> 32).astype(np.int64))
     places, homes = np.empty(len(order), np.int32), homes[order]
     places[order] = np.arange(len(order))
-    return [(homes[run.start], pairs.where(order[run])) for run in runs_of(homes)], places[codes]
+    return [(homes[run.start], pairs.where(order[run])) for run in runs_of(homes)], places
 
 
 def _counted(
@@ -142,11 +146,20 @@ def _counted(
 ) -> DataFrame:
     """Count the pairs that occur in the texts: per ``shard``, a ``cell`` of what ``finish`` makes of them."""
 
-    def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(pairs: Pairs, hop: Hop, sender: int) -> Iterator[pa.RecordBatch]:
+        dealt, _ = _dealt(contexts.value, pairs, hop, sender)
+        if dealt:
+            yield pa.RecordBatch.from_pylist([{"shard": shard, "cell": pack(*share)} for shard, share in dealt])
+
+    def count_blocks(hop: Hop, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, BATCH_BYTES):
-            dealt, _ = _by_shard(contexts.value, *occurrences(contexts.value, _tokens(batch["text"]).values), shards)
-            if dealt:
-                yield pa.RecordBatch.from_pylist([{"shard": shard, "cell": pack(*pairs)} for shard, pairs in dealt])
+            pairs, _ = _distinct(*occurrences(contexts.value, _tokens(batch["text"]).values))
+            # The whole task is one sender, so a retry sends each relay the same counts however it cuts its blocks.
+            yield from send(pairs, hop, TaskContext.get().partitionId())
+
+    def pass_on(hop: Hop, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for relay, cells in sorted_groups(batches, "shard"):
+            yield from send(Pairs.summed(unpacked(cells)), hop, relay)
 
     def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, cells in sorted_groups(batches, "shard"):
@@ -154,7 +167,10 @@ def _counted(
             finished = finish(contexts.value, pairs)
             yield cell_row(*finished.where(np.argsort(finished.words)), shard=shard, occurrences=pairs.counts.sum())
 
-    cells = map_batches(texts, count_blocks, "shard long, cell binary")
+    first_hop, *further_hops = route_to(shards)
+    cells = map_batches(texts, partial(count_blocks, first_hop), "shard long, cell binary")
+    for hop in further_hops:
+        cells = map_batches(_gathered(cells, "shard"), partial(pass_on, hop), "shard long, cell binary")
     return map_batches(_gathered(cells, "shard"), add_blocks, "shard long, occurrences long, cell binary")
 
 
@@ -229,17 +245,53 @@ def _retained_suffixes(contexts: Contexts, diverges: np.ndarray) -> np.ndarray:
     return suffixes
 
 
-def _requests(shared: Broadcast, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answered(blocks: DataFrame, hops: list[Hop], counts: DataFrame, shared: Broadcast, scratch: Scratch) -> DataFrame:
+    """Each block's layout, followed by the replies to its requests, which have these hops still to go."""
+    # Stored, so that the requests and the layouts come from the same run of each task.
+    blocks = scratch.store(blocks.withColumn("is_layout", F.col("shard") == _AHEAD), "is_layout")
+    layouts, requests = (blocks.where(F.col("is_layout") == wanted).drop("is_layout") for wanted in (True, False))
+    if hops:
+        relays = map_batches(_gathered(requests, "shard", "block"), partial(_relayed, shared, hops[0]), _MESSAGES)
+        replies = map_batches(_answered(relays, hops[1:], counts, shared, scratch), _handed_back, _MESSAGES)
+    else:
+        asked = counts.withColumn("block", F.lit(_AHEAD)).unionByName(requests)
+        replies = map_batches(_gathered(asked, "shard", "block"), partial(_replies, shared), _MESSAGES)
+    return _gathered(layouts.union(scratch.store(replies)), "block", "shard")
+
+
+def _asking(block: int, layout: Arrays, dealt: list[tuple[int, Pairs]]) -> pa.RecordBatch:
+    cells = [(_AHEAD, pack(*layout)), *((shard, pack(pairs.states, pairs.words)) for shard, pairs in dealt)]
+    return pa.RecordBatch.from_pylist([{"block": block, "shard": shard, "cell": cell} for shard, cell in cells])
+
+
+def _requests(shared: Broadcast, hop: Hop, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per block, a request to each shard, and a layout that tells which reply belongs to each token of each text."""
     contexts, _, retained = shared.value
     for number, batch in enumerate(text_batches(batches, BATCH_BYTES)):
         block, (tokens, offsets) = TaskContext.get().partitionId() << 32 | number, _tokens(batch["text"])
-        dealt, places = _by_shard(contexts, retained[contexts.longest_before(tokens)], tokens, shards)
+        distinct, codes = _distinct(retained[contexts.longest_before(tokens)], tokens)
+        dealt, places = _dealt(contexts, distinct, hop, block)
         ids, lacks_id = np.asarray(batch["doc_id"].fill_null(0)), np.asarray(batch["doc_id"].is_null())
         states = np.concatenate([pairs.states for _, pairs in dealt])
-        cells = [(_AHEAD, pack(ids, lacks_id, offsets, places, states))]
-        cells += [(shard, pack(pairs.states, pairs.words)) for shard, pairs in dealt]
-        yield pa.RecordBatch.from_pylist([{"block": block, "shard": shard, "cell": cell} for shard, cell in cells])
+        yield _asking(block, (ids, lacks_id, offsets, places[codes], states), dealt)
+
+
+def _relayed(shared: Broadcast, hop: Hop, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per relay, one request for each pair that it was asked for, and a layout that tells who asked for which."""
+    contexts, _, _ = shared.value
+    for relay, parts in sorted_groups(batches, "shard"):
+        asked = pa.concat_batches(list(parts))
+        states, words = zip(*unpacked([asked]))
+        distinct, codes = _distinct(np.concatenate(states), np.concatenate(words))
+        dealt, places = _dealt(contexts, distinct, hop, relay)
+        yield _asking(relay, (asked["block"].to_numpy(), offsets_of(list(map(len, words))), places[codes]), dealt)
+
+
+def _handed_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for relay, cells in sorted_groups(batches, "block"):
+        (askers, offsets, places), *replies = unpacked(cells)
+        shares = zip(askers.tolist(), np.hsplit(np.hstack(replies)[:, places], offsets[1:-1]))
+        yield pa.RecordBatch.from_pylist([{"block": to, "shard": relay, "cell": pack(*share)} for to, share in shares])
 
 
 def _replies(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

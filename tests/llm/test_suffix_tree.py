@@ -5,10 +5,11 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ordersieve.llm import queries
+from ordersieve.llm import queries, routing
 from ordersieve.llm.suffix_tree import Growth, learn_suffix_tree, score_texts
 from ordersieve.sources.tables import literal_table
 from tests.compare import assert_same_rows, stored_rows
@@ -64,8 +65,17 @@ def phrases(seed: int, count: int) -> list[str]:
     return [" ".join(f"{generator.choice(stock)} {word}" for word in babble(generator, 6, 300)) for _ in range(count)]
 
 
-@pytest.mark.parametrize("growth", [Growth(), Growth(max_depth=2, min_share=0.01)], ids=["default", "shallow"])
-def test_scores_equal_the_plain_tree(spark, growth):
+@pytest.mark.parametrize(
+    ("growth", "fan_out"),
+    [
+        pytest.param(Growth(), routing.FAN_OUT, id="default"),
+        pytest.param(Growth(max_depth=2, min_share=0.01), routing.FAN_OUT, id="shallow"),
+        pytest.param(Growth(), 3, id="through one relay"),
+        pytest.param(Growth(max_depth=2), 2, id="through two relays"),
+    ],
+)
+def test_scores_equal_the_plain_tree(spark, monkeypatch, growth, fan_out):
+    monkeypatch.setattr(routing, "FAN_OUT", fan_out)
     training, scored = [*phrases(0, 300), *ODD_TEXTS], [*phrases(1, 20), *ODD_TEXTS, "never seen before"]
     tree, plain = learn_suffix_tree(documents_of(spark, training), growth), PlainTree(training, growth)
     assert len(set(tree.retained)) == len(plain.retained)
@@ -73,6 +83,17 @@ def test_scores_equal_the_plain_tree(spark, growth):
     assert_same_rows(scores, [(number, *plain.scores(text)) for number, text in enumerate(scored)])
 
 
+@pytest.mark.parametrize(("shards", "hops"), [(1, 1), (8192, 1), (8193, 2), (20_000_000, 2), (100_000_000, 3)])
+def test_every_record_gets_home_and_no_sender_has_too_many_receivers(shards, hops):
+    homes, sender, route = np.random.default_rng(0).integers(shards, size=200_000), 5 << 32, routing.route_to(shards)
+    for hop in route:
+        receivers = hop.receivers(homes, sender)
+        assert len(set(receivers)) <= routing.FAN_OUT
+        sender, reached = int(receivers[0]), homes
+        homes = sender - sender % hop.span + np.arange(hop.span)
+    assert len(route) == hops and (receivers == reached).all()
+
+
 def test_long_contexts_pay_off_on_new_texts_even_if_executors_are_lost(spark, all_partitions):
     tree = learn_suffix_tree(documents_of(spark, phrases(0, 300)))
     texts = documents_of(spark, ["red and then apple w1", "red and then pear w1"])
