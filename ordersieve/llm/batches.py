@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ordersieve.llm.worker_memory import releasing_memory
 from ordersieve.sources.shipping import ship_package
 
-BATCH_BYTES = 6 << 20
+BATCH_BYTES = 3 << 19
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 SLICE_BYTES = 1 << 20
@@ -67,6 +67,19 @@ def text_batches(batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYT
             yield batch[part]
 
 
+def text_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The batches, cut or joined to about one size of their ``text`` column."""
+    waiting, weight = [], 0
+    for batch in text_batches(batches):
+        waiting.append(batch)
+        weight += pc.sum(pc.binary_length(batch["text"])).as_py() + _ROW_BYTES * len(batch)
+        if weight >= block_bytes:
+            yield pa.concat_batches(waiting)
+            waiting, weight = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def text_slices(texts: pa.Array, slice_bytes: int) -> list[slice]:
     return slices_by_weight(pc.binary_length(texts).to_numpy() + _ROW_BYTES, slice_bytes)
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.functions.columns import total
-from ordersieve.llm.batches import BATCH_BYTES, map_batches, offsets_of, runs_of, text_batches, whole_text
+from ordersieve.llm.batches import map_batches, offsets_of, runs_of, text_blocks, whole_text
 from ordersieve.llm.cells import Arrays, cell_row, pack, sorted_groups, summarize, unpack, unpacked
 from ordersieve.llm.contexts import END, Contexts, Pairs, Shard, probabilities
 from ordersieve.llm.routing import Hop, route_to
@@ -30,6 +30,7 @@ from ordersieve.llm.words import Sequences, combine, first_of_each, spaced_words
 from ordersieve.session import shuffle_partitions
 from ordersieve.sources.workspace import Scratch, materialize, scratch_space, staged
 
+_BLOCK_BYTES = 6 << 20
 _TOKENS_PER_SHARD = 1 << 20
 
 _MESSAGES = "block long, shard long, cell binary"
@@ -152,7 +153,7 @@ def _counted(
             yield pa.RecordBatch.from_pylist([{"shard": shard, "cell": pack(*share)} for shard, share in dealt])
 
     def count_blocks(hop: Hop, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, BATCH_BYTES):
+        for batch in text_blocks(batches, _BLOCK_BYTES):
             pairs, _ = _distinct(*occurrences(contexts.value, _tokens(batch["text"]).values))
             # The whole task is one sender, so a retry sends each relay the same counts however it cuts its blocks.
             yield from send(pairs, hop, TaskContext.get().partitionId())
@@ -267,7 +268,7 @@ def _asking(block: int, layout: Arrays, dealt: list[tuple[int, Pairs]]) -> pa.Re
 def _requests(shared: Broadcast, hop: Hop, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per block, a request to each shard, and a layout that tells which reply belongs to each token of each text."""
     contexts, _, retained = shared.value
-    for number, batch in enumerate(text_batches(batches, BATCH_BYTES)):
+    for number, batch in enumerate(text_blocks(batches, _BLOCK_BYTES)):
         block, (tokens, offsets) = TaskContext.get().partitionId() << 32 | number, _tokens(batch["text"])
         distinct, codes = _distinct(retained[contexts.longest_before(tokens)], tokens)
         dealt, places = _dealt(contexts, distinct, hop, block)

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from ordersieve.llm import worker_memory
-from ordersieve.llm.batches import slices_by_weight
+from ordersieve.llm.batches import slices_by_weight, text_blocks
 from ordersieve.llm.cells import pack, unpack
 from ordersieve.llm.words import bare_words, spaced_words
 from tests.llm.corpora import words_of
@@ -43,6 +43,14 @@ def test_slices_cover_everything_and_stay_near_their_limit(weights, limit):
     assert sum(parts, []) == weights and all(sum(part[:-1]) <= 1.5 * limit + 1 for part in parts)
 
 
+@pytest.mark.parametrize("rows_per_batch", [7, 100])
+def test_blocks_have_their_size_whatever_the_batches(rows_per_batch):
+    table = pa.table({"doc_id": range(100), "text": ["a" * 100_000] * 100})
+    blocks = list(text_blocks(table.to_batches(rows_per_batch), 3_000_000))
+    assert pa.Table.from_batches(blocks) == table
+    assert min(map(len, blocks[:-1])) >= 30 and max(map(len, blocks)) <= 40
+
+
 def test_a_worker_keeps_an_object_until_a_task_does_without_it(monkeypatch):
     built = []
     first, second = (worker_memory.kept_by_worker(built.append) for _ in range(2))
