@@ -1,4 +1,4 @@
-"""The contexts of a probabilistic suffix tree, and the counts of the words that follow them, as a task sees them.
+"""The frequent contexts of a probabilistic suffix tree, and the counts of the words after them, as a task sees them.
 
 A context, or *state*, is a run of words that ends just before a token. State 0 is the empty context, and a state's
 parent is its suffix without the oldest word. Words are 64-bit hashes.
@@ -27,6 +27,13 @@ class Pairs(NamedTuple):
     words: np.ndarray
     counts: np.ndarray
 
+    @classmethod
+    def distinct(cls, states: np.ndarray, words: np.ndarray) -> tuple["Pairs", np.ndarray]:
+        """The distinct pairs with their counts, and the number of each occurrence's pair."""
+        every = cls(states, words, None)
+        codes, first = first_of_each(every.hashes())
+        return cls(states[first], every.words[first], np.bincount(codes).astype(np.int32)), codes
+
     @classmethod
     def summed(cls, parts: Iterable[Iterable[np.ndarray]]) -> "Pairs":
         """Each distinct pair of the parts once. Memory follows the number of distinct pairs, not that of parts."""
@@ -40,12 +47,15 @@ class Pairs(NamedTuple):
 
     @classmethod
     def _merged(cls, parts: list) -> "Pairs":
-        states, words, counts = map(np.concatenate, zip(*parts))
-        codes, first = first_of_each(combine(words, states))
-        return cls(states[first], words[first], np.bincount(codes, counts).astype(np.int64))
+        every = cls(*map(np.concatenate, zip(*([part for part in parts if len(part[0])] or parts))))
+        codes, first = first_of_each(every.hashes())
+        return cls(every.states[first], every.words[first], np.bincount(codes, every.counts).astype(np.int64))
+
+    def hashes(self) -> np.ndarray:
+        return combine(self.words, self.states)
 
     def where(self, chosen: np.ndarray) -> "Pairs":
-        return Pairs(*(column[chosen] for column in self))
+        return self._make(column[chosen] for column in self)
 
 
 @dataclass(frozen=True)

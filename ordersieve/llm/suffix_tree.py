@@ -1,8 +1,8 @@
 """Score texts with a probabilistic suffix tree (Ron, Singer and Tishby, 1996), a language model of variable order.
 
-Contexts grow a word at a time for as long as they precede a minimum share of the tokens, which bounds their number and
-lets the tree be broadcast. A context is retained if what follows it diverges from what follows its parent. Each token
-is then predicted from its longest retained context.
+Every context that occurs a minimum number of times is retained if what follows it diverges from what follows its
+parent. Each token is then predicted from its longest retained context. So the tree grows with the corpus. Only its
+frequent contexts, whose number is bounded, are broadcast; the others are looked up in shards (see ``rare_contexts``).
 
 The counts of the words after each context are complete, and grow with the corpus. They stay in shards (see
 ``contexts``): a block of texts asks the shards once for each distinct pair that it holds, and adds up the replies. So
@@ -14,6 +14,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,19 @@ from ordersieve.functions.columns import total
 from ordersieve.llm.batches import map_batches, offsets_of, runs_of, text_blocks, whole_text
 from ordersieve.llm.cells import Arrays, cell_row, pack, sorted_groups, summarize, unpack, unpacked
 from ordersieve.llm.contexts import END, Contexts, Pairs, Shard, probabilities
+from ordersieve.llm.rare_contexts import (
+    FILTER_BYTES,
+    Level,
+    Runs,
+    TwigShard,
+    grow_twigs,
+    mark,
+    prune_twigs,
+    runs_before,
+    twig_shares,
+)
 from ordersieve.llm.routing import Hop, route_to
-from ordersieve.llm.words import Sequences, combine, first_of_each, spaced_words
+from ordersieve.llm.words import Sequences, spaced_words
 from ordersieve.session import shuffle_partitions
 from ordersieve.sources.workspace import Scratch, materialize, scratch_space, staged
 
@@ -39,6 +51,9 @@ _MESSAGES = "block long, shard long, cell binary"
 _AHEAD = -1
 """As a block or shard number, marks the cell that has to be read before all others of its group."""
 
+_TWIGS = 1 << 40
+"""The shards of rare contexts, and their relays, are numbered from here."""
+
 
 @dataclass(frozen=True)
 class Growth:
@@ -46,7 +61,7 @@ class Growth:
 
     max_depth: int = 4
     min_share: float = 1e-5
-    """Of the training tokens, that a context must precede. There are at most ``1 / min_share`` of each length."""
+    """Of the training tokens, that a context must precede to be broadcast. It changes neither tree nor scores."""
     min_count: int = 8
     min_divergence: float = 0.05
     """The nats per token by which a context must predict better than its parent, with each token left out in turn."""
@@ -55,13 +70,19 @@ class Growth:
 @dataclass(frozen=True)
 class SuffixTree:
     contexts: Contexts
+    """The frequent contexts."""
     followers: np.ndarray
-    """How many distinct words follow each context."""
+    """How many distinct words follow each of them."""
     retained: np.ndarray
-    """Each context's longest retained suffix."""
+    """The longest retained suffix of each."""
     counts: DataFrame
-    """The stored pairs of the retained contexts, a cell per shard."""
+    """The stored pairs of the retained ones, a cell per shard."""
+    twigs: DataFrame
+    """The retained rare contexts, a cell per shard: the states that they extend, their keys and their pairs."""
+    key_filter: np.ndarray
+    """Tells of most other keys that there is no need to ask for them."""
     shards: int
+    max_depth: int
 
     @property
     def train_tokens(self) -> int:
@@ -78,7 +99,9 @@ def learn_suffix_tree(documents: DataFrame, growth: Growth = Growth()) -> Suffix
         followers = _per_state(counts, len(contexts.counts), lambda pairs: None)
         followers[0] += np.count_nonzero(contexts.depths == 1)
         gains = _per_state(counts, len(followers), lambda pairs: _gains(shared.value, followers, pairs))
-        retained = _retained_suffixes(contexts, gains >= growth.min_divergence * contexts.counts)
+        twigs = _learn_twigs(texts, shared, followers, counts, shards, growth)
+        has_twig, key_filter = _twig_summary(twigs, len(followers))
+        retained = _retained_suffixes(contexts, has_twig | (gains >= growth.min_divergence * contexts.counts))
 
         def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -86,7 +109,7 @@ def learn_suffix_tree(documents: DataFrame, growth: Growth = Growth()) -> Suffix
                     yield cell_row(*pairs.where(retained[pairs.states] == pairs.states), shard=shard)
 
         pruned = materialize(map_batches(counts, prune, "shard long, cell binary"))
-    return SuffixTree(contexts, followers, retained, pruned, shards)
+    return SuffixTree(contexts, followers, retained, pruned, twigs, key_filter, shards, growth.max_depth)
 
 
 def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -97,13 +120,14 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     alone. A tree that learned from nothing gives 0. Repeated rows and null ids stay; other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    shared = texts.sparkSession.sparkContext.broadcast((tree.contexts, tree.followers, tree.retained))
+    broadcast = texts.sparkSession.sparkContext.broadcast
+    shared, choices = broadcast(tree.contexts), broadcast((tree.retained, tree.max_depth, tree.key_filter))
     first_hop, *further_hops = route_to(tree.shards)
-    blocks = map_batches(texts, partial(_requests, shared, first_hop), _MESSAGES)
+    blocks = map_batches(texts, partial(_requests, shared, choices, first_hop), _MESSAGES)
     with scratch_space(texts.sparkSession) as scratch:
-        answered = _answered(blocks, further_hops, tree.counts, shared, scratch)
+        answered = _answered(blocks, further_hops, tree.counts.unionByName(tree.twigs), shared, scratch)
         scores = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        return materialize(map_batches(answered, partial(_scores, shared), scores))
+        return materialize(map_batches(answered, partial(_scores, shared, broadcast(tree.followers)), scores))
 
 
 def _tokens(texts: pa.Array) -> Sequences:
@@ -122,20 +146,19 @@ def _gathered(cells: DataFrame, key: str, *order: str) -> DataFrame:
     return cells.repartitionById(tasks, task).sortWithinPartitions(key, *order)
 
 
-def _distinct(states: np.ndarray, words: np.ndarray) -> tuple[Pairs, np.ndarray]:
-    """The distinct pairs with their counts, and the number of each occurrence's pair."""
-    codes, first = first_of_each(combine(words, states))
-    return Pairs(states[first], words[first], np.bincount(codes).astype(np.int32)), codes
-
-
 def _dealt(contexts: Contexts, pairs: Pairs, hop: Hop, sender: int) -> tuple[list[tuple[int, Pairs]], np.ndarray]:
     """Each receiver with its pairs, in ascending order, and every pair's place in that order."""
-    homes = hop.receivers(contexts.shards(pairs.states, pairs.words, hop.shards), sender)
+    if isinstance(pairs, Runs):
+        first, alike = _TWIGS, pairs.twigs()
+        shards = (alike % hop.shards).astype(np.int64)
+    else:
+        first, alike, shards = 0, pairs.words, contexts.shards(pairs.states, pairs.words, hop.shards)
+    homes = hop.receivers(shards, sender)
     # Equal words lie together within a shard, where they compress to almost nothing.
-    order = np.argsort(homes << 32 | (pairs.words >> 32).astype(np.int64))
+    order = np.argsort(homes << 32 | (alike >> 32).astype(np.int64))
     places, homes = np.empty(len(order), np.int32), homes[order]
     places[order] = np.arange(len(order))
-    return [(homes[run.start], pairs.where(order[run])) for run in runs_of(homes)], places
+    return [(first + homes[run.start], pairs.where(order[run])) for run in runs_of(homes)], places
 
 
 def _counted(
@@ -147,6 +170,25 @@ def _counted(
 ) -> DataFrame:
     """Count the pairs that occur in the texts: per ``shard``, a ``cell`` of what ``finish`` makes of them."""
 
+    def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, cells in sorted_groups(batches, "shard"):
+            pairs = Pairs.summed(unpacked(cells))
+            finished = finish(contexts.value, pairs)
+            yield cell_row(*finished.where(np.argsort(finished.words)), shard=shard, occurrences=pairs.counts.sum())
+
+    cells = _sent_to_shards(texts, contexts, shards, occurrences, Pairs)
+    return map_batches(cells, add_blocks, "shard long, occurrences long, cell binary")
+
+
+def _sent_to_shards(
+    texts: DataFrame,
+    contexts: Broadcast,
+    shards: int,
+    occurrences: Callable[[Contexts, np.ndarray], tuple[np.ndarray, np.ndarray]],
+    kind: type[Pairs],
+) -> DataFrame:
+    """The counts of each block of texts, gathered by ``shard``."""
+
     def send(pairs: Pairs, hop: Hop, sender: int) -> Iterator[pa.RecordBatch]:
         dealt, _ = _dealt(contexts.value, pairs, hop, sender)
         if dealt:
@@ -154,25 +196,19 @@ def _counted(
 
     def count_blocks(hop: Hop, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches, _BLOCK_BYTES):
-            pairs, _ = _distinct(*occurrences(contexts.value, _tokens(batch["text"]).values))
+            pairs, _ = kind.distinct(*occurrences(contexts.value, _tokens(batch["text"]).values))
             # The whole task is one sender, so a retry sends each relay the same counts however it cuts its blocks.
             yield from send(pairs, hop, TaskContext.get().partitionId())
 
     def pass_on(hop: Hop, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for relay, cells in sorted_groups(batches, "shard"):
-            yield from send(Pairs.summed(unpacked(cells)), hop, relay)
-
-    def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, cells in sorted_groups(batches, "shard"):
-            pairs = Pairs.summed(unpacked(cells))
-            finished = finish(contexts.value, pairs)
-            yield cell_row(*finished.where(np.argsort(finished.words)), shard=shard, occurrences=pairs.counts.sum())
+            yield from send(kind.summed(unpacked(cells)), hop, relay)
 
     first_hop, *further_hops = route_to(shards)
     cells = map_batches(texts, partial(count_blocks, first_hop), "shard long, cell binary")
     for hop in further_hops:
         cells = map_batches(_gathered(cells, "shard"), partial(pass_on, hop), "shard long, cell binary")
-    return map_batches(_gathered(cells, "shard"), add_blocks, "shard long, occurrences long, cell binary")
+    return _gathered(cells, "shard")
 
 
 def _with_next_words(contexts: Contexts, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -188,12 +224,18 @@ def _with_older_words(contexts: Contexts, tokens: np.ndarray) -> tuple[np.ndarra
     return states[places], tokens[places - depth - 1]
 
 
+def _with_runs(max_depth: int, contexts: Contexts, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    states = contexts.longest_before(tokens)
+    places, words = runs_before(contexts, tokens, states, max_depth)
+    return states[places], words
+
+
 def _frequent(least: float, _: Contexts, pairs: Pairs) -> Pairs:
     return pairs.where(pairs.counts >= least)
 
 
 def _grow(texts: DataFrame, growth: Growth) -> Contexts:
-    """One scan per level. The first also counts the tokens, and so learns how frequent a context has to be."""
+    """The frequent contexts, in a scan per level. The first also counts the tokens, and so learns what is frequent."""
     contexts, least = Contexts.root(), growth.min_count
     for depth in range(growth.max_depth):
         shared, shards = texts.sparkSession.sparkContext.broadcast(contexts), _shards_for(texts, contexts)
@@ -217,6 +259,50 @@ def _collect_frequent(counted: DataFrame, least: float) -> Pairs:
     return Pairs.summed(unpack(row.cell) for row in map_batches(counted, frequent, "cell binary").collect())
 
 
+def _learn_twigs(
+    texts: DataFrame, shared: Broadcast, followers: np.ndarray, counts: DataFrame, shards: int, growth: Growth
+) -> DataFrame:
+    """The rare contexts, in one scan. To test them, their shards ask for the frequent contexts' counts as blocks do."""
+    first_hop, *further_hops = route_to(shards)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, cells in sorted_groups(batches, "shard"):
+            stems, (top, *deeper) = grow_twigs(Runs.summed(unpacked(cells)), growth.min_count)
+            dealt, places = _dealt(shared.value, stems, first_hop, shard)
+            if dealt:
+                states, words, _ = map(np.concatenate, zip(*(pairs for _, pairs in dealt)))
+                levels = chain(top._replace(parents=places[top.parents]), *deeper)
+                yield _asking(shard, (states, words, *levels), dealt)
+
+    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, cells in sorted_groups(batches, "block"):
+            (states, words, *columns), *replies = unpacked(cells)
+            width = len(Level._fields)
+            levels = [Level(*columns[first : first + width]) for first in range(0, len(columns), width)]
+            inherited = probabilities(shared.value, followers, states, np.hstack(replies), left_out=1)
+            stems, keys, pairs = prune_twigs(words, inherited, levels, growth.min_divergence)
+            yield cell_row(np.unique(states[stems]), keys, *pairs.where(np.argsort(pairs.words)), shard=shard)
+
+    runs = _sent_to_shards(texts, shared, shards, partial(_with_runs, growth.max_depth), Runs)
+    with scratch_space(texts.sparkSession) as scratch:
+        asking = map_batches(runs, ask, _MESSAGES)
+        answered = _answered(asking, further_hops, counts.select("shard", "cell"), shared, scratch)
+        return materialize(map_batches(answered, prune, "shard long, cell binary"))
+
+
+def _twig_summary(twigs: DataFrame, states: int) -> Arrays:
+    """Which frequent contexts have a retained twig, and the filter of the twigs' keys."""
+
+    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
+        has_twig, key_filter = np.zeros(states, bool), np.zeros(FILTER_BYTES, np.uint8)
+        for stems, keys, *_ in unpacked(batches):
+            has_twig[stems] = True
+            mark(key_filter, keys)
+        yield has_twig, key_filter
+
+    return summarize(twigs, marks, lambda left, right: list(map(np.bitwise_or, left, right))) or next(marks([]))
+
+
 def _per_state(counts: DataFrame, states: int, measure: Callable[[Pairs], np.ndarray | None]) -> np.ndarray:
     """For each state, the sum of a measure over its pairs; their number if the measure is None."""
 
@@ -265,27 +351,36 @@ def _asking(block: int, layout: Arrays, dealt: list[tuple[int, Pairs]]) -> pa.Re
     return pa.RecordBatch.from_pylist([{"block": block, "shard": shard, "cell": cell} for shard, cell in cells])
 
 
-def _requests(shared: Broadcast, hop: Hop, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block, a request to each shard, and a layout that tells which reply belongs to each token of each text."""
-    contexts, _, retained = shared.value
+def _requests(
+    shared: Broadcast, choices: Broadcast, hop: Hop, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per block, a request to each shard, and a layout that tells which replies belong to each token of each text."""
+    contexts, (retained, max_depth, key_filter) = shared.value, choices.value
     for number, batch in enumerate(text_blocks(batches, _BLOCK_BYTES)):
         block, (tokens, offsets) = TaskContext.get().partitionId() << 32 | number, _tokens(batch["text"])
-        distinct, codes = _distinct(retained[contexts.longest_before(tokens)], tokens)
+        longest = contexts.longest_before(tokens)
+        distinct, codes = Pairs.distinct(retained[longest], tokens)
         dealt, places = _dealt(contexts, distinct, hop, block)
         ids, lacks_id = np.asarray(batch["doc_id"].fill_null(0)), np.asarray(batch["doc_id"].is_null())
-        states = np.concatenate([pairs.states for _, pairs in dealt])
-        yield _asking(block, (ids, lacks_id, offsets, places[codes], states), dealt)
+        layout = ids, lacks_id, offsets, places[codes], np.concatenate([pairs.states for _, pairs in dealt])
+
+        in_twigs, words = runs_before(contexts, tokens, longest, max_depth, key_filter)
+        distinct, codes = Runs.distinct(longest[in_twigs], words)
+        dealt_runs, places = _dealt(contexts, distinct, hop, block)
+        # Runs are numbered from 1; 0 is for the tokens without a rare context.
+        run_numbers = np.zeros(len(tokens), np.int32)
+        run_numbers[in_twigs] = places[codes] + 1
+        yield _asking(block, (*layout, run_numbers, np.array([len(dealt)])), dealt + dealt_runs)
 
 
 def _relayed(shared: Broadcast, hop: Hop, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per relay, one request for each pair that it was asked for, and a layout that tells who asked for which."""
-    contexts, _, _ = shared.value
     for relay, parts in sorted_groups(batches, "shard"):
         asked = pa.concat_batches(list(parts))
         states, words = zip(*unpacked([asked]))
-        distinct, codes = _distinct(np.concatenate(states), np.concatenate(words))
-        dealt, places = _dealt(contexts, distinct, hop, relay)
-        yield _asking(relay, (asked["block"].to_numpy(), offsets_of(list(map(len, words))), places[codes]), dealt)
+        distinct, codes = (Runs if relay >= _TWIGS else Pairs).distinct(np.concatenate(states), np.concatenate(words))
+        dealt, places = _dealt(shared.value, distinct, hop, relay)
+        yield _asking(relay, (asked["block"].to_numpy(), offsets_of(list(map(len, states))), places[codes]), dealt)
 
 
 def _handed_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -297,29 +392,34 @@ def _handed_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _replies(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each requested pair, the counts behind its probability. They take a fraction of the bytes that it would."""
-    contexts, _, _ = shared.value
+    contexts, nothing = shared.value, Pairs.summed([])
     for number, parts in sorted_groups(batches, "shard"):
-        shard = Shard(contexts, Pairs.summed([]))
+        has_twigs = number >= _TWIGS
+        shard = TwigShard(nothing.words, nothing) if has_twigs else Shard(contexts, nothing)
         for part in parts:
             replies = []
             for block, arrays in zip(part["block"].to_pylist(), unpacked([part])):
                 if block == _AHEAD:
-                    shard = Shard(contexts, Pairs(*arrays))
+                    pairs = Pairs(*arrays[-3:])
+                    shard = TwigShard(arrays[1], pairs) if has_twigs else Shard(contexts, pairs)
                 else:
                     replies.append({"block": block, "shard": number, "cell": pack(*shard.suffix_counts(*arrays))})
             if replies:
                 yield pa.RecordBatch.from_pylist(replies)
 
 
-def _scores(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    contexts, followers, _ = shared.value
+def _scores(shared: Broadcast, spread: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    contexts, followers = shared.value, spread.value
     for _, cells in sorted_groups(batches, "block"):
-        (ids, lacks_id, offsets, places, states), *replies = unpacked(cells)
-        counts = np.hstack(replies)
-        per_pair = {
-            "n_known": (counts[0] > 0).astype(np.int64),
-            "base_score": np.log10(probabilities(contexts, followers, np.zeros_like(states), counts)),
-            "score": np.log10(probabilities(contexts, followers, states, counts)),
+        messages = unpacked(cells)
+        ids, lacks_id, offsets, places, states, run_numbers, (frequent_replies,) = next(messages)
+        counts = np.hstack(list(islice(messages, frequent_replies)))
+        found, remaining = np.hstack([[[0.0], [1.0]], *map(twig_shares, messages)])
+        inherited = probabilities(contexts, followers, states, counts)[places]
+        per_token = {
+            "n_known": (counts[0] > 0).astype(np.int64)[places],
+            "base_score": np.log10(probabilities(contexts, followers, np.zeros_like(states), counts))[places],
+            "score": np.log10(found[run_numbers] + remaining[run_numbers] * inherited),
         }
-        sums = {name: np.add.reduceat(values[places], offsets[:-1]) for name, values in per_pair.items()}
+        sums = {name: np.add.reduceat(values, offsets[:-1]) for name, values in per_token.items()}
         yield pa.record_batch({"doc_id": pa.array(ids, mask=lacks_id), "n_tokens": np.diff(offsets)} | sums)

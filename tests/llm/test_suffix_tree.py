@@ -4,12 +4,14 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ordersieve.llm import queries, routing
+from ordersieve.llm.cells import unpack
 from ordersieve.llm.suffix_tree import Growth, learn_suffix_tree, score_texts
 from ordersieve.sources.tables import literal_table
 from tests.compare import assert_same_rows, stored_rows
@@ -26,8 +28,7 @@ class PlainTree:
             for start in range(len(history) + 1):
                 self.after[history[start:]][token] += 1
         self.totals = Counter({context: counts.total() for context, counts in self.after.items()})
-        least = max(growth.min_count, growth.min_share * self.totals[()])
-        frequent = (context for context, count in self.totals.items() if context and count >= least)
+        frequent = (context for context, count in self.totals.items() if context and count >= growth.min_count)
         diverging = (context for context in frequent if self.divergence(context) >= growth.min_divergence)
         self.retained = {()} | {context[start:] for context in diverging for start in range(len(context))}
 
@@ -72,17 +73,29 @@ def phrases(seed: int, count: int) -> list[str]:
         pytest.param(Growth(max_depth=2, min_share=0.01), routing.FAN_OUT, id="shallow"),
         pytest.param(Growth(), 3, id="through one relay"),
         pytest.param(Growth(max_depth=2), 2, id="through two relays"),
+        pytest.param(Growth(min_share=0.02), 3, id="rare contexts through a relay"),
+        pytest.param(Growth(min_share=1), routing.FAN_OUT, id="only the root is broadcast"),
     ],
 )
 def test_scores_equal_the_plain_tree(spark, monkeypatch, growth, fan_out):
     monkeypatch.setattr(routing, "FAN_OUT", fan_out)
     training, scored = [*phrases(0, 300), *ODD_TEXTS], [*phrases(1, 20), *ODD_TEXTS, "never seen before"]
     tree, plain = learn_suffix_tree(documents_of(spark, training), growth), PlainTree(training, growth)
-    assert len(set(tree.retained)) == len(plain.retained)
+    rare = sum(len(unpack(row.cell)[1]) for row in tree.twigs.collect())
+    assert len(set(tree.retained)) + rare == len(plain.retained)
     scores = score_texts(documents_of(spark, scored).withColumn("score", F.lit("mine")), tree)
     assert_same_rows(scores, [(number, *plain.scores(text)) for number, text in enumerate(scored)])
 
 
+def test_contexts_too_rare_to_be_broadcast_count_even_if_their_filter_is_full(spark):
+    growth, training, scored = Growth(min_share=0.1), phrases(0, 300), phrases(1, 20)
+    tree, plain = learn_suffix_tree(documents_of(spark, training), growth), PlainTree(training, growth)
+    expected = [(number, *plain.scores(text)) for number, text in enumerate(scored)]
+    assert_same_rows(score_texts(documents_of(spark, scored), tree), expected)
+    crowded = replace(tree, key_filter=np.full(1, 255, np.uint8))
+    assert_same_rows(score_texts(documents_of(spark, scored), crowded), expected)
+
+
 @pytest.mark.parametrize(("shards", "hops"), [(1, 1), (8192, 1), (8193, 2), (20_000_000, 2), (100_000_000, 3)])
 def test_every_record_gets_home_and_no_sender_has_too_many_receivers(shards, hops):
     homes, sender, route = np.random.default_rng(0).integers(shards, size=200_000), 5 << 32, routing.route_to(shards)
