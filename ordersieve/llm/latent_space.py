@@ -12,6 +12,7 @@ from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,6 +67,23 @@ class TermWeights:
         return np.sqrt(squares.sum(axis=0))
 
 
+class PhraseIndex:
+    """Which of some passages hold each *phrase* of three terms in a row."""
+
+    def __init__(self, terms: np.ndarray):
+        rows, places = np.nonzero(terms[:, 2:])
+        codes, phrases = pd.factorize(_phrases(terms)[rows, places])
+        self._phrases = pd.Index(phrases)
+        self._holders = Sequences(rows[codes.argsort()], offsets_of(np.bincount(codes)))
+
+    def sharing(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of one of these passages and an indexed one, once for each phrase that they share."""
+        codes = self._phrases.get_indexer(_phrases(terms).ravel()).reshape(len(terms), -1)
+        (rows, _), codes, offsets = np.nonzero(codes >= 0), codes[codes >= 0], self._holders.offsets
+        hits, numbers = numbered(offsets[codes + 1] - offsets[codes])
+        return rows[hits], self._holders.values[offsets[codes[hits]] + numbers]
+
+
 def passages_of(words: Sequences) -> Passages:
     """All passages of some texts. A text without words has none, and any other at least one."""
     counts = np.where(words.lengths > 0, np.maximum(-(-words.lengths // STRIDE) - 1, 1), 0)
@@ -78,6 +96,13 @@ def passages_of(words: Sequences) -> Passages:
     return Passages(np.hstack((strides[first], strides[first + 1])), texts, numbers * STRIDE)
 
 
+def held_shares(terms: np.ndarray, other_terms: np.ndarray) -> np.ndarray:
+    """The share of each other passage's words that a passage holds, row by row. A word pairs off with only one copy."""
+    copies_before = np.tril(other_terms[:, :, None] == other_terms[:, None, :], -1).sum(axis=2)
+    held = (other_terms[:, :, None] == terms[:, None, :]).sum(axis=2) > copies_before
+    return (held & (other_terms > 0)).sum(axis=1) / np.count_nonzero(other_terms, axis=1)
+
+
 def term_weights(texts: DataFrame) -> TermWeights:
     """Count, over every ``text``, how many passages hold each term."""
 
@@ -134,6 +159,10 @@ def embed(terms: np.ndarray, term_vectors: np.ndarray) -> np.ndarray:
     return vectors
 
 
+def _phrases(terms: np.ndarray) -> np.ndarray:
+    return (terms[:, :-2].astype(np.int64) * TERMS + terms[:, 1:-1]) * TERMS + terms[:, 2:]
+
+
 def _times_gram(parts: Iterator[pa.RecordBatch], weights: TermWeights) -> np.ndarray:
     """A'A, for the passages of one task, times the thin block in its first row."""
     head = next(parts)

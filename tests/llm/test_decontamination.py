@@ -70,6 +70,20 @@ def test_copies_and_paraphrases_are_found_and_nothing_else(spark, items, retriev
     assert len(found) >= 146
 
 
+def test_paraphrases_that_replace_the_rarest_words_are_found(spark):
+    generator = random.Random(0)
+    benchmark, texts = [babble(generator, generator.randint(20, 70)) for _ in range(100)], []
+    for number, words in enumerate(benchmark):
+        # Made up for the test: three tenths of the words are replaced, or four tenths and none of the closing ones.
+        tenths, closing = (3, 0) if number % 2 else (4, 5)
+        by_rarity = sorted(range(len(words) - closing), key=lambda place: -int(words[place][1:]))
+        rarest = by_rarity[: len(words) * tenths // 10]
+        reworded = [f"x{number}y{place}" if place in rarest else word for place, word in enumerate(words)]
+        texts.append(" ".join(babble(generator, generator.randrange(90)) + reworded + babble(generator, 50)))
+    table = literal_table(spark, enumerate(map(" ".join, benchmark)), "item_id long, text string")
+    assert leaked_pairs(find_leaks(documents_of(spark, texts), table)) == {(number, number) for number in range(100)}
+
+
 def test_answers_short_items_and_odd_rows(spark):
     words = [f"q{number}" for number in range(30)]
     half = " ".join(word if number % 5 < 3 else "other" for number, word in enumerate(words))
