@@ -34,6 +34,18 @@ class Pattern:
             start += at_least - common
         return best
 
+    def shares_run(self, words: Sequence[int], length: int) -> bool:
+        """Whether any ``length`` words in a row occur word for word. Read backwards, a mismatch rules out many rows."""
+        start = 0
+        while (end := start + length) <= len(words):
+            places = -1
+            while end > start and (places := places >> 1 & self._places.get(words[end - 1], 0)):
+                end -= 1
+            if end == start:
+                return True
+            start = end
+        return False
+
 
 def contains(words: Sequence[int], phrase: Sequence[int]) -> bool:
     """Whether a non-empty phrase occurs word for word."""

@@ -41,6 +41,13 @@ def test_the_best_stretch_equals_the_textbook_search(pattern, words, width, at_l
     assert Pattern(pattern).best_stretch(words, width, at_least) == expected
 
 
+@settings(deadline=None, database=None, derandomize=True)
+@given(*[st.lists(st.integers(0, 2), max_size=30)] * 2, st.integers(1, 6))
+def test_a_shared_run_is_found_as_by_comparing_all_runs(pattern, words, length):
+    own, other = (set(zip(*(each[shift:] for shift in range(length)))) for each in (pattern, words))
+    assert Pattern(pattern).shares_run(words, length) == bool(own & other)
+
+
 def test_the_randomised_svd_captures_almost_as_much_as_the_exact_one(spark, monkeypatch):
     monkeypatch.setattr(cells, "MERGED_AT_ONCE", 2)
     generator = random.Random(0)
@@ -84,6 +91,17 @@ def test_paraphrases_that_replace_the_rarest_words_are_found(spark):
     assert leaked_pairs(find_leaks(documents_of(spark, texts), table)) == {(number, number) for number in range(100)}
 
 
+def test_a_quoted_passage_is_a_leak_whatever_share_of_the_item_it_is(spark):
+    generator = random.Random(0)
+    short, long = babble(generator, 59), babble(generator, 300)
+    quoted = [short[:40], long[50:190], *(long[start : start + 24] for start in range(277))]
+    too_short = [long[start : start + 23] for start in range(278)]
+    texts = [" ".join(["a"] * generator.randrange(40) + words + ["z"] * 9) for words in quoted + too_short]
+    table = literal_table(spark, enumerate(map(" ".join, (short, long))), "item_id long, text string")
+    found = leaked_pairs(find_leaks(documents_of(spark, texts), table))
+    assert found == {(0, 0), *((number, 1) for number in range(1, len(quoted)))}
+
+
 def test_answers_short_items_and_odd_rows(spark):
     words = [f"q{number}" for number in range(30)]
     half = " ".join(word if number % 5 < 3 else "other" for number, word in enumerate(words))
