@@ -27,14 +27,20 @@ MERGED_AT_ONCE = 256
 _ARRAY_HEADER = struct.Struct("<3sQQQ")
 """An array's type code and length, and its size in bytes before and after compression."""
 
+_MIXED_WORDS, _SMALL_WORD = b"mix", (1 << 16) - 1
+"""The type code of 64-bit hashes with small numbers among them. Those below this limit take only two bytes."""
+
 
 def pack(*arrays: np.ndarray) -> bytes:
     """A cell of flat numeric arrays."""
     parts = []
     for array in map(np.ascontiguousarray, arrays):
-        plain = _byte_planes(array.ravel()) if array.dtype.kind == "i" else array
-        squeezed = pa.compress(plain.tobytes(), "zstd", asbytes=True)
-        parts += _ARRAY_HEADER.pack(array.dtype.str.encode(), array.size, plain.nbytes, len(squeezed)), squeezed
+        if array.dtype == np.uint64 and array.min(initial=_SMALL_WORD) < _SMALL_WORD:
+            code, planes = _MIXED_WORDS, _short_and_long(array.ravel())
+        else:
+            code, planes = array.dtype.str.encode(), [_byte_planes(array.ravel()) if array.dtype.kind == "i" else array]
+        squeezed = b"".join(pa.compress(plane.ravel().tobytes(), "zstd", asbytes=True) for plane in planes)
+        parts += _ARRAY_HEADER.pack(code, array.size, sum(plane.nbytes for plane in planes), len(squeezed)), squeezed
     return b"".join(parts)
 
 
@@ -43,9 +49,13 @@ def unpack(cell: bytes | pa.Scalar) -> list[np.ndarray]:
     rest, arrays = memoryview(cell.as_buffer() if isinstance(cell, pa.Scalar) else cell), []
     while rest:
         code, length, size, stored = _ARRAY_HEADER.unpack_from(rest)
-        kind, rest = np.dtype(code.decode()), rest[_ARRAY_HEADER.size :]
+        rest = rest[_ARRAY_HEADER.size :]
         plain = np.frombuffer(pa.decompress(rest[:stored], size, "zstd"), np.uint8)
-        arrays.append(_from_byte_planes(plain, kind, length) if kind.kind == "i" else plain.view(kind))
+        if code == _MIXED_WORDS:
+            arrays.append(_from_short_and_long(plain, length))
+        else:
+            kind = np.dtype(code.decode())
+            arrays.append(_from_byte_planes(plain, kind, length) if kind.kind == "i" else plain.view(kind))
         rest = rest[stored:]
     return arrays
 
@@ -91,6 +101,19 @@ def summarize(
     return unpack(last[0].cell) if last else None
 
 
+def _short_and_long(words: np.ndarray) -> Arrays:
+    """The low and the high bytes of the numbers, with ``_SMALL_WORD`` in place of each large one; then the large."""
+    short = np.minimum(words, _SMALL_WORD).astype("<u2")
+    return *short.view(np.uint8).reshape(-1, 2).T, words.compress(short == _SMALL_WORD)
+
+
+def _from_short_and_long(plain: np.ndarray, length: int) -> np.ndarray:
+    short = plain[length : 2 * length].astype(np.uint16) << 8 | plain[:length]
+    words = short.astype(np.uint64)
+    words[np.flatnonzero(short == _SMALL_WORD)] = plain[2 * length :].copy().view(np.uint64)
+    return words
+
+
 def _byte_planes(numbers: np.ndarray) -> np.ndarray:
     """All lowest bytes, then all second bytes, and so on as far as any number needs. Small numbers compress well so."""
     used = (int(numbers.view(f"<u{numbers.itemsize}").max(initial=0)).bit_length() + 7) // 8

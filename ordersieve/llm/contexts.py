@@ -1,23 +1,49 @@
 """The frequent contexts of a probabilistic suffix tree, and the counts of the words after them, as a task sees them.
 
 A context, or *state*, is a run of words that ends just before a token. State 0 is the empty context, and a state's
-parent is its suffix without the oldest word. Words are 64-bit hashes.
+parent is its suffix without the oldest word. Words are 64-bit hashes, or small numbers if they are frequent.
 """
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
-from ordersieve.llm.words import combine, first_of_each
+from ordersieve.llm.words import combine, distinct_hashes
 
 END = np.uint64(0)
 """The token that ends a text. As the oldest word of a context it means that the text has just begun."""
 
-_PAIRS_MERGED_AT_ONCE = 1 << 20
+NO_WORD = np.uint64(1)
+"""Fills up a run that has no older words."""
+
+_PAIRS_MERGED_AT_ONCE = 3 << 19
+
+
+class Tokens(NamedTuple):
+    """The tokens of some whole texts, as places in their ``vocabulary``. The last text's end also begins the first."""
+
+    vocabulary: np.ndarray
+    codes: np.ndarray
+
+    @classmethod
+    def of(cls, words: np.ndarray) -> "Tokens":
+        codes, vocabulary = pd.factorize(words)
+        return cls(vocabulary, codes.astype(np.int32))
+
+    @property
+    def places(self) -> np.ndarray:
+        return np.arange(len(self.codes))
+
+    @property
+    def words(self) -> np.ndarray:
+        return self.vocabulary.take(self.codes)
+
+    def at(self, places: np.ndarray) -> np.ndarray:
+        return self.vocabulary.take(self.codes.take(places))
 
 
 class Pairs(NamedTuple):
@@ -31,31 +57,39 @@ class Pairs(NamedTuple):
     def distinct(cls, states: np.ndarray, words: np.ndarray) -> tuple["Pairs", np.ndarray]:
         """The distinct pairs with their counts, and the number of each occurrence's pair."""
         every = cls(states, words, None)
-        codes, first = first_of_each(every.hashes())
-        return cls(states[first], every.words[first], np.bincount(codes).astype(np.int32)), codes
+        codes, first = distinct_hashes(every.hashes())
+        return cls(states[first], every.words.take(first, axis=0), np.bincount(codes).astype(np.int32)), codes
 
     @classmethod
     def summed(cls, parts: Iterable[Iterable[np.ndarray]]) -> "Pairs":
         """Each distinct pair of the parts once. Memory follows the number of distinct pairs, not that of parts."""
+        return cls.pooled(parts)._merged()
+
+    @classmethod
+    def pooled(cls, parts: Iterable[Iterable[np.ndarray]]) -> "Pairs":
+        """Like ``summed``, but a pair may repeat, since pairs are only merged where that is needed to save memory."""
         waiting, room = [(np.zeros(0, np.int32), np.zeros(0, np.uint64), np.zeros(0, np.int64))], _PAIRS_MERGED_AT_ONCE
         for part in parts:
             waiting.append(part := cls(*part))
             if (room := room - len(part.states)) < 0:
-                waiting = [cls._merged(waiting)]
+                waiting = [cls._joined(waiting)._merged()]
                 room = max(len(waiting[0].states), _PAIRS_MERGED_AT_ONCE)
-        return cls._merged(waiting)
+        return cls._joined(waiting)
 
     @classmethod
-    def _merged(cls, parts: list) -> "Pairs":
-        every = cls(*map(np.concatenate, zip(*([part for part in parts if len(part[0])] or parts))))
-        codes, first = first_of_each(every.hashes())
-        return cls(every.states[first], every.words[first], np.bincount(codes, every.counts).astype(np.int64))
+    def _joined(cls, parts: list) -> "Pairs":
+        return cls(*map(np.concatenate, zip(*([part for part in parts if len(part[0])] or parts))))
+
+    def _merged(self) -> "Pairs":
+        codes, first = distinct_hashes(self.hashes())
+        return self.where(first)._replace(counts=np.bincount(codes, self.counts).astype(np.int64))
 
     def hashes(self) -> np.ndarray:
         return combine(self.words, self.states)
 
     def where(self, chosen: np.ndarray) -> "Pairs":
-        return self._make(column[chosen] for column in self)
+        rows = np.flatnonzero(chosen) if chosen.dtype == bool else chosen
+        return self._make(column.take(rows, axis=0) for column in self)
 
 
 @dataclass(frozen=True)
@@ -67,16 +101,33 @@ class Contexts:
     counts: np.ndarray
     """How many training tokens follow each context."""
     depths: np.ndarray
+    lexicon: np.ndarray
+    """The hashes of the frequent words. Each goes by its place here, which takes far fewer bytes in a cell."""
 
     @classmethod
     def root(cls, tokens: int = 0) -> "Contexts":
-        return cls(np.zeros(1, np.int32), np.zeros(1, np.uint64), np.array([tokens]), np.zeros(1, np.int8))
+        lexicon = np.array([END, NO_WORD])
+        return cls(np.zeros(1, np.int32), np.zeros(1, np.uint64), np.array([tokens]), np.zeros(1, np.int8), lexicon)
+
+    def with_words(self, frequent: Pairs) -> "Contexts":
+        """The root extended by these words, which also join the lexicon."""
+        by_count = frequent.words[np.lexsort((frequent.words, -frequent.counts))]
+        root = replace(self, lexicon=pd.unique(np.concatenate((self.lexicon, by_count))))
+        return root.extended(frequent._replace(words=root.shortened(frequent.words)))
+
+    def shortened(self, hashes: np.ndarray) -> np.ndarray:
+        """Words as the tree knows them: by their place in the lexicon, or else by their hash."""
+        places = self._lexicon_index.get_indexer(hashes)
+        return np.where(places < 0, hashes, places.astype(np.uint64))
+
+    def tokens(self, hashes: np.ndarray, codes: np.ndarray) -> Tokens:
+        return Tokens(self.shortened(hashes), codes)
 
     def extended(self, children: Pairs) -> "Contexts":
         """The tree with more contexts, each given as its parent, the word before that and its count."""
         children = children.where(np.lexsort((children.words, children.states, -children.counts)))
         old = self.parents, self.oldest_words, self.counts, self.depths
-        return Contexts(*map(np.concatenate, zip(old, (*children, self.depths[children.states] + 1))))
+        return Contexts(*map(np.concatenate, zip(old, (*children, self.depths[children.states] + 1))), self.lexicon)
 
     def children(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The contexts that have these words before these states; 0 where the tree has none."""
@@ -86,16 +137,20 @@ class Contexts:
         """The state of each word that is frequent enough to be a context by itself; 0 for the others."""
         return self.children(np.zeros(len(words), np.int32), words)
 
-    def longest_before(self, tokens: np.ndarray) -> np.ndarray:
-        """The longest context of each token of some whole texts. The last text's end also begins the first text."""
-        states, places = np.zeros(len(tokens), np.int32), np.arange(len(tokens))
-        for depth in range(1, self.depths[-1] + 1):
-            older = tokens[places - depth]
-            longer = self.children(states[places], older)
-            states[places[longer > 0]] = longer[longer > 0]
-            places = places[(longer > 0) & (older != END)]
+    def longest_before(self, tokens: Tokens, places: np.ndarray) -> np.ndarray:
+        """The longest context of the token at each of these places."""
+        states = self.of_words(tokens.vocabulary).take(tokens.codes.take(places - 1))
+        rows = np.flatnonzero(self._is_inner.take(states))
+        for depth in range(2, self.depths[-1] + 1):
+            shorter = states[rows]
+            longer = self.children(shorter, tokens.at(places[rows] - depth))
+            states[rows] = np.maximum(shorter, longer)
+            rows = rows.compress(self._is_inner.take(longer))
         return states
 
+    def newest_words(self, states: np.ndarray) -> np.ndarray:
+        return self.oldest_words.take(self._branches.take(states))
+
     def shards(self, states: np.ndarray, words: np.ndarray, count: int) -> np.ndarray:
         """Deal pairs out so that each meets the pairs of its word with all its state's suffixes.
 
@@ -117,6 +172,15 @@ class Contexts:
     def _index(self) -> pd.Index:
         return pd.Index(combine(self.oldest_words[1:], self.parents[1:]))
 
+    @cached_property
+    def _lexicon_index(self) -> pd.Index:
+        return pd.Index(self.lexicon)
+
+    @cached_property
+    def _is_inner(self) -> np.ndarray:
+        """Whether each state has both a parent and a child."""
+        return np.bincount(self.parents[self.parents > 0], minlength=len(self.parents)) > 0
+
     @cached_property
     def _branches(self) -> np.ndarray:
         """Each state's suffix of one word."""

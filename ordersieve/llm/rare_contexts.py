@@ -11,15 +11,15 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
-from ordersieve.llm.contexts import END, Contexts, Pairs
-from ordersieve.llm.words import combine, first_of_each
-
-NO_WORD = np.uint64(1)
-"""Fills up a run that has no older words."""
+from ordersieve.llm.contexts import END, NO_WORD, Contexts, Pairs, Tokens
+from ordersieve.llm.words import combine, distinct_hashes
 
 FILTER_BYTES = 8 << 20
 """The size of the filter of retained keys. A crowded filter lets needless requests through, but changes no score."""
 
+LANES = 3
+"""Twigs are divided into so many lanes by their newest word. Each lane has its own shards, and can be learned alone."""
+
 
 class Runs(Pairs):
     """Pairs with a row of ``words`` each: the token, and then the words before its frequent context, newest first."""
@@ -38,6 +38,9 @@ class Runs(Pairs):
     def twigs(self) -> np.ndarray:
         return combine(self.words[:, 1], self.states)
 
+    def lanes(self, contexts: Contexts) -> np.ndarray:
+        return np.where(self.states > 0, contexts.newest_words(self.states), self.words[:, 1]) % LANES
+
 
 class Level(NamedTuple):
     """The ``keys`` of the contexts that lie equally deep in their twigs, and the pairs of these contexts."""
@@ -55,28 +58,33 @@ def mark(key_filter: np.ndarray, keys: np.ndarray) -> None:
 
 
 def runs_before(
-    contexts: Contexts, tokens: np.ndarray, states: np.ndarray, max_depth: int, key_filter: np.ndarray | None = None
+    contexts: Contexts,
+    tokens: Tokens,
+    places: np.ndarray,
+    states: np.ndarray,
+    max_depth: int,
+    key_filter: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the tokens that may have a longer context than their frequent one, and their rows of ``Runs``."""
-    depths = contexts.depths[states]
-    places = np.flatnonzero((states == 0) | (contexts.oldest_words[states] != END))
-    keys, columns = states[places], []
+    """Which of the places may have a longer context than their frequent one, and their rows of ``Runs``."""
+    depths = contexts.depths.take(states)
+    chosen = np.flatnonzero((states == 0) | (contexts.oldest_words != END).take(states))
+    keys, starts, columns = states[chosen], places - depths, []
     for step in range(1, max(max_depth, 1) + 1):
-        older = tokens[places - depths[places] - step]
-        keys, possible = combine(older, keys), depths[places] <= max_depth - step
+        older, possible = tokens.at(starts[chosen] - step), depths[chosen] <= max_depth - step
         if key_filter is not None:
-            spots, bits = _filter_bits(key_filter, keys)
+            spots, bits = _filter_bits(key_filter, keys := combine(older, keys))
             possible &= key_filter[spots] & bits > 0
-        columns.append((places[possible], older[possible]))
-        possible &= older != END
-        places, keys = places[possible], keys[possible]
+        reached = np.flatnonzero(possible)
+        columns.append((chosen[reached], older[reached]))
+        going_on = np.flatnonzero(possible & (older != END))
+        chosen, keys = chosen[going_on], keys[going_on]
 
-    places, rows = columns[0][0], np.empty(len(tokens), np.int32)
-    words = np.full((len(places), len(columns) + 1), NO_WORD)
-    words[:, 0], rows[places] = tokens[places], np.arange(len(places))
-    for step, (reached, older) in enumerate(columns, 1):
-        words[rows[reached], step] = older
-    return places, words
+    chosen, rows = columns[0][0], np.empty(len(places), np.int64)
+    words = np.full((len(chosen), len(columns) + 1), NO_WORD)
+    words[:, 0], rows[chosen] = tokens.at(places[chosen]), np.arange(len(chosen))
+    for column, (reached, older) in zip(words.T[1:], columns):
+        column[rows[reached]] = older
+    return chosen, words
 
 
 def grow_twigs(runs: Runs, min_count: int) -> tuple[Pairs, list[Level]]:
@@ -85,14 +93,14 @@ def grow_twigs(runs: Runs, min_count: int) -> tuple[Pairs, list[Level]]:
     for step in range(1, runs.words.shape[1]):
         older = runs.words[rows, step]
         keys = combine(older, keys)
-        codes, first = first_of_each(keys)
+        codes, first = distinct_hashes(keys)
         admitted = (np.bincount(codes, runs.counts[rows]) >= min_count) & (older[first] != NO_WORD)
-        admitted_keys, chosen = keys[first[admitted]], admitted[codes]
+        admitted_keys, chosen = keys[first[admitted]], np.flatnonzero(admitted.take(codes))
         rows, keys, states = rows[chosen], keys[chosen], (np.cumsum(admitted) - 1)[codes[chosen]]
         if step == 1:
             stems, pairs = Pairs.distinct(runs.states[rows], runs.words[rows, 0])
         parents = pairs if step == 1 else pairs[chosen]
-        pairs, first = first_of_each(combine(runs.words[rows, 0], states))
+        pairs, first = distinct_hashes(combine(runs.words[rows, 0], states))
         counts = np.bincount(pairs, runs.counts[rows]).astype(np.int64)
         levels.append(Level(admitted_keys, states[first], parents[first], counts))
     return stems, levels
@@ -134,12 +142,17 @@ class TwigShard:
     def suffix_counts(self, states: np.ndarray, words: np.ndarray) -> list[np.ndarray]:
         """Per older word of the runs, three rows: the token's count, the context's, and its followers; else 0."""
         (tokens, *older_words), keys, rows = words.reshape(len(states), -1).T, states, []
+        known = np.arange(len(states))
         for older in older_words:
-            keys = combine(older, keys)
-            found, pairs = self._contexts.get_indexer(keys), np.full(len(keys), -1)
-            known = np.flatnonzero(found >= 0)
-            pairs[known] = self._pairs.get_indexer(combine(tokens[known], found[known]))
-            rows += self._counts[pairs], self._totals[found], self._followers[found]
+            keys = combine(older[known], keys)
+            found = self._contexts.get_indexer(keys)
+            # The suffixes of a retained context are retained too, so a run ends at its first miss.
+            hits = np.flatnonzero(found >= 0)
+            known, keys, found = known[hits], keys[hits], found[hits]
+            pairs = self._pairs.get_indexer(combine(tokens[known], found))
+            for values in self._counts[pairs], self._totals[found], self._followers[found]:
+                rows.append(np.zeros(len(states), np.int64))
+                rows[-1][known] = values
         return rows
 
 

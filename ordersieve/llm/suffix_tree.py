@@ -8,13 +8,17 @@ The counts of the words after each context are complete, and grow with the corpu
 ``contexts``): a block of texts asks the shards once for each distinct pair that it holds, and adds up the replies. So
 a frequent word or phrase costs one request per block, however often it occurs. Where the shards are very many, counts,
 requests and replies pass through relays (see ``routing``).
+
+These messages weigh several times as much as the texts. So a large corpus takes a fixed number of passes, each of which
+frees its disk space before the next begins: learning takes one lane of the rare contexts at a time, and scoring one
+share of the texts. The passes change neither tree nor scores.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, islice
+from itertools import chain, islice, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +29,10 @@ from pyspark.sql import functions as F
 from ordersieve.functions.columns import total
 from ordersieve.llm.batches import map_batches, offsets_of, runs_of, text_blocks, whole_text
 from ordersieve.llm.cells import Arrays, cell_row, pack, sorted_groups, summarize, unpack, unpacked
-from ordersieve.llm.contexts import END, Contexts, Pairs, Shard, probabilities
+from ordersieve.llm.contexts import END, Contexts, Pairs, Shard, Tokens, probabilities
 from ordersieve.llm.rare_contexts import (
     FILTER_BYTES,
+    LANES,
     Level,
     Runs,
     TwigShard,
@@ -40,11 +45,17 @@ from ordersieve.llm.rare_contexts import (
 from ordersieve.llm.routing import Hop, route_to
 from ordersieve.llm.words import Sequences, spaced_words
 from ordersieve.session import shuffle_partitions
-from ordersieve.sources.workspace import Scratch, materialize, scratch_space, staged
+from ordersieve.sources.tables import estimated_bytes, stacked
+from ordersieve.sources.workspace import Scratch, dropping_shuffles, materialize, scratch_space, staged
 
 _BLOCK_BYTES = 6 << 20
 _TOKENS_PER_SHARD = 1 << 20
 
+ONE_PASS_BYTES = 32 << 20
+"""A corpus that is stored in no more bytes is learned, or scored, in a single pass."""
+
+_SCORING_PASSES = 3
+
 _MESSAGES = "block long, shard long, cell binary"
 """A request or a reply. A relay is a shard to those that ask it, and a block to those that it asks."""
 
@@ -92,14 +103,17 @@ class SuffixTree:
 def learn_suffix_tree(documents: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     """Learn from every ``text``, repeated ones as often as they occur. A null or empty text is the end token alone."""
     texts = documents.select(whole_text().alias("text"))
-    contexts = _grow(texts, growth)
-    shards = _shards_for(texts, contexts)
-    shared = texts.sparkSession.sparkContext.broadcast(contexts)
-    with staged(_counted(texts, shared, shards, _with_next_words, Contexts.with_suffixes)) as counts:
+    with scratch_space(texts.sparkSession) as scratch:
+        blocks = scratch.store(map_batches(texts, _token_blocks, "cell binary"))
+        contexts = _grow(blocks, growth)
+        shards = _shards_for(blocks, contexts)
+        shared = texts.sparkSession.sparkContext.broadcast(contexts)
+        counts = scratch.store(_counted(blocks, shared, shards, _with_next_words, Contexts.with_suffixes))
         followers = _per_state(counts, len(contexts.counts), lambda pairs: None)
         followers[0] += np.count_nonzero(contexts.depths == 1)
         gains = _per_state(counts, len(followers), lambda pairs: _gains(shared.value, followers, pairs))
-        twigs = _learn_twigs(texts, shared, followers, counts, shards, growth)
+        passes = np.split(np.arange(LANES), LANES if estimated_bytes(blocks) > ONE_PASS_BYTES else 1)
+        twigs = stacked([_learn_twigs(blocks, shared, followers, counts, shards, growth, lanes) for lanes in passes])
         has_twig, key_filter = _twig_summary(twigs, len(followers))
         retained = _retained_suffixes(contexts, has_twig | (gains >= growth.min_divergence * contexts.counts))
 
@@ -119,15 +133,22 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     has just that. ``score`` is the tree's log10 probability of the whole text, and ``base_score`` that of its root
     alone. A tree that learned from nothing gives 0. Repeated rows and null ids stay; other columns are ignored.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    broadcast = texts.sparkSession.sparkContext.broadcast
+    spark, broadcast = documents.sparkSession, documents.sparkSession.sparkContext.broadcast
     shared, choices = broadcast(tree.contexts), broadcast((tree.retained, tree.max_depth, tree.key_filter))
-    first_hop, *further_hops = route_to(tree.shards)
-    blocks = map_batches(texts, partial(_requests, shared, choices, first_hop), _MESSAGES)
-    with scratch_space(texts.sparkSession) as scratch:
-        answered = _answered(blocks, further_hops, tree.counts.unionByName(tree.twigs), shared, scratch)
-        scores = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        return materialize(map_batches(answered, partial(_scores, shared, broadcast(tree.followers)), scores))
+    followers, (first_hop, *further_hops) = broadcast(tree.followers), route_to(tree.shards)
+
+    def scored(share: DataFrame) -> DataFrame:
+        texts = share.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+        blocks = map_batches(texts, partial(_requests, shared, choices, first_hop), _MESSAGES)
+        with scratch_space(spark) as scratch, dropping_shuffles(spark):
+            answered = _answered(blocks, further_hops, tree.counts.unionByName(tree.twigs), shared, scratch)
+            scores = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+            return materialize(map_batches(answered, partial(_scores, shared, followers), scores))
+
+    if estimated_bytes(documents) <= ONE_PASS_BYTES:
+        return scored(documents)
+    turn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_SCORING_PASSES))
+    return stacked([scored(documents.where(turn == number)) for number in range(_SCORING_PASSES)])
 
 
 def _tokens(texts: pa.Array) -> Sequences:
@@ -135,8 +156,15 @@ def _tokens(texts: pa.Array) -> Sequences:
     return Sequences(np.insert(words.values, words.offsets[1:], END), words.offsets + np.arange(len(texts) + 1))
 
 
-def _shards_for(texts: DataFrame, contexts: Contexts) -> int:
-    return max(shuffle_partitions(texts.sparkSession), math.ceil(contexts.counts[0] / _TOKENS_PER_SHARD))
+def _token_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A cell of ``Tokens`` per block of texts. Learning scans them many times, and so splits each text only once."""
+    for batch in text_blocks(batches, _BLOCK_BYTES):
+        yield cell_row(*Tokens.of(_tokens(batch["text"]).values))
+
+
+def _shards_for(blocks: DataFrame, contexts: Contexts) -> int:
+    needed = max(shuffle_partitions(blocks.sparkSession), contexts.counts[0] / _TOKENS_PER_SHARD)
+    return LANES * math.ceil(needed / LANES)
 
 
 def _gathered(cells: DataFrame, key: str, *order: str) -> DataFrame:
@@ -149,26 +177,35 @@ def _gathered(cells: DataFrame, key: str, *order: str) -> DataFrame:
 def _dealt(contexts: Contexts, pairs: Pairs, hop: Hop, sender: int) -> tuple[list[tuple[int, Pairs]], np.ndarray]:
     """Each receiver with its pairs, in ascending order, and every pair's place in that order."""
     if isinstance(pairs, Runs):
-        first, alike = _TWIGS, pairs.twigs()
-        shards = (alike % hop.shards).astype(np.int64)
+        first, alike, per_lane = _TWIGS, pairs.twigs(), hop.shards // LANES
+        shards = (pairs.lanes(contexts) * per_lane + alike % per_lane).astype(np.int64)
     else:
         first, alike, shards = 0, pairs.words, contexts.shards(pairs.states, pairs.words, hop.shards)
     homes = hop.receivers(shards, sender)
     # Equal words lie together within a shard, where they compress to almost nothing.
-    order = np.argsort(homes << 32 | (alike >> 32).astype(np.int64))
+    order = _order_by(homes, alike)
     places, homes = np.empty(len(order), np.int32), homes[order]
     places[order] = np.arange(len(order))
     return [(first + homes[run.start], pairs.where(order[run])) for run in runs_of(homes)], places
 
 
+def _order_by(homes: np.ndarray, alike: np.ndarray) -> np.ndarray:
+    """The rows by home, and then by as many bits of ``alike`` as fit in one number. Such a sort is much the fastest."""
+    row_bits = len(homes).bit_length()
+    spare_bits = 63 - row_bits - int(homes.max(initial=1)).bit_length()
+    keys = (homes << spare_bits | alike.view(np.int64) & (1 << spare_bits) - 1) << row_bits | np.arange(len(homes))
+    keys.sort()
+    return keys & (1 << row_bits) - 1
+
+
 def _counted(
-    texts: DataFrame,
+    blocks: DataFrame,
     contexts: Broadcast,
     shards: int,
-    occurrences: Callable[[Contexts, np.ndarray], tuple[np.ndarray, np.ndarray]],
+    occurrences: Callable[[Contexts, Tokens], Pairs],
     finish: Callable[[Contexts, Pairs], Pairs],
 ) -> DataFrame:
-    """Count the pairs that occur in the texts: per ``shard``, a ``cell`` of what ``finish`` makes of them."""
+    """Count the pairs that occur in the blocks: per ``shard``, a ``cell`` of what ``finish`` makes of them."""
 
     def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, cells in sorted_groups(batches, "shard"):
@@ -176,15 +213,15 @@ def _counted(
             finished = finish(contexts.value, pairs)
             yield cell_row(*finished.where(np.argsort(finished.words)), shard=shard, occurrences=pairs.counts.sum())
 
-    cells = _sent_to_shards(texts, contexts, shards, occurrences, Pairs)
+    cells = _sent_to_shards(blocks, contexts, shards, occurrences, Pairs)
     return map_batches(cells, add_blocks, "shard long, occurrences long, cell binary")
 
 
 def _sent_to_shards(
-    texts: DataFrame,
+    blocks: DataFrame,
     contexts: Broadcast,
     shards: int,
-    occurrences: Callable[[Contexts, np.ndarray], tuple[np.ndarray, np.ndarray]],
+    occurrences: Callable[[Contexts, Tokens], Pairs],
     kind: type[Pairs],
 ) -> DataFrame:
     """The counts of each block of texts, gathered by ``shard``."""
@@ -195,58 +232,60 @@ def _sent_to_shards(
             yield pa.RecordBatch.from_pylist([{"shard": shard, "cell": pack(*share)} for shard, share in dealt])
 
     def count_blocks(hop: Hop, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_blocks(batches, _BLOCK_BYTES):
-            pairs, _ = kind.distinct(*occurrences(contexts.value, _tokens(batch["text"]).values))
-            # The whole task is one sender, so a retry sends each relay the same counts however it cuts its blocks.
-            yield from send(pairs, hop, TaskContext.get().partitionId())
+        for tokens in starmap(contexts.value.tokens, unpacked(batches)):
+            # The whole task is one sender, so a retry sends each relay the same counts.
+            yield from send(occurrences(contexts.value, tokens), hop, TaskContext.get().partitionId())
 
     def pass_on(hop: Hop, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for relay, cells in sorted_groups(batches, "shard"):
             yield from send(kind.summed(unpacked(cells)), hop, relay)
 
     first_hop, *further_hops = route_to(shards)
-    cells = map_batches(texts, partial(count_blocks, first_hop), "shard long, cell binary")
+    cells = map_batches(blocks, partial(count_blocks, first_hop), "shard long, cell binary")
     for hop in further_hops:
         cells = map_batches(_gathered(cells, "shard"), partial(pass_on, hop), "shard long, cell binary")
     return _gathered(cells, "shard")
 
 
-def _with_next_words(contexts: Contexts, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return contexts.longest_before(tokens), tokens
+def _with_next_words(contexts: Contexts, tokens: Tokens) -> Pairs:
+    return Pairs.distinct(contexts.longest_before(tokens, tokens.places), tokens.words)[0]
 
 
-def _with_older_words(contexts: Contexts, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _with_older_words(contexts: Contexts, tokens: Tokens) -> Pairs:
     """The deepest contexts with the word before them. That can only be frequent where it is without its newest word."""
-    depth, states = contexts.depths[-1], contexts.longest_before(tokens)
-    is_deepest = contexts.depths[states] == depth
-    can_grow = (states == 0) | (contexts.oldest_words[states] != END)
+    if not (depth := contexts.depths[-1]):
+        return Pairs(np.zeros(len(tokens.vocabulary), np.int32), tokens.vocabulary, np.bincount(tokens.codes))
+    states = contexts.longest_before(tokens, tokens.places)
+    is_deepest, can_grow = (contexts.depths == depth).take(states), (contexts.oldest_words != END).take(states)
     places = np.flatnonzero(is_deepest & np.roll(is_deepest, 1) & can_grow)
-    return states[places], tokens[places - depth - 1]
+    return Pairs.distinct(states[places], tokens.at(places - depth - 1))[0]
 
 
-def _with_runs(max_depth: int, contexts: Contexts, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    states = contexts.longest_before(tokens)
-    places, words = runs_before(contexts, tokens, states, max_depth)
-    return states[places], words
+def _with_runs(max_depth: int, lanes: np.ndarray, contexts: Contexts, tokens: Tokens) -> Runs:
+    """The runs of some lanes, one per token. They are too rare to be worth merging within a block."""
+    places = np.flatnonzero(np.roll(np.isin(tokens.vocabulary % LANES, lanes).take(tokens.codes), 1))
+    states = contexts.longest_before(tokens, places)
+    chosen, words = runs_before(contexts, tokens, places, states, max_depth)
+    return Runs(states[chosen], words, np.ones(len(chosen), np.int32))
 
 
 def _frequent(least: float, _: Contexts, pairs: Pairs) -> Pairs:
     return pairs.where(pairs.counts >= least)
 
 
-def _grow(texts: DataFrame, growth: Growth) -> Contexts:
+def _grow(blocks: DataFrame, growth: Growth) -> Contexts:
     """The frequent contexts, in a scan per level. The first also counts the tokens, and so learns what is frequent."""
     contexts, least = Contexts.root(), growth.min_count
     for depth in range(growth.max_depth):
-        shared, shards = texts.sparkSession.sparkContext.broadcast(contexts), _shards_for(texts, contexts)
-        with staged(_counted(texts, shared, shards, _with_older_words, partial(_frequent, least))) as counted:
+        shared, shards = blocks.sparkSession.sparkContext.broadcast(contexts), _shards_for(blocks, contexts)
+        with staged(_counted(blocks, shared, shards, _with_older_words, partial(_frequent, least))) as counted:
             if depth == 0:
                 contexts = Contexts.root(counted.agg(total("occurrences")).first()[0])
                 least = max(least, growth.min_share * contexts.counts[0])
             children = _collect_frequent(counted, least)
         if not len(children.counts):
             break
-        contexts = contexts.extended(children)
+        contexts = contexts.extended(children) if depth else contexts.with_words(children)
     return contexts
 
 
@@ -260,14 +299,20 @@ def _collect_frequent(counted: DataFrame, least: float) -> Pairs:
 
 
 def _learn_twigs(
-    texts: DataFrame, shared: Broadcast, followers: np.ndarray, counts: DataFrame, shards: int, growth: Growth
+    blocks: DataFrame,
+    shared: Broadcast,
+    followers: np.ndarray,
+    counts: DataFrame,
+    shards: int,
+    growth: Growth,
+    lanes: np.ndarray,
 ) -> DataFrame:
-    """The rare contexts, in one scan. To test them, their shards ask for the frequent contexts' counts as blocks do."""
+    """The rare contexts of some lanes, in one scan. To test them, their shards ask for the frequent ones' counts."""
     first_hop, *further_hops = route_to(shards)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, cells in sorted_groups(batches, "shard"):
-            stems, (top, *deeper) = grow_twigs(Runs.summed(unpacked(cells)), growth.min_count)
+            stems, (top, *deeper) = grow_twigs(Runs.pooled(unpacked(cells)), growth.min_count)
             dealt, places = _dealt(shared.value, stems, first_hop, shard)
             if dealt:
                 states, words, _ = map(np.concatenate, zip(*(pairs for _, pairs in dealt)))
@@ -283,8 +328,8 @@ def _learn_twigs(
             stems, keys, pairs = prune_twigs(words, inherited, levels, growth.min_divergence)
             yield cell_row(np.unique(states[stems]), keys, *pairs.where(np.argsort(pairs.words)), shard=shard)
 
-    runs = _sent_to_shards(texts, shared, shards, partial(_with_runs, growth.max_depth), Runs)
-    with scratch_space(texts.sparkSession) as scratch:
+    runs = _sent_to_shards(blocks, shared, shards, partial(_with_runs, growth.max_depth, lanes), Runs)
+    with scratch_space(blocks.sparkSession) as scratch, dropping_shuffles(blocks.sparkSession):
         asking = map_batches(runs, ask, _MESSAGES)
         answered = _answered(asking, further_hops, counts.select("shard", "cell"), shared, scratch)
         return materialize(map_batches(answered, prune, "shard long, cell binary"))
@@ -357,18 +402,19 @@ def _requests(
     """Per block, a request to each shard, and a layout that tells which replies belong to each token of each text."""
     contexts, (retained, max_depth, key_filter) = shared.value, choices.value
     for number, batch in enumerate(text_blocks(batches, _BLOCK_BYTES)):
-        block, (tokens, offsets) = TaskContext.get().partitionId() << 32 | number, _tokens(batch["text"])
-        longest = contexts.longest_before(tokens)
-        distinct, codes = Pairs.distinct(retained[longest], tokens)
+        block, (words, offsets) = TaskContext.get().partitionId() << 32 | number, _tokens(batch["text"])
+        tokens = contexts.tokens(*Tokens.of(words))
+        longest = contexts.longest_before(tokens, tokens.places)
+        distinct, codes = Pairs.distinct(retained[longest], tokens.words)
         dealt, places = _dealt(contexts, distinct, hop, block)
         ids, lacks_id = np.asarray(batch["doc_id"].fill_null(0)), np.asarray(batch["doc_id"].is_null())
         layout = ids, lacks_id, offsets, places[codes], np.concatenate([pairs.states for _, pairs in dealt])
 
-        in_twigs, words = runs_before(contexts, tokens, longest, max_depth, key_filter)
+        in_twigs, words = runs_before(contexts, tokens, tokens.places, longest, max_depth, key_filter)
         distinct, codes = Runs.distinct(longest[in_twigs], words)
         dealt_runs, places = _dealt(contexts, distinct, hop, block)
         # Runs are numbered from 1; 0 is for the tokens without a rare context.
-        run_numbers = np.zeros(len(tokens), np.int32)
+        run_numbers = np.zeros(len(longest), np.int32)
         run_numbers[in_twigs] = places[codes] + 1
         yield _asking(block, (*layout, run_numbers, np.array([len(dealt)])), dealt + dealt_runs)
 
@@ -386,8 +432,12 @@ def _relayed(shared: Broadcast, hop: Hop, batches: Iterator[pa.RecordBatch]) ->
 def _handed_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for relay, cells in sorted_groups(batches, "block"):
         (askers, offsets, places), *replies = unpacked(cells)
-        shares = zip(askers.tolist(), np.hsplit(np.hstack(replies)[:, places], offsets[1:-1]))
-        yield pa.RecordBatch.from_pylist([{"block": to, "shard": relay, "cell": pack(*share)} for to, share in shares])
+        yield _replying(relay, askers.tolist(), np.hstack(replies)[:, places], offsets)
+
+
+def _replying(shard: int, askers: list[int], counts: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+    shares = zip(askers, np.hsplit(counts, offsets[1:-1]))
+    return pa.RecordBatch.from_pylist([{"block": to, "shard": shard, "cell": pack(*share)} for to, share in shares])
 
 
 def _replies(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -397,15 +447,15 @@ def _replies(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         has_twigs = number >= _TWIGS
         shard = TwigShard(nothing.words, nothing) if has_twigs else Shard(contexts, nothing)
         for part in parts:
-            replies = []
-            for block, arrays in zip(part["block"].to_pylist(), unpacked([part])):
-                if block == _AHEAD:
-                    pairs = Pairs(*arrays[-3:])
-                    shard = TwigShard(arrays[1], pairs) if has_twigs else Shard(contexts, pairs)
-                else:
-                    replies.append({"block": block, "shard": number, "cell": pack(*shard.suffix_counts(*arrays))})
-            if replies:
-                yield pa.RecordBatch.from_pylist(replies)
+            askers, cells = part["block"].to_pylist(), list(unpacked([part]))
+            if askers[0] == _AHEAD:
+                (_, *askers), (stored, *cells) = askers, cells
+                pairs = Pairs(*stored[-3:])
+                shard = TwigShard(stored[1], pairs) if has_twigs else Shard(contexts, pairs)
+            if askers:
+                states, words = zip(*cells)
+                counts = np.asarray(shard.suffix_counts(np.concatenate(states), np.concatenate(words)))
+                yield _replying(number, askers, counts, offsets_of(list(map(len, states))))
 
 
 def _scores(shared: Broadcast, spread: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -51,6 +51,23 @@ def first_of_each(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes, np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``first_of_each``, but numbered in any order. It is faster for many 64-bit hashes that seldom repeat."""
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)
+    order.sort()
+    order = np.bitwise_and(order, low_bits, out=order).view(np.int64)
+    ascending = hashes.take(order)
+    # Hashes that differ only in their low bits may still be out of order.
+    if (ascending[1:] < ascending[:-1]).any():
+        order = order.take(ascending.argsort(kind="stable"))
+        ascending = hashes.take(order)
+    is_new, codes = np.ones(len(hashes), bool), np.empty(len(hashes), np.int64)
+    np.not_equal(ascending[1:], ascending[:-1], out=is_new[1:])
+    codes[order] = np.cumsum(is_new) - 1
+    return codes, order.compress(is_new)
+
+
 def eight_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The first eight bytes of each span as one number, padded with zeros. Spans may start just behind the data."""
     padded = np.concatenate((data, np.zeros(16, np.uint8)))

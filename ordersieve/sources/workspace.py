@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +49,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return read_like(frame, path)
 
 
+def dropping_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, Spark frees the shuffle files of each write as soon as that is done."""
+    return overridden(spark, _DROP_SHUFFLE_FILES)
+
+
 class Scratch:
     """The working tables of one computation, in a new folder. They stay until ``clear``; see ``scratch_space``."""
 

@@ -12,7 +12,7 @@ from hypothesis.extra.numpy import arrays
 from ordersieve.llm import worker_memory
 from ordersieve.llm.batches import slices_by_weight, text_blocks
 from ordersieve.llm.cells import pack, unpack
-from ordersieve.llm.words import bare_words, spaced_words
+from ordersieve.llm.words import bare_words, distinct_hashes, spaced_words
 from tests.llm.corpora import words_of
 
 repeatable = settings(deadline=None, database=None, derandomize=True)
@@ -36,6 +36,19 @@ def test_a_cell_gives_its_arrays_back(columns):
     assert [(array.dtype, array.tobytes()) for array in unpacked] == [(old.dtype, old.tobytes()) for old in columns]
 
 
+@repeatable
+@given(st.lists(st.sampled_from([0, 1, 2, 3, 2**40, 2**40 + 1, 2**64 - 1])))
+def test_hashes_are_told_apart_even_by_their_lowest_bits(hashes):
+    codes, first = distinct_hashes(np.array(hashes, np.uint64))
+    assert first[codes].tolist() == list(map(hashes.index, hashes)) and len(first) == len(set(hashes))
+
+
+def test_small_numbers_among_hashes_take_two_bytes_in_a_cell():
+    words = np.random.default_rng(0).integers(65_535, size=10_000, dtype=np.uint64)
+    words[:4] = 65_534, 65_535, 65_536, 2**64 - 1
+    assert len(pack(words)) < 2.05 * len(words) and unpack(pack(words))[0].tolist() == words.tolist()
+
+
 @repeatable
 @given(st.lists(st.integers(0, 100)), st.integers(1, 300))
 def test_slices_cover_everything_and_stay_near_their_limit(weights, limit):

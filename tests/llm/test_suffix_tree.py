@@ -5,15 +5,18 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ordersieve.llm import queries, routing
+from ordersieve.llm import queries, routing, suffix_tree
 from ordersieve.llm.cells import unpack
 from ordersieve.llm.suffix_tree import Growth, learn_suffix_tree, score_texts
 from ordersieve.sources.tables import literal_table
+from ordersieve.sources.workspace import Scratch
 from tests.compare import assert_same_rows, stored_rows
 from tests.faults import losing_shuffle_output
 from tests.llm.corpora import ODD_TEXTS, babble, documents_of, words_of
@@ -96,6 +99,29 @@ def test_contexts_too_rare_to_be_broadcast_count_even_if_their_filter_is_full(sp
     assert_same_rows(score_texts(documents_of(spark, scored), crowded), expected)
 
 
+def test_passes_hold_less_working_data_at_once_and_give_the_same_scores(spark, monkeypatch):
+    generator, growth = random.Random(0), Growth(max_depth=3, min_share=0.05)
+    texts = [*(" ".join(babble(generator, 300)) for _ in range(300)), *phrases(0, 50), None]
+    rows = [*enumerate(texts), (0, texts[0]), (None, texts[1])]
+    documents, store, files, held = literal_table(spark, rows, "doc_id long, text string"), Scratch.store, [], []
+
+    def store_and_weigh(*arguments):
+        stored = store(*arguments)
+        files.extend(Path(urlparse(name).path) for name in stored.inputFiles())
+        held.append(sum(file.stat().st_size for file in files if file.exists()))
+        return stored
+
+    monkeypatch.setattr(Scratch, "store", store_and_weigh)
+    plain, peaks = PlainTree([text for _, text in rows], growth), []
+    for limit in math.inf, 0:
+        monkeypatch.setattr(suffix_tree, "ONE_PASS_BYTES", limit)
+        scores = score_texts(documents, learn_suffix_tree(documents, growth))
+        assert_same_rows(scores, [(key, *plain.scores(text)) for key, text in rows])
+        peaks.append(max(held))
+        held.clear()
+    assert peaks[1] < 0.7 * peaks[0]
+
+
 @pytest.mark.parametrize(("shards", "hops"), [(1, 1), (8192, 1), (8193, 2), (20_000_000, 2), (100_000_000, 3)])
 def test_every_record_gets_home_and_no_sender_has_too_many_receivers(shards, hops):
     homes, sender, route = np.random.default_rng(0).integers(shards, size=200_000), 5 << 32, routing.route_to(shards)
