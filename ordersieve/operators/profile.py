@@ -1,19 +1,45 @@
 """Exact statistics for every column of a table."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from ordersieve.functions.columns import named, or_zero, total
+from ordersieve.session import overridden, shuffle_partitions
 from ordersieve.sources.tables import literal_table, stacked
+from ordersieve.sources.workspace import materialize
+
+CELLS_PER_TASK = 6_000_000
+"""A task counts about so many values, and at most twice as many. It holds the distinct ones in memory."""
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
     """Per ``column_name``: rows, nulls, distinct values, rows of the most frequent value, and the longest text.
 
     All columns share one scan and one shuffle. Each value travels in a slot of its own type rather than as text, so
-    that values are equal exactly when Spark finds them equal.
+    that values are equal exactly when Spark finds them equal. Stored bytes say little about the memory that counting
+    takes, so a large table is divided by its number of values, before the shuffle and after it.
     """
+    spark, rows_per_task = table.sparkSession, math.ceil(CELLS_PER_TASK / len(table.columns))
+    tasks = math.ceil(table.count() / rows_per_task)
+    if tasks <= 1:
+        return _profile(table)
+    bounded_tasks = {
+        "spark.sql.files.minPartitionNum": str(max(tasks, spark.sparkContext.defaultParallelism)),
+        "spark.sql.shuffle.partitions": str(max(tasks, shuffle_partitions(spark))),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with overridden(spark, bounded_tasks):
+        (most_rows,) = table.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()
+        if most_rows > 2 * rows_per_task:
+            # A scan can't split large row groups or a derived frame, so their rows take a further shuffle.
+            table = table.repartition(tasks)
+        return materialize(_profile(table))
+
+
+def _profile(table: DataFrame) -> DataFrame:
     types = dict.fromkeys([StringType(), *(field.dataType for field in table.schema)])
     slots = {data_type: f"_slot_{index}" for index, data_type in enumerate(types)}
     unused = {slot: F.lit(None).cast(data_type).alias(slot) for data_type, slot in slots.items()}
