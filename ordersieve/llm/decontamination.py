@@ -6,7 +6,8 @@ words in a row are neighbours too. A close pair is only a candidate. The item ha
 one another around that passage (longest common subsequence), or if half of them do and its answer stands there word for
 word. So it has if a passage's length of it is quoted, however small a share of the item that is.
 
-The benchmark is broadcast one block of a bounded size at a time, and each block takes one scan of the corpus.
+The benchmark is broadcast one block of a bounded size at a time. Each block takes two scans of the whole corpus: one to
+fit its space, and one to search it.
 """
 
 import math
@@ -52,7 +53,7 @@ _CLOSING_WORDS = 5
 _STRETCH = 1.5
 """A reworded item may be this much longer than the original."""
 
-_PASSAGES_PER_TASK = 10_000
+_PASSAGES_PER_TASK = 1_000_000
 _PASSAGES_AT_ONCE, _PROBES_AT_ONCE = 256, 512
 
 
@@ -62,8 +63,6 @@ class Retrieval:
 
     rank: int = 128
     """The dimensions of the latent space."""
-    fit_passages: int = 50_000
-    """The space is fitted on the benchmark and on a sample of documents with this many passages, in expectation."""
     min_cosine_share: float = 0.35
     """A candidate has this share of the cosine that it would have if it held the benchmark's passage word for word."""
     min_overlap: float = 0.7
@@ -201,15 +200,13 @@ def _with_leaks(documents: DataFrame, benchmark: DataFrame, retrieval: Retrieval
     spark, texts = documents.sparkSession, documents.select(whole_text().alias("text"))
     *earlier_blocks, last_block = _blocks(benchmark, retrieval.block_bytes)
     weights, digest, earlier = term_weights(texts), F.sha2(whole_text(), 256), _unused_name()
-    # A draw by text takes the same sample however the corpus is partitioned, and copies of a text count once in it.
-    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53
 
     def search(items: DataFrame) -> tuple[Column, Broadcast]:
-        block = spark.sparkContext.broadcast(_fitted(items, background, weights, retrieval))
+        block = spark.sparkContext.broadcast(_fitted(items, texts, weights, retrieval))
         return per_text(spark, lambda texts: block.value.index.leaks(texts), LEAKS_TYPE), block
 
     with scratch_space(spark) as scratch:
-        background, finds = scratch.store(texts.where(draw * weights.passages < retrieval.fit_passages).distinct()), []
+        finds = []
         for leaks, block in map(search, earlier_blocks):
             finds.append(scratch.store(texts.select(digest.alias("digest"), F.explode(leaks).alias("leak"))))
             block.destroy()
@@ -233,11 +230,11 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     return [items.where(F.pmod(F.xxhash64("item_id"), F.lit(count)) == block).distinct() for block in range(count)]
 
 
-def _fitted(items: DataFrame, background: DataFrame, weights: TermWeights, retrieval: Retrieval) -> _Block:
-    """The items weigh as much as the whole background, so that the space keeps what tells them from other text."""
-    rows, sampled = [item.asDict() for item in items.collect()], min(weights.passages, retrieval.fit_passages)
+def _fitted(items: DataFrame, corpus: DataFrame, weights: TermWeights, retrieval: Retrieval) -> _Block:
+    """The items weigh as much as the whole corpus, so that the space keeps what tells them from other text."""
+    rows = [item.asDict() for item in items.collect()]
     probes = 1 + sum(len(item["text"].split()) for item in rows) / STRIDE
-    emphasis = math.sqrt(max(sampled / probes, 1))
-    texts = items.select("text", F.lit(emphasis).alias("emphasis")).union(background.select("text", F.lit(1.0)))
-    tasks = math.ceil((sampled + probes) / _PASSAGES_PER_TASK)
+    emphasis = math.sqrt(max(weights.passages / probes, 1))
+    texts = items.select("text", F.lit(emphasis).alias("emphasis")).union(corpus.select("text", F.lit(1.0)))
+    tasks = math.ceil((weights.passages + probes) / _PASSAGES_PER_TASK)
     return _Block(rows, weights, leading_directions(texts, weights, retrieval.rank, tasks), retrieval)

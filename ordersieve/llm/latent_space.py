@@ -1,28 +1,25 @@
 """A latent semantic space of passages: TF-IDF over hashed words, reduced by a distributed randomised SVD.
 
 A text is cut into *strides* of a few words, and every two neighbouring strides are a passage. The matrix A of passages
-by terms is never formed: tasks multiply their own passages with a thin block, and the sum of their products, made
-orthonormal, is the next block (Halko, Martinsson and Tropp, 2011).
+by terms is stored as its strides, two bytes a word. In each step, tasks multiply their own passages with a thin block,
+and the sum of their products, made orthonormal, is the next block (Halko, Martinsson and Tropp, 2011).
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ordersieve.functions.columns import hash_partition
 from ordersieve.llm.batches import map_batches, numbered, offsets_of, text_batches
-from ordersieve.llm.cells import Arrays, cell_row, sorted_groups, summarize, unpack, unpacked
+from ordersieve.llm.cells import Arrays, cell_row, pack, summarize, unpacked
 from ordersieve.llm.words import Sequences, bare_words
-from ordersieve.sources.tables import stacked
-from ordersieve.sources.workspace import scratch_space
+from ordersieve.sources.workspace import staged
 
 STRIDE = 12
 PASSAGE_WORDS = 2 * STRIDE
@@ -35,7 +32,11 @@ _IDF_POWER = 1.5
 
 _OVERSAMPLING = 16
 _POWER_STEPS = 3
-_PASSAGES_AT_ONCE = 128
+
+_VECTORS_AT_ONCE = 768
+"""So many vectors fit a processor's cache while they are added up."""
+
+_SUMMANDS = 4
 
 
 class Passages(NamedTuple):
@@ -123,67 +124,88 @@ def term_weights(texts: DataFrame) -> TermWeights:
 def leading_directions(texts: DataFrame, weights: TermWeights, rank: int, tasks: int) -> bytes:
     """The first right singular vectors of the unit passages of each ``text`` times its ``emphasis``.
 
-    The result is a cell with a row of ``rank`` half-precision numbers per term. Only it is collected; the blocks in
-    between go from task to task.
+    Every passage takes part in every step, in at most so many ``tasks``. The result is a cell with a row of ``rank``
+    half-precision numbers per term. The driver only sees blocks of about that shape, whatever the size of the corpus.
     """
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, parts in sorted_groups(batches, "task"):
-            yield cell_row(_times_gram(parts, weights))
-
-    def orthonormalize(is_last: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nothing = np.zeros((TERMS, rank + _OVERSAMPLING), np.float32)
-        basis = _orthonormal(sum((product.reshape(TERMS, -1) for (product,) in unpacked(batches)), nothing))
-        yield cell_row(basis[:, :rank].astype(np.float16) if is_last else basis)
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _ in batches:
-            yield cell_row(np.random.default_rng(0).standard_normal((TERMS, rank + _OVERSAMPLING), np.float32))
-
-    with scratch_space(texts.sparkSession) as scratch:
-        dealt = scratch.store(texts.withColumn("task", hash_partition("text", tasks)).repartitionById(tasks, "task"))
-        block = map_batches(texts.sparkSession.range(1, numPartitions=1), draw, "cell binary")
-        for steps_left in reversed(range(_POWER_STEPS)):
-            copies = block.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
-            rows = stacked([dealt, copies]).repartitionById(tasks, "task").sortWithinPartitions("task", "text")
-            products = map_batches(rows, multiply, "cell binary").repartition(1)
-            block = scratch.store(map_batches(products, partial(orthonormalize, not steps_left), "cell binary"))
-        return block.first().cell
+    shape = TERMS, rank + _OVERSAMPLING
+    block, idf = np.random.default_rng(0).standard_normal(shape, np.float32), weights.idf[:, None]
+    with staged(map_batches(texts, partial(_weighted_strides, weights), "cell binary")) as strides:
+        for _ in range(_POWER_STEPS):
+            shared = texts.sparkSession.sparkContext.broadcast(block * idf)
+            summary = summarize(strides.coalesce(tasks), partial(_times_gram, shared), _added)
+            shared.destroy()
+            block = _orthonormal(summary[0].reshape(shape) * idf) if summary else np.zeros(shape, np.float32)
+    return pack(block[:, :rank].astype(np.float16))
 
 
 def embed(terms: np.ndarray, term_vectors: np.ndarray) -> np.ndarray:
     """The sum of each passage's term vectors."""
-    vectors = term_vectors.take(terms[:, 0], axis=0)
-    for column in terms.T[1:]:
-        vectors += term_vectors.take(column, axis=0)
-    return vectors
+    strides, firsts = _strides_of(terms)
+    vectors = _sums(strides, term_vectors)
+    return vectors[firsts] + vectors[firsts + 1]
 
 
 def _phrases(terms: np.ndarray) -> np.ndarray:
     return (terms[:, :-2].astype(np.int64) * TERMS + terms[:, 1:-1]) * TERMS + terms[:, 2:]
 
 
-def _times_gram(parts: Iterator[pa.RecordBatch], weights: TermWeights) -> np.ndarray:
-    """A'A, for the passages of one task, times the thin block in its first row."""
-    head = next(parts)
-    block = unpack(head["cell"][0])[0].reshape(TERMS, -1)
-    product = np.zeros_like(block)
-    for batch in text_batches(chain([head[1:]], parts)):
-        passages = passages_of(bare_words(batch["text"]))
-        scales = batch["emphasis"].to_numpy()[passages.texts] / weights.norms(passages.terms)
-        for first in range(0, len(scales), _PASSAGES_AT_ONCE):
-            part = slice(first, first + _PASSAGES_AT_ONCE)
-            used, rows = _dense_rows(passages.terms[part], weights.idf[passages.terms[part]] * scales[part, None])
-            product[used] += rows.T @ (rows @ block[used])
-    return product
-
-
-def _dense_rows(terms: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that some passages use, and the passages as a matrix over just these."""
-    used, columns = np.unique(terms, return_inverse=True)
-    rows = np.zeros((len(terms), len(used)), np.float32)
-    np.add.at(rows, (np.arange(len(terms))[:, None], columns.reshape(terms.shape)), values.astype(np.float32))
-    return used, rows
+def _strides_of(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The strides of passages, once where neighbours share them, and the first of each passage's two."""
+    left, right = terms[:, :STRIDE], terms[:, STRIDE:]
+    firsts = offsets_of(1 + (left[1:] != right[:-1]).any(axis=1))[: len(terms)]
+    strides = np.zeros((firsts.max(initial=0) + 2, STRIDE), np.uint16)
+    strides[firsts], strides[firsts + 1] = left, right
+    return strides, firsts
+
+
+def _weighted_strides(weights: TermWeights, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cells of strides, with the squared scale of the passage that each but the last begins; 0 where none does."""
+    for batch in text_batches(batches):
+        if len((passages := passages_of(bare_words(batch["text"]))).terms):
+            strides, firsts = _strides_of(passages.terms)
+            squares = np.zeros(len(strides) - 1, np.float32)
+            squares[firsts] = (batch["emphasis"].to_numpy()[passages.texts] / weights.norms(passages.terms)) ** 2
+            yield cell_row(strides, squares)
+
+
+def _times_gram(term_vectors: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
+    """A'A, for the passages of one task, times a thin block. The caller weighs the terms of block and product."""
+    product = np.zeros_like(term_vectors.value)
+    for terms, squares in unpacked(batches):
+        strides = _sums(terms.reshape(-1, STRIDE), term_vectors.value)
+        passages = strides[:-1] + strides[1:]
+        passages *= squares[:, None]
+        # Each stride gets the sum of the two passages that hold it.
+        np.add(passages[:-1], passages[1:], out=strides[1:-1])
+        strides[0], strides[-1] = passages[0], passages[-1]
+        _add_to_terms(product, terms, strides)
+    yield [product]
+
+
+def _sums(rows: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """The sum of the vectors whose numbers each row lists."""
+    sums, ones = np.empty((len(rows), vectors.shape[1]), vectors.dtype), np.ones(rows.shape[1], vectors.dtype)
+    step = _VECTORS_AT_ONCE // len(ones)
+    for first in range(0, len(rows), step):
+        listed = vectors.take(rows[first : first + step].T, axis=0)
+        np.dot(ones, listed.reshape(len(ones), -1), out=sums[first : first + step].ravel())
+    return sums
+
+
+def _add_to_terms(product: np.ndarray, terms: np.ndarray, vectors: np.ndarray) -> None:
+    """Add each stride's vector to the rows of its terms. A term's vectors are summed a few at a time, in a tree."""
+    order = terms.argsort(kind="stable")
+    terms, rows = terms.take(order), order // STRIDE
+    while len(terms):
+        counts = np.bincount(terms)
+        starts, spare, grouped = offsets_of(counts), counts % _SUMMANDS, np.ones(len(terms), bool)
+        for number in range(_SUMMANDS - 1):
+            having = np.flatnonzero(spare > number)
+            grouped[starts[having] + number] = False
+            for part in np.array_split(having, len(having) // _VECTORS_AT_ONCE + 1):
+                product[part] += vectors.take(rows[starts[part] + number], axis=0)
+        vectors = _sums(rows[grouped].reshape(-1, _SUMMANDS), vectors)
+        terms, rows = terms[grouped][::_SUMMANDS], np.arange(len(vectors))
 
 
 def _orthonormal(block: np.ndarray) -> np.ndarray:

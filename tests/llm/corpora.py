@@ -2,11 +2,18 @@
 
 import random
 import re
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 import duckdb
+import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from ordersieve.llm import decontamination
+from ordersieve.llm.cells import unpack
+from ordersieve.llm.latent_space import TERMS, leading_directions, passages_of
+from ordersieve.llm.words import bare_words
 from ordersieve.sources.tables import literal_table
 from tests.compare import assert_same_rows
 
@@ -47,6 +54,23 @@ def edited(generator: random.Random, words: list[str], edits: int) -> list[str]:
     return [f"x{generator.randrange(10**9)}" if place in places else word for place, word in enumerate(words)]
 
 
+def assert_fits_every_document(spark: SparkSession, search: Callable[[DataFrame], DataFrame]) -> None:
+    """Search 120,000 clean passages in 40 documents. Each has a word of its own, which the latent space must keep."""
+    words, spaces = [f"topic{number}" for number in range(40)], []
+
+    def fit_and_note(*arguments) -> bytes:
+        spaces.append(leading_directions(*arguments))
+        return spaces[-1]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(decontamination, "leading_directions", fit_and_note)
+        documents = documents_of(spark, words).selectExpr("doc_id", "repeat(text || ' ', 36012) AS text")
+        assert search(documents).count() == len(words)
+    (space,) = spaces
+    vectors = unpack(space)[0].reshape(TERMS, -1)[passages_of(bare_words(pa.array(words))).terms[:, 0]]
+    assert (vectors.astype(float) ** 2).sum(axis=1) == pytest.approx(1, abs=0.01)
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str, table: str) -> None:
     with duckdb.connect() as database:
         database.sql(f"CREATE TABLE {table} AS FROM '{data_dir}/{table}.parquet'")

@@ -17,7 +17,7 @@ from ordersieve.llm.latent_space import TERMS, leading_directions, passages_of,
 from ordersieve.llm.words import bare_words
 from ordersieve.sources.tables import literal_table
 from tests.compare import assert_same_rows, plan_of, stored_rows
-from tests.llm.corpora import ODD_TEXTS, babble, documents_of, edited
+from tests.llm.corpora import ODD_TEXTS, assert_fits_every_document, babble, documents_of, edited
 
 
 def common_length(one: list, other: list) -> int:
@@ -64,6 +64,11 @@ def test_the_randomised_svd_captures_almost_as_much_as_the_exact_one(spark, monk
     assert captured == pytest.approx(np.linalg.eigvalsh(matrix @ matrix.T)[-6:].sum(), rel=0.01)
 
 
+def test_the_latent_space_is_fitted_on_every_document(spark):
+    benchmark = literal_table(spark, [(1, "which bird cannot fly")], "item_id long, text string")
+    assert_fits_every_document(spark, lambda documents: find_leaks(documents, benchmark))
+
+
 @pytest.mark.parametrize(("items", "retrieval"), [(3000, Retrieval()), (150, Retrieval(block_bytes=25_000))])
 def test_copies_and_paraphrases_are_found_and_nothing_else(spark, items, retrieval):
     generator = random.Random(0)
