@@ -13,6 +13,7 @@ from ordersieve.llm.pretokens import TokenizerFile
 from ordersieve.sources.tables import read_table
 from ordersieve.sources.workspace import materialize
 from tests.compare import assert_same_rows, stored_rows
+from tests.llm.corpora import assert_fits_every_document
 
 
 @pytest.fixture(scope="module")
@@ -103,3 +104,8 @@ def test_the_pipeline_keeps_most_of_the_sample_and_no_text_twice(spark, sample_d
     documents = read_table(spark, sample_dir, "documents")
     kept = [row.text for row in corpus_pipeline.run(spark, sample_dir).join(documents, "doc_id").collect()]
     assert 0.85 * documents.count() < len(kept) == len(set(kept))
+
+
+def test_the_decontamination_stage_fits_its_space_on_every_document_that_reaches_it(spark, tmp_path):
+    pq.write_table(pa.table({"item_id": [1], "text": ["which bird cannot fly"]}), tmp_path / "benchmark.parquet")
+    assert_fits_every_document(spark, lambda docs: corpus_pipeline.keep_uncontaminated(spark, docs, str(tmp_path)))
