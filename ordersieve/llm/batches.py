@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersieve.llm.worker_memory import releasing_memory
+from ordersieve.llm.worker_memory import releasing_memory, reusing_memory
 from ordersieve.sources.shipping import ship_package
 
 BATCH_BYTES = 3 << 19
@@ -21,6 +21,9 @@ SLICE_BYTES = 1 << 20
 _ROW_BYTES = 64
 """What a row weighs besides its text, so that a slice of empty texts is bounded too."""
 
+_CACHED_ROWS = 15_000
+"""So many rows of a few 64-bit columns fit a processor's cache."""
+
 
 def prepare_workers(spark: SparkSession) -> None:
     """Ship the package, and keep Arrow batches small unless the session has its own limit.
@@ -53,11 +56,18 @@ def per_text(
 
 
 def map_batches(
-    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+    rows: DataFrame,
+    work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+    keep_memory: bool = False,
 ) -> DataFrame:
-    """``mapInArrow`` for functions of this package."""
+    """``mapInArrow`` for functions of this package.
+
+    With ``keep_memory`` a worker holds on to what it has freed, for the steps of a job that need as much again at once.
+    """
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: work(releasing_memory(batches)), schema)
+    managed = reusing_memory if keep_memory else releasing_memory
+    return rows.mapInArrow(lambda batches: work(managed(batches)), schema)
 
 
 def text_batches(batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -90,6 +100,23 @@ def slices_by_weight(weights: np.ndarray, limit: int) -> list[slice]:
     return runs_of(offsets[:-1] * max(round(offsets[-1] / limit), 1) // (offsets[-1] + 1))
 
 
+def in_cache(work: Callable[..., np.ndarray], *columns: np.ndarray) -> np.ndarray:
+    """Apply a function of single rows to a few rows at a time, so that its intermediate arrays stay in the cache."""
+    head = work(*(column[:_CACHED_ROWS] for column in columns))
+    if len(columns[0]) <= _CACHED_ROWS:
+        return head
+    result = np.empty((len(columns[0]), *head.shape[1:]), head.dtype)
+    result[:_CACHED_ROWS] = head
+    for first in range(_CACHED_ROWS, len(result), _CACHED_ROWS):
+        result[first : first + _CACHED_ROWS] = work(*(column[first : first + _CACHED_ROWS] for column in columns))
+    return result
+
+
+def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The rows at these places, counted round and round. Numpy is quicker at that than at checking their bounds."""
+    return values.take(places, axis=0, mode="wrap")
+
+
 def runs_of(values: np.ndarray) -> list[slice]:
     """The stretches of equal neighbours."""
     cuts = np.flatnonzero(values[1:] != values[:-1]) + 1

@@ -24,23 +24,33 @@ Arrays = Sequence[np.ndarray]
 MERGED_AT_ONCE = 256
 """No task merges more than about this many summaries."""
 
-_ARRAY_HEADER = struct.Struct("<3sQQQ")
-"""An array's type code and length, and its size in bytes before and after compression."""
+_ARRAY_HEADER = struct.Struct("<3sQQQQ")
+"""An array's type code and length, its bytes before and after compression, and those that follow uncompressed."""
+
+_ZSTD = pa.Codec("zstd")
 
 _MIXED_WORDS, _SMALL_WORD = b"mix", (1 << 16) - 1
 """The type code of 64-bit hashes with small numbers among them. Those below this limit take only two bytes."""
 
+_HOLDING = [np.min_scalar_type((1 << 8 * count) - 1) for count in range(9)]
+"""The narrowest unsigned type that holds each number of bytes."""
+
 
 def pack(*arrays: np.ndarray) -> bytes:
     """A cell of flat numeric arrays."""
     parts = []
-    for array in map(np.ascontiguousarray, arrays):
-        if array.dtype == np.uint64 and array.min(initial=_SMALL_WORD) < _SMALL_WORD:
-            code, planes = _MIXED_WORDS, _short_and_long(array.ravel())
-        else:
-            code, planes = array.dtype.str.encode(), [_byte_planes(array.ravel()) if array.dtype.kind == "i" else array]
-        squeezed = b"".join(pa.compress(plane.ravel().tobytes(), "zstd", asbytes=True) for plane in planes)
-        parts += _ARRAY_HEADER.pack(code, array.size, sum(plane.nbytes for plane in planes), len(squeezed)), squeezed
+    for array in map(np.ravel, arrays):
+        code, planes, tail = array.dtype.str.encode(), [array.view(np.uint8)], b""
+        if array.dtype.kind == "i":
+            planes = _byte_planes(array)
+        elif array.dtype == np.uint64 and array.min(initial=_SMALL_WORD) < _SMALL_WORD:
+            code, planes = _MIXED_WORDS, _short_and_long(array)
+            # Hashes are only worth compressing where they repeat.
+            if 8 * np.count_nonzero(planes[-1][1:] == planes[-1][:-1]) <= len(planes[-1]):
+                tail = planes.pop().tobytes()
+        squeezed = [_ZSTD.compress(plane, asbytes=True) for plane in planes]
+        sizes = sum(plane.nbytes for plane in planes), sum(map(len, squeezed)), len(tail)
+        parts += _ARRAY_HEADER.pack(code, array.size, *sizes), *squeezed, tail
     return b"".join(parts)
 
 
@@ -48,15 +58,16 @@ def unpack(cell: bytes | pa.Scalar) -> list[np.ndarray]:
     """The arrays of a cell."""
     rest, arrays = memoryview(cell.as_buffer() if isinstance(cell, pa.Scalar) else cell), []
     while rest:
-        code, length, size, stored = _ARRAY_HEADER.unpack_from(rest)
+        code, length, size, stored, tail = _ARRAY_HEADER.unpack_from(rest)
         rest = rest[_ARRAY_HEADER.size :]
-        plain = np.frombuffer(pa.decompress(rest[:stored], size, "zstd"), np.uint8)
+        plain = np.frombuffer(_ZSTD.decompress(rest[:stored], size) if size else b"", np.uint8)
         if code == _MIXED_WORDS:
-            arrays.append(_from_short_and_long(plain, length))
+            long = rest[stored : stored + tail] if tail else plain[2 * length :]
+            arrays.append(_from_short_and_long(plain[: 2 * length], np.frombuffer(long.tobytes(), np.uint64)))
         else:
             kind = np.dtype(code.decode())
             arrays.append(_from_byte_planes(plain, kind, length) if kind.kind == "i" else plain.view(kind))
-        rest = rest[stored:]
+        rest = rest[stored + tail :]
     return arrays
 
 
@@ -101,27 +112,32 @@ def summarize(
     return unpack(last[0].cell) if last else None
 
 
-def _short_and_long(words: np.ndarray) -> Arrays:
+def _short_and_long(words: np.ndarray) -> list[np.ndarray]:
     """The low and the high bytes of the numbers, with ``_SMALL_WORD`` in place of each large one; then the large."""
-    short = np.minimum(words, _SMALL_WORD).astype("<u2")
-    return *short.view(np.uint8).reshape(-1, 2).T, words.compress(short == _SMALL_WORD)
+    short = np.minimum(words, _SMALL_WORD).astype(np.uint16)
+    return [short.astype(np.uint8), (short >> 8).astype(np.uint8), words.compress(short == _SMALL_WORD)]
 
 
-def _from_short_and_long(plain: np.ndarray, length: int) -> np.ndarray:
-    short = plain[length : 2 * length].astype(np.uint16) << 8 | plain[:length]
+def _from_short_and_long(planes: np.ndarray, long: np.ndarray) -> np.ndarray:
+    short = _from_byte_planes(planes, np.dtype(np.uint16), len(planes) // 2)
     words = short.astype(np.uint64)
-    words[np.flatnonzero(short == _SMALL_WORD)] = plain[2 * length :].copy().view(np.uint64)
+    words[(short == _SMALL_WORD).nonzero()] = long
     return words
 
 
-def _byte_planes(numbers: np.ndarray) -> np.ndarray:
+def _byte_planes(numbers: np.ndarray) -> list[np.ndarray]:
     """All lowest bytes, then all second bytes, and so on as far as any number needs. Small numbers compress well so."""
-    used = (int(numbers.view(f"<u{numbers.itemsize}").max(initial=0)).bit_length() + 7) // 8
-    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T[:used]
+    bits = int(np.bitwise_or.reduce(numbers))
+    used = numbers.itemsize if bits < 0 else (bits.bit_length() + 7) // 8
+    narrow = numbers.astype(_HOLDING[used])
+    return [narrow] if used == 1 else [(narrow >> 8 * place).astype(np.uint8) for place in range(used)]
 
 
 def _from_byte_planes(planes: np.ndarray, kind: np.dtype, length: int) -> np.ndarray:
-    numbers = np.zeros((length, kind.itemsize), np.uint8)
-    for place, plane in enumerate(planes.reshape(-1, max(length, 1))):
-        numbers[:, place] = plane
-    return numbers.ravel().view(kind)
+    if not len(planes):
+        return np.zeros(length, kind)
+    numbers = planes[-length:].astype(_HOLDING[len(planes) // length], copy=False)
+    for end in range(len(planes) - length, 0, -length):
+        numbers <<= 8
+        numbers |= planes[end - length : end]
+    return numbers.astype(kind, copy=False)

@@ -6,13 +6,14 @@ parent is its suffix without the oldest word. Words are 64-bit hashes, or small
 
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
-from ordersieve.llm.words import combine, distinct_hashes
+from ordersieve.llm.batches import in_cache, pick
+from ordersieve.llm.words import GOLDEN, KeyIndex, distinct_hashes, mix, top_bits
 
 END = np.uint64(0)
 """The token that ends a text. As the oldest word of a context it means that the text has just begun."""
@@ -34,36 +35,26 @@ class Tokens(NamedTuple):
         codes, vocabulary = pd.factorize(words)
         return cls(vocabulary, codes.astype(np.int32))
 
-    @property
-    def places(self) -> np.ndarray:
-        return np.arange(len(self.codes))
-
-    @property
-    def words(self) -> np.ndarray:
-        return self.vocabulary.take(self.codes)
-
-    def at(self, places: np.ndarray) -> np.ndarray:
-        return self.vocabulary.take(self.codes.take(places))
-
 
 class Pairs(NamedTuple):
     """How often words go with states."""
 
     states: np.ndarray
     words: np.ndarray
-    counts: np.ndarray
+    counts: np.ndarray | None
+    """None for single occurrences."""
 
     @classmethod
     def distinct(cls, states: np.ndarray, words: np.ndarray) -> tuple["Pairs", np.ndarray]:
         """The distinct pairs with their counts, and the number of each occurrence's pair."""
         every = cls(states, words, None)
         codes, first = distinct_hashes(every.hashes())
-        return cls(states[first], every.words.take(first, axis=0), np.bincount(codes).astype(np.int32)), codes
+        return cls(states[first], pick(every.words, first), np.bincount(codes).astype(np.int32)), codes
 
     @classmethod
     def summed(cls, parts: Iterable[Iterable[np.ndarray]]) -> "Pairs":
         """Each distinct pair of the parts once. Memory follows the number of distinct pairs, not that of parts."""
-        return cls.pooled(parts)._merged()
+        return cls.pooled(parts).merged()
 
     @classmethod
     def pooled(cls, parts: Iterable[Iterable[np.ndarray]]) -> "Pairs":
@@ -72,24 +63,25 @@ class Pairs(NamedTuple):
         for part in parts:
             waiting.append(part := cls(*part))
             if (room := room - len(part.states)) < 0:
-                waiting = [cls._joined(waiting)._merged()]
+                waiting = [cls.joined(waiting).merged()]
                 room = max(len(waiting[0].states), _PAIRS_MERGED_AT_ONCE)
-        return cls._joined(waiting)
+        return cls.joined(waiting)
 
     @classmethod
-    def _joined(cls, parts: list) -> "Pairs":
+    def joined(cls, parts: list) -> "Pairs":
         return cls(*map(np.concatenate, zip(*([part for part in parts if len(part[0])] or parts))))
 
-    def _merged(self) -> "Pairs":
+    def merged(self) -> "Pairs":
         codes, first = distinct_hashes(self.hashes())
         return self.where(first)._replace(counts=np.bincount(codes, self.counts).astype(np.int64))
 
     def hashes(self) -> np.ndarray:
-        return combine(self.words, self.states)
+        """In their order the pairs of a word lie together, by ascending state, and so compress well."""
+        return in_cache(lambda states, words: mix(words) + (states.astype(np.uint64) << 23), self.states, self.words)
 
     def where(self, chosen: np.ndarray) -> "Pairs":
         rows = np.flatnonzero(chosen) if chosen.dtype == bool else chosen
-        return self._make(column.take(rows, axis=0) for column in self)
+        return self._make(pick(column, rows) for column in self)
 
 
 @dataclass(frozen=True)
@@ -117,11 +109,15 @@ class Contexts:
 
     def shortened(self, hashes: np.ndarray) -> np.ndarray:
         """Words as the tree knows them: by their place in the lexicon, or else by their hash."""
-        places = self._lexicon_index.get_indexer(hashes)
-        return np.where(places < 0, hashes, places.astype(np.uint64))
 
-    def tokens(self, hashes: np.ndarray, codes: np.ndarray) -> Tokens:
-        return Tokens(self.shortened(hashes), codes)
+        def shorten(hashes: np.ndarray) -> np.ndarray:
+            numbers = self._lexicon_index.numbers(hashes).view(np.uint64)
+            return (hashes + 1) * (numbers == 0) + numbers - 1
+
+        return in_cache(shorten, hashes)
+
+    def words_of(self, tokens: Tokens) -> np.ndarray:
+        return pick(self.shortened(tokens.vocabulary), tokens.codes)
 
     def extended(self, children: Pairs) -> "Contexts":
         """The tree with more contexts, each given as its parent, the word before that and its count."""
@@ -131,25 +127,31 @@ class Contexts:
 
     def children(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The contexts that have these words before these states; 0 where the tree has none."""
-        return (self._index.get_indexer(combine(words, states)) + 1).astype(np.int32)
+        return self._index.numbers(pair_keys(states, words))
 
     def of_words(self, words: np.ndarray) -> np.ndarray:
         """The state of each word that is frequent enough to be a context by itself; 0 for the others."""
-        return self.children(np.zeros(len(words), np.int32), words)
+        return pick(self._word_states, np.minimum(words, len(self.lexicon)).view(np.int64))
+
+    def longest_before(self, words: np.ndarray, places: np.ndarray | None = None) -> np.ndarray:
+        """The longest context of each token of some whole texts, or of those at these places."""
+        states = in_cache(self.of_words, np.roll(words, 1) if places is None else pick(words, places - 1))
+        rows = np.flatnonzero(in_cache(partial(pick, self._is_inner), states))
+
+        def longer_ones(depth: int, rows: np.ndarray) -> np.ndarray:
+            older = pick(words, (rows if places is None else pick(places, rows)) - depth)
+            return self.children(pick(states, rows), older)
 
-    def longest_before(self, tokens: Tokens, places: np.ndarray) -> np.ndarray:
-        """The longest context of the token at each of these places."""
-        states = self.of_words(tokens.vocabulary).take(tokens.codes.take(places - 1))
-        rows = np.flatnonzero(self._is_inner.take(states))
         for depth in range(2, self.depths[-1] + 1):
-            shorter = states[rows]
-            longer = self.children(shorter, tokens.at(places[rows] - depth))
-            states[rows] = np.maximum(shorter, longer)
-            rows = rows.compress(self._is_inner.take(longer))
+            longer = in_cache(partial(longer_ones, depth), rows)
+            found = np.flatnonzero(longer > 0)
+            rows, longer = pick(rows, found), pick(longer, found)
+            states[rows] = longer
+            rows = rows.compress(pick(self._is_inner, longer))
         return states
 
     def newest_words(self, states: np.ndarray) -> np.ndarray:
-        return self.oldest_words.take(self._branches.take(states))
+        return pick(self.oldest_words, pick(self._branches, states))
 
     def shards(self, states: np.ndarray, words: np.ndarray, count: int) -> np.ndarray:
         """Deal pairs out so that each meets the pairs of its word with all its state's suffixes.
@@ -157,24 +159,36 @@ class Contexts:
         A rare word keeps all its pairs together. A frequent word, whose own count the tree knows, is spread by the
         word just before it.
         """
-        spread = np.where(self.of_words(words) > 0, self._branches[states], 0)
-        return (combine(words, spread) % count).astype(np.int64)
+        spread = pick(self._branches, states) * (self.of_words(words) > 0)
+        return top_bits(pair_keys(spread, words), 32) * count >> 32
 
     def with_suffixes(self, longest: Pairs) -> Pairs:
         """From counts by longest context, those of all contexts. The root's are only kept for rare words."""
-        parts = [longest]
-        while len((deeper := parts[-1].where(parts[-1].states > 0)).states):
-            parts.append(deeper._replace(states=self.parents[deeper.states]))
-        pairs = Pairs.summed(parts)
-        return pairs.where((pairs.states > 0) | (self.of_words(pairs.words) == 0))
+        parts = [longest.where(longest.states > 0)]
+        while len((deeper := parts[-1].where(pick(self.depths > 1, parts[-1].states))).states):
+            parts.append(deeper._replace(states=pick(self.parents, deeper.states)))
+        rare = longest.where(in_cache(self.of_words, longest.words) == 0)
+        return Pairs.joined([*parts, rare._replace(states=np.zeros_like(rare.states))]).merged()
 
     @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(combine(self.oldest_words[1:], self.parents[1:]))
+    def can_grow(self) -> np.ndarray:
+        """Whether a word can stand before each state. None does before the beginning of a text."""
+        return (self.depths == 0) | (self.oldest_words != END)
 
     @cached_property
-    def _lexicon_index(self) -> pd.Index:
-        return pd.Index(self.lexicon)
+    def _index(self) -> KeyIndex:
+        return KeyIndex(pair_keys(self.parents[1:], self.oldest_words[1:]), slots_per_key=8)
+
+    @cached_property
+    def _lexicon_index(self) -> KeyIndex:
+        return KeyIndex(self.lexicon, slots_per_key=8)
+
+    @cached_property
+    def _word_states(self) -> np.ndarray:
+        """By place in the lexicon, and then a 0 for all other words."""
+        states, single = np.zeros(len(self.lexicon) + 1, np.int32), np.flatnonzero(self.depths == 1)
+        states[self.oldest_words[single]] = single
+        return states
 
     @cached_property
     def _is_inner(self) -> np.ndarray:
@@ -195,21 +209,29 @@ class Shard:
 
     def __init__(self, contexts: Contexts, pairs: Pairs):
         self._contexts = contexts
-        self._index, self._counts = pd.Index(combine(pairs.words, pairs.states)), np.append(pairs.counts, 0)
+        self._index = KeyIndex(in_cache(pair_keys, pairs.states, pairs.words))
+        self._counts = np.concatenate(([0], pairs.counts)).astype(np.min_scalar_type(pairs.counts.max(initial=0)))
 
     def suffix_counts(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
         """How often each word follows each suffix of its state: a row per length of the suffix, from 0."""
-        contexts, states = self._contexts, states.copy()
-        counts, own = np.zeros((contexts.depths[-1] + 1, len(words)), np.int64), contexts.of_words(words)
-        while len(deep := np.flatnonzero(states)):
-            counts[contexts.depths[states[deep]], deep] = self._count(states[deep], words[deep])
-            states[deep] = contexts.parents[states[deep]]
-        counts[0] = contexts.counts[own]
-        counts[0, own == 0] = self._count(states[own == 0], words[own == 0])
+        contexts, own = self._contexts, in_cache(self._contexts.of_words, words)
+        counts, rare = np.zeros((contexts.depths[-1] + 1, len(words)), np.int64), np.flatnonzero(own == 0)
+        counts[0] = pick(contexts.counts, own)
+        counts[0][rare] = in_cache(self._count, np.zeros(len(rare), np.int32), pick(words, rare))
+        rows = np.arange(len(states))
+        while len(deep := np.flatnonzero(states > 0)):
+            rows, states = pick(rows, deep), pick(states, deep).astype(np.int64)
+            counts[pick(contexts.depths, states), rows] = in_cache(self._count, states, pick(words, rows))
+            states = pick(contexts.parents, states)
         return counts
 
     def _count(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
-        return self._counts[self._index.get_indexer(combine(words, states))]
+        return pick(self._counts, self._index.numbers(pair_keys(states, words)))
+
+
+def pair_keys(states: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Keys that tell pairs apart as well as hashes do, without the cost of scrambling them."""
+    return states.astype(np.uint64) * GOLDEN + words
 
 
 def probabilities(
@@ -220,11 +242,15 @@ def probabilities(
     A context with n tokens of t distinct words, its ``followers``, leaves t / (n + t) to its parent (Witten and Bell).
     The root adds half a count to every word, and to one more that stands for all unknown words.
     """
-    states, found, remaining = states.copy(), np.zeros(len(states)), np.ones(len(states))
-    while len(deep := np.flatnonzero(states)):
-        here = states[deep]
-        per_count = remaining[deep] / (contexts.counts[here] - left_out + followers[here])
-        found[deep] += per_count * (suffix_counts[contexts.depths[here], deep] - left_out)
-        remaining[deep], states[deep] = per_count * followers[here], contexts.parents[here]
     all_counts = contexts.counts[0] - left_out + 0.5 * (followers[0] + 1)
-    return found + remaining * (suffix_counts[0] - left_out + 0.5) / all_counts
+
+    def smoothed(states: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        rows, found, remaining = np.arange(len(states)), np.zeros(len(states)), np.ones(len(states))
+        while len(deep := np.flatnonzero(states > 0)):
+            rows, here = pick(rows, deep), pick(states, deep).astype(np.int64)
+            per_count = remaining[rows] / (contexts.counts[here] - left_out + followers[here])
+            found[rows] += per_count * (counts[rows, contexts.depths[here]] - left_out)
+            remaining[rows], states = per_count * followers[here], contexts.parents[here]
+        return found + remaining * (counts[:, 0] - left_out + 0.5) / all_counts
+
+    return in_cache(smoothed, states, suffix_counts.T)

@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 
-from ordersieve.llm.contexts import END, NO_WORD, Contexts, Pairs, Tokens
-from ordersieve.llm.words import combine, distinct_hashes
+from ordersieve.llm.batches import in_cache, pick
+from ordersieve.llm.contexts import END, NO_WORD, Contexts, Pairs, pair_keys
+from ordersieve.llm.words import KeyIndex, combine, distinct_hashes
 
 FILTER_BYTES = 8 << 20
 """The size of the filter of retained keys. A crowded filter lets needless requests through, but changes no score."""
@@ -32,14 +32,14 @@ class Runs(Pairs):
     def hashes(self) -> np.ndarray:
         keys = self.states
         for column in self.words.T:
-            keys = combine(column, keys)
+            keys = in_cache(combine, column, keys)
         return keys
 
     def twigs(self) -> np.ndarray:
-        return combine(self.words[:, 1], self.states)
+        return pair_keys(self.states, self.words[:, 1])
 
     def lanes(self, contexts: Contexts) -> np.ndarray:
-        return np.where(self.states > 0, contexts.newest_words(self.states), self.words[:, 1]) % LANES
+        return lanes_of(np.where(self.states > 0, contexts.newest_words(self.states), self.words[:, 1]))
 
 
 class Level(NamedTuple):
@@ -53,56 +53,72 @@ class Level(NamedTuple):
     counts: np.ndarray
 
 
+def lanes_of(newest_words: np.ndarray) -> np.ndarray:
+    # Numpy divides several times faster than it takes a remainder.
+    return (newest_words - newest_words // LANES * LANES).view(np.int64)
+
+
 def mark(key_filter: np.ndarray, keys: np.ndarray) -> None:
     np.bitwise_or.at(key_filter, *_filter_bits(key_filter, keys))
 
 
 def runs_before(
     contexts: Contexts,
-    tokens: Tokens,
+    words: np.ndarray,
     places: np.ndarray,
     states: np.ndarray,
     max_depth: int,
     key_filter: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Which of the places may have a longer context than their frequent one, and their rows of ``Runs``."""
-    depths = contexts.depths.take(states)
-    chosen = np.flatnonzero((states == 0) | (contexts.oldest_words != END).take(states))
-    keys, starts, columns = states[chosen], places - depths, []
-    for step in range(1, max(max_depth, 1) + 1):
-        older, possible = tokens.at(starts[chosen] - step), depths[chosen] <= max_depth - step
-        if key_filter is not None:
-            spots, bits = _filter_bits(key_filter, keys := combine(older, keys))
-            possible &= key_filter[spots] & bits > 0
-        reached = np.flatnonzero(possible)
-        columns.append((chosen[reached], older[reached]))
-        going_on = np.flatnonzero(possible & (older != END))
-        chosen, keys = chosen[going_on], keys[going_on]
-
-    chosen, rows = columns[0][0], np.empty(len(places), np.int64)
-    words = np.full((len(chosen), len(columns) + 1), NO_WORD)
-    words[:, 0], rows[chosen] = tokens.at(places[chosen]), np.arange(len(chosen))
-    for column, (reached, older) in zip(words.T[1:], columns):
-        column[rows[reached]] = older
-    return chosen, words
+    has_room = contexts.can_grow & (contexts.depths < max_depth)
+
+    def may_be_longer(places: np.ndarray, states: np.ndarray) -> np.ndarray:
+        if key_filter is None:
+            return pick(has_room, states)
+        older = pick(words, places - (pick(contexts.depths, states) + 1))
+        return pick(has_room, states) & _is_marked(key_filter, combine(older, states))
+
+    def rows_of(places: np.ndarray, states: np.ndarray) -> np.ndarray:
+        rows, depths = np.empty((len(places), max(max_depth, 1) + 1), np.uint64), pick(contexts.depths, states)
+        starts, keys, reached = places - depths, states, np.ones(len(places), bool)
+        rows[:, 0] = pick(words, places)
+        rows[:, 1] = older = pick(words, starts - 1)
+        for step in range(2, max_depth + 1):
+            newer, older = older, pick(words, starts - step)
+            reached &= (newer != END) & (depths <= max_depth - step)
+            if key_filter is not None:
+                keys = combine(older, keys if step > 2 else combine(newer, states))
+                reached &= _is_marked(key_filter, keys)
+            rows[:, step] = np.where(reached, older, NO_WORD)
+        return rows
+
+    chosen = np.flatnonzero(in_cache(may_be_longer, places, states))
+    return chosen, in_cache(rows_of, pick(places, chosen), pick(states, chosen))
 
 
 def grow_twigs(runs: Runs, min_count: int) -> tuple[Pairs, list[Level]]:
     """The pairs of the frequent contexts that the twigs hang from, and the levels of all contexts seen often enough."""
-    rows, keys, levels = np.arange(len(runs.states)), runs.states, []
-    for step in range(1, runs.words.shape[1]):
-        older = runs.words[rows, step]
-        keys = combine(older, keys)
+    words, width, pairs, levels = runs.words.ravel(), runs.words.shape[1], None, []
+    starts, keys, weights = np.arange(0, len(words), width), runs.states, runs.counts.astype(float)
+    for step in range(1, width):
+        older = pick(words[step:], starts)
+        keys = in_cache(combine, older, keys)
         codes, first = distinct_hashes(keys)
-        admitted = (np.bincount(codes, runs.counts[rows]) >= min_count) & (older[first] != NO_WORD)
-        admitted_keys, chosen = keys[first[admitted]], np.flatnonzero(admitted.take(codes))
-        rows, keys, states = rows[chosen], keys[chosen], (np.cumsum(admitted) - 1)[codes[chosen]]
-        if step == 1:
-            stems, pairs = Pairs.distinct(runs.states[rows], runs.words[rows, 0])
-        parents = pairs if step == 1 else pairs[chosen]
-        pairs, first = distinct_hashes(combine(runs.words[rows, 0], states))
-        counts = np.bincount(pairs, runs.counts[rows]).astype(np.int64)
-        levels.append(Level(admitted_keys, states[first], parents[first], counts))
+        admitted = np.flatnonzero(np.bincount(codes, weights) >= min_count)
+        admitted = admitted.compress(pick(older, pick(first, admitted)) != NO_WORD)
+        numbers = np.full(len(first), -1, np.int32)
+        numbers[admitted] = np.arange(len(admitted))
+        admitted_keys, states = pick(keys, pick(first, admitted)), pick(numbers, codes)
+        chosen = np.flatnonzero(states >= 0)
+        starts, keys, weights, states = (pick(column, chosen) for column in (starts, keys, weights, states))
+        tokens = pick(words, starts)
+        shorter_pairs, (pairs, first) = pairs, distinct_hashes(in_cache(combine, tokens, states))
+        if levels:
+            parents = pick(shorter_pairs, pick(chosen, first))
+        else:
+            stems, parents = Pairs.distinct(pick(runs.states, pick(chosen, first)), pick(tokens, first))
+        levels.append(Level(admitted_keys, pick(states, first), parents, np.bincount(pairs, weights).astype(np.int64)))
     return stems, levels
 
 
@@ -135,21 +151,21 @@ class TwigShard:
     """The retained contexts of the twigs that were dealt to one shard."""
 
     def __init__(self, keys: np.ndarray, pairs: Pairs):
-        self._contexts, self._pairs = pd.Index(keys), pd.Index(pairs.hashes())
+        self._contexts, self._pairs = KeyIndex(keys), KeyIndex(in_cache(pair_keys, pairs.states, pairs.words))
         totals, followers = np.bincount(pairs.states, pairs.counts).astype(np.int64), np.bincount(pairs.states)
-        self._counts, self._totals, self._followers = (np.append(each, 0) for each in (pairs.counts, totals, followers))
+        self._counts, self._totals, self._followers = np.concatenate(([0], pairs.counts)), totals, followers
 
     def suffix_counts(self, states: np.ndarray, words: np.ndarray) -> list[np.ndarray]:
         """Per older word of the runs, three rows: the token's count, the context's, and its followers; else 0."""
         (tokens, *older_words), keys, rows = words.reshape(len(states), -1).T, states, []
         known = np.arange(len(states))
         for older in older_words:
-            keys = combine(older[known], keys)
-            found = self._contexts.get_indexer(keys)
+            keys = in_cache(combine, older[known], keys)
+            found = in_cache(self._contexts.numbers, keys)
             # The suffixes of a retained context are retained too, so a run ends at its first miss.
-            hits = np.flatnonzero(found >= 0)
-            known, keys, found = known[hits], keys[hits], found[hits]
-            pairs = self._pairs.get_indexer(combine(tokens[known], found))
+            hits = np.flatnonzero(found > 0)
+            known, keys, found = known[hits], keys[hits], found[hits] - 1
+            pairs = in_cache(self._pairs.numbers, pair_keys(found, tokens[known]))
             for values in self._counts[pairs], self._totals[found], self._followers[found]:
                 rows.append(np.zeros(len(states), np.int64))
                 rows[-1][known] = values
@@ -166,5 +182,10 @@ def twig_shares(suffix_counts: Sequence[np.ndarray]) -> np.ndarray:
     return np.array([found, remaining])
 
 
+def _is_marked(key_filter: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    spots, bits = _filter_bits(key_filter, keys)
+    return pick(key_filter, spots) & bits > 0
+
+
 def _filter_bits(key_filter: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return ((keys >> 3) % len(key_filter)).astype(np.int64), 1 << (keys & 7).astype(np.uint8)
+    return ((keys >> 32) * len(key_filter) >> 32).view(np.int64), 1 << (keys.astype(np.uint8) & 7)

@@ -18,7 +18,8 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, islice, starmap
+from itertools import chain, islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.functions.columns import total
-from ordersieve.llm.batches import map_batches, offsets_of, runs_of, text_blocks, whole_text
+from ordersieve.llm.batches import (
+    in_cache,
+    map_batches,
+    offsets_of,
+    pick,
+    runs_of,
+    text_blocks,
+    text_slices,
+    whole_text,
+)
 from ordersieve.llm.cells import Arrays, cell_row, pack, sorted_groups, summarize, unpack, unpacked
 from ordersieve.llm.contexts import END, Contexts, Pairs, Shard, Tokens, probabilities
 from ordersieve.llm.rare_contexts import (
@@ -37,20 +47,24 @@ from ordersieve.llm.rare_contexts import (
     Runs,
     TwigShard,
     grow_twigs,
+    lanes_of,
     mark,
     prune_twigs,
     runs_before,
     twig_shares,
 )
 from ordersieve.llm.routing import Hop, route_to
-from ordersieve.llm.words import Sequences, spaced_words
-from ordersieve.session import shuffle_partitions
+from ordersieve.llm.words import Sequences, group_numbers, spaced_words, top_bits
+from ordersieve.session import overridden, shuffle_partitions
 from ordersieve.sources.tables import estimated_bytes, stacked
 from ordersieve.sources.workspace import Scratch, dropping_shuffles, materialize, scratch_space, staged
 
 _BLOCK_BYTES = 6 << 20
 _TOKENS_PER_SHARD = 1 << 20
 
+_SPLIT_BYTES = 1 << 18
+"""So much text fits a processor's cache while it is split into words."""
+
 ONE_PASS_BYTES = 32 << 20
 """A corpus that is stored in no more bytes is learned, or scored, in a single pass."""
 
@@ -65,6 +79,12 @@ _AHEAD = -1
 _TWIGS = 1 << 40
 """The shards of rare contexts, and their relays, are numbered from here."""
 
+_UNCOMPRESSED = {"spark.sql.parquet.compression.codec": "uncompressed"}
+"""Cells are compressed already."""
+
+_step = partial(map_batches, keep_memory=True)
+"""Fresh memory is dear, so only the steps that sum up or end learning, or a pass of scoring, give theirs back."""
+
 
 @dataclass(frozen=True)
 class Growth:
@@ -100,11 +120,24 @@ class SuffixTree:
         return int(self.contexts.counts[0])
 
 
+class _Deal(NamedTuple):
+    pairs: Pairs
+    """All that is sent, by ascending receiver."""
+    shares: list[tuple[int, Pairs]]
+    """Each receiver with its stretch of the pairs."""
+    order: np.ndarray
+    is_new: np.ndarray
+
+    def places(self) -> np.ndarray:
+        """For each row that was dealt, its place in ``pairs``."""
+        return group_numbers(self.order, self.is_new)
+
+
 def learn_suffix_tree(documents: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     """Learn from every ``text``, repeated ones as often as they occur. A null or empty text is the end token alone."""
     texts = documents.select(whole_text().alias("text"))
-    with scratch_space(texts.sparkSession) as scratch:
-        blocks = scratch.store(map_batches(texts, _token_blocks, "cell binary"))
+    with scratch_space(texts.sparkSession) as scratch, overridden(texts.sparkSession, _UNCOMPRESSED):
+        blocks = scratch.store(_step(texts, _token_blocks, "cell binary"))
         contexts = _grow(blocks, growth)
         shards = _shards_for(blocks, contexts)
         shared = texts.sparkSession.sparkContext.broadcast(contexts)
@@ -139,8 +172,8 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
 
     def scored(share: DataFrame) -> DataFrame:
         texts = share.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-        blocks = map_batches(texts, partial(_requests, shared, choices, first_hop), _MESSAGES)
-        with scratch_space(spark) as scratch, dropping_shuffles(spark):
+        blocks = _step(texts, partial(_requests, shared, choices, first_hop), _MESSAGES)
+        with scratch_space(spark) as scratch, dropping_shuffles(spark), overridden(spark, _UNCOMPRESSED):
             answered = _answered(blocks, further_hops, tree.counts.unionByName(tree.twigs), shared, scratch)
             scores = "doc_id long, n_tokens long, n_known long, base_score double, score double"
             return materialize(map_batches(answered, partial(_scores, shared, followers), scores))
@@ -152,8 +185,9 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
 
 
 def _tokens(texts: pa.Array) -> Sequences:
-    words = spaced_words(texts)
-    return Sequences(np.insert(words.values, words.offsets[1:], END), words.offsets + np.arange(len(texts) + 1))
+    parts = [spaced_words(texts[part]) for part in text_slices(texts, _SPLIT_BYTES)]
+    ended = np.concatenate([np.insert(words.values, words.offsets[1:], END) for words in parts])
+    return Sequences(ended, offsets_of(np.concatenate([words.lengths for words in parts]) + 1))
 
 
 def _token_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,28 +208,51 @@ def _gathered(cells: DataFrame, key: str, *order: str) -> DataFrame:
     return cells.repartitionById(tasks, task).sortWithinPartitions(key, *order)
 
 
-def _dealt(contexts: Contexts, pairs: Pairs, hop: Hop, sender: int) -> tuple[list[tuple[int, Pairs]], np.ndarray]:
-    """Each receiver with its pairs, in ascending order, and every pair's place in that order."""
-    if isinstance(pairs, Runs):
-        first, alike, per_lane = _TWIGS, pairs.twigs(), hop.shards // LANES
-        shards = (pairs.lanes(contexts) * per_lane + alike % per_lane).astype(np.int64)
+def _dealt(contexts: Contexts, pairs: Pairs, hop: Hop, sender: int) -> _Deal:
+    """Sort pairs by their receivers. The same sort brings equal occurrences together, and those are merged."""
+
+    def receivers(states: np.ndarray, words: np.ndarray) -> np.ndarray:
+        if words.ndim == 1:
+            return hop.receivers(contexts.shards(states, words, hop.shards), sender)
+        runs, per_lane = Runs(states, words, None), hop.shards // LANES
+        return hop.receivers(runs.lanes(contexts) * per_lane + (top_bits(runs.twigs(), 32) * per_lane >> 32), sender)
+
+    order, homes = _order_by(receivers, hop.shards + hop.span, pairs)
+    states, words, is_new = pick(pairs.states, order), pick(pairs.words, order), np.ones(len(order), bool)
+    if pairs.counts is None:
+        is_new[1:] = (states[1:] != states[:-1]) | (words[1:] != words[:-1])
+        firsts = np.flatnonzero(is_new)
+        sent = Pairs(pick(states, firsts), pick(words, firsts), np.diff(firsts, append=len(order)).astype(np.int32))
+        homes = pick(homes, firsts)
     else:
-        first, alike, shards = 0, pairs.words, contexts.shards(pairs.states, pairs.words, hop.shards)
-    homes = hop.receivers(shards, sender)
-    # Equal words lie together within a shard, where they compress to almost nothing.
-    order = _order_by(homes, alike)
-    places, homes = np.empty(len(order), np.int32), homes[order]
-    places[order] = np.arange(len(order))
-    return [(first + homes[run.start], pairs.where(order[run])) for run in runs_of(homes)], places
-
-
-def _order_by(homes: np.ndarray, alike: np.ndarray) -> np.ndarray:
-    """The rows by home, and then by as many bits of ``alike`` as fit in one number. Such a sort is much the fastest."""
-    row_bits = len(homes).bit_length()
-    spare_bits = 63 - row_bits - int(homes.max(initial=1)).bit_length()
-    keys = (homes << spare_bits | alike.view(np.int64) & (1 << spare_bits) - 1) << row_bits | np.arange(len(homes))
+        sent = pairs._make((states, words, pick(pairs.counts, order)))
+    first = _TWIGS if isinstance(pairs, Runs) else 0
+    shares = [(first + int(homes[run.start]), sent._make(column[run] for column in sent)) for run in runs_of(homes)]
+    return _Deal(sent, shares, order, is_new)
+
+
+def _order_by(home_of: Callable, homes: int, pairs: Pairs) -> tuple[np.ndarray, np.ndarray]:
+    """The rows by home, and then by as many bits of word and state as fit in one number; and their homes in that order.
+
+    Such a sort is much the fastest. Equal words lie together within a home, where they compress to almost nothing.
+    """
+    row_bits = len(pairs.states).bit_length()
+    spare_bits = 63 - row_bits - homes.bit_length()
+    state_bits = min(int(pairs.states.max(initial=0)).bit_length(), spare_bits // 2)
+
+    def keys_of(states: np.ndarray, words: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        alike = (words if words.ndim == 1 else words[:, 1]).view(np.int64) << state_bits ^ states
+        return (home_of(states, words) << spare_bits | alike & (1 << spare_bits) - 1) << row_bits | rows
+
+    keys = in_cache(keys_of, pairs.states, pairs.words, np.arange(len(pairs.states), dtype=np.int32))
     keys.sort()
-    return keys & (1 << row_bits) - 1
+    ordered_homes = in_cache(lambda keys: (keys >> spare_bits + row_bits).astype(np.int32), keys)
+    keys &= (1 << row_bits) - 1
+    return keys, ordered_homes
+
+
+def _by_word(pairs: Pairs) -> Pairs:
+    return pairs.where(_order_by(lambda states, words: 0, 0, pairs)[0])
 
 
 def _counted(
@@ -205,16 +262,15 @@ def _counted(
     occurrences: Callable[[Contexts, Tokens], Pairs],
     finish: Callable[[Contexts, Pairs], Pairs],
 ) -> DataFrame:
-    """Count the pairs that occur in the blocks: per ``shard``, a ``cell`` of what ``finish`` makes of them."""
+    """Count the pairs that occur in the blocks: per ``shard``, a ``cell`` of them as ``finish`` sums them up."""
 
     def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, cells in sorted_groups(batches, "shard"):
-            pairs = Pairs.summed(unpacked(cells))
-            finished = finish(contexts.value, pairs)
-            yield cell_row(*finished.where(np.argsort(finished.words)), shard=shard, occurrences=pairs.counts.sum())
+            pairs = Pairs.pooled(unpacked(cells))
+            yield cell_row(*finish(contexts.value, pairs), shard=shard, occurrences=pairs.counts.sum())
 
     cells = _sent_to_shards(blocks, contexts, shards, occurrences, Pairs)
-    return map_batches(cells, add_blocks, "shard long, occurrences long, cell binary")
+    return _step(cells, add_blocks, "shard long, occurrences long, cell binary")
 
 
 def _sent_to_shards(
@@ -227,12 +283,11 @@ def _sent_to_shards(
     """The counts of each block of texts, gathered by ``shard``."""
 
     def send(pairs: Pairs, hop: Hop, sender: int) -> Iterator[pa.RecordBatch]:
-        dealt, _ = _dealt(contexts.value, pairs, hop, sender)
-        if dealt:
+        if dealt := _dealt(contexts.value, pairs, hop, sender).shares:
             yield pa.RecordBatch.from_pylist([{"shard": shard, "cell": pack(*share)} for shard, share in dealt])
 
     def count_blocks(hop: Hop, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in starmap(contexts.value.tokens, unpacked(batches)):
+        for tokens in map(Tokens._make, unpacked(batches)):
             # The whole task is one sender, so a retry sends each relay the same counts.
             yield from send(occurrences(contexts.value, tokens), hop, TaskContext.get().partitionId())
 
@@ -241,35 +296,40 @@ def _sent_to_shards(
             yield from send(kind.summed(unpacked(cells)), hop, relay)
 
     first_hop, *further_hops = route_to(shards)
-    cells = map_batches(blocks, partial(count_blocks, first_hop), "shard long, cell binary")
+    cells = _step(blocks, partial(count_blocks, first_hop), "shard long, cell binary")
     for hop in further_hops:
-        cells = map_batches(_gathered(cells, "shard"), partial(pass_on, hop), "shard long, cell binary")
+        cells = _step(_gathered(cells, "shard"), partial(pass_on, hop), "shard long, cell binary")
     return _gathered(cells, "shard")
 
 
 def _with_next_words(contexts: Contexts, tokens: Tokens) -> Pairs:
-    return Pairs.distinct(contexts.longest_before(tokens, tokens.places), tokens.words)[0]
+    words = contexts.words_of(tokens)
+    return Pairs(contexts.longest_before(words), words, None)
 
 
 def _with_older_words(contexts: Contexts, tokens: Tokens) -> Pairs:
     """The deepest contexts with the word before them. That can only be frequent where it is without its newest word."""
     if not (depth := contexts.depths[-1]):
         return Pairs(np.zeros(len(tokens.vocabulary), np.int32), tokens.vocabulary, np.bincount(tokens.codes))
-    states = contexts.longest_before(tokens, tokens.places)
-    is_deepest, can_grow = (contexts.depths == depth).take(states), (contexts.oldest_words != END).take(states)
-    places = np.flatnonzero(is_deepest & np.roll(is_deepest, 1) & can_grow)
-    return Pairs.distinct(states[places], tokens.at(places - depth - 1))[0]
+    words = contexts.words_of(tokens)
+    states = contexts.longest_before(words)
+    is_deepest = states >= int(np.searchsorted(contexts.depths, depth))
+    places = np.flatnonzero(is_deepest & np.roll(is_deepest, 1))
+    places = places.compress(pick(contexts.can_grow, pick(states, places)))
+    return Pairs(pick(states, places), pick(words, places - (depth + 1)), None)
 
 
 def _with_runs(max_depth: int, lanes: np.ndarray, contexts: Contexts, tokens: Tokens) -> Runs:
     """The runs of some lanes, one per token. They are too rare to be worth merging within a block."""
-    places = np.flatnonzero(np.roll(np.isin(tokens.vocabulary % LANES, lanes).take(tokens.codes), 1))
-    states = contexts.longest_before(tokens, places)
-    chosen, words = runs_before(contexts, tokens, places, states, max_depth)
-    return Runs(states[chosen], words, np.ones(len(chosen), np.int32))
+    words, is_wanted = contexts.words_of(tokens), np.isin(np.arange(LANES), lanes)
+    places = np.flatnonzero(np.roll(in_cache(lambda newest: pick(is_wanted, lanes_of(newest)), words), 1))
+    states = contexts.longest_before(words, places)
+    chosen, rows = runs_before(contexts, words, places, states, max_depth)
+    return Runs(states[chosen], rows, np.ones(len(chosen), np.int8))
 
 
 def _frequent(least: float, _: Contexts, pairs: Pairs) -> Pairs:
+    pairs = pairs.merged()
     return pairs.where(pairs.counts >= least)
 
 
@@ -295,7 +355,7 @@ def _collect_frequent(counted: DataFrame, least: float) -> Pairs:
             if (chosen := pairs.counts >= least).any():
                 yield cell_row(*pairs.where(chosen))
 
-    return Pairs.summed(unpack(row.cell) for row in map_batches(counted, frequent, "cell binary").collect())
+    return Pairs.summed(unpack(row.cell) for row in _step(counted, frequent, "cell binary").collect())
 
 
 def _learn_twigs(
@@ -313,11 +373,9 @@ def _learn_twigs(
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, cells in sorted_groups(batches, "shard"):
             stems, (top, *deeper) = grow_twigs(Runs.pooled(unpacked(cells)), growth.min_count)
-            dealt, places = _dealt(shared.value, stems, first_hop, shard)
-            if dealt:
-                states, words, _ = map(np.concatenate, zip(*(pairs for _, pairs in dealt)))
-                levels = chain(top._replace(parents=places[top.parents]), *deeper)
-                yield _asking(shard, (states, words, *levels), dealt)
+            if (deal := _dealt(shared.value, stems, first_hop, shard)).shares:
+                levels = chain(top._replace(parents=deal.places()[top.parents]), *deeper)
+                yield _asking(shard, (deal.pairs.states, deal.pairs.words, *levels), deal.shares)
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, cells in sorted_groups(batches, "block"):
@@ -326,13 +384,13 @@ def _learn_twigs(
             levels = [Level(*columns[first : first + width]) for first in range(0, len(columns), width)]
             inherited = probabilities(shared.value, followers, states, np.hstack(replies), left_out=1)
             stems, keys, pairs = prune_twigs(words, inherited, levels, growth.min_divergence)
-            yield cell_row(np.unique(states[stems]), keys, *pairs.where(np.argsort(pairs.words)), shard=shard)
+            yield cell_row(np.unique(states[stems]), keys, *_by_word(pairs), shard=shard)
 
     runs = _sent_to_shards(blocks, shared, shards, partial(_with_runs, growth.max_depth, lanes), Runs)
     with scratch_space(blocks.sparkSession) as scratch, dropping_shuffles(blocks.sparkSession):
-        asking = map_batches(runs, ask, _MESSAGES)
+        asking = _step(runs, ask, _MESSAGES)
         answered = _answered(asking, further_hops, counts.select("shard", "cell"), shared, scratch)
-        return materialize(map_batches(answered, prune, "shard long, cell binary"))
+        return materialize(_step(answered, prune, "shard long, cell binary"))
 
 
 def _twig_summary(twigs: DataFrame, states: int) -> Arrays:
@@ -361,9 +419,12 @@ def _per_state(counts: DataFrame, states: int, measure: Callable[[Pairs], np.nda
 
 def _gains(contexts: Contexts, followers: np.ndarray, pairs: Pairs) -> np.ndarray:
     """The terms of the Kullback-Leibler divergence of contexts from their parents, times the contexts' counts."""
-    counts = Shard(contexts, pairs).suffix_counts(pairs.states, pairs.words)
+    is_parent = np.bincount(contexts.parents, minlength=len(followers)) > 0
+    parents = pick(contexts.parents, pairs.states)
+    counts = Shard(contexts, pairs.where(pick(is_parent, pairs.states))).suffix_counts(parents, pairs.words)
+    inherited = probabilities(contexts, followers, parents, counts, left_out=1)
+    counts[pick(contexts.depths, pairs.states), np.arange(len(parents))] = pairs.counts
     own = probabilities(contexts, followers, pairs.states, counts, left_out=1)
-    inherited = probabilities(contexts, followers, contexts.parents[pairs.states], counts, left_out=1)
     return pairs.counts * np.log(own / inherited)
 
 
@@ -383,11 +444,11 @@ def _answered(blocks: DataFrame, hops: list[Hop], counts: DataFrame, shared: Bro
     blocks = scratch.store(blocks.withColumn("is_layout", F.col("shard") == _AHEAD), "is_layout")
     layouts, requests = (blocks.where(F.col("is_layout") == wanted).drop("is_layout") for wanted in (True, False))
     if hops:
-        relays = map_batches(_gathered(requests, "shard", "block"), partial(_relayed, shared, hops[0]), _MESSAGES)
-        replies = map_batches(_answered(relays, hops[1:], counts, shared, scratch), _handed_back, _MESSAGES)
+        relays = _step(_gathered(requests, "shard", "block"), partial(_relayed, shared, hops[0]), _MESSAGES)
+        replies = _step(_answered(relays, hops[1:], counts, shared, scratch), _handed_back, _MESSAGES)
     else:
         asked = counts.withColumn("block", F.lit(_AHEAD)).unionByName(requests)
-        replies = map_batches(_gathered(asked, "shard", "block"), partial(_replies, shared), _MESSAGES)
+        replies = _step(_gathered(asked, "shard", "block"), partial(_replies, shared), _MESSAGES)
     return _gathered(layouts.union(scratch.store(replies)), "block", "shard")
 
 
@@ -402,21 +463,17 @@ def _requests(
     """Per block, a request to each shard, and a layout that tells which replies belong to each token of each text."""
     contexts, (retained, max_depth, key_filter) = shared.value, choices.value
     for number, batch in enumerate(text_blocks(batches, _BLOCK_BYTES)):
-        block, (words, offsets) = TaskContext.get().partitionId() << 32 | number, _tokens(batch["text"])
-        tokens = contexts.tokens(*Tokens.of(words))
-        longest = contexts.longest_before(tokens, tokens.places)
-        distinct, codes = Pairs.distinct(retained[longest], tokens.words)
-        dealt, places = _dealt(contexts, distinct, hop, block)
+        block, (hashes, offsets) = TaskContext.get().partitionId() << 32 | number, _tokens(batch["text"])
+        words = contexts.shortened(hashes)
+        longest = contexts.longest_before(words)
+        deal = _dealt(contexts, Pairs(in_cache(partial(pick, retained), longest), words, None), hop, block)
         ids, lacks_id = np.asarray(batch["doc_id"].fill_null(0)), np.asarray(batch["doc_id"].is_null())
-        layout = ids, lacks_id, offsets, places[codes], np.concatenate([pairs.states for _, pairs in dealt])
+        layout = ids, lacks_id, offsets, deal.places(), deal.pairs.states, np.array([len(deal.shares)])
 
-        in_twigs, words = runs_before(contexts, tokens, tokens.places, longest, max_depth, key_filter)
-        distinct, codes = Runs.distinct(longest[in_twigs], words)
-        dealt_runs, places = _dealt(contexts, distinct, hop, block)
-        # Runs are numbered from 1; 0 is for the tokens without a rare context.
-        run_numbers = np.zeros(len(longest), np.int32)
-        run_numbers[in_twigs] = places[codes] + 1
-        yield _asking(block, (*layout, run_numbers, np.array([len(dealt)])), dealt + dealt_runs)
+        in_twigs, rows = runs_before(contexts, words, np.arange(len(words)), longest, max_depth, key_filter)
+        distinct, codes = Runs.distinct(longest[in_twigs], rows)
+        runs = _dealt(contexts, distinct, hop, block)
+        yield _asking(block, (*layout, np.diff(in_twigs, prepend=0), runs.places()[codes]), deal.shares + runs.shares)
 
 
 def _relayed(shared: Broadcast, hop: Hop, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -425,8 +482,9 @@ def _relayed(shared: Broadcast, hop: Hop, batches: Iterator[pa.RecordBatch]) ->
         asked = pa.concat_batches(list(parts))
         states, words = zip(*unpacked([asked]))
         distinct, codes = (Runs if relay >= _TWIGS else Pairs).distinct(np.concatenate(states), np.concatenate(words))
-        dealt, places = _dealt(shared.value, distinct, hop, relay)
-        yield _asking(relay, (asked["block"].to_numpy(), offsets_of(list(map(len, states))), places[codes]), dealt)
+        deal = _dealt(shared.value, distinct, hop, relay)
+        layout = asked["block"].to_numpy(), offsets_of(list(map(len, states))), deal.places()[codes]
+        yield _asking(relay, layout, deal.shares)
 
 
 def _handed_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -462,14 +520,16 @@ def _scores(shared: Broadcast, spread: Broadcast, batches: Iterator[pa.RecordBat
     contexts, followers = shared.value, spread.value
     for _, cells in sorted_groups(batches, "block"):
         messages = unpacked(cells)
-        ids, lacks_id, offsets, places, states, run_numbers, (frequent_replies,) = next(messages)
-        counts = np.hstack(list(islice(messages, frequent_replies)))
-        found, remaining = np.hstack([[[0.0], [1.0]], *map(twig_shares, messages)])
-        inherited = probabilities(contexts, followers, states, counts)[places]
+        ids, lacks_id, offsets, places, states, (frequent_replies,), twig_gaps, runs = next(messages)
+        counts, places = np.hstack(list(islice(messages, frequent_replies))), places.astype(np.int64)
+        inherited = probabilities(contexts, followers, states, counts)
         per_token = {
-            "n_known": (counts[0] > 0).astype(np.int64)[places],
-            "base_score": np.log10(probabilities(contexts, followers, np.zeros_like(states), counts))[places],
-            "score": np.log10(found[run_numbers] + remaining[run_numbers] * inherited),
+            "n_known": pick(counts[0] > 0, places).astype(np.int64),
+            "base_score": pick(np.log10(probabilities(contexts, followers, np.zeros_like(states), counts)), places),
+            "score": pick(np.log10(inherited), places),
         }
+        if len(in_twigs := np.cumsum(twig_gaps)):
+            found, remaining = np.hstack(list(map(twig_shares, messages))).take(runs, axis=1)
+            per_token["score"][in_twigs] = np.log10(found + remaining * pick(inherited, pick(places, in_twigs)))
         sums = {name: np.add.reduceat(values, offsets[:-1]) for name, values in per_token.items()}
         yield pa.record_batch({"doc_id": pa.array(ids, mask=lacks_id), "n_tokens": np.diff(offsets)} | sums)

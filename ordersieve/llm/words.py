@@ -7,7 +7,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ordersieve.llm.batches import bytes_of, numbered, offsets_of
+from ordersieve.llm.batches import bytes_of, in_cache, numbered, pick
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -30,6 +30,40 @@ class Sequences(NamedTuple):
         return self.values[self.offsets[text] : self.offsets[text + 1]]
 
 
+class KeyIndex:
+    """Numbers distinct 64-bit keys from 1. Most own a slot of a table; the others go to a smaller index."""
+
+    def __init__(self, keys: np.ndarray, slots_per_key: int = 2):
+        self._keys = np.concatenate((np.zeros(1, np.uint64), keys))
+        self._bits = (slots_per_key * len(self._keys)).bit_length()
+        slots, numbers = in_cache(self._slots, keys), np.arange(1, len(keys) + 1, dtype=np.int32)
+        self._owners = np.zeros(1 << self._bits, np.int32)
+        self._owners[slots[::-1]] = numbers[::-1]
+        displaced = np.flatnonzero(pick(self._owners, slots) != numbers)
+        # A negative owner tells that other keys wanted its slot too.
+        self._owners[slots[displaced]] *= -1
+        self._displaced = np.concatenate(([0], displaced + 1))
+        self._others = KeyIndex(mix(keys[displaced]), slots_per_key=8) if len(displaced) else None
+
+    def numbers(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each key; 0 if it is unknown."""
+        owners = pick(self._owners, self._slots(keys))
+        numbers = np.abs(owners).astype(np.int64)
+        is_owner = pick(self._keys, numbers) == keys
+        numbers *= is_owner
+        if len(unsure := ((owners < 0) & ~is_owner).nonzero()[0]):
+            numbers[unsure] = self._displaced[self._others.numbers(mix(keys[unsure]))]
+        return numbers
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return top_bits(keys, self._bits)
+
+
+def top_bits(keys: np.ndarray, bits: int) -> np.ndarray:
+    """A cheap hash of so many bits, on which all bits of a key have a bearing."""
+    return (keys * _MULTIPLIERS[0] >> 64 - bits).view(np.int64)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers, one to one."""
     values = values ^ (values >> 30)
@@ -54,25 +88,30 @@ def first_of_each(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Like ``first_of_each``, but numbered in any order. It is faster for many 64-bit hashes that seldom repeat."""
     low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
-    order = hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)
+    order = np.arange(len(hashes), dtype=np.uint64)
+    order |= hashes & ~low_bits
     order.sort()
     order = np.bitwise_and(order, low_bits, out=order).view(np.int64)
-    ascending = hashes.take(order)
+    ascending = pick(hashes, order)
     # Hashes that differ only in their low bits may still be out of order.
     if (ascending[1:] < ascending[:-1]).any():
         order = order.take(ascending.argsort(kind="stable"))
         ascending = hashes.take(order)
-    is_new, codes = np.ones(len(hashes), bool), np.empty(len(hashes), np.int64)
+    is_new = np.ones(len(hashes), bool)
     np.not_equal(ascending[1:], ascending[:-1], out=is_new[1:])
-    codes[order] = np.cumsum(is_new) - 1
-    return codes, order.compress(is_new)
+    return group_numbers(order, is_new).astype(np.int64), order.compress(is_new)
+
+
+def group_numbers(order: np.ndarray, is_new: np.ndarray) -> np.ndarray:
+    """The group of each row, where ``is_new`` marks the rows that begin one when they are taken in this order."""
+    numbers = np.empty(len(order), np.int32)
+    numbers[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return numbers
 
 
 def eight_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The first eight bytes of each span as one number, padded with zeros. Spans may start just behind the data."""
-    padded = np.concatenate((data, np.zeros(16, np.uint8)))
-    at_every_byte = np.ndarray(len(data) + 9, "<u8", padded, strides=(1,))
-    return at_every_byte[starts] & _LOW_BYTES.take(lengths, mode="clip")
+    return _leading_bytes(_at_every_byte(data), starts, lengths)
 
 
 def spaced_words(texts: pa.Array) -> Sequences:
@@ -110,15 +149,26 @@ def _bytes_with_spaces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return bytes_of(pc.binary_join_element_wise(texts, pa.scalar("", texts.type), pa.scalar(" ", texts.type)))
 
 
+def _at_every_byte(data: np.ndarray) -> np.ndarray:
+    return np.ndarray(len(data) + 9, "<u8", np.concatenate((data, np.zeros(16, np.uint8))), strides=(1,))
+
+
+def _leading_bytes(at_every_byte: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return at_every_byte[starts] & _LOW_BYTES.take(lengths, mode="clip")
+
+
 def _words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Sequences:
-    edges = np.flatnonzero(np.diff(inside, prepend=False))
+    def hashed(starts: np.ndarray, lengths: np.ndarray, salts: np.ndarray) -> np.ndarray:
+        return combine(_leading_bytes(at_every_byte, starts, lengths), salts)
+
+    edges, at_every_byte = np.flatnonzero(np.diff(inside, prepend=False)), _at_every_byte(data)
     starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
-    hashes = combine(eight_bytes(data, starts, lengths), lengths)
+    hashes = in_cache(hashed, starts, lengths, lengths)
 
     long = np.flatnonzero(lengths > 8)
     further_pieces = (lengths[long] - 1) // 8
     owners, numbers = numbered(further_pieces)
     skipped = 8 * (numbers + 1)
-    pieces = eight_bytes(data, starts[long][owners] + skipped, lengths[long][owners] - skipped)
-    hashes[long] += np.add.reduceat(combine(pieces, -skipped), offsets_of(further_pieces)[:-1])
+    pieces = in_cache(hashed, starts[long][owners] + skipped, lengths[long][owners] - skipped, -skipped)
+    np.add.at(hashes, long.take(owners), pieces)
     return Sequences(hashes, np.searchsorted(starts, offsets))

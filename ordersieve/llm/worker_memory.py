@@ -2,11 +2,14 @@
 
 import gc
 from collections.abc import Callable, Iterator
-from functools import lru_cache, wraps
+from functools import cache, lru_cache, wraps
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 
+_LARGEST_REUSED_BYTES = 31 << 20
+
 _last_task_of: dict[Callable, int | None] = {}
 
 
@@ -24,6 +27,9 @@ def kept_by_worker(build: Callable) -> Callable:
 
 def releasing_memory(batches: Iterator) -> Iterator:
     """Pass a task's batches on. Arrow's and the system's allocator both hold on to what is freed unless told not to."""
+    if _set_aside_lasting_objects.cache_info().currsize:
+        _set_aside_lasting_objects.cache_clear()
+        gc.unfreeze()
     for batch in batches:
         yield batch
         _forget_other_tasks()
@@ -31,6 +37,22 @@ def releasing_memory(batches: Iterator) -> Iterator:
     pa.system_memory_pool().release_unused()
 
 
+def reusing_memory(batches: Iterator) -> Iterator:
+    """Pass a task's batches on, and leave freed memory with the allocators until a later task releases it."""
+    # The system's allocator maps new pages for every block that is larger than the largest that it has freed so far.
+    np.empty(_LARGEST_REUSED_BYTES, np.uint8)
+    for batch in batches:
+        yield batch
+        _forget_other_tasks()
+    _set_aside_lasting_objects()
+
+
+@cache
+def _set_aside_lasting_objects() -> None:
+    """A worker collects its garbage after every task. This spares it the walk through all loaded modules."""
+    gc.freeze()
+
+
 def _forget_other_tasks() -> None:
     for cached in [cached for cached, task in _last_task_of.items() if task != _current_task()]:
         del _last_task_of[cached]

@@ -1,5 +1,6 @@
 """Slices, words, cells and the memory of workers."""
 
+import gc
 import re
 
 import numpy as np
@@ -12,7 +13,7 @@ from hypothesis.extra.numpy import arrays
 from ordersieve.llm import worker_memory
 from ordersieve.llm.batches import slices_by_weight, text_blocks
 from ordersieve.llm.cells import pack, unpack
-from ordersieve.llm.words import bare_words, distinct_hashes, spaced_words
+from ordersieve.llm.words import KeyIndex, bare_words, distinct_hashes, spaced_words
 from tests.llm.corpora import words_of
 
 repeatable = settings(deadline=None, database=None, derandomize=True)
@@ -43,6 +44,14 @@ def test_hashes_are_told_apart_even_by_their_lowest_bits(hashes):
     assert first[codes].tolist() == list(map(hashes.index, hashes)) and len(first) == len(set(hashes))
 
 
+@repeatable
+@given(*[st.lists(st.integers(0, 2**64 - 1), unique=True)] * 2)
+def test_an_index_numbers_its_keys_and_knows_no_others(keys, others):
+    index, asked = KeyIndex(np.array(keys, np.uint64), slots_per_key=1), [0, *others, *keys]
+    expected = [keys.index(key) + 1 if key in keys else 0 for key in asked]
+    assert index.numbers(np.array(asked, np.uint64)).tolist() == expected
+
+
 def test_small_numbers_among_hashes_take_two_bytes_in_a_cell():
     words = np.random.default_rng(0).integers(65_535, size=10_000, dtype=np.uint64)
     words[:4] = 65_534, 65_535, 65_536, 2**64 - 1
@@ -73,3 +82,11 @@ def test_a_worker_keeps_an_object_until_a_task_does_without_it(monkeypatch):
             for kept, argument in needs.items():
                 kept(argument)
     assert built == ["a", "b", "b"]
+
+
+def test_what_a_worker_sets_aside_is_collected_again_once_a_task_releases_memory():
+    lasting = [[]]
+    assert list(worker_memory.reusing_memory(range(3))) == [0, 1, 2]
+    assert not any(each is lasting for each in gc.get_objects())
+    list(worker_memory.releasing_memory(range(3)))
+    assert any(each is lasting for each in gc.get_objects())

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from dataclasses import replace
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ordersieve.llm import queries, routing, suffix_tree
 from ordersieve.llm.cells import unpack
+from ordersieve.llm.contexts import Contexts, Pairs, probabilities
 from ordersieve.llm.suffix_tree import Growth, learn_suffix_tree, score_texts
 from ordersieve.sources.tables import literal_table
 from ordersieve.sources.workspace import Scratch
@@ -122,6 +124,26 @@ def test_passes_hold_less_working_data_at_once_and_give_the_same_scores(spark, m
     assert peaks[1] < 0.7 * peaks[0]
 
 
+def test_a_block_is_hashed_and_smoothed_without_working_copies_of_its_size():
+    contexts = Contexts.root(100).with_words(Pairs(np.zeros(1, np.int32), np.array([2**40], np.uint64), np.array([8])))
+    words, counts = np.arange(500_000, dtype=np.uint64), np.ones((2, 500_000), np.int64)
+    states, followers = (words % 2).astype(np.int32), np.array([9.0, 2.0])
+    for work in Pairs(states, words, None).hashes, lambda: probabilities(contexts, followers, states, counts):
+        tracemalloc.start()
+        result, (_, peak) = work(), tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert peak < 1.5 * result.nbytes
+    assert np.allclose(result.reshape(-1, 2), [1.5 / 105, 0.1 + 0.2 * 1.5 / 105])
+
+
+def test_the_sort_that_deals_occurrences_to_their_shards_also_counts_them():
+    words = np.random.default_rng(0).zipf(1.5, 50_000).astype(np.uint64) % 5000
+    deal = suffix_tree._dealt(Contexts.root(), Pairs(np.zeros(len(words), np.int32), words, None), routing.Hop(9, 1), 0)
+    sent = [pair for _, share in deal.shares for pair in zip(share.words, share.counts)]
+    assert sorted(sent) == sorted(Counter(words).items()) and [shard for shard, _ in deal.shares] == list(range(9))
+    assert (deal.pairs.words[deal.places()] == words).all()
+
+
 @pytest.mark.parametrize(("shards", "hops"), [(1, 1), (8192, 1), (8193, 2), (20_000_000, 2), (100_000_000, 3)])
 def test_every_record_gets_home_and_no_sender_has_too_many_receivers(shards, hops):
     homes, sender, route = np.random.default_rng(0).integers(shards, size=200_000), 5 << 32, routing.route_to(shards)
