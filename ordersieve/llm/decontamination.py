@@ -55,6 +55,10 @@ _STRETCH = 1.5
 
 _PASSAGES_PER_TASK = 1_000_000
 _PASSAGES_AT_ONCE, _PROBES_AT_ONCE = 256, 512
+_PASSAGES_EMBEDDED_AT_ONCE = 8 * _PASSAGES_AT_ONCE
+
+_NEIGHBOURS_AT_ONCE = 1024
+"""So many neighbours are gathered before they are measured, since a few cost almost as much as that."""
 
 
 @dataclass(frozen=True)
@@ -120,7 +124,7 @@ class BenchmarkIndex:
         They come a bounded number at a time, however many items and texts share a passage.
         """
         passages, least = passages_of(words), self._retrieval.min_cosine_share
-        for rows, probes in self._neighbours(passages.terms):
+        for rows, probes in _gathered(self._neighbours(passages.terms)):
             products = self._weights.products(passages.terms[rows], self._probes.terms[probes])
             along_probe = products / self._probe_norms[probes]
             close = along_probe >= least * self._probe_norms[probes]
@@ -144,14 +148,20 @@ class BenchmarkIndex:
 
     def _neighbours(self, terms: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """A cosine and that of a copy are both divided by the passage's length, so their ratio is a plain product."""
-        for first in range(0, len(terms), _PASSAGES_AT_ONCE):
-            latent = embed(terms[first : first + _PASSAGES_AT_ONCE], self._term_vectors)
+        least = self._retrieval.min_cosine_share
+        for first, latent in self._embedded(terms):
             for first_probe, phrases in self._phrases.items():
                 shares = latent @ self._probe_vectors[first_probe : first_probe + _PROBES_AT_ONCE].T
-                near = shares >= self._retrieval.min_cosine_share
-                near[phrases.sharing(terms[first : first + _PASSAGES_AT_ONCE])] = True
-                rows, probes = divmod(np.flatnonzero(near), near.shape[1])
-                yield rows + first, probes + first_probe
+                shares[phrases.sharing(terms[first : first + _PASSAGES_AT_ONCE])] = np.inf
+                (having,) = (shares.max(axis=1) >= least).nonzero()
+                rows, probes = divmod(np.flatnonzero(shares[having] >= least), shares.shape[1])
+                yield having[rows] + first, probes + first_probe
+
+    def _embedded(self, terms: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        for first in range(0, len(terms), _PASSAGES_EMBEDDED_AT_ONCE):
+            latent = embed(terms[first : first + _PASSAGES_EMBEDDED_AT_ONCE], self._term_vectors)
+            for row in range(0, len(latent), _PASSAGES_AT_ONCE):
+                yield first + row, latent[row : row + _PASSAGES_AT_ONCE]
 
     def _confirm(self, text: np.ndarray, item: int, expected_start: int) -> dict | None:
         rules, words = self._retrieval, self._words.of(item).tolist()
@@ -191,6 +201,19 @@ class _Block:
         return BenchmarkIndex(self.items, self.weights, unpack(self.directions)[0].reshape(TERMS, -1), self.retrieval)
 
 
+def _gathered(neighbours: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+    waiting, count = [], 0
+    for rows, probes in neighbours:
+        if len(rows):
+            waiting.append((rows, probes))
+            count += len(rows)
+        if count >= _NEIGHBOURS_AT_ONCE:
+            yield np.hstack(waiting)
+            waiting, count = [], 0
+    if waiting:
+        yield np.hstack(waiting)
+
+
 def _fullness(leak: dict) -> tuple[float, int, float]:
     return leak["overlap"], -leak["start_word"], leak["cosine"]
 

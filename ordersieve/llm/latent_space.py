@@ -11,7 +11,6 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -36,7 +35,10 @@ _POWER_STEPS = 3
 _VECTORS_AT_ONCE = 768
 """So many vectors fit a processor's cache while they are added up."""
 
-_SUMMANDS = 4
+_SUMMANDS = 16
+
+_PHRASE_BITS = 18
+"""The size of the filter that spares most phrases of the corpus their look-up."""
 
 
 class Passages(NamedTuple):
@@ -56,14 +58,15 @@ class TermWeights:
 
     def products(self, terms: np.ndarray, other_terms: np.ndarray) -> np.ndarray:
         """The inner products of the TF-IDF vectors of two lists of passages, row by row."""
-        return ((terms[:, :, None] == other_terms[:, None, :]).sum(axis=2) * self.idf[terms] ** 2).sum(axis=1)
+        copies = _copies(_matches(terms, other_terms)).T.astype(np.float64, order="C")
+        return (copies * self.idf.take(terms) ** 2).sum(axis=1)
 
     def norms(self, terms: np.ndarray) -> np.ndarray:
         """The lengths of passages' TF-IDF vectors. The n-th copy of a term adds 2n - 1 to its squared frequency."""
         columns = np.ascontiguousarray(np.sort(terms, axis=1).T)
-        squares, added = self.idf[columns] ** 2, np.ones(len(terms), np.float32)
-        for place in range(1, PASSAGE_WORDS):
-            added = np.where(columns[place] == columns[place - 1], added + 2, 1)
+        squares, added = (self.idf**2).take(columns), np.ones(len(terms), np.uint8)
+        for place, repeats in enumerate(columns[1:] == columns[:-1], 1):
+            added = (added + 1) * repeats + 1
             squares[place] *= added
         return np.sqrt(squares.sum(axis=0))
 
@@ -73,14 +76,19 @@ class PhraseIndex:
 
     def __init__(self, terms: np.ndarray):
         rows, places = np.nonzero(terms[:, 2:])
-        codes, phrases = pd.factorize(_phrases(terms)[rows, places])
-        self._phrases = pd.Index(phrases)
+        starts = rows * PASSAGE_WORDS + places
+        self._phrases, codes = np.unique(_phrases(terms, starts), return_inverse=True)
         self._holders = Sequences(rows[codes.argsort()], offsets_of(np.bincount(codes)))
+        self._filter = np.zeros(1 << _PHRASE_BITS, bool)
+        self._filter[_phrase_spots(terms)[starts]] = True
 
     def sharing(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of one of these passages and an indexed one, once for each phrase that they share."""
-        codes = self._phrases.get_indexer(_phrases(terms).ravel()).reshape(len(terms), -1)
-        (rows, _), codes, offsets = np.nonzero(codes >= 0), codes[codes >= 0], self._holders.offsets
+        (starts,) = self._filter.take(_phrase_spots(terms)).nonzero()
+        starts = starts[starts % PASSAGE_WORDS < PASSAGE_WORDS - 2]
+        codes = self._phrases.searchsorted(phrases := _phrases(terms, starts))
+        is_held = self._phrases.take(codes, mode="clip") == phrases
+        rows, codes, offsets = starts[is_held] // PASSAGE_WORDS, codes[is_held], self._holders.offsets
         hits, numbers = numbered(offsets[codes + 1] - offsets[codes])
         return rows[hits], self._holders.values[offsets[codes[hits]] + numbers]
 
@@ -90,18 +98,22 @@ def passages_of(words: Sequences) -> Passages:
     counts = np.where(words.lengths > 0, np.maximum(-(-words.lengths // STRIDE) - 1, 1), 0)
     first_strides = offsets_of(counts + 1)
     strides = np.zeros((first_strides[-1], STRIDE), np.int32)
-    places = np.arange(len(words.values)) + np.repeat((first_strides * STRIDE - words.offsets)[:-1], words.lengths)
-    strides.ravel()[places] = words.values % (TERMS - 1) + 1
+    spans = np.column_stack((words.lengths, (counts + 1) * STRIDE - words.lengths))
+    is_word = np.tile([True, False], len(counts)).repeat(spans.ravel())
+    # Numpy divides several times faster than it takes a remainder.
+    strides.ravel()[is_word] = (words.values - words.values // (TERMS - 1) * (TERMS - 1)).astype(np.int32) + 1
     texts, numbers = numbered(counts)
     first = first_strides[texts] + numbers
-    return Passages(np.hstack((strides[first], strides[first + 1])), texts, numbers * STRIDE)
+    terms = strides.take(np.column_stack((first, first + 1)), axis=0).reshape(-1, PASSAGE_WORDS)
+    return Passages(terms, texts, numbers * STRIDE)
 
 
 def held_shares(terms: np.ndarray, other_terms: np.ndarray) -> np.ndarray:
     """The share of each other passage's words that a passage holds, row by row. A word pairs off with only one copy."""
-    copies_before = np.tril(other_terms[:, :, None] == other_terms[:, None, :], -1).sum(axis=2)
-    held = (other_terms[:, :, None] == terms[:, None, :]).sum(axis=2) > copies_before
-    return (held & (other_terms > 0)).sum(axis=1) / np.count_nonzero(other_terms, axis=1)
+    among_own = _matches(other_terms, other_terms)
+    among_own[~np.tri(PASSAGE_WORDS, k=-1, dtype=bool)] = False
+    held = _copies(_matches(other_terms, terms)) > _copies(among_own)
+    return (held.T & (other_terms > 0)).sum(axis=1) / np.count_nonzero(other_terms, axis=1)
 
 
 def term_weights(texts: DataFrame) -> TermWeights:
@@ -110,7 +122,9 @@ def term_weights(texts: DataFrame) -> TermWeights:
     def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
         for batch in text_batches(batches):
             terms = np.sort(passages_of(bare_words(batch["text"])).terms, axis=1)
-            holders = np.bincount(terms[np.diff(terms, axis=1, prepend=0) > 0], minlength=TERMS)
+            is_first = np.roll(terms, 1) != terms
+            is_first[:, 0] = True
+            holders = np.bincount((terms * is_first).ravel(), minlength=TERMS)
             holders[0] = len(terms)
             yield [holders]
 
@@ -142,11 +156,28 @@ def embed(terms: np.ndarray, term_vectors: np.ndarray) -> np.ndarray:
     """The sum of each passage's term vectors."""
     strides, firsts = _strides_of(terms)
     vectors = _sums(strides, term_vectors)
-    return vectors[firsts] + vectors[firsts + 1]
+    return np.add(vectors[:-1], vectors[1:], out=vectors[:-1]).take(firsts, axis=0)
+
+
+def _matches(terms: np.ndarray, other_terms: np.ndarray) -> np.ndarray:
+    """Whether each word equals each word of the other passage. The pairs are the last axis, where numpy is fastest."""
+    columns, other_columns = (each.T.astype(np.uint16, order="C") for each in (terms, other_terms))
+    return columns[:, None] == other_columns
+
+
+def _copies(matches: np.ndarray) -> np.ndarray:
+    return matches.view(np.uint8).sum(axis=1, dtype=np.uint8)
 
 
-def _phrases(terms: np.ndarray) -> np.ndarray:
-    return (terms[:, :-2].astype(np.int64) * TERMS + terms[:, 1:-1]) * TERMS + terms[:, 2:]
+def _phrases(terms: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    flat = terms.ravel()
+    return (flat[starts].astype(np.int64) * TERMS + flat[starts + 1]) * TERMS + flat[starts + 2]
+
+
+def _phrase_spots(terms: np.ndarray) -> np.ndarray:
+    """A short hash of every three terms in a row, with the passages laid end to end."""
+    flat, odd = terms.ravel().astype(np.uint32), np.uint32(0x9E3779B1)
+    return ((flat[:-2] * odd + flat[1:-1]) * odd + flat[2:]) * odd >> (32 - _PHRASE_BITS)
 
 
 def _strides_of(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -170,14 +201,18 @@ def _weighted_strides(weights: TermWeights, batches: Iterator[pa.RecordBatch]) -
 
 def _times_gram(term_vectors: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
     """A'A, for the passages of one task, times a thin block. The caller weighs the terms of block and product."""
-    product = np.zeros_like(term_vectors.value)
+    product, step = np.zeros_like(term_vectors.value), _VECTORS_AT_ONCE // 2
     for terms, squares in unpacked(batches):
         strides = _sums(terms.reshape(-1, STRIDE), term_vectors.value)
-        passages = strides[:-1] + strides[1:]
-        passages *= squares[:, None]
-        # Each stride gets the sum of the two passages that hold it.
-        np.add(passages[:-1], passages[1:], out=strides[1:-1])
-        strides[0], strides[-1] = passages[0], passages[-1]
+        before = 0
+        for first in range(0, len(squares), step):
+            part = strides[first : first + step + 1]
+            passages = part[:-1] + part[1:]
+            passages *= squares[first : first + step, None]
+            # Each stride gets the sum of the two passages that hold it.
+            np.add(passages[:-1], passages[1:], out=part[1:-1])
+            part[0], before = before + passages[0], passages[-1]
+        strides[-1] = before
         _add_to_terms(product, terms, strides)
     yield [product]
 
@@ -185,27 +220,35 @@ def _times_gram(term_vectors: Broadcast, batches: Iterator[pa.RecordBatch]) -> I
 def _sums(rows: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """The sum of the vectors whose numbers each row lists."""
     sums, ones = np.empty((len(rows), vectors.shape[1]), vectors.dtype), np.ones(rows.shape[1], vectors.dtype)
-    step = _VECTORS_AT_ONCE // len(ones)
+    step, room = _VECTORS_AT_ONCE // len(ones), np.empty((_VECTORS_AT_ONCE, vectors.shape[1]), vectors.dtype)
     for first in range(0, len(rows), step):
-        listed = vectors.take(rows[first : first + step].T, axis=0)
+        numbers = rows[first : first + step].T.ravel()
+        listed = vectors.take(numbers, axis=0, out=room[: len(numbers)], mode="clip")
         np.dot(ones, listed.reshape(len(ones), -1), out=sums[first : first + step].ravel())
     return sums
 
 
 def _add_to_terms(product: np.ndarray, terms: np.ndarray, vectors: np.ndarray) -> None:
-    """Add each stride's vector to the rows of its terms. A term's vectors are summed a few at a time, in a tree."""
+    """Add each stride's vector to the rows of its terms.
+
+    A term's vectors are summed in groups, in a tree. Those that fill no group are summed too before they are added, so
+    most rows of the product, which is too large for a cache, are visited only once.
+    """
     order = terms.argsort(kind="stable")
     terms, rows = terms.take(order), order // STRIDE
     while len(terms):
         counts = np.bincount(terms)
         starts, spare, grouped = offsets_of(counts), counts % _SUMMANDS, np.ones(len(terms), bool)
-        for number in range(_SUMMANDS - 1):
-            having = np.flatnonzero(spare > number)
-            grouped[starts[having] + number] = False
-            for part in np.array_split(having, len(having) // _VECTORS_AT_ONCE + 1):
-                product[part] += vectors.take(rows[starts[part] + number], axis=0)
-        vectors = _sums(rows[grouped].reshape(-1, _SUMMANDS), vectors)
-        terms, rows = terms[grouped][::_SUMMANDS], np.arange(len(vectors))
+        for count in range(1, _SUMMANDS):
+            having, step = np.flatnonzero(spare == count), _VECTORS_AT_ONCE // (count + 2)
+            places = starts[having, None] + np.arange(count)
+            grouped[places], listed = False, rows.take(places)
+            for first in range(0, len(having), step):
+                product[having[first : first + step]] += _sums(listed[first : first + step], vectors)
+        groups = rows[grouped].reshape(-1, _SUMMANDS)
+        # Groups that begin at nearby strides find each other's vectors in the cache.
+        order = groups[:, 0].argsort()
+        terms, rows, vectors = terms[grouped][::_SUMMANDS], order.argsort(), _sums(groups[order], vectors)
 
 
 def _orthonormal(block: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ordersieve.llm import cells, queries
+from ordersieve.llm import cells, decontamination, latent_space, queries
 from ordersieve.llm.alignment import Pattern
 from ordersieve.llm.decontamination import Retrieval, drop_contaminated, find_leaks
 from ordersieve.llm.latent_space import TERMS, leading_directions, passages_of, term_weights
@@ -64,6 +64,36 @@ def test_the_randomised_svd_captures_almost_as_much_as_the_exact_one(spark, monk
     assert captured == pytest.approx(np.linalg.eigvalsh(matrix @ matrix.T)[-6:].sum(), rel=0.01)
 
 
+def test_a_power_step_visits_the_row_of_most_terms_only_once():
+    visits, generator = [], np.random.default_rng(0)
+
+    class Watched(np.ndarray):
+        def __setitem__(self, rows, values):
+            visits.extend(rows)
+            super().__setitem__(rows, values)
+
+    terms = (2000 ** generator.random(24_000)).astype(np.uint16)
+    vectors, product, expected = generator.random((2000, 4)), np.zeros((2000, 4)), np.zeros((2000, 4))
+    latent_space._add_to_terms(product.view(Watched), terms, vectors)
+    np.add.at(expected, terms, vectors.repeat(latent_space.STRIDE, axis=0))
+    assert np.allclose(product, expected) and len(visits) < 1.2 * len(set(terms))
+
+
+def test_scattered_neighbours_are_measured_together(monkeypatch):
+    item, measured = "which bird cannot fly", []
+
+    def measure_and_note(terms, other_terms):
+        measured.append(len(terms))
+        return latent_space.held_shares(terms, other_terms)
+
+    monkeypatch.setattr(decontamination, "held_shares", measure_and_note)
+    items, weights = [{"item_id": 1, "text": item, "answer": ""}], latent_space.TermWeights(np.ones(TERMS), 1)
+    index = decontamination.BenchmarkIndex(items, weights, np.zeros((TERMS, 2)), Retrieval())
+    texts = [f"page {number}" if number % 100 else item for number in range(5000)]
+    assert [len(leaks) for leaks in index.leaks(pa.array(texts))] == [text == item for text in texts]
+    assert measured == [50]
+
+
 def test_the_latent_space_is_fitted_on_every_document(spark):
     benchmark = literal_table(spark, [(1, "which bird cannot fly")], "item_id long, text string")
     assert_fits_every_document(spark, lambda documents: find_leaks(documents, benchmark))
