@@ -12,6 +12,10 @@ class Pattern:
         for place, word in enumerate(words):
             self._places[word] = self._places.get(word, 0) | 1 << place
 
+    def held_by(self, words: Sequence[int]) -> int:
+        """How many of its words occur there, in any order. No common subsequence is longer."""
+        return sum(map(self._places.get, self._places.keys() & words)).bit_count()
+
     def common_length(self, words: Sequence[int]) -> int:
         """The length of the longest common subsequence."""
         unmatched = everything = (1 << self.length) - 1

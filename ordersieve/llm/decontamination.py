@@ -32,6 +32,7 @@ from ordersieve.llm.latent_space import (
     TERMS,
     PhraseIndex,
     TermWeights,
+    aligned,
     embed,
     held_shares,
     leading_directions,
@@ -57,6 +58,9 @@ _PASSAGES_PER_TASK = 1_000_000
 _PASSAGES_AT_ONCE, _PROBES_AT_ONCE = 256, 512
 _PASSAGES_EMBEDDED_AT_ONCE = 8 * _PASSAGES_AT_ONCE
 
+_ROUNDING = 1.001
+"""A computed inner product exceeds the product of the computed lengths by less than this factor."""
+
 _NEIGHBOURS_AT_ONCE = 1024
 """So many neighbours are gathered before they are measured, since a few cost almost as much as that."""
 
@@ -106,13 +110,15 @@ class BenchmarkIndex:
         self._item_ids = [item["item_id"] for item in items]
         self._words = bare_words(pa.array([item["text"] for item in items], pa.string()))
         self._answers = bare_words(pa.array([item["answer"] for item in items], pa.string()))
-        self._term_vectors = directions * weights.idf[:, None]
+        self._term_vectors = aligned(directions * weights.idf[:, None])
         self._patterns: dict[int, Pattern] = {}
 
         self._probes = passages_of(self._words)
         self._probe_norms, latent = weights.norms(self._probes.terms), embed(self._probes.terms, self._term_vectors)
         # Scaled so that a passage that holds a copy of the probe scores 1, however little of it the space keeps.
-        self._probe_vectors = latent / np.maximum((latent**2).sum(axis=1, keepdims=True), 1e-12)
+        vectors = latent / np.maximum((latent**2).sum(axis=1, keepdims=True), 1e-12)
+        self._probe_order, self._probe_lengths = _longest_first(vectors)
+        self._probe_vectors = vectors[self._probe_order]
         firsts = range(0, len(latent), _PROBES_AT_ONCE)
         self._phrases = {first: PhraseIndex(self._probes.terms[first : first + _PROBES_AT_ONCE]) for first in firsts}
 
@@ -147,21 +153,28 @@ class BenchmarkIndex:
         return pa.array([list(by_item.values()) for by_item in fullest], pa.list_(pa.struct(_ARROW_LEAK)))
 
     def _neighbours(self, terms: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """A cosine and that of a copy are both divided by the passage's length, so their ratio is a plain product."""
-        least = self._retrieval.min_cosine_share
-        for first, latent in self._embedded(terms):
+        for first in range(0, len(terms), _PASSAGES_EMBEDDED_AT_ONCE):
+            part = terms[first : first + _PASSAGES_EMBEDDED_AT_ONCE]
+            for rows, probes in self._latent_neighbours(embed(part, self._term_vectors)):
+                yield rows + first, probes
             for first_probe, phrases in self._phrases.items():
-                shares = latent @ self._probe_vectors[first_probe : first_probe + _PROBES_AT_ONCE].T
-                shares[phrases.sharing(terms[first : first + _PASSAGES_AT_ONCE])] = np.inf
-                (having,) = (shares.max(axis=1) >= least).nonzero()
-                rows, probes = divmod(np.flatnonzero(shares[having] >= least), shares.shape[1])
-                yield having[rows] + first, probes + first_probe
+                for rows, probes in phrases.sharing(part):
+                    yield rows + first, probes + first_probe
 
-    def _embedded(self, terms: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        for first in range(0, len(terms), _PASSAGES_EMBEDDED_AT_ONCE):
-            latent = embed(terms[first : first + _PASSAGES_EMBEDDED_AT_ONCE], self._term_vectors)
-            for row in range(0, len(latent), _PASSAGES_AT_ONCE):
-                yield first + row, latent[row : row + _PASSAGES_AT_ONCE]
+    def _latent_neighbours(self, latent: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """A cosine and that of a copy are both divided by the passage's length, so their ratio is a plain product.
+
+        It is at most the product of the two vectors' lengths, so most pairs are ruled out without being multiplied.
+        """
+        least, (order, lengths) = self._retrieval.min_cosine_share, _longest_first(latent)
+        for first in range(0, len(order), _PASSAGES_AT_ONCE):
+            reachable = self._probe_vectors[: np.sum(self._probe_lengths * lengths[first] * _ROUNDING >= least)]
+            rows = order[first : first + _PASSAGES_AT_ONCE]
+            vectors = latent.take(rows, axis=0)
+            for first_probe in range(0, len(reachable), _PROBES_AT_ONCE):
+                shares = vectors @ reachable[first_probe : first_probe + _PROBES_AT_ONCE].T
+                close, probes = divmod(np.flatnonzero(shares >= least), shares.shape[1])
+                yield rows[close], self._probe_order[probes + first_probe]
 
     def _confirm(self, text: np.ndarray, item: int, expected_start: int) -> dict | None:
         rules, words = self._retrieval, self._words.of(item).tolist()
@@ -174,6 +187,8 @@ class BenchmarkIndex:
         needed = max(math.ceil(rules.min_overlap_with_answer * len(words)), min(len(words), rules.min_common_words))
         if item not in self._patterns:
             self._patterns[item] = Pattern(words)
+        if self._patterns[item].held_by(around) < min(needed, rules.min_quoted_words):
+            return None
         if is_quoted := self._patterns[item].shares_run(around, rules.min_quoted_words):
             needed = min(needed, rules.min_quoted_words)
         if not (stretch := self._patterns[item].best_stretch(around, width, needed)):
@@ -201,6 +216,13 @@ class _Block:
         return BenchmarkIndex(self.items, self.weights, unpack(self.directions)[0].reshape(TERMS, -1), self.retrieval)
 
 
+def _longest_first(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the vectors by falling length, and their lengths in that order."""
+    lengths = np.sqrt(np.vecdot(vectors, vectors))
+    order = (-lengths).argsort()
+    return order, lengths[order]
+
+
 def _gathered(neighbours: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
     waiting, count = [], 0
     for rows, probes in neighbours:
@@ -208,7 +230,7 @@ def _gathered(neighbours: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[n
             waiting.append((rows, probes))
             count += len(rows)
         if count >= _NEIGHBOURS_AT_ONCE:
-            yield np.hstack(waiting)
+            yield from np.array_split(np.hstack(waiting), count // _NEIGHBOURS_AT_ONCE, axis=1)
             waiting, count = [], 0
     if waiting:
         yield np.hstack(waiting)

@@ -5,6 +5,7 @@ by terms is stored as its strides, two bytes a word. In each step, tasks multipl
 and the sum of their products, made orthonormal, is the next block (Halko, Martinsson and Tropp, 2011).
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from ordersieve.llm.batches import map_batches, numbered, offsets_of, text_batches
+from ordersieve.llm.batches import map_batches, numbered, offsets_of, slices_by_weight, text_batches
 from ordersieve.llm.cells import Arrays, cell_row, pack, summarize, unpacked
 from ordersieve.llm.words import Sequences, bare_words
 from ordersieve.sources.workspace import staged
@@ -32,10 +33,17 @@ _IDF_POWER = 1.5
 _OVERSAMPLING = 16
 _POWER_STEPS = 3
 
-_VECTORS_AT_ONCE = 768
-"""So many vectors fit a processor's cache while they are added up."""
+_NUMBERS_AT_ONCE = 50_000
+"""Vectors with so many numbers in all fit a processor's cache while they are added up."""
 
-_SUMMANDS = 16
+_PANEL_WIDTH = 48
+"""A block is multiplied a *panel* of at most so many columns at a time, of which a cache keeps more rows."""
+
+_SUMMANDS = 32
+
+_CACHE_LINE_BYTES = 64
+
+_PAIRS_AT_ONCE = 1 << 17
 
 _PHRASE_BITS = 18
 """The size of the filter that spares most phrases of the corpus their look-up."""
@@ -78,19 +86,23 @@ class PhraseIndex:
         rows, places = np.nonzero(terms[:, 2:])
         starts = rows * PASSAGE_WORDS + places
         self._phrases, codes = np.unique(_phrases(terms, starts), return_inverse=True)
-        self._holders = Sequences(rows[codes.argsort()], offsets_of(np.bincount(codes)))
+        codes, rows = _distinct_pairs(codes, rows)
+        self._holders = Sequences(rows, offsets_of(np.bincount(codes)))
         self._filter = np.zeros(1 << _PHRASE_BITS, bool)
         self._filter[_phrase_spots(terms)[starts]] = True
 
-    def sharing(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of one of these passages and an indexed one, once for each phrase that they share."""
+    def sharing(self, terms: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs of one of these passages and an indexed one that share a phrase, a bounded number at a time."""
         (starts,) = self._filter.take(_phrase_spots(terms)).nonzero()
         starts = starts[starts % PASSAGE_WORDS < PASSAGE_WORDS - 2]
         codes = self._phrases.searchsorted(phrases := _phrases(terms, starts))
         is_held = self._phrases.take(codes, mode="clip") == phrases
-        rows, codes, offsets = starts[is_held] // PASSAGE_WORDS, codes[is_held], self._holders.offsets
-        hits, numbers = numbered(offsets[codes + 1] - offsets[codes])
-        return rows[hits], self._holders.values[offsets[codes[hits]] + numbers]
+        rows, codes = _distinct_pairs(starts[is_held] // PASSAGE_WORDS, codes[is_held])
+        holders, offsets = self._holders
+        firsts, counts = offsets[codes], offsets[codes + 1] - offsets[codes]
+        for part in slices_by_weight(counts, _PAIRS_AT_ONCE):
+            hits, numbers = numbered(counts[part])
+            yield _distinct_pairs(rows[part][hits], holders[firsts[part][hits] + numbers])
 
 
 def passages_of(words: Sequences) -> Passages:
@@ -155,10 +167,34 @@ def leading_directions(texts: DataFrame, weights: TermWeights, rank: int, tasks:
 def embed(terms: np.ndarray, term_vectors: np.ndarray) -> np.ndarray:
     """The sum of each passage's term vectors."""
     strides, firsts = _strides_of(terms)
-    vectors = _sums(strides, term_vectors)
+    vectors = _room(term_vectors.dtype, len(strides), term_vectors.shape[1])
+    _Adder(strides, _cached_room(vectors)).sums(term_vectors, vectors)
     return np.add(vectors[:-1], vectors[1:], out=vectors[:-1]).take(firsts, axis=0)
 
 
+def aligned(vectors: np.ndarray) -> np.ndarray:
+    """A copy that starts at a cache line, so that its rows are fetched faster."""
+    copy = _room(vectors.dtype, *vectors.shape)
+    copy[:] = vectors
+    return copy
+
+
+def _room(kind: np.dtype, *shape: int) -> np.ndarray:
+    room = np.empty(math.prod(shape) * kind.itemsize + _CACHE_LINE_BYTES, np.uint8)
+    return np.ndarray(shape, kind, room, -room.ctypes.data % _CACHE_LINE_BYTES)
+
+
+def _cached_room(vectors: np.ndarray) -> np.ndarray:
+    width = vectors.shape[-1]
+    return _room(vectors.dtype, max(_NUMBERS_AT_ONCE // max(width, 1), _SUMMANDS), width)
+
+
+def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(left << 32 | right)
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
 def _matches(terms: np.ndarray, other_terms: np.ndarray) -> np.ndarray:
     """Whether each word equals each word of the other passage. The pairs are the last axis, where numpy is fastest."""
     columns, other_columns = (each.T.astype(np.uint16, order="C") for each in (terms, other_terms))
@@ -201,54 +237,107 @@ def _weighted_strides(weights: TermWeights, batches: Iterator[pa.RecordBatch]) -
 
 def _times_gram(term_vectors: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
     """A'A, for the passages of one task, times a thin block. The caller weighs the terms of block and product."""
-    product, step = np.zeros_like(term_vectors.value), _VECTORS_AT_ONCE // 2
+    width = math.gcd(term_vectors.value.shape[1], _PANEL_WIDTH)
+    panels = aligned(term_vectors.value.reshape(TERMS, -1, width).swapaxes(0, 1))
+    product, room = _room(panels.dtype, *panels.shape), _cached_room(panels)
+    product.fill(0)
     for terms, squares in unpacked(batches):
-        strides = _sums(terms.reshape(-1, STRIDE), term_vectors.value)
-        before = 0
-        for first in range(0, len(squares), step):
-            part = strides[first : first + step + 1]
-            passages = part[:-1] + part[1:]
-            passages *= squares[first : first + step, None]
-            # Each stride gets the sum of the two passages that hold it.
-            np.add(passages[:-1], passages[1:], out=part[1:-1])
-            part[0], before = before + passages[0], passages[-1]
-        strides[-1] = before
+        strides = _room(panels.dtype, len(panels), len(squares) + 1, width)
+        adder = _Adder(terms.reshape(-1, STRIDE), room)
+        for panel, vectors in zip(panels, strides):
+            _sum_passages(adder.sums(panel, vectors), squares, room)
         _add_to_terms(product, terms, strides)
-    yield [product]
-
-
-def _sums(rows: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """The sum of the vectors whose numbers each row lists."""
-    sums, ones = np.empty((len(rows), vectors.shape[1]), vectors.dtype), np.ones(rows.shape[1], vectors.dtype)
-    step, room = _VECTORS_AT_ONCE // len(ones), np.empty((_VECTORS_AT_ONCE, vectors.shape[1]), vectors.dtype)
-    for first in range(0, len(rows), step):
-        numbers = rows[first : first + step].T.ravel()
-        listed = vectors.take(numbers, axis=0, out=room[: len(numbers)], mode="clip")
-        np.dot(ones, listed.reshape(len(ones), -1), out=sums[first : first + step].ravel())
-    return sums
+    yield [np.hstack(product)]
+
+
+def _sum_passages(strides: np.ndarray, squares: np.ndarray, room: np.ndarray) -> None:
+    """Replace each stride's vector by the weighted sum of the two passages that hold it."""
+    room[0], step = 0, len(room) - 1
+    for first in range(0, len(squares), step):
+        part = strides[first : first + step + 1]
+        passages = np.add(part[:-1], part[1:], out=room[1 : len(part)])
+        passages *= squares[first : first + step, None]
+        np.add(room[: len(passages)], passages, out=part[:-1])
+        room[0] = passages[-1]
+    strides[-1] = room[0]
+
+
+class _Adder:
+    """Sums the vectors whose numbers each row lists, as many at a time as fit the room. It serves panel after panel."""
+
+    def __init__(self, rows: np.ndarray, room: np.ndarray):
+        count = rows.shape[1]
+        step = len(room) // count
+        whole = len(rows) // step * step
+        lots = rows[:whole].reshape(-1, step, count).swapaxes(1, 2).astype(np.intp, order="C")
+        parts = (slice(whole), lots.reshape(-1, step * count)), (slice(whole, None), rows[whole:].T.reshape(1, -1))
+        self._parts = [(part, lots, room[: lots.shape[1]]) for part, lots in parts if lots.size]
+        self._ones = np.ones(count, room.dtype)
+
+    def sums(self, vectors: np.ndarray, out: np.ndarray) -> np.ndarray:
+        for part, lots, listed in self._parts:
+            summands = listed.reshape(len(self._ones), -1)
+            for numbers, sums in zip(lots, out[part].reshape(len(lots), -1)):
+                vectors.take(numbers, 0, listed, "wrap")
+                self._ones.dot(summands, sums)
+        return out
 
 
 def _add_to_terms(product: np.ndarray, terms: np.ndarray, vectors: np.ndarray) -> None:
-    """Add each stride's vector to the rows of its terms.
+    """Add each stride's vector to the rows of its terms. Both arrays may have panels as their first axis.
 
-    A term's vectors are summed in groups, in a tree. Those that fill no group are summed too before they are added, so
-    most rows of the product, which is too large for a cache, are visited only once.
+    A term's vectors are summed first, so the rows of the product, which is too large for a cache, are visited only once
+    and in order.
+    """
+    present, totals, groups = _summing_tree(terms)
+    ends, room = np.cumsum([vectors.shape[-2], *map(len, groups)]), _cached_room(vectors)
+    nodes, adders = _room(vectors.dtype, ends[-1], vectors.shape[-1]), [_Adder(rows, room) for rows in groups]
+    (leaves, *sums), step = np.split(nodes, ends[:-1]), len(room) // 2
+    for panel in np.ndindex(vectors.shape[:-2]):
+        leaves[:] = vectors[panel]
+        for adder, out in zip(adders, sums):
+            adder.sums(nodes, out)
+        for first in range(0, len(present), step):
+            rows = present[first : first + step]
+            added = nodes.take(totals[first : first + step], 0, room[: len(rows)], "wrap")
+            added += product[panel].take(rows, 0, room[-len(rows) :], "wrap")
+            product[panel][rows] = added
+
+
+def _summing_tree(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The terms that occur, the node that holds the sum of each one's strides, and the children of the inner nodes.
+
+    The strides are the first nodes. The others are numbered on, in tables of those with equally many children.
     """
-    order = terms.argsort(kind="stable")
-    terms, rows = terms.take(order), order // STRIDE
-    while len(terms):
-        counts = np.bincount(terms)
-        starts, spare, grouped = offsets_of(counts), counts % _SUMMANDS, np.ones(len(terms), bool)
-        for count in range(1, _SUMMANDS):
-            having, step = np.flatnonzero(spare == count), _VECTORS_AT_ONCE // (count + 2)
-            places = starts[having, None] + np.arange(count)
-            grouped[places], listed = False, rows.take(places)
-            for first in range(0, len(having), step):
-                product[having[first : first + step]] += _sums(listed[first : first + step], vectors)
-        groups = rows[grouped].reshape(-1, _SUMMANDS)
-        # Groups that begin at nearby strides find each other's vectors in the cache.
-        order = groups[:, 0].argsort()
-        terms, rows, vectors = terms[grouped][::_SUMMANDS], order.argsort(), _sums(groups[order], vectors)
+    counts, children, known = np.bincount(terms), _strides_by_term(terms), len(terms) // STRIDE
+    present = owners = np.flatnonzero(counts)
+    totals, groups, counts = np.empty(len(counts), np.intp), [], counts[present]
+    while len(owners):
+        pieces = -(-counts // _SUMMANDS)
+        of, numbers = numbered(pieces)
+        starts = offsets_of(counts)[of] + numbers * _SUMMANDS
+        sizes, nodes = np.diff(starts, append=len(children)).astype(np.uint8), children[starts]
+        for size in (np.flatnonzero(np.bincount(sizes)[2:]) + 2).tolist():
+            (having,) = (sizes == size).nonzero()
+            # Groups that begin at nearby strides find each other's vectors in the cache.
+            having = having[nodes[having].argsort()]
+            groups.append(children.take(starts[having] + np.arange(size)[:, None]).T)
+            nodes[having] = known + np.arange(len(having))
+            known += len(having)
+        is_total = (pieces == 1)[of]
+        totals[owners[pieces == 1]] = nodes[is_total]
+        owners, counts, children = owners[pieces > 1], pieces[pieces > 1], nodes[~is_total]
+    return present, totals[present], groups
+
+
+def _strides_by_term(terms: np.ndarray) -> np.ndarray:
+    """The stride of each word, in the order of the terms. Numpy sorts numbers faster than it finds their order."""
+    count = len(terms) // STRIDE
+    bits = count.bit_length()
+    kind = np.uint32 if TERMS << bits <= 1 << 32 else np.int64
+    keys = terms.astype(kind) << bits | np.arange(count, dtype=kind).repeat(STRIDE)
+    keys.sort()
+    return keys & (1 << bits) - 1
 
 
 def _orthonormal(block: np.ndarray) -> np.ndarray:

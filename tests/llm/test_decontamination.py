@@ -2,6 +2,7 @@
 
 import random
 import re
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,11 @@ def leaked_pairs(found) -> set[tuple]:
     return set(map(tuple, found.select("doc_id", F.explode("leaks.item_id")).collect()))
 
 
+def index_of(items: list[str], directions: np.ndarray) -> decontamination.BenchmarkIndex:
+    rows = [{"item_id": number, "text": text, "answer": ""} for number, text in enumerate(items)]
+    return decontamination.BenchmarkIndex(rows, latent_space.TermWeights(np.ones(TERMS), 1), directions, Retrieval())
+
+
 @settings(deadline=None, database=None, derandomize=True)
 @given(*[st.lists(st.integers(0, 3), min_size=1, max_size=30)] * 2, st.integers(1, 12), st.integers(1, 6))
 def test_the_best_stretch_equals_the_textbook_search(pattern, words, width, at_least):
@@ -79,6 +85,77 @@ def test_a_power_step_visits_the_row_of_most_terms_only_once():
     assert np.allclose(product, expected) and len(visits) < 1.2 * len(set(terms))
 
 
+@pytest.mark.parametrize("width", [22, 144])
+def test_a_power_step_equals_the_plain_product(width):
+    generator = np.random.default_rng(0)
+    block, expected, batches = generator.standard_normal((TERMS, width)), np.zeros((TERMS, width)), []
+    for count in (2, 3000, 87):
+        strides, squares = (TERMS ** generator.random((count, 12))).astype(np.uint16), generator.random(count - 1)
+        batches.append(cells.cell_row(strides, squares))
+        for terms, square in zip(np.hstack((strides[:-1], strides[1:])), squares):
+            np.add.at(expected, terms, square * block[terms].sum(axis=0, keepdims=True))
+    ((product,),) = latent_space._times_gram(SimpleNamespace(value=block), batches)
+    assert np.allclose(product, expected)
+
+
+@pytest.mark.parametrize("strides", [1000, 300_000])
+def test_the_rows_of_frequent_terms_are_visited_once_and_in_order(strides):
+    visits, generator = [], np.random.default_rng(0)
+
+    class Watched(np.ndarray):
+        def __setitem__(self, rows, values):
+            visits.extend(rows)
+            super().__setitem__(rows, values)
+
+    terms = (TERMS ** generator.random(12 * strides)).astype(np.uint16)
+    vectors, product = generator.random((strides, 1)), np.zeros((TERMS, 1))
+    latent_space._add_to_terms(product.view(Watched), terms, vectors)
+    assert np.allclose(product[:, 0], np.bincount(terms, vectors.repeat(12), TERMS))
+    assert np.array_equal(visits, np.unique(terms))
+
+
+def test_all_latent_neighbours_are_found_without_multiplying_most_pairs():
+    multiplied, generator = [], np.random.default_rng(0)
+
+    class Watched(np.ndarray):
+        def __rmatmul__(self, passages):
+            multiplied.append(len(passages) * self.shape[1])
+            return passages @ np.asarray(self)
+
+    directions = generator.standard_normal((TERMS, 8)) * generator.lognormal(sigma=2, size=(TERMS, 1))
+    words = [f"w{number}" for number in range(5000)]
+    terms = passages_of(bare_words(pa.array(words))).terms
+    directions[0] = 0
+    latent = directions[terms[:, 0]]
+    items = generator.permutation(np.linalg.norm(latent, axis=1).argsort()[-700:])
+    index = index_of([words[item] for item in items], directions)
+    index._probe_vectors = index._probe_vectors.view(Watched)
+
+    shares = latent @ latent[items].T / (latent[items] ** 2).sum(axis=1)
+    found = np.zeros(shares.shape, bool)
+    for rows, probes in index._neighbours(terms):
+        found[rows, probes] = True
+    assert np.array_equal(found, shares >= Retrieval().min_cosine_share)
+    assert 0 < sum(multiplied) < shares.size / 4
+
+
+def test_a_passage_that_all_texts_and_items_share_is_measured_in_bounded_lots():
+    passage = " ".join(f"w{number}" for number in range(24))
+    index, terms = index_of([passage] * 600, np.zeros((TERMS, 2))), passages_of(bare_words(pa.array([passage]))).terms
+    found = np.zeros((300, 600), bool)
+    for rows, probes in decontamination._gathered(index._neighbours(terms.repeat(300, axis=0))):
+        assert len(rows) < 2048
+        found[rows, probes] = True
+    assert found.all()
+
+
+def test_a_candidate_with_too_few_of_the_items_words_is_not_aligned(monkeypatch):
+    words = [f"w{number}" for number in range(60)]
+    index, texts = index_of([" ".join(words)], np.zeros((TERMS, 2))), pa.array([" ".join(words[:23] * 2)])
+    monkeypatch.setattr(Pattern, "common_length", lambda *_: pytest.fail("the candidate was aligned"))
+    assert list(index.candidates(bare_words(texts))) and index.leaks(texts).to_pylist() == [[]]
+
+
 def test_scattered_neighbours_are_measured_together(monkeypatch):
     item, measured = "which bird cannot fly", []
 
